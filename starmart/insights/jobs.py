@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.insights import baskets, estimates, identity, teams
-from starmart.plans.star import source_star
+from starmart.plans.star import open_star
 from starmart.sources.tables import output_tables, shop_tables
 
 
@@ -41,7 +41,7 @@ def approx_buyers_rollup(
 
     The monthly summaries are stored as ``buyer_sketches`` and answer the longer periods.
     """
-    sketches = estimates.monthly_buyer_sketches(source_star(spark, source_dir))
+    sketches = estimates.monthly_buyer_sketches(open_star(spark, source_dir))
     stored = output_tables(spark, target_dir).replace("buyer_sketches", sketches)
     return estimates.roll_up_buyers(stored)
 

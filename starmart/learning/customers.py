@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import money_total
-from starmart.learning.fitting import feature_vector, linear_score, nearest_centre, weighted_cells
+from starmart.learning.fitting import linear_score, nearest_centre, weighted_cells
 from starmart.plans.star import SourceStar
 from starmart.sources.scratch import Scratch, materialize
 from starmart.sources.tables import Tables

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.learning import customers, forecast, genres, recommend
 from starmart.model.shop import EXTRACT_TIME
-from starmart.plans.star import source_star
+from starmart.plans.star import open_star
 from starmart.sources.tables import shop_tables
 
 # The last full year of the extracts. Models learn from earlier sales and are judged on this one.
@@ -17,7 +17,7 @@ def forecast_daily_revenue(
     spark: SparkSession, source_dir: str, *, year: int = _HELD_OUT_YEAR
 ) -> DataFrame:
     """Forecast a year's daily revenue from growth and seasons, beside what really happened."""
-    return forecast.forecast_year(source_star(spark, source_dir), year)
+    return forecast.forecast_year(open_star(spark, source_dir), year)
 
 
 def predict_repeat_buyers(

@@ -75,7 +75,7 @@ def _chart_entries(bought: DataFrame, owned: DataFrame) -> DataFrame:
     in_genres = bought.where("genre_id is not null").select(_chart("genre_id"), "artist_id")
     buyers = in_genres.union(owned.select(_chart(None), "artist_id"))
     entries = buyers.groupBy("chart", "artist_id").agg(F.count("*").alias("buyers"))
-    return number_rows(entries.orderBy("chart", F.desc("buyers"), "artist_id"), "entry_no")
+    return number_rows(entries.orderBy("chart", F.desc("buyers"), "artist_id"), "entry_no").rows
 
 
 def _chart_weights(bought: DataFrame, owned: DataFrame) -> DataFrame:

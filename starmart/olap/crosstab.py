@@ -47,12 +47,12 @@ def write_wide_csv(cube: DataFrame, folder: str, sheet_width: int = SHEET_WIDTH)
     """
     with Scratch(cube.sparkSession, "wide-columns") as scratch:
         combinations = cube.select(F.array(*MEMBERS).alias("names")).distinct().orderBy("names")
-        columns = number_rows(combinations, "column_no", after=-1, scratch=scratch).select(
+        columns, column_count = number_rows(combinations, "column_no", after=-1, scratch=scratch)
+        columns = columns.select(
             "names",
             F.expr(f"column_no div {sheet_width:d} + 1").alias("sheet"),
             (F.col("column_no") % sheet_width).cast("int").alias("place"),
         )
-        column_count = columns.count()
         lines = _lines(cube, columns, column_count, sheet_width)
         writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("sheet", "year").options(**_VERBATIM).csv(folder)

@@ -1,4 +1,4 @@
-"""OLAP jobs on an extract. The functions that they call work on a loaded warehouse as well."""
+"""OLAP jobs. Their ``source_dir`` may hold an extract or a loaded warehouse."""
 
 from collections.abc import Sequence
 
@@ -9,10 +9,10 @@ from starmart.model.shop import REPORT_YEAR
 from starmart.model.star import DIMENSIONS
 from starmart.olap import crosstab, cube, requests
 from starmart.olap.requests import Request
-from starmart.plans.star import SourceStar, Star, source_star
+from starmart.plans.star import Star, open_star
 from starmart.sources.files import read_csv, read_json, write_csv, write_json
 from starmart.sources.scratch import new_folder
-from starmart.sources.tables import output_tables, shop_tables
+from starmart.sources.tables import output_tables
 
 _MULTIPLE_PURCHASES_BY_REP = Request(
     select=["employee_key", "customer_id"],
@@ -63,7 +63,7 @@ def olap_wide_frame(
     spark: SparkSession, source_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:
     """Flatten the star for analysis: each sale with the attributes of all eight dimensions."""
-    star = SourceStar(shop_tables(spark, source_dir).checked(shop.SALES_TABLES))
+    star = open_star(spark, source_dir, checked=shop.SALES_TABLES)
     return cube.store_wide_frame(star, output_tables(spark, target_dir))
 
 
@@ -72,7 +72,7 @@ def build_sales_cube(
 ) -> DataFrame:
     """Build and store the cube: revenue by calendar day, genre, media type and artist."""
     tables = [table for table in shop.SALES_TABLES if table is not shop.EMPLOYEE]
-    star = SourceStar(shop_tables(spark, source_dir).checked(tables))
+    star = open_star(spark, source_dir, checked=tables)
     return cube.store_cube(star, output_tables(spark, target_dir))
 
 
@@ -92,24 +92,24 @@ def olap_dice(
     quarters: Sequence[int] = (1, 2),
 ) -> DataFrame:
     """Dice sales by a year, some genres and some quarters: revenue per genre and quarter."""
-    return cube.dice(source_star(spark, source_dir), year, genres, quarters)
+    return cube.dice(open_star(spark, source_dir), year, genres, quarters)
 
 
 def olap_drill_down(
     spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR, genre: str = "Rock"
 ) -> DataFrame:
     """Drill down into one genre and year: revenue per month."""
-    return cube.drill_down(source_star(spark, source_dir), year, genre)
+    return cube.drill_down(open_star(spark, source_dir), year, genre)
 
 
 def olap_roll_up(spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Roll one year's sales up to revenue per quarter, over all genres."""
-    return cube.roll_up(source_star(spark, source_dir), year)
+    return cube.roll_up(open_star(spark, source_dir), year)
 
 
 def cube_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Precompute the cube's totals at every level of time, per genre and overall."""
-    return cube.subtotals(source_star(spark, source_dir))
+    return cube.subtotals(open_star(spark, source_dir))
 
 
 def export_cube_crosstab(
@@ -145,7 +145,7 @@ def export_cube_wide_csv(
 def _star_for(spark: SparkSession, source_dir: str, request: Request) -> Star:
     """The star with real surrogate keys for the dimensions whose keys the request names."""
     numbered = [dimension for dimension in DIMENSIONS if dimension.key in request.columns]
-    return source_star(spark, source_dir, numbered)
+    return open_star(spark, source_dir, numbered)
 
 
 def _answer(spark: SparkSession, source_dir: str, request: Request) -> DataFrame:
@@ -154,5 +154,5 @@ def _answer(spark: SparkSession, source_dir: str, request: Request) -> DataFrame
 
 def _genre_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cube's sales by day and genre. Summing them into cells first would only add a shuffle."""
-    star = source_star(spark, source_dir)
+    star = open_star(spark, source_dir)
     return cube.cube_sales(star, *cube.CALENDAR, "genre_name", "total_amount")

@@ -1,6 +1,6 @@
 """A quarterly summary of the cube that is kept current without going back to old sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import money_total
@@ -9,6 +9,16 @@ from starmart.sources.versions import VersionedTable
 CELL = ["sale_year", "sale_quarter", "genre_name", "artist_name"]
 
 
+def open_summary(spark: SparkSession, folder: str) -> VersionedTable:
+    """The summary kept in a folder. ``latest()`` gives its cells."""
+    return VersionedTable(
+        spark,
+        folder,
+        "sale_year int, sale_quarter int, genre_name string, artist_name string,"
+        " line_count bigint, total_amount decimal(20,2), last_batch int",
+    )
+
+
 def merge_batch(summary: VersionedTable, batch_no: int, sales: DataFrame) -> None:
     """Add a numbered batch of cube sales, of any dates, to the stored summary.
 
@@ -19,8 +29,8 @@ def merge_batch(summary: VersionedTable, batch_no: int, sales: DataFrame) -> Non
         *CELL, F.lit(1).alias("line_count"), "total_amount", F.lit(batch_no).alias("last_batch")
     )
 
-    def merged(cells: DataFrame | None) -> DataFrame:
-        rows = entries if cells is None else entries.unionByName(cells)
+    def merged(cells: DataFrame) -> DataFrame:
+        rows = cells.unionByName(entries)
         return rows.groupBy(*CELL).agg(
             F.sum("line_count").alias("line_count"),
             money_total("total_amount").alias("total_amount"),

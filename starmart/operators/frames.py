@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.model.spec import Table
-
 _STRETCH = 10_000
 
 
@@ -25,10 +23,10 @@ def require_columns(frame: DataFrame, columns: Iterable[str], label: str) -> Non
         raise ValueError(f"{label} lacks the columns: {', '.join(missing)}")
 
 
-def conform(frame: DataFrame, table: Table) -> DataFrame:
-    """The table's declared columns, in their order and with their types."""
-    require_columns(frame, table.columns, table.name)
-    casts = (f"cast(`{item.name}` as {item.data_type.simpleString()})" for item in table.fields)
+def conform(frame: DataFrame, schema: StructType, label: str) -> DataFrame:
+    """The columns of a schema, in its order and with its types."""
+    require_columns(frame, schema.names, label)
+    casts = (f"cast(`{item.name}` as {item.dataType.simpleString()})" for item in schema)
     return frame.selectExpr(*casts)
 
 

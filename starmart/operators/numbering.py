@@ -2,6 +2,7 @@
 
 import json
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,14 @@ from starmart.sources.scratch import Scratch
 _PLACE_BITS = 33
 
 
+class Numbered(NamedTuple):
+    rows: DataFrame
+    size: int
+
+
 def number_rows(
     frame: DataFrame, column: str, *, after: int = 0, scratch: Scratch | None = None
-) -> DataFrame:
+) -> Numbered:
     """Number rows ``after + 1``, ``after + 2`` and so on, in the frame's order if it is sorted.
 
     Every row is stored with its partition and its place in it. Its number is that place plus
@@ -23,15 +29,18 @@ def number_rows(
     the places are stored, retried tasks and repeated reads all see the same numbers.
     """
     scratch = scratch or Scratch(frame.sparkSession, "numbered")
-    placed = scratch.store(frame.withColumn(column, F.monotonically_increasing_id()))
     partition = F.shiftright(column, _PLACE_BITS).cast("int")
     place = F.col(column).bitwiseAND((1 << _PLACE_BITS) - 1)
-
-    sizes = dict(placed.groupBy(partition).count().collect())
-    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_numbers = json.dumps(list(accumulate(earlier_sizes, initial=after + 1)))
-    first_number = F.get(F.from_json(F.lit(first_numbers), "array<bigint>"), partition)
-    return placed.withColumn(column, first_number + place)
+    placed, seen = scratch.store_measured(
+        frame.withColumn(column, F.monotonically_increasing_id()),
+        size=F.count("*"),
+        last_partition=F.max(partition),
+    )
+    earlier = range(seen["last_partition"] or 0)
+    sizes = dict(placed.groupBy(partition).count().collect()) if earlier else {}
+    starts = list(accumulate((sizes.get(index, 0) for index in earlier), initial=after + 1))
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), partition)
+    return Numbered(placed.withColumn(column, start + place), seen["size"])
 
 
 def rank_descending(frame: DataFrame, measure: str, unique_key: str, column: str) -> DataFrame:
@@ -39,6 +48,6 @@ def rank_descending(frame: DataFrame, measure: str, unique_key: str, column: str
 
     Sorting by the unique key as well spreads a large tie over several partitions.
     """
-    numbered = number_rows(frame.orderBy(F.desc(measure), unique_key), column)
+    numbered = number_rows(frame.orderBy(F.desc(measure), unique_key), column).rows
     ranks = numbered.groupBy(measure).agg(F.min(column).alias(column))
     return lookup(numbered.drop(column), ranks, measure).select(*frame.columns, column)

@@ -72,6 +72,16 @@ sales AS (
     SELECT invoice_line_id, date_key, customer_key, track_key, album_key, genre_key,
         media_type_key, employee_key, quantity, unit_price, amount::DECIMAL(10, 2) AS total_amount
     FROM sales
+), warehouse_sizes AS (
+    SELECT 'dim_artist' AS table_name, count(*) AS size FROM artists
+    UNION ALL SELECT 'dim_album', count(*) FROM albums
+    UNION ALL SELECT 'dim_genre', count(*) FROM genres
+    UNION ALL SELECT 'dim_media_type', count(*) FROM media_types
+    UNION ALL SELECT 'dim_track', count(*) FROM tracks
+    UNION ALL SELECT 'dim_employee', count(*) FROM employees
+    UNION ALL SELECT 'dim_customer', count(*) FROM customers
+    UNION ALL SELECT 'dim_date', count(*) FROM invoice_days
+    UNION ALL SELECT 'fact_sales', count(*) FROM sales
 ),
 
 -- The rows that survive cleansing, before their text is edited.

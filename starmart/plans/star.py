@@ -17,12 +17,13 @@ from starmart.concurrency import run_each
 from starmart.functions.dates import date_parts
 from starmart.functions.numbers import line_amount
 from starmart.model import shop, star
+from starmart.model.spec import Table
 from starmart.model.star import Dimension
 from starmart.operators.dedupe import least_rows
 from starmart.operators.frames import require_columns
 from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_rows
-from starmart.sources.tables import Tables, shop_tables
+from starmart.sources.tables import Tables, shop_tables, warehouse_tables
 
 KeyMaps = Mapping[Dimension, DataFrame]
 
@@ -163,11 +164,22 @@ class SourceStar(Star):
         return rows.withColumn(dimension.key, F.col(dimension.natural_key))
 
 
-def source_star(
-    spark: SparkSession, source_dir: str, numbered: Sequence[Dimension] = ()
-) -> SourceStar:
-    """The star of the extract in a folder. ``numbered`` dimensions get their surrogate keys."""
-    source = shop_tables(spark, source_dir)
+def open_star(
+    spark: SparkSession,
+    folder: str,
+    numbered: Sequence[Dimension] = (),
+    checked: Sequence[Table] = (),
+) -> Star:
+    """The star in a folder, which holds either a loaded warehouse or an extract.
+
+    On an extract, only the ``numbered`` dimensions get their surrogate keys. If source tables are
+    listed as ``checked``, these or the warehouse's tables must exist with all their columns.
+    """
+    warehouse = warehouse_tables(spark, folder)
+    if star.FACT.name in warehouse:
+        return StoredStar(warehouse.checked(star.TABLES.values()) if checked else warehouse)
+    extract = shop_tables(spark, folder)
+    source = extract.checked(checked) if checked else extract
     key_maps = run_each(spark, partial(first_keys, source), numbered)
     return SourceStar(source, dict(zip(numbered, key_maps)))
 
@@ -202,7 +214,7 @@ def dimension_members(source: Tables, dimension: Dimension, columns: Iterable[st
 def first_keys(source: Tables, dimension: Dimension) -> DataFrame:
     """The natural and surrogate keys of a first load: 1, 2, 3 and so on by natural key."""
     members = dimension_members(source, dimension, [])
-    return number_rows(members.orderBy(dimension.natural_key), dimension.key)
+    return number_rows(members.orderBy(dimension.natural_key), dimension.key).rows
 
 
 def _with_tracks(lines: DataFrame, tracks: DataFrame, columns: Sequence[str]) -> DataFrame:

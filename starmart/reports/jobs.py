@@ -1,37 +1,41 @@
-"""Report jobs on an extract."""
+"""Report jobs.
+
+Their ``source_dir`` may hold an extract or a loaded warehouse, except for the last three, which
+need columns that only an extract has.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.shop import EXTRACT_TIME, REPORT_YEAR
-from starmart.plans.star import source_star
+from starmart.plans.star import open_star
 from starmart.reports import operations, sales
 from starmart.sources.tables import shop_tables
 
 
 def report_spending_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers, total spending and mean line amount per customer country, largest total first."""
-    return sales.spending_by_region(source_star(spark, source_dir))
+    return sales.spending_by_region(open_star(spark, source_dir))
 
 
 def report_customer_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each country's percentage of all buying customers."""
-    return sales.customer_share(source_star(spark, source_dir))
+    return sales.customer_share(open_star(spark, source_dir))
 
 
 def report_track_sales(
     spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR, sort_by: str = "revenue"
 ) -> DataFrame:
     """Units and revenue of every track name in one year, by ``revenue`` or ``units``."""
-    return sales.year_ranking(source_star(spark, source_dir), "track_name", year, sort_by)
+    return sales.year_ranking(open_star(spark, source_dir), "track_name", year, sort_by)
 
 
 def report_album_revenue(
     spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR, sort_by: str = "revenue"
 ) -> DataFrame:
     """Units and revenue of every album title in one year, by ``revenue`` or ``units``."""
-    return sales.year_ranking(source_star(spark, source_dir), "album_title", year, sort_by)
+    return sales.year_ranking(open_star(spark, source_dir), "album_title", year, sort_by)
 
 
 def report_top_tracks(
@@ -43,7 +47,7 @@ def report_top_tracks(
     sort_by: str = "revenue",
 ) -> DataFrame:
     """The twenty track names with the highest revenue in one year."""
-    star = source_star(spark, source_dir)
+    star = open_star(spark, source_dir)
     return sales.yearly_top(star, "track_name", size, sort_by, year).drop("sale_year")
 
 
@@ -51,19 +55,19 @@ def report_top_artists(
     spark: SparkSession, source_dir: str, *, size: int = 20, sort_by: str = "units"
 ) -> DataFrame:
     """The twenty best-selling artists of each year, by units sold."""
-    return sales.yearly_top(source_star(spark, source_dir), "artist_name", size, sort_by)
+    return sales.yearly_top(open_star(spark, source_dir), "artist_name", size, sort_by)
 
 
 def genre_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue per genre, with the year to date and the growth against a year before."""
-    return sales.genre_trend(source_star(spark, source_dir))
+    return sales.genre_trend(open_star(spark, source_dir))
 
 
 def customer_cohort_retention(
     spark: SparkSession, source_dir: str, *, before: date = EXTRACT_TIME.date()
 ) -> DataFrame:
     """Follow customers from the quarter of their first purchase through every later quarter."""
-    return sales.cohort_retention(source_star(spark, source_dir), before)
+    return sales.cohort_retention(open_star(spark, source_dir), before)
 
 
 def report_order_value_by_region(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles several hundred classes. With the default of 100 they evict each other.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

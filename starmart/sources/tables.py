@@ -113,7 +113,7 @@ class TableFolder(Mapping[str, DataFrame]):
 
     def _write(self, name: str, frame: DataFrame, mode: str) -> None:
         table = self.declared.get(name)
-        writer = conform(frame, table).write if table else frame.write
+        writer = conform(frame, table.schema, name).write if table else frame.write
         if table and table.partition_by:
             writer = writer.partitionBy(*table.partition_by)
         writer.mode(mode).option("partitionOverwriteMode", "static").parquet(self.path(name))

@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starmart.operators.frames import conform, empty_frame
 from starmart.sources import folders
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -15,52 +17,57 @@ class VersionedTable:
     """The folders ``<root>/version=<n>``, of which only the completely written ones count.
 
     A version holds either the whole table (read it with ``latest``), new rows (``all_rows``) or
-    the rows that changed (``current``). Writing a number again replaces that version, which
-    makes a repeated write harmless.
+    the rows that changed (``current``). Before the first version the table is empty. Writing a
+    number again replaces that version, which makes a repeated write harmless.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def versions(self) -> list[int]:
         markers = folders.find(self.spark, self.root, "version=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
-    def write(self, frame: DataFrame, version: int | None = None) -> DataFrame:
-        """Store a version, by default the next one, and return it as stored."""
+    def write(self, frame: DataFrame, version: int | None = None) -> None:
+        """Store a version, by default the next one."""
         if version is None:
             version = max(self.versions(), default=0) + 1
-        frame.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(self._path(version))
-        return self.spark.read.schema(frame.schema).parquet(self._path(version))
+        writer = conform(frame, self.schema, self.root).write.option(_MARK_SUCCESS, "true")
+        writer.mode("overwrite").parquet(self._path(version))
 
-    def apply_once(self, batch_no: int, update: Callable[[DataFrame | None], DataFrame]) -> None:
+    def apply_once(self, batch_no: int, update: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``update(latest)`` under a batch's number, unless that batch was applied before."""
         applied = self.versions()
         if batch_no in applied:
             return
         if applied and batch_no < applied[-1]:
             raise ValueError(f"batch {batch_no} cannot follow batch {applied[-1]}")
-        self.write(update(self.latest()), batch_no)
+        self.write(update(self._read(applied[-1:])), batch_no)
 
-    def latest(self) -> DataFrame | None:
-        """The rows of the newest version, or ``None`` before the first."""
-        versions = self.versions()
-        return self.spark.read.parquet(self._path(versions[-1])) if versions else None
+    def latest(self) -> DataFrame:
+        """The rows of the newest version."""
+        return self._read(self.versions()[-1:])
 
     def all_rows(self) -> DataFrame:
-        """The rows of all versions, each with its ``version``."""
-        paths = [self._path(version) for version in self.versions()]
-        if not paths:
-            raise FileNotFoundError(f"nothing has been stored in {self.root} yet")
-        return self.spark.read.option("basePath", self.root).parquet(*paths)
+        """The rows of all versions."""
+        return self._read(self.versions())
 
     def current(self, key: Sequence[str]) -> DataFrame:
         """The most recently written row of every key."""
-        rows = self.all_rows()
-        values = [name for name in rows.columns if name not in (*key, "version")]
-        newest = F.max_by(F.struct(*values), "version").alias("newest")
-        return rows.groupBy(*key).agg(newest).select(*key, "newest.*")
+        versions = self.versions()
+        if len(versions) < 2:
+            return self._read(versions)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        with_versions = reader.parquet(*map(self._path, versions))
+        newest = F.max_by(F.struct(*self.schema.names), "version").alias("newest")
+        return with_versions.groupBy(*key).agg(newest).select("newest.*")
+
+    def _read(self, versions: Sequence[int]) -> DataFrame:
+        if not versions:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, versions))
 
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version}"

@@ -29,7 +29,8 @@ class FactStream:
         """Load the dimensions, and store the keys of every invoice and track for the batches."""
         load.load_dimensions(source, self._warehouse, star.DIMENSIONS)
         self._warehouse.ensure(star.FACT.name)
-        orders, tracks = load.fact_lookups(source, self._warehouse)
+        key_maps = {item: load.stored_keys(self._warehouse, item) for item in star.FACT_DIMENSIONS}
+        orders, tracks = load.fact_lookups(source, key_maps)
         run_together(
             self._warehouse.spark,
             lambda: self._lookups.replace("orders", orders),
@@ -57,7 +58,9 @@ class DateStream:
     def __init__(self, warehouse: TableFolder):
         self._warehouse = warehouse
         self._folder = f"{warehouse.root}/date_stream"
-        self._counts = VersionedTable(warehouse.spark, f"{self._folder}/invoice_counts")
+        self._counts = VersionedTable(
+            warehouse.spark, f"{self._folder}/counts", "sale_date date, invoice_count bigint"
+        )
 
     def start(self, invoices: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. An invoice counts once on every day with which it is delivered."""
@@ -66,7 +69,7 @@ class DateStream:
 
         def store(changed: DataFrame, batch_no: int) -> None:
             members = changed.withColumns(date_parts(F.col("sale_date")))
-            load.add_members(self._warehouse, {star.DATE: members})
+            load.add_members(self._warehouse, star.DATE, members)
             self._counts.write(changed, batch_no)
 
         counts = days.agg(F.count("*").alias("invoice_count"))

@@ -9,6 +9,11 @@ from starmart.functions.rows import first_label
 from starmart.sources.versions import VersionedTable
 from starmart.streaming.deliveries import first_deliveries, start_batches
 
+_STATUSES = (
+    "invoice_id bigint, match_status string, customer_id bigint, invoice_date timestamp_ntz,"
+    " line_count bigint, line_total decimal(20,2)"
+)
+
 
 class InvoiceMatchStream:
     """Tells for every invoice id whether its invoice, its lines or both have arrived.
@@ -20,7 +25,7 @@ class InvoiceMatchStream:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._statuses = VersionedTable(spark, f"{folder}/statuses")
+        self._statuses = VersionedTable(spark, f"{folder}/statuses", _STATUSES)
 
     def start(
         self, invoices: DataFrame, lines: DataFrame, every: str | None = None

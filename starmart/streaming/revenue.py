@@ -12,6 +12,7 @@ from starmart.sources.versions import VersionedTable
 from starmart.streaming.deliveries import first_deliveries, start_batches
 
 _CELL = ["sale_date", "genre_name"]
+_TOTALS = "sale_date date, genre_name string, line_count bigint, total_amount decimal(20,2)"
 
 
 class GenreRevenueStream:
@@ -20,7 +21,7 @@ class GenreRevenueStream:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._lookups = output_tables(spark, folder)
-        self._totals = VersionedTable(spark, f"{folder}/totals")
+        self._totals = VersionedTable(spark, f"{folder}/totals", _TOTALS)
 
     def prepare(self, source: Tables) -> None:
         """Store the day of every invoice and the genre of every track for the batches."""
@@ -41,15 +42,13 @@ class GenreRevenueStream:
 
         return start_batches(first_deliveries(lines, ["invoice_line_id"]), add, self._folder, every)
 
-    def result(self) -> DataFrame | None:
-        """The current totals, or ``None`` before the first batch."""
+    def result(self) -> DataFrame:
+        """The sales and their amount per day and genre so far."""
         return self._totals.latest()
 
 
-def _added(totals: DataFrame | None, sales: DataFrame) -> DataFrame:
-    entries = sales.withColumn("line_count", F.lit(1))
-    if totals is not None:
-        entries = entries.unionByName(totals)
+def _added(totals: DataFrame, sales: DataFrame) -> DataFrame:
+    entries = totals.unionByName(sales.withColumn("line_count", F.lit(1)))
     return entries.groupBy(*_CELL).agg(
         F.sum("line_count").alias("line_count"), money_total("total_amount").alias("total_amount")
     )

@@ -17,6 +17,8 @@ from starmart.sources.tables import Tables, output_tables
 from starmart.sources.versions import VersionedTable
 from starmart.streaming.deliveries import first_deliveries, start_batches
 
+_COUNTS = "verdict string, row_count bigint, total_amount decimal(20,2)"
+
 
 class LineAuditStream:
     """Passes good lines on, quarantines the rest with a verdict, and keeps running counts.
@@ -29,9 +31,10 @@ class LineAuditStream:
         self._spark = spark
         self._folder = folder
         self._parents = output_tables(spark, folder)
-        self._accepted = VersionedTable(spark, f"{folder}/accepted")
-        self._quarantined = VersionedTable(spark, f"{folder}/quarantined")
-        self._counts = VersionedTable(spark, f"{folder}/counts")
+        self._accepted = VersionedTable(spark, f"{folder}/accepted", INVOICE_LINE.schema)
+        with_verdict = INVOICE_LINE.schema.add("verdict", "string")
+        self._quarantined = VersionedTable(spark, f"{folder}/quarantined", with_verdict)
+        self._counts = VersionedTable(spark, f"{folder}/counts", _COUNTS)
 
     def prepare(self, source: Tables) -> None:
         """Store the ids of the invoices and tracks against which lines are checked."""
@@ -52,7 +55,7 @@ class LineAuditStream:
                 good = F.col("verdict") == "accepted"
                 run_together(
                     self._spark,
-                    lambda: self._accepted.write(judged.where(good).drop("verdict"), batch_no),
+                    lambda: self._accepted.write(judged.where(good), batch_no),
                     lambda: self._quarantined.write(judged.where(~good), batch_no),
                     lambda: self._counts.apply_once(batch_no, lambda old: _counted(old, judged)),
                 )
@@ -63,13 +66,13 @@ class LineAuditStream:
         return start_batches(marked, store, self._folder, every)
 
     def accepted(self) -> DataFrame:
-        return self._accepted.all_rows().drop("version")
+        return self._accepted.all_rows()
 
     def quarantined(self) -> DataFrame:
-        return self._quarantined.all_rows().drop("version")
+        return self._quarantined.all_rows()
 
-    def result(self) -> DataFrame | None:
-        """Rows and amounts per verdict so far, or ``None`` before the first batch."""
+    def result(self) -> DataFrame:
+        """Rows and amounts per verdict so far."""
         return self._counts.latest()
 
 
@@ -93,12 +96,8 @@ def _judged(batch: DataFrame, parents: dict[ForeignKey, DataFrame]) -> DataFrame
     )
 
 
-def _counted(counts: DataFrame | None, judged: DataFrame) -> DataFrame:
-    entries = judged.select(
-        "verdict", F.lit(1).alias("row_count"), line_amount().alias("total_amount")
-    )
-    if counts is not None:
-        entries = entries.unionByName(counts)
+def _counted(counts: DataFrame, judged: DataFrame) -> DataFrame:
+    entries = counts.union(judged.select("verdict", F.lit(1), line_amount()))
     return entries.groupBy("verdict").agg(
         F.sum("row_count").alias("row_count"), money_total("total_amount").alias("total_amount")
     )

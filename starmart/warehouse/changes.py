@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.numbers import or_zero
 from starmart.functions.rows import first_label
 from starmart.model.spec import DATE
 from starmart.model.star import Dimension
 from starmart.operators.dedupe import least_rows
-from starmart.operators.frames import empty_frame
 from starmart.operators.numbering import number_rows
 from starmart.sources.scratch import Scratch
 from starmart.sources.versions import VersionedTable
@@ -32,6 +32,14 @@ def find_drift(members: DataFrame, extract: DataFrame, dimension: Dimension) ->
     return compared.where("drift is not null")
 
 
+def open_upserted(spark: SparkSession, folder: str, dimension: Dimension) -> VersionedTable:
+    """The dimension that ``upsert`` keeps in a folder. ``latest()`` gives its members."""
+    fields = dimension.table.schema
+    names = [dimension.natural_key, dimension.key, *dimension.attributes]
+    schema = StructType([fields[name] for name in names]).add("merge_action", "string")
+    return VersionedTable(spark, folder, schema)
+
+
 def upsert(stored: VersionedTable, extract: DataFrame, dimension: Dimension) -> DataFrame:
     """Merge a raw extract into a stored dimension, overwriting attributes and keeping keys.
 
@@ -39,8 +47,6 @@ def upsert(stored: VersionedTable, extract: DataFrame, dimension: Dimension) ->
     Each row tells its ``merge_action``: inserted, updated, unchanged or retained.
     """
     members = stored.latest()
-    if members is None:
-        members = empty_frame(stored.spark, dimension.table.schema)
     highest = members.agg(or_zero(F.max(dimension.key))).first()[0]
     action = first_label(
         [("inserted", F.isnull("old")), ("retained", F.isnull("new")), ("updated", _changed())],
@@ -56,8 +62,18 @@ def upsert(stored: VersionedTable, extract: DataFrame, dimension: Dimension) ->
     with Scratch(stored.spark, "upsert") as scratch:
         merged = scratch.store(merged)
         new = merged.where(is_new).orderBy(dimension.natural_key)
-        keyed = number_rows(new, dimension.key, after=highest, scratch=scratch)
-        return stored.write(merged.where(~is_new).unionByName(keyed))
+        keyed = number_rows(new, dimension.key, after=highest, scratch=scratch).rows
+        stored.write(merged.where(~is_new).unionByName(keyed))
+    return stored.latest()
+
+
+def open_history(spark: SparkSession, folder: str, dimension: Dimension) -> VersionedTable:
+    """The history that ``record_history`` keeps in a folder. ``latest()`` gives all of it."""
+    fields = dimension.table.schema
+    validity = StructType.fromDDL("valid_from date, valid_to date, is_current boolean")
+    attributes = [fields[name] for name in dimension.attributes]
+    schema = StructType([fields[dimension.natural_key], *validity, *attributes])
+    return VersionedTable(spark, folder, schema)
 
 
 def record_history(
@@ -70,12 +86,8 @@ def record_history(
     for the newest day corrects the versions that began on it.
     """
     day = F.lit(effective)
-    columns = [dimension.natural_key, "valid_from", "valid_to", "is_current", *dimension.attributes]
     history = stored.latest()
-    if history is None:
-        validity = {"valid_from": day, "valid_to": day, "is_current": F.lit(False)}
-        history = empty_frame(stored.spark, dimension.table.schema).withColumns(validity)
-    elif not history.where(F.greatest("valid_from", "valid_to") > day).isEmpty():
+    if not history.where(F.greatest("valid_from", "valid_to") > day).isEmpty():
         raise ValueError(f"the history already holds changes later than {effective}")
 
     def version(start: Column, end: Column, attributes: str) -> Column:
@@ -90,7 +102,8 @@ def record_history(
     )
     compared = _side_by_side(history.where("is_current"), extract, dimension, "valid_from")
     updated = compared.select(dimension.natural_key, F.inline(F.array_compact(versions)))
-    return stored.write(history.where("not is_current").select(*columns).unionByName(updated))
+    stored.write(history.where("not is_current").unionByName(updated))
+    return stored.latest()
 
 
 def _side_by_side(

@@ -19,7 +19,6 @@ from starmart.operators.joins import lookup
 from starmart.plans.star import dimension_members, first_keys
 from starmart.sources.scratch import new_folder
 from starmart.sources.tables import TableFolder, output_tables, shop_tables, warehouse_tables
-from starmart.sources.versions import VersionedTable
 from starmart.warehouse import changes, load, reshape
 from starmart.warehouse.export import export_fact
 
@@ -35,6 +34,15 @@ def warehouse_initial_load(
     return warehouse[star.FACT.name].select(*star.FACT_COLUMNS)
 
 
+def warehouse_load_counts(
+    spark: SparkSession, source_dir: str, *, reset: bool = False, target_dir: str | None = None
+) -> DataFrame:
+    """Load whatever the warehouse lacks of an extract, and report the new rows per table."""
+    source, warehouse = shop_tables(spark, source_dir), warehouse_tables(spark, target_dir)
+    counts = load.load_warehouse(source, warehouse, reset)
+    return records_frame(spark, map(asdict, counts), load.COUNT_COLUMNS)
+
+
 def warehouse_full_refresh(
     spark: SparkSession, source_dir: str, *, decision: str = "yes", target_dir: str | None = None
 ) -> DataFrame:
@@ -82,12 +90,10 @@ def warehouse_load_restart(
         load.load_warehouse(source, warehouse),
         load.load_warehouse(source, warehouse),
     ]
-    return records_frame(
-        spark,
-        ({"load_run": run, **asdict(count)} for run, counts in enumerate(runs, 1) for count in counts),
-        "load_run int, table_name string, rows_inserted bigint, rows_stored bigint,"
-        " highest_key bigint",
-    )
+    records = [
+        {"load_run": run, **asdict(count)} for run, counts in enumerate(runs, 1) for count in counts
+    ]
+    return records_frame(spark, records, f"load_run int, {load.COUNT_COLUMNS}")
 
 
 def load_dim_track(
@@ -157,7 +163,8 @@ def upsert_dim_customer(
 ) -> DataFrame:
     """Merge the later customer extract into the dimension, keeping every surrogate key."""
     source = shop_tables(spark, source_dir)
-    stored = VersionedTable(spark, target_dir or new_folder(spark, "dim-customer"))
+    folder = target_dir or new_folder(spark, "dim-customer")
+    stored = changes.open_upserted(spark, folder, star.CUSTOMER)
     if not stored.versions():
         changes.upsert(stored, source[shop.CUSTOMER.name], star.CUSTOMER)
     return changes.upsert(stored, source[shop.LATER_CUSTOMER.name], star.CUSTOMER)
@@ -173,7 +180,8 @@ def customer_dimension_history(
 ) -> DataFrame:
     """Keep each customer's versions across extracts, to report sales under past addresses."""
     source = shop_tables(spark, source_dir)
-    stored = VersionedTable(spark, target_dir or new_folder(spark, "customer-history"))
+    folder = target_dir or new_folder(spark, "customer-history")
+    stored = changes.open_history(spark, folder, star.CUSTOMER)
     if not stored.versions():
         changes.record_history(stored, source[shop.CUSTOMER.name], star.CUSTOMER, first_day)
     return changes.record_history(stored, source[shop.LATER_CUSTOMER.name], star.CUSTOMER, later_day)

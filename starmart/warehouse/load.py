@@ -2,29 +2,35 @@
 
 A load recognises what is stored by natural key alone and never changes a stored row. So the same
 code fills an empty warehouse, adds a later extract, and finishes a load that stopped between two
-tables. One load at a time may write to a warehouse.
+tables. New rows are found and numbered side by side in scratch storage, but enter the warehouse
+one table after the other, parents first and the fact last. One load at a time may write to it.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.concurrency import run_each
+from starmart.concurrency import run_each, run_together
 from starmart.functions.numbers import as_money, or_zero
 from starmart.model import shop, star
 from starmart.model.spec import Table
 from starmart.model.star import Dimension
 from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_rows
-from starmart.plans.star import SourceStar, dimension_members, join_sales
+from starmart.plans.star import KeyMaps, SourceStar, dimension_members, join_sales
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import TableFolder, Tables
 
 logger = logging.getLogger(__name__)
 
+COUNT_COLUMNS = "table_name string, rows_inserted bigint, rows_stored bigint, highest_key bigint"
+
+# Fewer new sales than this are regrouped by year, or every task would leave a tiny file in each.
+_SMALL_LOAD = 5_000_000
+
 
 @dataclass(frozen=True)
 class LoadCount:
@@ -36,6 +42,15 @@ class LoadCount:
     highest_key: int
 
 
+@dataclass(frozen=True)
+class _Addition:
+    """Numbered rows that wait to be appended to a table, and what it held before them."""
+
+    before: LoadCount
+    rows: DataFrame
+    size: int
+
+
 def load_warehouse(source: Tables, warehouse: TableFolder, reset: bool = False) -> list[LoadCount]:
     """Add the source's unknown members to the dimensions, then its unknown sales to the fact.
 
@@ -47,10 +62,19 @@ def load_warehouse(source: Tables, warehouse: TableFolder, reset: bool = False)
     source = {table.name: source[table.name] for table in shop.SALES_TABLES}
     if reset:
         empty_warehouse(warehouse)
-    counts = load_dimensions(source, warehouse, star.DIMENSIONS)
-    orders, tracks = fact_lookups(source, warehouse)
-    before = stored_count(warehouse, star.FACT)
-    return [*counts, add_sales(warehouse, before, source[shop.INVOICE_LINE.name], orders, tracks)]
+
+    with Scratch(warehouse.spark, "load") as scratch:
+        members, key_maps = _prepare_dimensions(source, warehouse, star.DIMENSIONS, scratch)
+
+        def prepare_fact() -> _Addition:
+            orders, tracks = fact_lookups(source, key_maps)
+            before, lines = stored_count(warehouse, star.FACT), source[shop.INVOICE_LINE.name]
+            return _new_sales(warehouse, before, lines, orders, tracks, scratch)
+
+        counts, sales = run_together(
+            warehouse.spark, lambda: _store_dimensions(warehouse, members, key_maps), prepare_fact
+        )
+        return [*counts, _store(warehouse, sales)]
 
 
 def refresh_warehouse(source: Tables, warehouse: TableFolder, decision: str) -> list[LoadCount]:
@@ -71,66 +95,37 @@ def load_dimensions(
     source: Tables, warehouse: TableFolder, dimensions: Sequence[Dimension]
 ) -> list[LoadCount]:
     """Add the source's unknown members to some dimensions, listed parents first."""
-    members = {
-        dimension: dimension_members(
-            source,
-            dimension,
-            [*dimension.attributes, *(parent.natural_key for parent in dimension.parents)],
-        )
-        for dimension in dimensions
-    }
-    return add_members(warehouse, members)
+    with Scratch(warehouse.spark, "load") as scratch:
+        members, key_maps = _prepare_dimensions(source, warehouse, dimensions, scratch)
+        return _store_dimensions(warehouse, members, key_maps)
 
 
-def add_members(warehouse: TableFolder, members: dict[Dimension, DataFrame]) -> list[LoadCount]:
-    """Store the members that are new, keyed after the highest key in order of natural key.
-
-    Finding and numbering them is independent work for each dimension, and runs side by side.
-    The tables are then stored one after the other, each with the stored keys of its parents.
-    """
-    with Scratch(warehouse.spark, "new-members") as scratch:
-
-        def number_new(dimension: Dimension) -> tuple[LoadCount, DataFrame]:
-            before = stored_count(warehouse, dimension.table)
-            new = members[dimension]
-            if before.rows_stored:
-                new = new.join(key_map(warehouse, dimension), dimension.natural_key, "anti")
-            new = new.orderBy(dimension.natural_key)
-            return before, number_rows(new, dimension.key, after=before.highest_key, scratch=scratch)
-
-        counts = []
-        for dimension, (before, new) in zip(members, run_each(warehouse.spark, number_new, members)):
-            for parent in dimension.parents:
-                new = lookup(new, key_map(warehouse, parent), parent.natural_key)
-            counts.append(_append(warehouse, dimension.table, before, new))
-        return counts
-
-
-def fact_lookups(source: Tables, warehouse: Tables) -> tuple[DataFrame, DataFrame]:
-    """The stored dimension keys of every invoice and of every track in the source."""
-    key_maps = {dimension: key_map(warehouse, dimension) for dimension in star.FACT_DIMENSIONS}
-    keyed = SourceStar(source, key_maps)
-    return keyed.orders(*star.FACT.value_columns), keyed.tracks(*star.FACT.value_columns)
+def add_members(warehouse: TableFolder, dimension: Dimension, members: DataFrame) -> LoadCount:
+    """Add those of some distinct members that one dimension lacks."""
+    with Scratch(warehouse.spark, "load") as scratch:
+        addition = _new_members(warehouse, dimension, members, scratch)
+        return _store_dimensions(warehouse, {dimension: addition}, {})[0]
 
 
 def add_sales(
-    warehouse: TableFolder, before: LoadCount, lines: DataFrame, orders: DataFrame, tracks: DataFrame
+    warehouse: TableFolder,
+    before: LoadCount,
+    lines: DataFrame,
+    orders: DataFrame,
+    tracks: DataFrame,
 ) -> LoadCount:
-    """Store the sales among the lines that the fact, which stands at ``before``, lacks."""
-    if before.rows_stored:
-        # The range lets Parquet statistics skip the files of loads that cannot overlap.
-        lowest, highest = lines.agg(F.min("invoice_line_id"), F.max("invoice_line_id")).first()
-        known = warehouse[star.FACT.name].select("invoice_line_id")
-        known = known.where(F.col("invoice_line_id").between(lowest, highest))
-        lines = lookup(lines, known, "invoice_line_id", "anti")
-    sales = join_sales(lines, orders, tracks, star.FACT.value_columns)
-    sales = sales.withColumn("total_amount", as_money(F.col("total_amount")))
-    with Scratch(warehouse.spark, "new-sales") as scratch:
-        new = number_rows(sales, "sales_key", after=before.highest_key, scratch=scratch)
-        return _append(warehouse, star.FACT, before, new)
+    """Add the sales among some raw lines that the fact, which stands at ``before``, lacks."""
+    with Scratch(warehouse.spark, "load") as scratch:
+        return _store(warehouse, _new_sales(warehouse, before, lines, orders, tracks, scratch))
+
 
+def fact_lookups(source: Tables, key_maps: KeyMaps) -> tuple[DataFrame, DataFrame]:
+    """The dimension keys of every invoice and of every track in the source."""
+    keyed = SourceStar(source, key_maps)
+    return keyed.orders(*star.FACT.columns), keyed.tracks(*star.FACT.columns)
 
-def key_map(warehouse: Tables, dimension: Dimension) -> DataFrame:
+
+def stored_keys(warehouse: Tables, dimension: Dimension) -> DataFrame:
     """The natural and surrogate keys of a stored dimension."""
     return warehouse[dimension.table.name].select(dimension.natural_key, dimension.key)
 
@@ -150,9 +145,78 @@ def load_run(earlier_runs: Sequence[LoadCount]) -> Column:
     return (runs_before + 1).alias("load_run")
 
 
-def _append(warehouse: TableFolder, table: Table, before: LoadCount, rows: DataFrame) -> LoadCount:
-    metrics = {"rows": F.count("*"), "highest": F.max(table.id_column)}
-    written = warehouse.append(table.name, rows, metrics)
+def _prepare_dimensions(
+    source: Tables, warehouse: TableFolder, dimensions: Sequence[Dimension], scratch: Scratch
+) -> tuple[dict[Dimension, _Addition], KeyMaps]:
+    """The new members of each dimension, and all keys that it will have once they are stored."""
+    key_maps = {}
+
+    def prepare(dimension: Dimension) -> _Addition:
+        links = [parent.natural_key for parent in dimension.parents]
+        members = dimension_members(source, dimension, [*dimension.attributes, *links])
+        addition = _new_members(warehouse, dimension, members, scratch)
+        keys = addition.rows.select(dimension.natural_key, dimension.key)
+        has_rows = addition.before.rows_stored > 0
+        key_maps[dimension] = keys.union(stored_keys(warehouse, dimension)) if has_rows else keys
+        return addition
+
+    return dict(zip(dimensions, run_each(warehouse.spark, prepare, dimensions))), key_maps
+
+
+def _new_members(
+    warehouse: TableFolder, dimension: Dimension, members: DataFrame, scratch: Scratch
+) -> _Addition:
+    """The members that are not stored, keyed after the highest key in order of natural key."""
+    before = stored_count(warehouse, dimension.table)
+    if before.rows_stored:
+        members = members.join(stored_keys(warehouse, dimension), dimension.natural_key, "anti")
+    in_order = members.orderBy(dimension.natural_key)
+    numbered = number_rows(in_order, dimension.key, after=before.highest_key, scratch=scratch)
+    return _Addition(before, numbered.rows, numbered.size)
+
+
+def _new_sales(
+    warehouse: TableFolder,
+    before: LoadCount,
+    lines: DataFrame,
+    orders: DataFrame,
+    tracks: DataFrame,
+    scratch: Scratch,
+) -> _Addition:
+    if before.rows_stored:
+        # The range lets Parquet statistics skip the files of loads that cannot overlap.
+        lowest, highest = lines.agg(F.min("invoice_line_id"), F.max("invoice_line_id")).first()
+        known = warehouse[star.FACT.name].select("invoice_line_id")
+        known = known.where(F.col("invoice_line_id").between(lowest, highest))
+        lines = lookup(lines, known, "invoice_line_id", "anti")
+    sales = join_sales(lines, orders, tracks, star.FACT.value_columns)
+    sales = sales.withColumn("total_amount", as_money(F.col("total_amount")))
+    rows, size = number_rows(sales, "sales_key", after=before.highest_key, scratch=scratch)
+    if size < _SMALL_LOAD:
+        rows = rows.hint("rebalance", *star.FACT.partition_by)
+    return _Addition(before, rows, size)
+
+
+def _store_dimensions(
+    warehouse: TableFolder, additions: Mapping[Dimension, _Addition], key_maps: KeyMaps
+) -> list[LoadCount]:
+    counts = []
+    for dimension, addition in additions.items():
+        rows = addition.rows
+        for parent in dimension.parents:
+            keys = key_maps[parent] if parent in key_maps else stored_keys(warehouse, parent)
+            rows = lookup(rows, keys, parent.natural_key)
+        counts.append(_store(warehouse, replace(addition, rows=rows)))
+    return counts
+
+
+def _store(warehouse: TableFolder, addition: _Addition) -> LoadCount:
+    """Append rows, counting them as they are written."""
+    before, table = addition.before, star.TABLES[addition.before.table_name]
+    written = {"rows": 0, "highest": None}
+    if addition.size or table.name not in warehouse:
+        metrics = {"rows": F.count("*"), "highest": F.max(table.id_column)}
+        written = warehouse.append(table.name, addition.rows, metrics)
     logger.info("%s: %d rows inserted", table.name, written["rows"])
     return LoadCount(
         table.name,

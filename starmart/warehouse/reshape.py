@@ -33,7 +33,7 @@ def normalize_dimension(
     packed = members.withColumn("_moved", F.struct(*columns)).drop(*columns)
     with Scratch(target.spark, "combinations") as scratch:
         combinations = members.select(*columns).distinct().orderBy(*columns)
-        numbered = number_rows(combinations, new_id, scratch=scratch)
+        numbered = number_rows(combinations, new_id, scratch=scratch).rows
         split_off = target.replace(new_table, numbered.select(new_id, *columns))
     ids = split_off.select(F.struct(*columns).alias("_moved"), new_id)
     target.replace(dimension, lookup(packed, ids, "_moved").drop("_moved"))

@@ -1,14 +1,9 @@
-WITH sizes AS (
-    SELECT 'dim_artist' AS table_name, 1 AS filled_by, count(*) AS size FROM artists
-    UNION ALL SELECT 'dim_album', 1, count(*) FROM albums
-    UNION ALL SELECT 'dim_genre', 1, count(*) FROM genres
-    UNION ALL SELECT 'dim_media_type', 1, count(*) FROM media_types
-    UNION ALL SELECT 'dim_track', 1, count(*) FROM tracks
-    UNION ALL SELECT 'dim_employee', 2, count(*) FROM employees
-    UNION ALL SELECT 'dim_customer', 2, count(*) FROM customers
-    UNION ALL SELECT 'dim_date', 2, count(*) FROM invoice_days
-    UNION ALL SELECT 'fact_sales', 2, count(*) FROM sales
+WITH runs AS (
+    SELECT *, unnest([1, 2, 3]) AS load_run,
+        if(table_name IN ('dim_employee', 'dim_customer', 'dim_date', 'fact_sales'), 2, 1)
+            AS filled_by
+    FROM warehouse_sizes
 )
 SELECT load_run, table_name, if(load_run = filled_by, size, 0) AS rows_inserted,
     if(load_run >= filled_by, size, 0) AS rows_stored, rows_stored AS highest_key
-FROM (SELECT *, unnest([1, 2, 3]) AS load_run FROM sizes)
+FROM runs

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,18 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _arrow_table(schema: StructType, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows are mappings or leading values; columns that they leave out are null."""
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
@@ -37,11 +50,15 @@ def frame_of(spark: SparkSession, schema: Table | str, rows: Iterable) -> DataFr
     return spark.createDataFrame(_arrow_table(struct, rows), struct)
 
 
+def write_rows(path: Path, table: Table, rows: Iterable) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(table.schema, rows), path)
+
+
 def write_extract(folder: Path, rows: Mapping[str, Iterable]) -> str:
     """Write all source tables; those that ``rows`` leaves out are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name, table in ALL_TABLES.items():
-        pq.write_table(_arrow_table(table.schema, rows.get(name, [])), folder / f"{name}.parquet")
+        write_rows(folder / f"{name}.parquet", table, rows.get(name, []))
     return str(folder)
 
 

@@ -12,8 +12,9 @@ _BLANK = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _OUTER_BLANKS = rf"\A{_BLANK}++|(?<!{_BLANK}){_BLANK}++\z"
 
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-# U+0149 is the one letter whose title case, U+02BC and N, does not start with a cased letter.
-_SPACE_BEFORE_RUN = rf" (?={_CASED}|ʼN)"
+# A borrowed space follows a NUL. A real space after a NUL gets one too, and so survives removal.
+_BORROWED_SPACE = "\0 "
+_BORROWERS = rf"{_CASED}++|(?<=\x00) "
 # Printable ASCII without outer spaces, in which every run of letters is capitalised.
 _ALREADY_TIDY = r"\A(?! )(?:[A-Z][a-z]*+(?![A-Z])|[ -@\[-`{-~])++(?<! )\z"
 
@@ -31,8 +32,8 @@ def title_case(text: Column) -> Column:
 
     ``initcap`` starts a word only after a space, so each run borrows one for the call.
     """
-    spaced = F.regexp_replace(text, f"{_CASED}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), _SPACE_BEFORE_RUN, "")
+    spaced = F.regexp_replace(text, _BORROWERS, f"{_BORROWED_SPACE}$0")
+    return F.replace(F.initcap(spaced), F.lit(_BORROWED_SPACE))
 
 
 def tidy(text: Column) -> Column:

@@ -79,7 +79,7 @@ def segments(source: Tables, before: date, count: int, seed: int = 0) -> DataFra
 
     with Scratch(buyers.sparkSession, "segments") as scratch:
         cells, cell_count = weighted_cells(points, list(traits), _SEGMENT_STEP, scratch)
-        if not cell_count:
+        if cell_count < 2:
             return buyers.withColumn("segment_id", F.lit(0))
         model = KMeans(k=count, seed=seed, weightCol="weight", tol=_SEGMENT_STEP / 10).fit(cells)
     segment = nearest_centre(list(map(F.col, traits)), model.clusterCenters())

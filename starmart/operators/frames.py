@@ -26,8 +26,8 @@ def require_columns(frame: DataFrame, columns: Iterable[str], label: str) -> Non
 def conform(frame: DataFrame, schema: StructType, label: str) -> DataFrame:
     """The columns of a schema, in its order and with its types."""
     require_columns(frame, schema.names, label)
-    casts = (f"cast(`{item.name}` as {item.dataType.simpleString()})" for item in schema)
-    return frame.selectExpr(*casts)
+    types = {f"`{item.name}`": item.dataType.simpleString() for item in schema}
+    return frame.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in types.items()))
 
 
 def spread(frame: DataFrame, *columns: str) -> DataFrame:

@@ -22,14 +22,19 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     replaced = left.join(right, ["position", "without"]).where("left.id < right.id")
     wholes = letters.where("position = 0").select("id", F.col("whole").alias("without"))
     shortened = left.join(wholes.alias("right"), "without")
-    candidates = replaced.select("left.id", "right.id").union(shortened.select("left.id", "right.id"))
+    found = ["left.id as first_id", "right.id as second_id", "position"]
+    candidates = replaced.selectExpr(*found).union(shortened.selectExpr(*found))
 
+    # Deleting any letter of a run such as "ll" gives the same text, so a pair can be found twice.
+    pairs = candidates.dropDuplicates(["first_id", "second_id"])
     rows = texts.select("id", F.struct(*texts.columns))
-    pairs = candidates.toDF("first_id", "second_id").distinct()
     pairs = lookup(pairs, rows.toDF("first_id", "first"), "first_id")
     pairs = lookup(pairs, rows.toDF("second_id", "second"), "second_id")
-    in_order = F.col("first.text") < F.col("second.text")
-    return pairs.where(F.levenshtein("first.text", "second.text", 1) == 1).select(
+    first, second = F.col("first.text"), F.col("second.text")
+    first_cut = F.overlay(first, F.lit(""), F.col("position") + 1, 1)
+    second_cut = F.overlay(second, F.lit(""), F.col("position") + 1, 1)
+    in_order = first < second
+    return pairs.where((first_cut == second_cut) | (first_cut == second)).select(
         F.when(in_order, F.col("first")).otherwise(F.col("second")).alias("a"),
         F.when(in_order, F.col("second")).otherwise(F.col("first")).alias("b"),
     )

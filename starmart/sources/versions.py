@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.numbers import or_zero
 from starmart.operators.frames import conform, empty_frame
 from starmart.sources import folders
 
@@ -46,6 +47,11 @@ class VersionedTable:
             raise ValueError(f"batch {batch_no} cannot follow batch {applied[-1]}")
         self.write(update(self._read(applied[-1:])), batch_no)
 
+    def add_once(self, batch_no: int, entries: DataFrame, key: Sequence[str]) -> None:
+        """Add a batch's entries to running totals: all columns but the key, with nulls as 0."""
+        sums = [or_zero(F.sum(name)).alias(name) for name in self.schema.names if name not in key]
+        self.apply_once(batch_no, lambda old: old.unionByName(entries).groupBy(*key).agg(*sums))
+
     def latest(self) -> DataFrame:
         """The rows of the newest version."""
         return self._read(self.versions()[-1:])

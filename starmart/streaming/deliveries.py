@@ -1,6 +1,7 @@
 """What all streaming jobs share: reading deliveries, dropping repeats and handling batches."""
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.model.spec import Table
 from starmart.sources.scratch import Scratch
 
-# State holds every key ever seen, so it belongs on disk and not on the executors' heap.
-_STATE_SETTINGS = {
+BatchHandler = Callable[[DataFrame, int], None]
+
+_STREAM_SETTINGS = {
+    # State holds every key ever seen, so it belongs on disk and not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark refuses to aggregate an aggregate, whose rows might be revised or come after the
+    # watermark. Those of first_deliveries are final, and there is no watermark.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 def read_deliveries(
@@ -27,45 +35,56 @@ def read_deliveries(
     return reader.parquet(folder)
 
 
-def first_deliveries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of every key in a stream.
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Every distinct row of a stream once, in the batch that first delivers it.
 
     A streaming ``dropDuplicates`` combines nothing before its shuffle, and would send all copies
-    of a row to one task. A first step, salted by input partition, leaves one copy per partition.
+    of a row to one task. An aggregation does. In a stream the current time is that of the batch,
+    and is kept when a batch comes again, so a row is new if it has been seen at one time only.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*key, "_salt"])
-    return salted.drop("_salt").dropDuplicates(list(key))
+    sightings = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
+    is_new = F.min("_seen") == F.max("_seen")
+    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
-def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
-) -> StreamingQuery:
-    """Hand each batch and its number to ``handle``, keeping progress in ``<folder>/checkpoint``.
+def stored_first(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
+    """Store each batch before handling it, for handlers that join it or read it several times.
 
-    A batch that was cut short comes again under the same number after a restart. With ``every``,
-    such as ``"1 minute"``, the query keeps running; without, it ends when it has caught up.
+    The stream's state is then updated exactly once, and the joins get adaptive execution.
     """
-    spark = stream.sparkSession
 
     def handle_stored(batch: DataFrame, batch_no: int) -> None:
-        # A stored batch is computed once, and gets the adaptive execution that streams lack.
         with Scratch(spark, "batch") as scratch:
             handle(scratch.store(batch), batch_no)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_stored)
+    return handle_stored
+
+
+def start_batches(
+    stream: DataFrame, handle: BatchHandler, folder: str, every: str | None
+) -> StreamingQuery:
+    """Hand each batch and its number to ``handle``, keeping progress in ``<folder>/checkpoint``.
+
+    A batch that was cut short comes again under the same number after a restart. With ``every``,
+    such as ``"1 minute"``, the query keeps running; without, it ends when it has caught up.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with _stream_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a starting query copies them."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -9,7 +9,7 @@ from starmart.functions.dates import date_parts
 from starmart.model import star
 from starmart.sources.tables import TableFolder, Tables, output_tables
 from starmart.sources.versions import VersionedTable
-from starmart.streaming.deliveries import first_deliveries, start_batches
+from starmart.streaming.deliveries import first_deliveries, start_batches, stored_first
 from starmart.warehouse import load
 
 
@@ -46,7 +46,8 @@ class FactStream:
             nonlocal count
             count = load.add_sales(self._warehouse, count, batch, orders, tracks)
 
-        return start_batches(lines, append, self._folder, every)
+        handle = stored_first(self._warehouse.spark, append)
+        return start_batches(lines, handle, self._folder, every)
 
     def result(self) -> DataFrame:
         return self._warehouse[star.FACT.name].select(*star.FACT_COLUMNS)
@@ -65,16 +66,17 @@ class DateStream:
     def start(self, invoices: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. An invoice counts once on every day with which it is delivered."""
         dated = invoices.select("invoice_id", F.to_date("invoice_date").alias("sale_date")).dropna()
-        days = first_deliveries(dated, dated.columns).groupBy("sale_date")
 
-        def store(changed: DataFrame, batch_no: int) -> None:
-            members = changed.withColumns(date_parts(F.col("sale_date")))
+        def store(new: DataFrame, batch_no: int) -> None:
+            days = new.groupBy("sale_date").agg(F.count("*").alias("invoice_count"))
+            members = days.withColumns(date_parts(F.col("sale_date")))
             load.add_members(self._warehouse, star.DATE, members)
-            self._counts.write(changed, batch_no)
+            self._counts.add_once(batch_no, days, ["sale_date"])
 
-        counts = days.agg(F.count("*").alias("invoice_count"))
-        return start_batches(counts, store, self._folder, every)
+        handle = stored_first(self._warehouse.spark, store)
+        return start_batches(first_deliveries(dated), handle, self._folder, every)
 
     def result(self) -> DataFrame:
-        days = self._warehouse[star.DATE.table.name]
-        return days.join(self._counts.current(["sale_date"]), "sale_date")
+        """The days delivered so far, with their keys, their parts and their invoices."""
+        self._warehouse.ensure(star.DATE.table.name)
+        return self._warehouse[star.DATE.table.name].join(self._counts.latest(), "sale_date")

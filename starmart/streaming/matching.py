@@ -38,7 +38,7 @@ class InvoiceMatchStream:
             "invoice_date",
         )
         headers = invoices.select("invoice_id", nulls_last.alias("header"))
-        new_lines = first_deliveries(lines.where("invoice_id is not null"), ["invoice_line_id"])
+        new_lines = first_deliveries(lines.where("invoice_id is not null"))
         amounts = new_lines.select("invoice_id", "invoice_line_id", line_amount().alias("amount"))
         seen = headers.unionByName(amounts, allowMissingColumns=True).groupBy("invoice_id")
         seen = seen.agg(

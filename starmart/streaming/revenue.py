@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.concurrency import run_together
-from starmart.functions.numbers import money_total
 from starmart.plans.star import SourceStar, join_sales
 from starmart.sources.tables import Tables, output_tables
 from starmart.sources.versions import VersionedTable
-from starmart.streaming.deliveries import first_deliveries, start_batches
+from starmart.streaming.deliveries import first_deliveries, start_batches, stored_first
 
 _CELL = ["sale_date", "genre_name"]
 _TOTALS = "sale_date date, genre_name string, line_count bigint, total_amount decimal(20,2)"
@@ -38,17 +37,11 @@ class GenreRevenueStream:
 
         def add(new_lines: DataFrame, batch_no: int) -> None:
             sales = join_sales(new_lines, orders, tracks, [*_CELL, "total_amount"])
-            self._totals.apply_once(batch_no, lambda totals: _added(totals, sales))
+            self._totals.add_once(batch_no, sales.withColumn("line_count", F.lit(1)), _CELL)
 
-        return start_batches(first_deliveries(lines, ["invoice_line_id"]), add, self._folder, every)
+        handle = stored_first(self._lookups.spark, add)
+        return start_batches(first_deliveries(lines), handle, self._folder, every)
 
     def result(self) -> DataFrame:
         """The sales and their amount per day and genre so far."""
         return self._totals.latest()
-
-
-def _added(totals: DataFrame, sales: DataFrame) -> DataFrame:
-    entries = totals.unionByName(sales.withColumn("line_count", F.lit(1)))
-    return entries.groupBy(*_CELL).agg(
-        F.sum("line_count").alias("line_count"), money_total("total_amount").alias("total_amount")
-    )

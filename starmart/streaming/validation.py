@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.concurrency import run_each, run_together
-from starmart.functions.numbers import line_amount, money_total
+from starmart.functions.numbers import line_amount
 from starmart.functions.rows import any_of, breaks, first_label
 from starmart.model.shop import INVOICE_LINE
 from starmart.model.spec import ForeignKey
@@ -15,7 +15,7 @@ from starmart.quality.findings import parent_ids
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import Tables, output_tables
 from starmart.sources.versions import VersionedTable
-from starmart.streaming.deliveries import first_deliveries, start_batches
+from starmart.streaming.deliveries import first_deliveries, start_batches, stored_first
 
 _COUNTS = "verdict string, row_count bigint, total_amount decimal(20,2)"
 
@@ -57,13 +57,13 @@ class LineAuditStream:
                     self._spark,
                     lambda: self._accepted.write(judged.where(good), batch_no),
                     lambda: self._quarantined.write(judged.where(~good), batch_no),
-                    lambda: self._counts.apply_once(batch_no, lambda old: _counted(old, judged)),
+                    lambda: self._counts.add_once(batch_no, _entries(judged), ["verdict"]),
                 )
 
         # A batch holds every delivery, and once more those that are the first of their id.
-        firsts = first_deliveries(lines, INVOICE_LINE.key).withColumn("is_first", F.lit(True))
+        firsts = first_deliveries(lines).withColumn("is_first", F.lit(True))
         marked = firsts.unionByName(lines.withColumn("is_first", F.lit(False)))
-        return start_batches(marked, store, self._folder, every)
+        return start_batches(marked, stored_first(self._spark, store), self._folder, every)
 
     def accepted(self) -> DataFrame:
         return self._accepted.all_rows()
@@ -96,8 +96,6 @@ def _judged(batch: DataFrame, parents: dict[ForeignKey, DataFrame]) -> DataFrame
     )
 
 
-def _counted(counts: DataFrame, judged: DataFrame) -> DataFrame:
-    entries = counts.union(judged.select("verdict", F.lit(1), line_amount()))
-    return entries.groupBy("verdict").agg(
-        F.sum("row_count").alias("row_count"), money_total("total_amount").alias("total_amount")
-    )
+def _entries(judged: DataFrame) -> DataFrame:
+    amount = line_amount().alias("total_amount")
+    return judged.select("verdict", F.lit(1).alias("row_count"), amount)

@@ -9,9 +9,9 @@ from starmart.model.spec import INT, MONEY, TIMESTAMP, Field, Table
 
 # Deliberately mangled text, made up for the tests.
 TEXTS = [
-    *("", " ", "\t\n", " x　", " Rock", "Rock ", "rock", "Rack", "Rocks", "Unknown"),
+    *("", " ", "\t\n", "\u00a0x\u3000", " Rock", "Rock ", "rock", "Rack", "Rocks", "Unknown"),
     *('say "hi"', '"', '""', "a,b", "back\\slash", 'end\\"', "two\nlines", "cr\r\nlf", "lone\rcr"),
-    *("#hash", "null", "\\N", "ßa", "ﬁn", "ΟΔΟΣ", "ée", "d'ARO 3rd", "～", "\U0001f3b8"),
+    *("#hash", "null", "\\N", "ßa", "ﬁn", "ΟΔΟΣ", "e\u0301e", "d'ARO 3rd", "\uff5e", "\U0001f3b8"),
     "long \U0001f3b8" * 40,
 ]
 
@@ -20,7 +20,7 @@ _TEXTS_BY_COLUMN = {
     "country": ["USA", "US", " US ", "us", "United States", "UK", "GB", "United Kingdom", "\tGB"],
     "email": [
         *(f"user{number}@mail.example" for number in range(30)),
-        *(" USER1@mail.example", "user2 @mail.example", "a@b", "a@b.example@c", "none", ""),
+        *(" USER1@mail.example", "user2\u00a0@mail.example", "a@b", "a@b.example@c", "none", ""),
     ],
     "phone": [*(f"+999 {number}" for number in range(40)), "(999) 1", "n/a", ""],
     "postal_code": ["00742", " 3.7 ", "-3.7", "1.23E+04", "NaN", "", "1e15", ".5", "5.", "Q1 2X"],

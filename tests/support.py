@@ -1,9 +1,13 @@
 """Helpers for building small tables and for comparing results with SQL."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
+from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from starmart.crosscheck import crosscheck_sql, with_shared_views
 from starmart.model import shop
-from starmart.model.spec import Table
+from starmart.model.spec import TIMESTAMP, Table
 
 ALL_TABLES = {**shop.TABLES, shop.LATER_CUSTOMER.name: shop.LATER_CUSTOMER}
 
@@ -62,10 +66,40 @@ def write_extract(folder: Path, rows: Mapping[str, Iterable]) -> str:
     return str(folder)
 
 
-def raw_rows(folder: str, name: str) -> list[dict]:
+def raw_rows(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def stored_rows(folder: str | Path, name: str) -> list[tuple]:
+    """A stored table's rows as sorted tuples, read without Spark."""
+    return in_order(row.values() for row in raw_rows(folder, name))
+
+
+def parse_row(text: str, table: Table) -> dict:
+    """A row's JSON with the Python types that a Parquet reader gives."""
+    row = json.loads(text, parse_float=Decimal)
+    times = [name for name in table.columns_of_type(TIMESTAMP) if row[name]]
+    return {**row, **{name: datetime.fromisoformat(row[name]) for name in times}}
+
+
+def plain_tidy(text: str | None) -> str | None:
+    return text.strip().title() if text else None
+
+
+def plain_email(text: str | None) -> str | None:
+    address = (text or "").strip().lower()
+    user, domain, *_ = f"{address}@".split("@")
+    return address if user and "." in domain[1:-1] else None
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a frame and return the plan that adaptive execution ended with."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().rsplit("\n+- == Initial Plan ==", 1)[0]
+
+
 def nulls_last(row: Sequence) -> list[tuple]:
     return [(value is None, 0 if value is None else value) for value in row]
 

@@ -57,7 +57,8 @@ def grow(database: TableFolder, batches: int, seed: int, now: datetime) -> dict[
         rows = invent_rows(spark, table, numbers, new_ids, seed, now)
         if table.name not in new_ids:
             database.ensure(table.name)
-            rows = rows.distinct().join(_stored_among(database, table, new_ids), table.columns, "anti")
+            stored = _stored_among(database, table, new_ids)
+            rows = rows.distinct().join(stored, table.columns, "anti")
         database.append(table.name, rows)
 
     for generation in parents_first(shop.TABLES.values()):
@@ -87,7 +88,8 @@ def invent_rows(
         return fit(drawn, item.width) if item.width else drawn
 
     rows = spark.range(ids.start, ids.stop, numPartitions=len(ids) // _ROWS_PER_TASK + 1)
-    return rows.select(*(value(item).cast(item.data_type).alias(item.name) for item in table.fields))
+    values = [value(item).cast(item.data_type).alias(item.name) for item in table.fields]
+    return rows.select(*values)
 
 
 def _stored_among(database: TableFolder, table: Table, ids: Mapping[str, range]) -> DataFrame:

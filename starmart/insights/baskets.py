@@ -12,8 +12,8 @@ from starmart.sources.tables import Tables
 
 def album_pairs(source: Tables, min_together: int) -> DataFrame:
     """Pairs of albums that share enough invoices, and their ``lift`` over chance."""
-    items = SourceStar(source).distinct_sales("invoice_id", "album_id").where("album_id is not null")
-    items = materialize(items.toDF("basket", "item"), "baskets")
+    items = SourceStar(source).sales("invoice_id", "album_id").where("album_id is not null")
+    items = materialize(items.distinct().toDF("basket", "item"), "baskets")
     all_baskets = items.agg(F.count_distinct("basket")).scalar()
     supports = items.groupBy("item").count()
 

@@ -63,7 +63,8 @@ def genre_best_sellers(source: Tables, min_percent: float) -> DataFrame:
     A track's genre is known only after a join, and counting per track first is the cheapest way
     to get there. So the counts come out exact, and a sketch would save nothing.
     """
-    sold = SourceStar(source).sales("track_id").groupBy("track_id").count()
+    star = SourceStar(source)
+    sold = lookup(star.lines(), star.orders(), "invoice_id", "inner").groupBy("track_id").count()
     tracks = least_rows(source["track"], shop.TRACK, ["genre_id"])
     # In a struct, a null genre joins like any other.
     counts = sold.join(tracks, "track_id").withColumn("genre", F.struct("genre_id"))

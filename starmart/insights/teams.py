@@ -32,7 +32,8 @@ def team_revenue(source: Tables) -> DataFrame:
     staff = materialize(staff, "staff")
     measures = {"team_size": F.lit(1).cast("bigint"), "team_revenue": F.col("own_revenue")}
     teams = sum_subtrees(staff.withColumns(measures), list(measures))
-    return staff.join(teams, "id").select(F.col("id").alias("employee_id"), "own_revenue", *measures)
+    results = staff.join(teams, "id").withColumnRenamed("id", "employee_id")
+    return results.select("employee_id", "own_revenue", *measures)
 
 
 def _reporting_lines(source: Tables) -> DataFrame:

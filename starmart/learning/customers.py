@@ -25,7 +25,7 @@ def repeat_buyers(source: Tables, year: int) -> DataFrame:
     The model learns the same question one year earlier, where the answer is known, so nothing
     from the year itself informs it.
     """
-    orders = SourceStar(source).distinct_sales("invoice_id", "customer_id", "sale_date")
+    orders = SourceStar(source).sales("invoice_id", "customer_id", "sale_date").distinct()
     years = orders.where(F.year("sale_date") <= year).groupBy(
         "customer_id", F.year("sale_date").alias("year")
     )
@@ -44,7 +44,7 @@ def repeat_buyers(source: Tables, year: int) -> DataFrame:
         if not cell_count:
             return customers.select(*shown, F.lit(0.5).alias("repeat_probability"))
         model = LogisticRegression(family="binomial", weightCol="weight", regParam=0.001).fit(cells)
-    log_odds = linear_score(list(map(F.col, _HABITS)), model.coefficients.toArray(), model.intercept)
+    log_odds = linear_score(list(map(F.col, _HABITS)), model)
     return customers.select(*shown, (1 / (1 + F.exp(-log_odds))).alias("repeat_probability"))
 
 

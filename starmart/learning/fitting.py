@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,12 @@ def feature_vector(features: Sequence[Column | str]) -> Column:
 
 
 def linear_score(
-    features: Sequence[Column], coefficients: Iterable[float], intercept: float
+    features: Sequence[Column], model: LinearRegressionModel | LogisticRegressionModel
 ) -> Column:
-    terms = (feature * float(weight) for feature, weight in zip(features, coefficients))
-    return sum(terms, F.lit(intercept))
+    """A fitted model's weighted sum, as plain arithmetic that Spark can compile."""
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature * weight for feature, weight in zip(features, weights))
+    return sum(terms, F.lit(model.intercept))
 
 
 def nearest_centre(features: Sequence[Column], centres: Iterable[Iterable[float]]) -> Column:

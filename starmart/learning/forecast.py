@@ -42,7 +42,7 @@ def forecast_year(star: Star, year: int) -> DataFrame:
         labelCol="actual_revenue", solver="normal", regParam=_SHRINKAGE * history["spread"]
     )
     model = learner.fit(days.where(is_past).select("actual_revenue", feature_vector(features)))
-    forecast = linear_score(features, model.coefficients.toArray(), model.intercept)
+    forecast = linear_score(features, model)
     return days.where(~is_past).withColumn("predicted_revenue", forecast)
 
 

@@ -46,6 +46,7 @@ def _vote_of_others(leaders: Column) -> Column:
     def standing(leader: Column) -> Column:
         own_vote = leader[_LABEL].eqNullSafe(F.col(_LABEL)).cast("int")
         votes = leader["count"] - own_vote
-        return F.when(votes > 0, F.struct((-votes).alias("order"), leader[_LABEL].alias("genre_id")))
+        best_first = F.struct((-votes).alias("order"), leader[_LABEL].alias("genre_id"))
+        return F.when(votes > 0, best_first)
 
     return F.array_min(F.transform(leaders, standing))["genre_id"]

@@ -29,8 +29,7 @@ def purchases_before(source: Tables, year: int) -> DataFrame:
     genres = least_rows(source["track"], shop.TRACK, ["genre_id"])
     tracks = star.tracks("artist_id").where("artist_id is not null").join(genres, "track_id")
     orders = star.orders("customer_id", "sale_date").where(F.year("sale_date") < year)
-    columns = ["customer_id", "artist_id", "genre_id"]
-    return join_sales(source["invoice_line"], orders.drop("sale_date"), tracks, columns)
+    return join_sales(star.lines(), orders, tracks, ["customer_id", "artist_id", "genre_id"])
 
 
 def recommend(purchases: DataFrame, picks: int) -> DataFrame:
@@ -41,7 +40,8 @@ def recommend(purchases: DataFrame, picks: int) -> DataFrame:
     ``picks + n`` places of their two charts. So the result is exact, although customers are
     never paired with all artists.
     """
-    bought = materialize(purchases.groupBy("customer_id", "artist_id", "genre_id").count(), "bought")
+    bought = purchases.groupBy("customer_id", "artist_id", "genre_id").count()
+    bought = materialize(bought, "bought")
     owned = bought.select("customer_id", "artist_id").distinct()
     entries = _chart_entries(bought, owned)
     charts = entries.groupBy("chart").agg(

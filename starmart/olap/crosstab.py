@@ -94,24 +94,32 @@ def _lines(cube: DataFrame, columns: DataFrame, column_count: int, sheet_width:
     years = cube.agg(F.collect_set("sale_year")).first()[0]
     headers = labels.withColumn("sale_year", F.explode(F.lit(years).cast("array<int>")))
 
-    entries = filled.unionByName(days, True).unionByName(headers, True)
-    rows = entries.groupBy("sheet", *CALENDAR).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-    rows = rows.withColumn("year", F.col("sale_year"))
-    in_order = rows.repartition("sheet", "year").sortWithinPartitions("sheet", "year", *CALENDAR[1:])
-
-    start = F.when(F.isnull("sale_day"), ",".join(CALENDAR)).otherwise(F.concat_ws(",", *CALENDAR))
+    entries = filled.unionByName(days, allowMissingColumns=True)
+    entries = entries.unionByName(headers, allowMissingColumns=True)
+    rows = (
+        entries.groupBy("sheet", *CALENDAR)
+        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+        .withColumn("year", F.col("sale_year"))
+        .repartition("sheet", "year")
+        .sortWithinPartitions("sheet", "year", *CALENDAR[1:])
+    )
+    is_header = F.isnull("sale_day")
+    start = F.when(is_header, ",".join(CALENDAR)).otherwise(F.concat_ws(",", *CALENDAR))
     width = F.least(F.lit(sheet_width), column_count - (F.col("sheet") - 1) * sheet_width)
-    return in_order.select("sheet", "year", F.concat(start, _dense(F.col("cells"), width)).alias("line"))
+    line = F.concat(start, _dense(F.col("cells"), width))
+    return rows.select("sheet", "year", line.alias("line"))
 
 
 def _dense(cells: Column, width: Column) -> Column:
-    """Sorted ``(place, text)`` cells as ``width`` fields, each after a comma, with 0 in the gaps."""
+    """Sorted ``(place, text)`` cells as ``width`` fields, each after a comma, with 0 in gaps."""
 
-    def zeros_before(place: Column, previous: Column) -> Column:
-        return F.repeat(F.lit(",0"), (place - F.coalesce(previous["place"], F.lit(-1)) - 1).cast("int"))
+    def zeros_between(previous: Column, place: Column) -> Column:
+        gap = place - F.coalesce(previous["place"], F.lit(-1)) - 1
+        return F.repeat(F.lit(",0"), gap.cast("int"))
 
     def field(cell: Column, index: Column) -> Column:
-        return F.concat(zeros_before(cell["place"], F.get(cells, index - 1)), F.lit(","), cell["text"])
+        zeros = zeros_between(F.get(cells, index - 1), cell["place"])
+        return F.concat(zeros, F.lit(","), cell["text"])
 
-    last = F.try_element_at(cells, F.lit(-1))
-    return F.concat(F.array_join(F.transform(cells, field), ""), zeros_before(width, last))
+    filled = F.array_join(F.transform(cells, field), "")
+    return F.concat(filled, zeros_between(F.try_element_at(cells, F.lit(-1)), width))

@@ -9,6 +9,7 @@ from starmart.model.shop import REPORT_YEAR
 from starmart.model.star import DIMENSIONS
 from starmart.olap import crosstab, cube, requests
 from starmart.olap.requests import Request
+from starmart.olap.subtotals import subtotals
 from starmart.plans.star import Star, open_star
 from starmart.sources.files import read_csv, read_json, write_csv, write_json
 from starmart.sources.scratch import new_folder
@@ -109,7 +110,7 @@ def olap_roll_up(spark: SparkSession, source_dir: str, *, year: int = REPORT_YEA
 
 def cube_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Precompute the cube's totals at every level of time, per genre and overall."""
-    return cube.subtotals(open_star(spark, source_dir))
+    return subtotals(open_star(spark, source_dir))
 
 
 def export_cube_crosstab(

@@ -95,12 +95,14 @@ def _grouped(star: Star, request: Request) -> DataFrame:
     try:
         for condition in request.filters:
             sales = sales.where(F.expr(condition))
-        groups = (F.expr(text).alias(name) for text, name in zip(request.group_by, _group_names(request)))
+        named = zip(request.group_by, _group_names(request))
+        groups = [F.expr(text).alias(name) for text, name in named]
         result = sales.groupBy(*groups).agg(
             *map(F.expr, request.select), F.count("*").alias("line_count")
         )
     except AnalysisException as error:
-        raise RequestError(f"invalid request: {error.getMessage().strip().splitlines()[0]}") from error
+        cause = error.getMessage().strip().splitlines()[0]
+        raise RequestError(f"invalid request: {cause}") from error
     repeated = [name for name, uses in Counter(result.columns).items() if uses > 1]
     if repeated:
         raise RequestError(f"the result would have several columns named {', '.join(repeated)}")

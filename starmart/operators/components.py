@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _simplify(links: DataFrame) -> DataFrame:
     """Each link between two different nodes once, as ``a`` and ``b``."""
-    ordered = links.select(F.least(*links.columns).alias("a"), F.greatest(*links.columns).alias("b"))
+    ordered = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF("a", "b")
     return ordered.where("a < b").distinct()
 
 

@@ -27,9 +27,9 @@ def frequent_pairs(items: DataFrame, min_together: int, block_size: int = 1000)
     """
     common = items.groupBy("item").count().where(F.col("count") >= min_together).select("item")
     items = lookup(items, common, "item", "semi")
-    large = items.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_size)
+    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     large, counts = Scratch(items.sparkSession, "large-baskets").store_measured(
-        large, baskets=F.count("*")
+        sizes.where(F.col("size") > block_size), baskets=F.count("*")
     )
     if counts["baskets"]:
         together = _count_with_large_baskets(items, large, min_together - 1, block_size)

@@ -70,7 +70,10 @@ def sum_subtrees(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         totals = F.struct(*(F.sum(f"own.{name}").alias(name) for name in measures))
         cycles = state.where(cyclic).groupBy("cycle").agg(totals.alias("totals"))
         members = state.withColumn("cycle", F.when(cyclic & F.col("collecting"), F.col("cycle")))
-        sums = [F.coalesce(f"totals.{name}", name).cast(types[name]).alias(name) for name in measures]
+        sums = [
+            F.coalesce(f"totals.{name}", name).cast(data_type).alias(name)
+            for name, data_type in types.items()
+        ]
         return materialize(lookup(members, cycles, "cycle").select("id", *sums), "subtrees")
 
 

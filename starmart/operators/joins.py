@@ -12,16 +12,10 @@ Nothing is broadcast by hint: Spark broadcasts a side when it finds it small eno
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With this setting Spark adds a shuffle after a join whenever it has split a hot key.
-FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows, among which a key may be arbitrarily frequent, to a table with unique keys."""
-    joined = rows.join(_hide_partitioning(table, key), key, how)
-    if rows.sparkSession.conf.get(FORCE_SKEW_SPLITS) == "true":
-        return joined
-    return _hide_partitioning(joined, key)
+    return _hide_partitioning(rows.join(_hide_partitioning(table, key), key, how), key)
 
 
 def flag_matches(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:

@@ -20,7 +20,8 @@ def describe_amounts(frame: DataFrame, groups: Sequence[str], amount: str) -> Da
     """
     counted = frame.groupBy(*groups, F.col(amount).alias("value")).count()
     band = F.floor(F.col("value") / _BAND_WIDTH).alias("band")
-    values = materialize(counted.select(F.struct(*groups).alias("group"), band, "value", "count"), "amounts")
+    values = counted.select(F.struct(*groups).alias("group"), band, "value", "count")
+    values = materialize(values, "amounts")
 
     whole_group = Window.partitionBy("group")
     bands = values.groupBy("group", "band").agg(

@@ -46,10 +46,6 @@ class Star(ABC):
         cannot reach, such as the title of a missing album, are null.
         """
 
-    def distinct_sales(self, *columns: str) -> DataFrame:
-        """The combinations of the named columns that occur among the sales."""
-        return self.sales(*columns).distinct()
-
     @abstractmethod
     def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
         """One row per member of a dimension, with its key and the named columns."""
@@ -103,19 +99,19 @@ class SourceStar(Star):
         self._key_maps = key_maps or {}
 
     def sales(self, *columns: str) -> DataFrame:
-        lines = self.source[shop.INVOICE_LINE.name]
-        return join_sales(lines, self.orders(*columns), self.tracks(*columns), columns)
-
-    def distinct_sales(self, *columns: str) -> DataFrame:
-        # Copies of a line vanish in the final step anyway, which saves their own shuffle.
-        lines = self.source[shop.INVOICE_LINE.name]
-        ordered = lookup(lines, self.orders(*columns), "invoice_id", "inner")
-        return _with_tracks(ordered, self.tracks(*columns), columns).distinct()
+        parts = self.lines(*columns), self.orders(*columns), self.tracks(*columns)
+        return join_sales(*parts, columns)
 
     def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
         members = dimension_members(self.source, dimension, columns)
         return self._with_key(members, dimension).select(dimension.key, *columns)
 
+    def lines(self, *columns: str) -> DataFrame:
+        """Every invoice line once, with its links and what it contributes to the named columns."""
+        measures = ["quantity", "unit_price"] if "total_amount" in columns else columns
+        raw_lines = self.source[shop.INVOICE_LINE.name]
+        return least_rows(raw_lines, shop.INVOICE_LINE, ["invoice_id", "track_id", *measures])
+
     def orders(self, *columns: str) -> DataFrame:
         """The invoices whose customer exists, with what they contribute to the named columns."""
         wanted = set(columns)
@@ -187,17 +183,13 @@ def open_star(
 def join_sales(
     lines: DataFrame, orders: DataFrame, tracks: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
-    """Join raw invoice lines to ``SourceStar.orders`` and ``SourceStar.tracks``.
-
-    Copies of a line are dropped after the first join. By then a filter on the date has removed
-    most rows, and where the session allows it the join's partitioning saves a shuffle.
-    """
-    needed = {"invoice_id", "invoice_line_id", "track_id", "sale_date", *columns}
-    if "total_amount" in columns:
-        needed |= {"quantity", "unit_price"}
-    ordered = lookup(lines, orders, "invoice_id", "inner")
-    once = ordered.select(*(name for name in ordered.columns if name in needed)).distinct()
-    return _with_tracks(once, tracks, columns)
+    """Join distinct invoice lines to ``SourceStar.orders`` and ``SourceStar.tracks``."""
+    sales = lookup(lookup(lines, orders, "invoice_id", "inner"), tracks, "track_id", "inner")
+    derived = date_parts(F.col("sale_date")) if "sale_date" in orders.columns else {}
+    derived["total_amount"] = line_amount()
+    sales = sales.withColumns({name: derived[name] for name in columns if name in derived})
+    require_columns(sales, columns, "the star")
+    return sales.select(*columns)
 
 
 def dimension_members(source: Tables, dimension: Dimension, columns: Iterable[str]) -> DataFrame:
@@ -217,15 +209,6 @@ def first_keys(source: Tables, dimension: Dimension) -> DataFrame:
     return number_rows(members.orderBy(dimension.natural_key), dimension.key).rows
 
 
-def _with_tracks(lines: DataFrame, tracks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Complete lines that have met their invoices, and derive the amount and the date parts."""
-    derived = {"total_amount": line_amount(), **date_parts(F.col("sale_date"))}
-    sales = lookup(lines, tracks, "track_id", "inner")
-    sales = sales.withColumns({name: derived[name] for name in columns if name in derived})
-    require_columns(sales, columns, "the star")
-    return sales.select(*columns)
-
-
 def _reachable(dimension: Dimension) -> set[str]:
     """The columns that a member of the dimension leads to in the source."""
     behind = (_reachable(parent) for parent in _LINKS.get(dimension, {}).values())

@@ -64,7 +64,5 @@ def _violations(source: Tables, table: Table, now: datetime | None) -> Iterator[
         yield labelled(redundant, F.lit("redundant_rows"), whole_row, one)
 
     for link in table.foreign_keys:
-        # Counting first leaves one row per id on both sides, however hot the id is.
-        uses = frame.where(F.isnotnull(link.column)).groupBy(link.column).count()
-        missing = uses.join(findings.parent_ids(source, link).distinct(), link.column, "anti")
-        yield labelled(missing, F.lit("foreign_key"), F.lit(link.column), F.col("count"))
+        missing = findings.missing_parents(source, table, link)
+        yield labelled(missing, F.lit("foreign_key"), F.lit(link.column), F.col("row_count"))

@@ -72,6 +72,12 @@ def verify_source_database(
     return verify.summarise(checks, offenders)
 
 
+def find_failing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List, as JSON, every row, key or value that makes one of the 28 acceptance checks fail."""
+    checks = verify.acceptance_checks(shop_tables(spark, source_dir), shop.TABLES.values())
+    return verify.list_offenders(checks)
+
+
 def find_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List repeated primary keys. A ``version_count`` above 1 means that their rows conflict."""
     source = shop_tables(spark, source_dir)

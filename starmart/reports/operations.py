@@ -62,13 +62,12 @@ def support_rep_sales(source: Tables, year: int) -> DataFrame:
 def unsold_listed_tracks(source: Tables, year: int) -> DataFrame:
     """Tracks on an existing playlist without a sale in a year, and when they last sold before."""
     playlists = least_rows(source["playlist"], shop.PLAYLIST, [])
-    listed = lookup(source["playlist_track"], playlists, "playlist_id", "semi").distinct()
+    listed = lookup(source["playlist_track"].distinct(), playlists, "playlist_id", "semi")
     listings = listed.groupBy("track_id").agg(F.count("*").alias("playlist_count"))
 
-    # Copies of a line change no maximum, and tracks are checked below, so raw lines will do.
-    orders = SourceStar(source).orders("sale_date").where(F.year("sale_date") <= year)
-    lines = source["invoice_line"].select("invoice_id", "track_id")
-    dated = lookup(lines, orders, "invoice_id", "inner")
+    star = SourceStar(source)
+    orders = star.orders("sale_date").where(F.year("sale_date") <= year)
+    dated = lookup(star.lines(), orders, "invoice_id", "inner")
     last_sales = dated.groupBy("track_id").agg(F.max("sale_date").alias("last_sold"))
 
     return (

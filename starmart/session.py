@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from starmart.operators.joins import FORCE_SKEW_SPLITS
-
 RECOMMENDED_SETTINGS = {
-    # Lets steps after a join reuse its partitioning, at no risk from hot keys.
-    FORCE_SKEW_SPLITS: "true",
+    # Adaptive execution broadcasts a side only after it has measured it at up to this size.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Rows of a hot key compress well, so its partition is split sooner than by default.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Joins against a partition of up to this size build a hash table instead of sorting the fact.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column slows down the building of wide plans.
@@ -20,7 +21,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(name: str = "starmart", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or get a session. The master and the memory are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

@@ -17,10 +17,12 @@ from starmart.model.star import Dimension
 from starmart.operators.frames import records_frame, union_all
 from starmart.operators.joins import lookup
 from starmart.plans.star import dimension_members, first_keys
+from starmart.quality.verify import list_offenders, summarise
 from starmart.sources.scratch import new_folder
 from starmart.sources.tables import TableFolder, output_tables, shop_tables, warehouse_tables
 from starmart.warehouse import changes, load, reshape
 from starmart.warehouse.export import export_fact
+from starmart.warehouse.integrity import integrity_checks
 
 _CATALOGUE = (star.ARTIST, star.ALBUM, star.GENRE, star.MEDIA_TYPE, star.TRACK)
 
@@ -96,6 +98,36 @@ def warehouse_load_restart(
     return records_frame(spark, records, f"load_run int, {load.COUNT_COLUMNS}")
 
 
+def verify_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check that a warehouse's keys are unique and that each one used finds its dimension row.
+
+    Given an extract instead of a warehouse, this checks a trial load of it.
+    """
+    warehouse = warehouse_tables(spark, source_dir)
+    if star.FACT.name not in warehouse:
+        warehouse = warehouse_tables(spark)
+        load.load_warehouse(shop_tables(spark, source_dir), warehouse)
+    checks = list(integrity_checks({name: warehouse[name] for name in star.TABLES}))
+    return summarise(checks, list_offenders(checks))
+
+
+def load_catalog_dimensions(
+    spark: SparkSession, source_dir: str, *, target_dir: str | None = None
+) -> DataFrame:
+    """Load the artist, album, genre and media type dimensions, and list their stored members."""
+    dimensions = (star.ARTIST, star.ALBUM, star.GENRE, star.MEDIA_TYPE)
+    warehouse = _loaded(spark, source_dir, target_dir, *dimensions)
+    return union_all(
+        warehouse[dimension.table.name].select(
+            F.lit(dimension.name).alias("dimension_name"),
+            F.col(dimension.key).alias("surrogate_key"),
+            F.col(dimension.natural_key).alias("source_id"),
+            F.col(dimension.attributes[0]).alias("label"),
+        )
+        for dimension in dimensions
+    )
+
+
 def load_dim_track(
     spark: SparkSession, source_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:
@@ -121,7 +153,8 @@ def load_dim_employee(
 ) -> DataFrame:
     """Load the employee dimension: no contact details, and the manager kept as a source id."""
     warehouse = _loaded(spark, source_dir, target_dir, star.EMPLOYEE)
-    return warehouse["dim_employee"].select("employee_id", "employee_key", *star.EMPLOYEE.attributes)
+    employees = warehouse["dim_employee"]
+    return employees.select("employee_id", "employee_key", *star.EMPLOYEE.attributes)
 
 
 def load_dim_customer(
@@ -184,7 +217,8 @@ def customer_dimension_history(
     stored = changes.open_history(spark, folder, star.CUSTOMER)
     if not stored.versions():
         changes.record_history(stored, source[shop.CUSTOMER.name], star.CUSTOMER, first_day)
-    return changes.record_history(stored, source[shop.LATER_CUSTOMER.name], star.CUSTOMER, later_day)
+    later = source[shop.LATER_CUSTOMER.name]
+    return changes.record_history(stored, later, star.CUSTOMER, later_day)
 
 
 def normalize_customer_dimension(

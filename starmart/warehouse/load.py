@@ -183,13 +183,14 @@ def _new_sales(
     tracks: DataFrame,
     scratch: Scratch,
 ) -> _Addition:
+    unknown = lines.dropDuplicates(["invoice_line_id"])
     if before.rows_stored:
         # The range lets Parquet statistics skip the files of loads that cannot overlap.
         lowest, highest = lines.agg(F.min("invoice_line_id"), F.max("invoice_line_id")).first()
         known = warehouse[star.FACT.name].select("invoice_line_id")
         known = known.where(F.col("invoice_line_id").between(lowest, highest))
-        lines = lookup(lines, known, "invoice_line_id", "anti")
-    sales = join_sales(lines, orders, tracks, star.FACT.value_columns)
+        unknown = unknown.join(known, "invoice_line_id", "anti")
+    sales = join_sales(unknown, orders, tracks, star.FACT.value_columns)
     sales = sales.withColumn("total_amount", as_money(F.col("total_amount")))
     rows, size = number_rows(sales, "sales_key", after=before.highest_key, scratch=scratch)
     if size < _SMALL_LOAD:

@@ -73,7 +73,9 @@ def combine(warehouse: Tables, dimensions: Sequence[str]) -> DataFrame:
     return combined.select(combined_key, *(c for c in combined.columns if c != combined_key))
 
 
-def _check_split(members: DataFrame, dimension: str, columns: Sequence[str], new_table: str) -> None:
+def _check_split(
+    members: DataFrame, dimension: str, columns: Sequence[str], new_table: str
+) -> None:
     if len(members.columns) <= 2:
         raise ValueError(f"{dimension} has too few columns to be split")
     if not columns or len(set(columns)) < len(columns):

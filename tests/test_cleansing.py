@@ -96,12 +96,17 @@ def test_merged_playlists_keep_each_pair_once(spark, tmp_path):
     }
     folder = write_extract(tmp_path / "source", rows)
     pairs = jobs.merge_duplicate_playlists(spark, folder, target_dir=str(tmp_path))
-    assert rows_of(pairs) == [(1, 10, "Mix", 2), (1, 11, "Mix", 1), (3, 12, None, 1), (8, 10, None, 1)]
+    assert rows_of(pairs) == [
+        (1, 10, "Mix", 2),
+        (1, 11, "Mix", 1),
+        (3, 12, None, 1),
+        (8, 10, None, 1),
+    ]
     assert stored_rows(tmp_path, "playlist") == [(1, "Mix"), (3, None), (5, "No tracks")]
 
 
 def test_clamping_takes_now_and_reports_its_changes(spark, awkward_dir, caplog):
-    [(later,)] = query_rows(awkward_dir, "SELECT count(*) FROM invoice WHERE invoice_date > '2023-01-01'")
+    later = len(query_rows(awkward_dir, "FROM invoice WHERE invoice_date > '2023-01-01'"))
     with caplog.at_level(logging.INFO, "starmart"):
         clamped = jobs.clamp_future_invoice_dates(spark, awkward_dir, now=datetime(2023, 1, 1))
     assert clamped.agg({"invoice_date": "max"}).first()[0] == datetime(2023, 1, 1)
@@ -112,17 +117,17 @@ def test_fitted_tables_keep_all_rows_and_fit(spark, awkward_dir, tmp_path):
     assert jobs.fit_text_to_widths(spark, awkward_dir, target_dir=str(tmp_path)).count() > 0
     for name, table in shop.TABLES.items():
         if widths := declared_widths(table):
-            expected = [
-                [value and value[: widths[key]] if key in widths else value for key, value in row.items()]
-                for row in raw_rows(awkward_dir, name)
-            ]
-            assert stored_rows(tmp_path, name) == in_order(expected)
+            rows = raw_rows(awkward_dir, name)
+            for row in rows:
+                row.update({key: row[key][:width] for key, width in widths.items() if row[key]})
+            assert stored_rows(tmp_path, name) == in_order(row.values() for row in rows)
     assert jobs.fit_text_to_widths(spark, str(tmp_path)).count() == 0
 
 
 def test_coercion_reports_the_rows_left_without_a_number(spark, tmp_path, caplog):
     codes = ["007", "NaN", "NaN", None]
-    folder = write_extract(tmp_path, {"employee": [{"employee_id": 1, "postal_code": c} for c in codes]})
+    employees = [{"employee_id": 1, "postal_code": code} for code in codes]
+    folder = write_extract(tmp_path, {"employee": employees})
     with caplog.at_level(logging.INFO, "starmart"):
         parsed = jobs.coerce_numeric_text(spark, folder, table="employee", column="postal_code")
     assert rows_of(parsed) == [("007", 7, 1), ("NaN", None, 2), (None, None, 1)]

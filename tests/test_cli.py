@@ -15,7 +15,8 @@ def test_options_get_the_types_of_the_keyword_arguments():
     assert (dice.year, dice.genres, dice.quarters) == (2023, ["Dune Pop", "Jazz"], [3, 4])
     run = parse("nightly_warehouse_run", "data", "--now", "2026-02-03T04:05", "--reset")
     assert (run.now, run.reset, run.target_dir) == (datetime(2026, 2, 3, 4, 5), True, None)
-    query = parse("olap_adhoc_query", "data", "--request", '{"select": ["city"], "group_by": ["city"]}')
+    request = '{"select": ["city"], "group_by": ["city"]}'
+    query = parse("olap_adhoc_query", "data", "--request", request)
     assert query.request == Request(["city"], ["city"])
 
 

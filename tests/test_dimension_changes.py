@@ -72,7 +72,7 @@ def test_equal_extracts_show_no_drift(spark):
 
 @pytest.fixture
 def dimensions(spark):
-    people = [(1, 7, "Kim", "Oslo", None), (2, 8, "Lee", None, "Oslo"), (3, 9, "Max"), (4, 5, "Sam")]
+    people = [(1, 7, "Kim", "Oslo"), (2, 8, "Lee", None, "Oslo"), (3, 9, "Max"), (4, 5, "Sam")]
     columns = "person_key bigint, person_id bigint, name string, city string, country string"
     return {
         "dim_person": frame_of(spark, columns, people),
@@ -104,7 +104,7 @@ def test_combining_undoes_a_split(spark, dimensions, chain):
         ("dim_person", ["city"], "person", "is taken"),
     ],
 )
-def test_splits_that_make_no_sense_are_refused(spark, dimensions, dimension, columns, new_table, message):
+def test_senseless_splits_are_refused(spark, dimensions, dimension, columns, new_table, message):
     target = output_tables(spark)
     with pytest.raises(ValueError, match=message):
         reshape.normalize_dimension(dimensions, dimension, columns, new_table, target)
@@ -120,6 +120,6 @@ def test_splits_that_make_no_sense_are_refused(spark, dimensions, dimension, col
         (["dim_person", "new"], "one of the dimensions"),
     ],
 )
-def test_combinations_that_make_no_sense_are_refused(spark, dimensions, chain, message):
+def test_senseless_combinations_are_refused(spark, dimensions, chain, message):
     with pytest.raises(ValueError, match=message):
         reshape.denormalize_dimensions(dimensions, chain, "new", output_tables(spark))

@@ -22,9 +22,9 @@ def test_buyers_count_once_in_longer_periods(spark, folder, tmp_path):
         """,
     )
     estimated = rows_of(jobs.approx_buyers_rollup(spark, folder, target_dir=str(tmp_path)))
-    for (*period, estimate), (*expected_period, buyers) in zip(estimated, in_order(exact), strict=True):
-        assert period == expected_period
-        assert estimate == pytest.approx(buyers, rel=0.03)
+    for row, expected in zip(estimated, in_order(exact), strict=True):
+        assert row[:-1] == expected[:-1]
+        assert row[-1] == pytest.approx(expected[-1], rel=0.03)
     assert len(raw_rows(tmp_path, "buyer_sketches")) == sum(row[1] == "month" for row in exact)
 
 

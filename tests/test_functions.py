@@ -106,7 +106,8 @@ def test_whole_number_on_known_cases(spark):
         "0e99999999999999999999": 0,
         "7e-99999999999999999999": 0,
         "0" * 500 + "1": 1,
-        **dict.fromkeys(["1e15", "-1e15", "1e99999999999999999999", "NaN", "Infinity", "1d", "0x1"]),
+        **dict.fromkeys(["1e15", "-1e15", "1e99999999999999999999"]),
+        **dict.fromkeys(["NaN", "Infinity", "1d", "0x1"]),
         **dict.fromkeys(["", " ", ".", "e5", "1e", "1.2.3", "1\n", "\t1", "١٢", "1 2", None]),
     }
     assert apply(spark, whole_number, list(cases)) == list(cases.values())

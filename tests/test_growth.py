@@ -85,7 +85,9 @@ def test_a_pair_that_orphans_already_hold_is_not_added(spark, tmp_path):
 
 
 def test_rows_depend_on_the_seed_alone(spark, empty_dir):
-    first, again, other = (rows_of(grow_source_database(spark, empty_dir, seed=s)) for s in (1, 1, 2))
+    first, again, other = (
+        rows_of(grow_source_database(spark, empty_dir, seed=seed)) for seed in (1, 1, 2)
+    )
     assert first == again != other
 
 

@@ -117,7 +117,8 @@ def checked_picks(spark, folder):
         picks[customer].append(artist)
         assert rank == len(set(picks[customer]))
         assert artist in known and artist not in bought[customer]
-    assert all(len(picks[customer]) == min(10, len(known - own)) for customer, own in bought.items())
+    for customer, own in bought.items():
+        assert len(picks[customer]) == min(10, len(known - own))
     return bought, picks
 
 
@@ -126,7 +127,10 @@ def test_recommendations_beat_the_overall_favourites(spark, larger_dir):
     later = artists_bought(larger_dir, "sale_year = 2024")
     buyers = Counter(artist for artists in bought.values() for artist in artists)
     chart = sorted(buyers, key=lambda artist: (-buyers[artist], artist))
-    favourites = {customer: [a for a in chart if a not in own][:10] for customer, own in bought.items()}
+    favourites = {
+        customer: [artist for artist in chart if artist not in own][:10]
+        for customer, own in bought.items()
+    }
 
     def hits(choices):
         return sum(len(later.get(customer, set()) & set(choices[customer])) for customer in bought)
@@ -168,7 +172,8 @@ def past_dir(sample_dir, tmp_path_factory):
     """The sample without its sales from 2024 on."""
     rows = {name: raw_rows(sample_dir, name) for name in ALL_TABLES}
     later = set(query_rows(sample_dir, "SELECT invoice_id FROM sales WHERE sale_year >= 2024"))
-    rows["invoice_line"] = [row for row in rows["invoice_line"] if (row["invoice_id"],) not in later]
+    lines = rows["invoice_line"]
+    rows["invoice_line"] = [line for line in lines if (line["invoice_id"],) not in later]
     return write_extract(tmp_path_factory.mktemp("past"), rows)
 
 

@@ -28,7 +28,10 @@ SMALL_SHOP = {
     "track": [(1, "a", 1, 1, 10), (2, "b", 1, 1, 20), (3, "c", 1, 1, None), (4, "d", None, 1, 10)],
     "store_customer": [(1,)],
     "invoice": [(number, 1, day) for number, (day, _, _) in enumerate(SALES)],
-    "invoice_line": [(n, n, track, Decimal(amount), 1) for n, (_, track, amount) in enumerate(SALES)],
+    "invoice_line": [
+        (number, number, track, Decimal(amount), 1)
+        for number, (_, track, amount) in enumerate(SALES)
+    ],
 }
 
 
@@ -64,7 +67,8 @@ def test_a_missing_key_or_measure_is_named(spark, folder, tmp_path, job, column)
 
 def test_slices_of_the_stored_cube(spark, folder):
     cells = jobs.build_sales_cube(spark, folder)
-    assert rows_of(cube.slice_cube(cells, 2023, "Rock")) == [(1, 1, 5, 2), (1, 1, 6, 0), (2, 4, 1, 5)]
+    rock = cube.slice_cube(cells, 2023, "Rock")
+    assert rows_of(rock) == [(1, 1, 5, 2), (1, 1, 6, 0), (2, 4, 1, 5)]
     assert rows_of(cube.slice_cube(cells, 2022, "Jazz")) == [(4, 12, 31, 0)]
     assert rows_of(cube.slice_cube(cells, 2023, "Polka")) == []
     assert rows_of(cube.slice_cube(cells, 1999, "Rock")) == []
@@ -79,7 +83,8 @@ def test_navigation_follows_its_parameters(star):
 
 
 def test_an_or_stays_inside_its_filter(star):
-    request = Request(["sum(total_amount)"], [], ["unit_price = 2 or unit_price = 13", "sale_year = 2022"])
+    filters = ["unit_price = 2 or unit_price = 13", "sale_year = 2022"]
+    request = Request(["sum(total_amount)"], [], filters)
     assert rows_of(requests.answer(star, request)) == [(13, 1)]
 
 
@@ -143,7 +148,7 @@ def test_crosstab_takes_its_genres_and_replaces_an_earlier_export(spark, folder,
 
 
 @pytest.mark.parametrize("sheet_width", [crosstab.SHEET_WIDTH, 4, 1])
-def test_a_csv_reader_finds_the_whole_cube_in_the_wide_export(spark, awkward_dir, tmp_path, sheet_width):
+def test_the_wide_export_holds_the_whole_cube(spark, awkward_dir, tmp_path, sheet_width):
     cells = jobs.build_sales_cube(spark, awkward_dir)
     crosstab.write_wide_csv(cells, str(tmp_path), sheet_width)
 

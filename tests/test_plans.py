@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.cli import JOBS
 from starmart.model import shop
 from starmart.operators.dedupe import least_rows
-from starmart.operators.joins import FORCE_SKEW_SPLITS, lookup
+from starmart.operators.joins import lookup
 from starmart.plans.star import SourceStar
 from starmart.sources.tables import shop_tables
 from tests.support import executed_plan, settings
@@ -39,9 +39,8 @@ def hot_source(spark):
     }
 
 
-@pytest.mark.parametrize("forced", ["true", "false"])
-def test_both_joins_of_the_lines_split_hot_keys(spark, many_partitions, hot_source, forced):
-    with settings(spark, {**TINY_SKEW, FORCE_SKEW_SPLITS: forced}):
+def test_both_joins_of_the_lines_split_hot_keys(spark, many_partitions, hot_source):
+    with settings(spark, TINY_SKEW):
         sales = SourceStar(hot_source).sales("track_id", "track_name", "total_amount")
         plan = executed_plan(sales.groupBy("track_id", "track_name").sum("total_amount"))
     split_keys = re.findall(r"Join\(skew=true\) \[([a-z_]+)", plan)
@@ -55,9 +54,9 @@ def test_a_plain_join_would_not_be_split(spark, many_partitions, hot_source):
         assert "skew=true" in executed_plan(lookup(lines, tracks, "track_id", "inner"))
 
 
-def test_dropping_copies_of_lines_needs_no_shuffle_of_its_own(many_partitions, hot_source):
+def test_copies_of_a_line_are_combined_before_any_shuffle(many_partitions, hot_source):
     plan = executed_plan(SourceStar(hot_source).sales("total_amount").agg(F.sum("total_amount")))
-    assert not re.search(r"Exchange hashpartitioning\([^)]*invoice_line_id", plan)
+    assert re.search(r"HashAggregate\(keys=\[invoice_line_id.*\n.*Project.*\n.*Range", plan)
 
 
 def test_versions_of_a_key_are_reduced_before_the_shuffle(spark, sample_dir):
@@ -67,7 +66,7 @@ def test_versions_of_a_key_are_reduced_before_the_shuffle(spark, sample_dir):
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, sample_dir):
     plan = executed_plan(JOBS["report_track_sales"](spark, sample_dir))
-    scanned = {re.sub(r"#\d+L?", "", scan) for scan in re.findall(r"FileScan parquet \[(.*?)]", plan)}
+    scanned = set(re.findall(r"FileScan parquet \[(.*?)]", re.sub(r"#\d+L?", "", plan)))
     assert scanned == {
         "invoice_line_id,invoice_id,track_id,unit_price,quantity",
         "invoice_id,customer_id,invoice_date",

@@ -4,11 +4,12 @@ from datetime import datetime
 
 import pytest
 
+from starmart.crosscheck import crosscheck_sql
 from starmart.model import shop
 from starmart.quality import jobs
 from starmart.quality.verify import VerificationError, require_loadable
 from starmart.sources.tables import shop_tables
-from tests.support import nulls_last, parse_row, raw_rows, rows_of, write_extract
+from tests.support import nulls_last, parse_row, raw_rows, rows_of, run_sql, write_extract
 
 
 def test_profile_lists_tables_by_prefix_and_writes_samples(spark, sample_dir, tmp_path):
@@ -62,7 +63,7 @@ def test_audit_takes_now_and_reports_its_findings(spark, tmp_path, caplog):
 def test_verification_delivers_what_each_check_found(spark, tmp_path):
     rows = {
         "genre": [(1, "Rock"), (1, "Jazz")],
-        "store_customer": [{"customer_id": 1, "country": "GB"}, {"customer_id": 2, "country": "GB"}],
+        "store_customer": [{"customer_id": number, "country": "GB"} for number in (1, 2)],
     }
     folder = write_extract(tmp_path / "source", rows)
     checks = jobs.verify_source_database(spark, folder, target_dir=str(tmp_path))
@@ -72,9 +73,16 @@ def test_verification_delivers_what_each_check_found(spark, tmp_path):
         ("required", 2),
         ("unique_key", 1),
     ]
-    found = {row["check_name"]: json.loads(row["row_json"]) for row in raw_rows(tmp_path, "offenders")}
+    offenders = stored_rows(tmp_path, "offenders")
+    found = {check: json.loads(text) for _, check, text in offenders}
     assert found["country"] == {"country": "GB"}
     assert found["unique_key"] == {"genre_id": 1, "row_count": 2}
 
     with pytest.raises(VerificationError, match=r"checks: genre unique_key \(1\)$"):
         require_loadable(shop_tables(spark, folder), shop.SALES_TABLES)
+
+
+def test_failing_rows_add_up_to_the_violations_of_each_check(spark, awkward_dir):
+    _, checks = run_sql(awkward_dir, crosscheck_sql(jobs.verify_source_database))
+    listed = jobs.find_failing_rows(spark, awkward_dir).groupBy("table_name", "check_name").count()
+    assert rows_of(listed) == sorted(check[:3] for check in checks if check[2])

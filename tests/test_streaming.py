@@ -1,5 +1,7 @@
 """Every stream gives the batch answer after a crash, a restart and deliveries in any order."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,8 +33,8 @@ def run_through_crash(spark, awkward_dir, tmp_path, monkeypatch):
     """Deliver the awkward tables in two waves. The batch of the second is handled twice."""
 
     def run(job, table, **options):
-        def catch_up():
-            return job(spark, str(tmp_path / table.name), target_dir=str(tmp_path / "out"), **options)
+        options["target_dir"] = str(tmp_path / "out")
+        catch_up = partial(job, spark, str(tmp_path / table.name), **options)
 
         def deliver(wave):
             for delivered in (INVOICE, INVOICE_LINE):
@@ -73,7 +75,9 @@ def test_days_keep_their_keys_and_count_each_invoice_once(run_through_crash, awk
 
 def test_revenue_counts_each_line_once(run_through_crash, awkward_dir):
     _, totals = run_through_crash(jobs.catch_up_genre_revenue, INVOICE_LINE, source_dir=awkward_dir)
-    query = "SELECT sale_date, genre_name, count(*), coalesce(sum(amount), 0) FROM sales GROUP BY ALL"
+    query = """
+        SELECT sale_date, genre_name, count(*), coalesce(sum(amount), 0) FROM sales GROUP BY ALL
+    """
     assert rows_of(totals) == in_order(query_rows(awkward_dir, query))
 
 
@@ -109,7 +113,8 @@ def test_every_delivery_is_written_exactly_once(spark, run_through_crash, awkwar
         FROM invoice_line
     """
     stream = LineAuditStream(spark, str(tmp_path / "out"))
-    written = [(*row, "accepted") for row in rows_of(stream.accepted())] + rows_of(stream.quarantined())
+    written = [(*row, "accepted") for row in rows_of(stream.accepted())]
+    written += rows_of(stream.quarantined())
     assert in_order(written) == in_order(query_rows(awkward_dir, judged))
     totals = f"SELECT verdict, count(*), coalesce(sum(quantity * unit_price), 0) FROM ({judged})"
     assert rows_of(counts) == in_order(query_rows(awkward_dir, f"{totals} GROUP BY ALL"))

@@ -9,6 +9,7 @@ from starmart.model import shop, star
 from starmart.sources.tables import TableFolder, shop_tables, warehouse_tables
 from starmart.warehouse import load
 from starmart.warehouse.export import export_fact
+from starmart.warehouse.jobs import verify_warehouse
 from tests.support import frame_of, in_order, query_rows, rows_of, write_extract
 
 PRICE = Decimal("1.50")
@@ -45,7 +46,8 @@ def later(spark, tmp_path):
 @pytest.fixture
 def loaded(spark, tmp_path):
     warehouse = warehouse_tables(spark, str(tmp_path / "warehouse"))
-    load.load_warehouse(shop_tables(spark, write_extract(tmp_path / "first", FIRST_EXTRACT)), warehouse)
+    first = shop_tables(spark, write_extract(tmp_path / "first", FIRST_EXTRACT))
+    load.load_warehouse(first, warehouse)
     return warehouse
 
 
@@ -74,7 +76,7 @@ def test_a_refresh_leaves_nothing_of_the_earlier_load(spark, loaded, later):
     assert contents(loaded) == contents(fresh)
 
 
-def test_a_refresh_removes_nothing_without_a_yes_and_a_readable_source(spark, loaded, later, tmp_path):
+def test_a_refresh_needs_a_yes_and_a_readable_source(spark, loaded, later, tmp_path):
     files = files_in(loaded)
     assert load.refresh_warehouse(later, loaded, "no") == []
     with pytest.raises(ValueError, match="'yes' or 'no'"):
@@ -125,7 +127,8 @@ def test_stopped_loads_are_finished_without_loss_or_doubling(spark, many_partiti
 
 def test_a_dimension_finds_the_parents_of_an_earlier_load(spark):
     warehouse = warehouse_tables(spark)
-    load.load_dimensions({"artist": frame_of(spark, shop.ARTIST, [(8,), (3,)])}, warehouse, [star.ARTIST])
+    artists = frame_of(spark, shop.ARTIST, [(8,), (3,)])
+    load.load_dimensions({"artist": artists}, warehouse, [star.ARTIST])
     albums = frame_of(spark, shop.ALBUM, [(1, "Known", 8), (2, "Unknown", 9)])
     load.load_dimensions({"album": albums}, warehouse, [star.ALBUM])
     assert rows_of(warehouse["dim_album"]) == [(1, 1, "Known", 2), (2, 2, "Unknown", None)]
@@ -139,6 +142,22 @@ def test_an_amount_that_does_not_fit_fails_the_load(spark, tmp_path):
     assert "fact_sales" not in warehouse
 
 
+def test_verification_finds_damage_done_to_a_warehouse(spark, loaded):
+    assert rows_of(verify_warehouse(spark, loaded.root), "passed") == [(True,)] * 29
+    loaded.append("dim_customer", frame_of(spark, star.CUSTOMER.table, [(1, 5), (2, 20)]))
+    loaded.recreate("dim_album")
+    assert rows_of(verify_warehouse(spark, loaded.root).where("not passed").drop("passed")) == [
+        ("dim_customer", "unique_key", 1),
+        ("dim_customer", "unique_natural_key", 1),
+        ("dim_track", "known_album_key", 1),
+        ("fact_sales", "known_album_key", 1),
+    ]
+
+
+def test_a_load_of_awkward_rows_passes_verification(spark, awkward_dir):
+    assert set(rows_of(verify_warehouse(spark, awkward_dir), "violations")) == {(0,)}
+
+
 def test_fact_export_has_a_header_and_replaces_an_earlier_one(spark, loaded, tmp_path):
     def exported_lines():
         files = (tmp_path / "export").glob("*.csv")

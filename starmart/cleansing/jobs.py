@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from starmart.cleansing import cleanse, repair, widths
 from starmart.concurrency import run_each, run_together
 from starmart.functions.numbers import or_zero, whole_number
-from starmart.functions.rows import table_name
 from starmart.model import shop
 from starmart.model.spec import Table
-from starmart.operators.dedupe import least_rows, surplus_ids
 from starmart.operators.frames import union_all
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import Scratch
@@ -78,12 +76,8 @@ def repair_source_database(
 
 def map_redundant_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """For records entered under several ids, map each surplus id to the one a merge would keep."""
-    source = shop_tables(spark, source_dir)
-    return union_all(
-        surplus_ids(least_rows(source[name], table), table).select(table_name(table), "*")
-        for name, table in shop.TABLES.items()
-        if table.value_columns
-    )
+    tables = [table for table in shop.TABLES.values() if table.value_columns]
+    return repair.redundant_ids(shop_tables(spark, source_dir), tables)
 
 
 def merge_duplicate_playlists(

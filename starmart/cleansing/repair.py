@@ -13,19 +13,44 @@ from pyspark.sql import functions as F
 from starmart.concurrency import run_each
 from starmart.functions.dates import clamp, instant
 from starmart.functions.numbers import or_zero
-from starmart.functions.rows import any_of
+from starmart.functions.rows import any_of, row_identity, row_json
 from starmart.model import shop
 from starmart.model.spec import Table
 from starmart.operators.dedupe import least_rows, surplus_ids
-from starmart.operators.frames import records_frame
+from starmart.operators.frames import records_frame, union_all
 from starmart.operators.joins import lookup
 from starmart.quality.profile import row_counts
+from starmart.sources.scratch import materialize
 from starmart.sources.tables import TableFolder, Tables
 
 # The tables in which equal rows under different ids stand for one thing.
 MERGED_TABLES = (shop.ARTIST, shop.GENRE, shop.MEDIA_TYPE, shop.PLAYLIST)
 
 
+def redundant_ids(source: Tables, tables: Sequence[Table]) -> DataFrame:
+    """For all tables at once, each id that a merge would give up and the one it would keep.
+
+    Few rows have a twin. A first pass over hashes and ids finds those that may, so that only they
+    are shuffled and compared in full.
+    """
+    frames = {table: source[table.name] for table in tables}
+    digests = union_all(
+        frame.select(*row_identity(table), F.xxhash64(*table.value_columns).alias("digest"))
+        for table, frame in frames.items()
+    )
+    spans = digests.groupBy("digest").agg((F.min("row_id") != F.max("row_id")).alias("shared"))
+    suspects = lookup(digests, spans.where("shared"), "digest", "semi").drop("digest").distinct()
+    suspects = materialize(suspects, "suspects")
+
+    def contents(table: Table) -> DataFrame:
+        ids = suspects.where(F.col("table_name") == table.name).select("row_id")
+        rows = lookup(frames[table], ids.toDF(table.id_column), table.id_column, "semi")
+        return least_rows(rows, table).select(*row_identity(table), row_json(table.value_columns))
+
+    surplus = surplus_ids(materialize(union_all(map(contents, tables)), "contents"), "row_id")
+    return surplus.select("content.table_name", "old_id", "kept_id", "group_size")
+
+
 def merge_equal_rows(frame: DataFrame, table: Table) -> DataFrame:
     """One row for each distinct content, under the lowest id that has it."""
     groups = least_rows(frame, table).groupBy(*table.value_columns)
@@ -44,7 +69,7 @@ def repoint(source: Tables, child: Table, merged: Sequence[Table]) -> DataFrame:
     rows = source[child.name].withColumn("changed", F.lit(False))
     for link in links:
         parent = parents[link.parent]
-        moves = surplus_ids(least_rows(source[parent.name], parent), parent)
+        moves = surplus_ids(least_rows(source[parent.name], parent), parent.id_column)
         moves = moves.select(F.col("old_id").alias(link.column), "kept_id")
         updates = {
             link.column: F.coalesce("kept_id", link.column),

@@ -1,10 +1,8 @@
 """Which albums are bought together."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.operators.cooccurrence import frequent_pairs
-from starmart.operators.joins import lookup
 from starmart.plans.star import SourceStar
 from starmart.sources.scratch import materialize
 from starmart.sources.tables import Tables
@@ -14,18 +12,5 @@ def album_pairs(source: Tables, min_together: int) -> DataFrame:
     """Pairs of albums that share enough invoices, and their ``lift`` over chance."""
     items = SourceStar(source).sales("invoice_id", "album_id").where("album_id is not null")
     items = materialize(items.distinct().toDF("basket", "item"), "baskets")
-    all_baskets = items.agg(F.count_distinct("basket")).scalar()
-    supports = items.groupBy("item").count()
-
     pairs = frequent_pairs(items, min_together)
-    pairs = lookup(pairs, supports.toDF("item_a", "baskets_a"), "item_a")
-    pairs = lookup(pairs, supports.toDF("item_b", "baskets_b"), "item_b")
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.select(
-        F.col("item_a").alias("album_a"),
-        F.col("item_b").alias("album_b"),
-        "together",
-        "baskets_a",
-        "baskets_b",
-        (F.col("together").cast("double") * all_baskets / by_chance).alias("lift"),
-    )
+    return pairs.withColumnsRenamed({"item_a": "album_a", "item_b": "album_b"})

@@ -12,6 +12,7 @@ from starmart.olap.cube import CALENDAR, MEMBERS
 from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_rows
 from starmart.sources.scratch import Scratch
+from starmart.sources.tables import TableFolder
 
 OTHER_GENRES = "other_genres"
 
@@ -36,15 +37,18 @@ def genre_crosstab(cube: DataFrame, genres: Sequence[str]) -> DataFrame:
     return cube.groupBy(*CALENDAR).agg(*totals).orderBy(*CALENDAR)
 
 
-def write_wide_csv(cube: DataFrame, folder: str, sheet_width: int = SHEET_WIDTH) -> None:
-    """Replace a folder by the stored cube with a column per genre, media type and artist.
+def export_wide(cube: DataFrame, target: TableFolder, sheet_width: int = SHEET_WIDTH) -> DataFrame:
+    """Export the stored cube as ``sales_cube.csv``, with a column per genre, media type and artist.
 
     A large catalogue gives millions of columns, more than a pivot or any reader can hold. They
     are therefore dealt, in name order, to sheets of ``sheet_width``. Every sheet has a row for
     each day of the cube, in one file per year: ``sheet=<n>/year=<year>/*.csv``. A column is
     headed by its three names as a JSON array, since names may contain any separator. Empty cells
     are 0. Only filled cells are shuffled; the zeros arise as the lines are written.
+
+    Returns what the files hold for each day: its columns, its filled cells and their total.
     """
+    folder = f"{target.root}/sales_cube.csv"
     with Scratch(cube.sparkSession, "wide-columns") as scratch:
         combinations = cube.select(F.array(*MEMBERS).alias("names")).distinct().orderBy("names")
         columns, column_count = number_rows(combinations, "column_no", after=-1, scratch=scratch)
@@ -56,10 +60,11 @@ def write_wide_csv(cube: DataFrame, folder: str, sheet_width: int = SHEET_WIDTH)
         lines = _lines(cube, columns, column_count, sheet_width)
         writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("sheet", "year").options(**_VERBATIM).csv(folder)
+    return _summarise(target.spark, folder)
 
 
-def summarise_wide_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a wide export back: per day, its columns, its filled cells and their total."""
+def _summarise(spark: SparkSession, folder: str) -> DataFrame:
+    """Only filled cells have a decimal point, so the zeros need not be parsed."""
     lines = spark.read.option("recursiveFileLookup", "true").text(folder)
     line = F.col("value")
     leading = F.split(line, ",", len(CALENDAR) + 1)

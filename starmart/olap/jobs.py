@@ -11,8 +11,6 @@ from starmart.olap import crosstab, cube, requests
 from starmart.olap.requests import Request
 from starmart.olap.subtotals import subtotals
 from starmart.plans.star import Star, open_star
-from starmart.sources.files import read_csv, read_json, write_csv, write_json
-from starmart.sources.scratch import new_folder
 from starmart.sources.tables import output_tables
 
 _MULTIPLE_PURCHASES_BY_REP = Request(
@@ -30,10 +28,8 @@ def olap_adhoc_query(
     target_dir: str | None = None,
 ) -> DataFrame:
     """Answer a request of select expressions, groupings and filters, as JSON records."""
-    folder = target_dir or new_folder(spark, "answer")
-    result = requests.answer(_star_for(spark, source_dir, request), request)
-    write_json(result, folder)
-    return read_json(spark, folder, result.schema)
+    answer = _answer(spark, source_dir, request)
+    return output_tables(spark, target_dir).export_json("answer", answer)
 
 
 def olap_count_series(
@@ -121,10 +117,8 @@ def export_cube_crosstab(
     target_dir: str | None = None,
 ) -> DataFrame:
     """Export the cube as CSV with a row per day and a column per listed genre; read it back."""
-    folder = target_dir or new_folder(spark, "crosstab")
     table = crosstab.genre_crosstab(_genre_days(spark, source_dir), genres)
-    write_csv(table, folder)
-    return read_csv(spark, folder, table.schema)
+    return output_tables(spark, target_dir).export_csv("genre_crosstab", table)
 
 
 def export_cube_wide_csv(
@@ -138,9 +132,9 @@ def export_cube_wide_csv(
 
     Returns what the files hold for each day: columns, filled cells and their total.
     """
-    folder = target_dir or new_folder(spark, "wide-csv")
-    crosstab.write_wide_csv(build_sales_cube(spark, source_dir), folder, sheet_width)
-    return crosstab.summarise_wide_csv(spark, folder)
+    target = output_tables(spark, target_dir)
+    cells = build_sales_cube(spark, source_dir, target_dir=target.root)
+    return crosstab.export_wide(cells, target, sheet_width)
 
 
 def _star_for(spark: SparkSession, source_dir: str, request: Request) -> Star:

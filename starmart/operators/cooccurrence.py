@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_together
 from starmart.functions.numbers import or_zero
-from starmart.operators.frames import spread
+from starmart.operators.frames import measure, spread
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import Scratch, materialize
+from starmart.sources.scratch import materialize
 
 _PAIR = ["item_a", "item_b"]
 
@@ -14,6 +15,9 @@ _PAIR = ["item_a", "item_b"]
 def frequent_pairs(items: DataFrame, min_together: int, block_size: int = 1000) -> DataFrame:
     """From distinct ``(basket, item)`` rows: ``item_a < item_b`` and the baskets ``together``.
 
+    ``baskets_a`` and ``baskets_b`` count each item's baskets, and ``lift`` tells how many times
+    more often the two meet than by chance.
+
     Items in fewer than ``min_together`` baskets cannot be part of a result and are never paired.
     Baskets of up to ``block_size`` items are then paired where they lie, and their pairs are
     summed before the shuffle.
@@ -25,17 +29,28 @@ def frequent_pairs(items: DataFrame, min_together: int, block_size: int = 1000)
 
     ``items`` is read several times, so pass a stored table.
     """
-    common = items.groupBy("item").count().where(F.col("count") >= min_together).select("item")
-    items = lookup(items, common, "item", "semi")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large, counts = Scratch(items.sparkSession, "large-baskets").store_measured(
-        sizes.where(F.col("size") > block_size), baskets=F.count("*")
+    is_large = F.col("size") > block_size
+    sizes, baskets = measure(sizes, {"all": F.count("*"), "large": F.count_if(is_large)})
+    large, supports = run_together(
+        items.sparkSession,
+        lambda: materialize(sizes.where(is_large), "large-baskets"),
+        lambda: materialize(items.groupBy("item").count(), "supports"),
     )
-    if counts["baskets"]:
-        together = _count_with_large_baskets(items, large, min_together - 1, block_size)
+
+    supports = supports.where(F.col("count") >= min_together)
+    items = lookup(items, supports, "item", "semi")
+    if baskets()["large"]:
+        pairs = _count_with_large_baskets(items, large, min_together - 1, block_size)
     else:
-        together = _count(_pairs_in_blocks(items, ["basket"]))
-    return together.where(F.col("together") >= min_together)
+        pairs = _count(_pairs_in_blocks(items, ["basket"]))
+    pairs = pairs.where(F.col("together") >= min_together)
+
+    pairs = lookup(pairs, supports.toDF("item_a", "baskets_a"), "item_a")
+    pairs = lookup(pairs, supports.toDF("item_b", "baskets_b"), "item_b")
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = F.col("together").cast("double") * baskets()["all"] / by_chance
+    return pairs.select(*_PAIR, "together", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
 def _count_with_large_baskets(

@@ -27,18 +27,18 @@ def least_rows(frame: DataFrame, table: Table, columns: Iterable[str] | None = N
     return placed.where("_place = 1").drop("_place")
 
 
-def surplus_ids(rows: DataFrame, table: Table) -> DataFrame:
+def surplus_ids(rows: DataFrame, id_column: str) -> DataFrame:
     """Map ids whose row equals another in all else to the lowest id among those rows.
 
-    ``rows`` has one row per id, and null equals null. The result has ``old_id``, ``kept_id`` and
-    ``group_size``. Groups are aggregated and joined back, as a window would put each in one task.
+    No row may come twice, and null equals null. The result has the shared ``content`` as a struct,
+    ``old_id``, ``kept_id`` and ``group_size``. Groups are aggregated and joined back, as a window
+    would put each in one task.
     """
-    contents = rows.select(
-        F.col(table.id_column).alias("old_id"), F.struct(*table.value_columns).alias("content")
-    )
+    content = F.struct(*(name for name in rows.columns if name != id_column))
+    contents = rows.select(content.alias("content"), F.col(id_column).alias("old_id"))
     groups = (
         contents.groupBy("content")
         .agg(F.min("old_id").alias("kept_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    return lookup(contents, groups, "content", "inner").where("old_id != kept_id").drop("content")
+    return lookup(contents, groups, "content", "inner").where("old_id != kept_id")

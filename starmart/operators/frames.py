@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,12 @@ _STRETCH = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    """Stack frames by column name, half by half, as Spark analyses the whole of every union."""
+    frames = list(frames)
+    middle = len(frames) // 2
+    if not middle:
+        return frames[0]
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], label: str) -> None:

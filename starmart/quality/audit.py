@@ -1,15 +1,15 @@
 """The audit: how often each table breaks each kind of declaration."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.rows import table_name
+from starmart.concurrency import run_each
 from starmart.model.spec import Table
-from starmart.operators.frames import union_all
+from starmart.operators.frames import measure, union_all
 from starmart.quality import findings
 from starmart.sources.tables import TableFolder, Tables
 
@@ -18,51 +18,80 @@ logger = logging.getLogger(__name__)
 _WHOLE_ROW = "*"
 
 
-def audit(source: Tables, tables: Iterable[Table], now: datetime | None) -> DataFrame:
-    """One row per table, check and column with violations.
+def audit(source: Tables, tables: Collection[Table], now: datetime | None) -> DataFrame:
+    """One row per table, check and column with violations, for tables and the links among them.
 
     ``null_required``, ``negative``, ``future_date`` and ``foreign_key`` count rows.
     ``duplicate_key`` counts repeated keys, and ``redundant_rows`` counts groups of rows that are
     equal in everything but their key.
     """
-    counts = union_all(part for table in tables for part in _violations(source, table, now))
-    checks = counts.groupBy("table_name", "check_name", "column_name")
-    return checks.agg(F.sum("violations").alias("violations"))
+    frames = {table: source[table.name] for table in tables}
+
+    def violations(table: Table) -> DataFrame:
+        found = [_value_violations(frames[table], table, now), _key_violations(frames, table)]
+        if table.value_columns:
+            found.append(_redundant_groups(frames[table], table))
+        return union_all(found)
+
+    parts = run_each(next(iter(frames.values())).sparkSession, violations, tables)
+    checks = union_all(parts).groupBy("table_name", "check_name", "column_name")
+    return checks.agg(F.sum("violations").alias("violations")).where("violations > 0")
 
 
 def publish_audit(
-    source: Tables, tables: Iterable[Table], target: TableFolder, now: datetime | None
+    source: Tables, tables: Collection[Table], target: TableFolder, now: datetime | None
 ) -> DataFrame:
     """Store the audit as ``audit_findings`` and log how many findings there are."""
-    stored = target.replace("audit_findings", audit(source, tables, now))
-    logger.info("the audit has %d findings", stored.count())
+    found, measurements = measure(audit(source, tables, now), {"findings": F.count("*")})
+    stored = target.replace("audit_findings", found)
+    logger.info("the audit has %d findings", measurements()["findings"])
     return stored
 
 
-def _violations(source: Tables, table: Table, now: datetime | None) -> Iterator[DataFrame]:
-    def labelled(rows: DataFrame, check: Column, column: Column, weight: Column) -> DataFrame:
-        return rows.select(
-            table_name(table),
-            check.alias("check_name"),
-            column.alias("column_name"),
-            weight.alias("violations"),
-        )
-
-    frame = source[table.name]
-    one, whole_row = F.lit(1), F.lit(_WHOLE_ROW)
+def _value_violations(frame: DataFrame, table: Table, now: datetime | None) -> DataFrame:
     rules = [
         *findings.null_rules(table, "null_required"),
         *findings.negative_rules(table, "negative"),
         *findings.future_rules(table, "future_date", now),
     ]
-    broken = findings.broken_rules(frame, table, rules)
-    yield labelled(broken, F.col("rule_name"), F.col("column_name"), one)
+    return findings.broken_rules(frame, table, rules).selectExpr(
+        "table_name", "rule_name as check_name", "column_name", "1L as violations"
+    )
+
+
+def _key_violations(frames: dict[Table, DataFrame], table: Table) -> DataFrame:
+    """A table's repeated keys, and the rows of any table that point to a key that it lacks.
+
+    The table's own keys and all links to them are counted per key in one aggregation. That needs
+    no join, and a hot key is reduced before the shuffle.
+    """
+    links = [
+        (child, link)
+        for child in frames
+        for link in child.foreign_keys
+        if link.parent == table.name
+    ]
+    uses = [frames[table].selectExpr(*table.key, "0 as link_no")]
+    counts = ["count_if(link_no = 0) as own_rows"]
+    found = [_finding(table, "duplicate_key", _WHOLE_ROW, "bigint(own_rows > 1)")]
+    for number, (child, link) in enumerate(links, 1):
+        as_key = f"`{link.column}` as `{link.parent_column}`"
+        uses.append(frames[child].selectExpr(as_key, f"{number} as link_no"))
+        counts.append(f"count_if(link_no = {number}) as rows_{number}")
+        orphans = f"if(own_rows = 0, rows_{number}, 0)"
+        found.append(_finding(child, "foreign_key", link.column, orphans))
+    keys = union_all(uses).groupBy(*table.key).agg(*map(F.expr, counts))
+    offending = keys.where(f"own_rows != 1 and `{table.id_column}` is not null")
+    return offending.selectExpr(f"inline(array({', '.join(found)}))")
+
+
+def _redundant_groups(frame: DataFrame, table: Table) -> DataFrame:
+    found = _finding(table, "redundant_rows", _WHOLE_ROW, "1L")
+    return findings.repeated(frame, table.value_columns).selectExpr(f"inline(array({found}))")
 
-    yield labelled(findings.repeated(frame, table.key), F.lit("duplicate_key"), whole_row, one)
-    if table.value_columns:
-        redundant = findings.repeated(frame, table.value_columns)
-        yield labelled(redundant, F.lit("redundant_rows"), whole_row, one)
 
-    for link in table.foreign_keys:
-        missing = findings.missing_parents(source, table, link)
-        yield labelled(missing, F.lit("foreign_key"), F.lit(link.column), F.col("row_count"))
+def _finding(table: Table, check: str, column: str, violations: str) -> str:
+    return (
+        f"struct('{table.name}' as table_name, '{check}' as check_name,"
+        f" '{column}' as column_name, {violations} as violations)"
+    )

@@ -16,12 +16,12 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
-    """Replace a folder of CSV files. Null is an empty field, and empty text a pair of quotes.
+def write_csv(frame: DataFrame, folder: str, mode: str = "error") -> None:
+    """Write a folder of CSV files. Null is an empty field, and empty text a pair of quotes.
 
     Every file starts with a header, and a frame without rows still gets one file.
     """
-    writer = frame.write.mode("overwrite").options(**_CSV_OPTIONS)
+    writer = frame.write.mode(mode).options(**_CSV_OPTIONS)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder, lineSep="\n")
 
 
@@ -45,9 +45,9 @@ def read_csv(
     )
 
 
-def write_json(frame: DataFrame, folder: str) -> None:
-    """Replace a folder of files that hold one JSON object per row, null fields included."""
-    frame.write.mode("overwrite").options(**JSON_OPTIONS).json(folder)
+def write_json(frame: DataFrame, folder: str, mode: str = "error") -> None:
+    """Write a folder of files that hold one JSON object per row, null fields included."""
+    frame.write.mode(mode).options(**JSON_OPTIONS).json(folder)
 
 
 def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from starmart.concurrency import run_each
 from starmart.model import shop, star
 from starmart.model.spec import Table
 from starmart.operators.frames import conform, empty_frame, measure, require_columns
-from starmart.sources import folders
+from starmart.sources import files, folders
 from starmart.sources.scratch import new_folder
 
 Tables = Mapping[str, DataFrame]
@@ -101,6 +101,18 @@ class TableFolder(Mapping[str, DataFrame]):
         self._write(name, frame if keep is None else frame.where(keep), "overwrite")
         return measurements()
 
+    def export_csv(self, name: str, frame: DataFrame) -> DataFrame:
+        """Create or replace the export ``<root>/<name>.csv``, and return its rows as read back."""
+        path = f"{self.root}/{name}.csv"
+        files.write_csv(frame, path, "overwrite")
+        return files.read_csv(self.spark, path, frame.schema)
+
+    def export_json(self, name: str, frame: DataFrame) -> DataFrame:
+        """Create or replace the export ``<root>/<name>.json``, and return its rows as read back."""
+        path = f"{self.root}/{name}.json"
+        files.write_json(frame, path, "overwrite")
+        return files.read_json(self.spark, path, frame.schema)
+
     def ensure(self, name: str) -> None:
         """Create a declared table if it is absent. Existing rows stay."""
         if name not in self:

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame
 
 from starmart.model import star
-from starmart.sources.files import read_csv, write_csv
 from starmart.sources.tables import TableFolder
 
 
-def export_fact(warehouse: TableFolder, folder: str) -> DataFrame:
-    """Replace a folder by the whole fact as CSV files, and return their rows.
+def export_fact(warehouse: TableFolder, target: TableFolder) -> DataFrame:
+    """Export the whole fact as ``fact_sales.csv``, and return the rows of its files.
 
     A warehouse that has no fact yet gets an empty one, which exports as a header alone.
     """
     warehouse.ensure(star.FACT.name)
-    fact = warehouse[star.FACT.name].select(*star.FACT_COLUMNS)
-    write_csv(fact, folder)
-    return read_csv(warehouse.spark, folder, fact.schema)
+    return target.export_csv(star.FACT.name, warehouse[star.FACT.name].select(*star.FACT_COLUMNS))

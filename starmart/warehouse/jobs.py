@@ -1,6 +1,7 @@
 """Jobs that load, refresh and reshape the warehouse.
 
-Each works in ``target_dir``, or without one in a new folder on shared storage.
+Each writes to ``target_dir``, or without one to a new folder on shared storage. The jobs that
+verify, reshape or export take a warehouse as their ``source_dir``, or an extract to load first.
 """
 
 from dataclasses import asdict
@@ -99,14 +100,8 @@ def warehouse_load_restart(
 
 
 def verify_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check that a warehouse's keys are unique and that each one used finds its dimension row.
-
-    Given an extract instead of a warehouse, this checks a trial load of it.
-    """
-    warehouse = warehouse_tables(spark, source_dir)
-    if star.FACT.name not in warehouse:
-        warehouse = warehouse_tables(spark)
-        load.load_warehouse(shop_tables(spark, source_dir), warehouse)
+    """Check that a warehouse's keys are unique and that each one used finds its dimension row."""
+    warehouse = _existing_or_loaded(spark, source_dir)
     checks = list(integrity_checks({name: warehouse[name] for name in star.TABLES}))
     return summarise(checks, list_offenders(checks))
 
@@ -230,7 +225,7 @@ def normalize_customer_dimension(
     """
     moved = ["city", "state_name", "country"]
     staying = [name for name in star.CUSTOMER.attributes if name not in moved]
-    warehouse = _loaded(spark, source_dir, None, star.CUSTOMER)
+    warehouse = _existing_or_loaded(spark, source_dir, star.CUSTOMER)
     target = output_tables(spark, target_dir)
     reshape.normalize_dimension(warehouse, "dim_customer", moved, "geography", target)
     rejoined = reshape.combine(target, ["dim_customer", "geography"])
@@ -242,7 +237,7 @@ def denormalize_track_dimension(
 ) -> DataFrame:
     """Combine the track, album and artist dimensions into one table, ``dim_catalogue``."""
     combined = reshape.denormalize_dimensions(
-        _loaded(spark, source_dir, None, *_CATALOGUE),
+        _existing_or_loaded(spark, source_dir, *_CATALOGUE),
         ["dim_track", "dim_album", "dim_artist"],
         "dim_catalogue",
         output_tables(spark, target_dir),
@@ -255,16 +250,10 @@ def denormalize_track_dimension(
 
 
 def export_fact_csv(
-    spark: SparkSession,
-    source_dir: str,
-    *,
-    warehouse_dir: str | None = None,
-    target_dir: str | None = None,
+    spark: SparkSession, source_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:
-    """Bring the warehouse up to date, export its whole fact as CSV, and read the files back."""
-    warehouse = warehouse_tables(spark, warehouse_dir)
-    load.load_warehouse(shop_tables(spark, source_dir), warehouse)
-    return export_fact(warehouse, target_dir or new_folder(spark, "fact-csv"))
+    """Export the whole sales fact as CSV files with a header, and read them back."""
+    return export_fact(_existing_or_loaded(spark, source_dir), output_tables(spark, target_dir))
 
 
 def _loaded(
@@ -273,3 +262,15 @@ def _loaded(
     warehouse = warehouse_tables(spark, target_dir)
     load.load_dimensions(shop_tables(spark, source_dir), warehouse, dimensions)
     return warehouse
+
+
+def _existing_or_loaded(spark: SparkSession, folder: str, *dimensions: Dimension) -> TableFolder:
+    """The warehouse in a folder. For an extract, a new one with all tables or some dimensions."""
+    existing = warehouse_tables(spark, folder)
+    if not star.TABLES.keys().isdisjoint(existing):
+        return existing
+    if dimensions:
+        return _loaded(spark, folder, None, *dimensions)
+    warehouse = warehouse_tables(spark)
+    load.load_warehouse(shop_tables(spark, folder), warehouse)
+    return warehouse

@@ -9,6 +9,7 @@ one table after the other, parents first and the fact last. One load at a time m
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_rows
 from starmart.plans.star import KeyMaps, SourceStar, dimension_members, join_sales
 from starmart.sources.scratch import Scratch
-from starmart.sources.tables import TableFolder, Tables
+from starmart.sources.tables import TableFolder, Tables, warehouse_tables
 
 logger = logging.getLogger(__name__)
 
@@ -54,26 +55,30 @@ class _Addition:
 def load_warehouse(source: Tables, warehouse: TableFolder, reset: bool = False) -> list[LoadCount]:
     """Add the source's unknown members to the dimensions, then its unknown sales to the fact.
 
-    With ``reset`` the warehouse is emptied first, so that changed and deleted source rows take
-    effect and keys restart at 1. Every source table is opened before anything is removed.
+    With ``reset`` the load starts from nothing, so that changed and deleted source rows take
+    effect and keys restart at 1. The stored rows are removed only once all new ones are ready,
+    so a source that cannot be read or loaded leaves the warehouse as it was.
     """
     if isinstance(source, TableFolder):
         source = source.checked(shop.SALES_TABLES)
-    source = {table.name: source[table.name] for table in shop.SALES_TABLES}
-    if reset:
-        empty_warehouse(warehouse)
+    replacing = reset and any(name in warehouse for name in star.TABLES)
+    basis = warehouse_tables(warehouse.spark) if replacing else warehouse
 
     with Scratch(warehouse.spark, "load") as scratch:
-        members, key_maps = _prepare_dimensions(source, warehouse, star.DIMENSIONS, scratch)
+        members, key_maps = _prepare_dimensions(source, basis, star.DIMENSIONS, scratch)
+        store_dimensions = partial(_store_dimensions, warehouse, members, key_maps)
 
         def prepare_fact() -> _Addition:
             orders, tracks = fact_lookups(source, key_maps)
-            before, lines = stored_count(warehouse, star.FACT), source[shop.INVOICE_LINE.name]
-            return _new_sales(warehouse, before, lines, orders, tracks, scratch)
-
-        counts, sales = run_together(
-            warehouse.spark, lambda: _store_dimensions(warehouse, members, key_maps), prepare_fact
-        )
+            before, lines = stored_count(basis, star.FACT), source[shop.INVOICE_LINE.name]
+            return _new_sales(basis, before, lines, orders, tracks, scratch)
+
+        if replacing:
+            sales = prepare_fact()
+            empty_warehouse(warehouse)
+            counts = store_dimensions()
+        else:
+            sales, counts = run_together(warehouse.spark, prepare_fact, store_dimensions)
         return [*counts, _store(warehouse, sales)]
 
 

@@ -9,6 +9,7 @@ import pytest
 from starmart.olap import crosstab, cube, jobs, requests, summary
 from starmart.olap.requests import Request, RequestError
 from starmart.plans.star import open_star
+from starmart.sources.tables import output_tables
 from tests.support import frame_of, rows_of, write_extract
 
 # Day, track and amount. Track 1 is rock, 2 is jazz, 3 has no genre and 4 has no album.
@@ -125,7 +126,8 @@ def test_malformed_requests_are_rejected(star, parts):
 def test_answers_are_json_records_with_their_nulls(spark, folder, tmp_path):
     request = requests.sales_by("genre_key", filters=["unit_price in (3, 7)"])
     jobs.olap_adhoc_query(spark, folder, request=request, target_dir=str(tmp_path))
-    lines = [line for file in tmp_path.glob("*.json") for line in file.read_text().splitlines()]
+    files = tmp_path.glob("answer.json/*.json")
+    lines = [line for file in files for line in file.read_text().splitlines()]
     assert [json.loads(line) for line in sorted(lines)] == [
         {"genre_key": 2, "total_sales": 3, "line_count": 1},
         {"genre_key": None, "total_sales": 7, "line_count": 1},
@@ -135,7 +137,7 @@ def test_answers_are_json_records_with_their_nulls(spark, folder, tmp_path):
 def test_crosstab_takes_its_genres_and_replaces_an_earlier_export(spark, folder, tmp_path):
     jobs.export_cube_crosstab(spark, folder, target_dir=str(tmp_path))
     jobs.export_cube_crosstab(spark, folder, genres=["Jazz", "Hip Hop"], target_dir=str(tmp_path))
-    [file] = tmp_path.glob("*.csv")
+    [file] = tmp_path.glob("genre_crosstab.csv/*.csv")
     assert file.read_text().splitlines() == [
         "sale_year,sale_quarter,sale_month,sale_day,jazz,hip_hop,other_genres",
         "2022,4,12,31,0.00,0.00,13.00",
@@ -150,10 +152,10 @@ def test_crosstab_takes_its_genres_and_replaces_an_earlier_export(spark, folder,
 @pytest.mark.parametrize("sheet_width", [crosstab.SHEET_WIDTH, 4, 1])
 def test_the_wide_export_holds_the_whole_cube(spark, awkward_dir, tmp_path, sheet_width):
     cells = jobs.build_sales_cube(spark, awkward_dir)
-    crosstab.write_wide_csv(cells, str(tmp_path), sheet_width)
+    crosstab.export_wide(cells, output_tables(spark, str(tmp_path)), sheet_width)
 
     exported = []
-    for path in tmp_path.rglob("*.csv"):
+    for path in tmp_path.glob("sales_cube.csv/sheet=*/year=*/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             header, *rows = csv.reader(file)
         assert header[:4] == cube.CALENDAR and len(header) <= 4 + sheet_width

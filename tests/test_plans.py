@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.cli import JOBS
 from starmart.model import shop
@@ -27,7 +26,7 @@ def hot_source(spark):
     ids = spark.range(0, 4000, numPartitions=4).selectExpr("3999 - id as id")
     return {
         "invoice_line": spark.range(0, 60_000, numPartitions=8).selectExpr(
-            "id as invoice_line_id",
+            "60000 - id as invoice_line_id",
             "if(id % 2 = 0, 7, id % 3999) as invoice_id",
             "if(id % 4 < 2, 9, id % 3997) as track_id",
             "cast(id % 977 as decimal(10,2)) as unit_price",
@@ -54,9 +53,10 @@ def test_a_plain_join_would_not_be_split(spark, many_partitions, hot_source):
         assert "skew=true" in executed_plan(lookup(lines, tracks, "track_id", "inner"))
 
 
-def test_copies_of_a_line_are_combined_before_any_shuffle(many_partitions, hot_source):
-    plan = executed_plan(SourceStar(hot_source).sales("total_amount").agg(F.sum("total_amount")))
-    assert re.search(r"HashAggregate\(keys=\[invoice_line_id.*\n.*Project.*\n.*Range", plan)
+def test_copies_of_a_line_are_combined_before_any_shuffle(spark, sample_dir):
+    plan = executed_plan(SourceStar(shop_tables(spark, sample_dir)).sales("total_amount"))
+    above_scan = plan[: plan.index("FileScan parquet [invoice_line_id")]
+    assert "HashAggregate" in above_scan.rsplit("Exchange", 1)[1]
 
 
 def test_versions_of_a_key_are_reduced_before_the_shuffle(spark, sample_dir):

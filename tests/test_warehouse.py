@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starmart.model import shop, star
-from starmart.sources.tables import TableFolder, shop_tables, warehouse_tables
+from starmart.sources.tables import TableFolder, output_tables, shop_tables, warehouse_tables
 from starmart.warehouse import load
 from starmart.warehouse.export import export_fact
 from starmart.warehouse.jobs import verify_warehouse
@@ -134,12 +134,12 @@ def test_a_dimension_finds_the_parents_of_an_earlier_load(spark):
     assert rows_of(warehouse["dim_album"]) == [(1, 1, "Known", 2), (2, 2, "Unknown", None)]
 
 
-def test_an_amount_that_does_not_fit_fails_the_load(spark, tmp_path):
+def test_an_amount_that_does_not_fit_fails_a_refresh_without_harm(spark, loaded, tmp_path):
     rows = {**FIRST_EXTRACT, "invoice_line": [(10, 1, 20, Decimal("99999999.99"), 2)]}
-    warehouse = warehouse_tables(spark)
+    files = files_in(loaded)
     with pytest.raises(PySparkException, match="does not fit"):
-        load.load_warehouse(shop_tables(spark, write_extract(tmp_path, rows)), warehouse)
-    assert "fact_sales" not in warehouse
+        load.refresh_warehouse(shop_tables(spark, write_extract(tmp_path, rows)), loaded, "yes")
+    assert files_in(loaded) == files
 
 
 def test_verification_finds_damage_done_to_a_warehouse(spark, loaded):
@@ -160,11 +160,12 @@ def test_a_load_of_awkward_rows_passes_verification(spark, awkward_dir):
 
 def test_fact_export_has_a_header_and_replaces_an_earlier_one(spark, loaded, tmp_path):
     def exported_lines():
-        files = (tmp_path / "export").glob("*.csv")
+        files = tmp_path.glob("fact_sales.csv/*.csv")
         return [line for file in files for line in file.read_text().splitlines()]
 
-    header = ",".join(star.FACT_COLUMNS)
-    export_fact(loaded, str(tmp_path / "export"))
+    header, target = ",".join(star.FACT_COLUMNS), output_tables(spark, str(tmp_path))
+    export_fact(loaded, target)
     assert exported_lines() == [header, "1,10,1,1,1,1,,,,2,1.50,3.00"]
-    assert export_fact(warehouse_tables(spark), str(tmp_path / "export")).count() == 0
+    assert export_fact(warehouse_tables(spark), target).count() == 0
     assert exported_lines() == [header]
+    assert loaded["fact_sales"].count() == 1

@@ -34,6 +34,8 @@ _LINKS = {
     star.ALBUM: {"artist_id": star.ARTIST},
 }
 
+_YEAR_TOTALS = ("sale_year", "quantity", "total_amount")
+
 
 class Star(ABC):
     """A sales fact and its dimensions."""
@@ -46,6 +48,14 @@ class Star(ABC):
         cannot reach, such as the title of a missing album, are null.
         """
 
+    @abstractmethod
+    def track_years(self, *columns: str) -> DataFrame:
+        """Sales summed per track and ``sale_year``, with the named keys and catalogue attributes.
+
+        ``quantity`` and ``total_amount`` are summed before the catalogue is joined, so a best
+        seller comes to that join as one row a year.
+        """
+
     @abstractmethod
     def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
         """One row per member of a dimension, with its key and the named columns."""
@@ -58,7 +68,17 @@ class StoredStar(Star):
         self._warehouse = warehouse
 
     def sales(self, *columns: str) -> DataFrame:
-        sales = self._warehouse[star.FACT.name]
+        return self._with_attributes(self._warehouse[star.FACT.name], columns)
+
+    def track_years(self, *columns: str) -> DataFrame:
+        keys = [dimension.key for dimension in (star.TRACK, *star.TRACK.parents)]
+        summed = _sum_per_year(self._warehouse[star.FACT.name], keys)
+        return self._with_attributes(summed, [*_YEAR_TOTALS, *columns])
+
+    def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
+        return self._warehouse[dimension.table.name].select(dimension.key, *columns)
+
+    def _with_attributes(self, sales: DataFrame, columns: Sequence[str]) -> DataFrame:
         wanted = set(columns) - set(sales.columns)
         for dimension in star.FACT_DIMENSIONS:
             with_artist = dimension is star.ALBUM and wanted & _reachable(star.ARTIST)
@@ -73,9 +93,6 @@ class StoredStar(Star):
         require_columns(sales, columns, "the star")
         return sales.select(*columns)
 
-    def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
-        return self._warehouse[dimension.table.name].select(dimension.key, *columns)
-
     def _flat(self, dimension: Dimension, wanted: set[str]) -> DataFrame:
         members = self._warehouse[dimension.table.name]
         names = {own: flat for flat, own in dimension.flat_names.items() if flat in wanted}
@@ -95,21 +112,27 @@ class SourceStar(Star):
     """
 
     def __init__(self, source: Tables, key_maps: KeyMaps | None = None):
-        self.source = source
+        self._source = source
         self._key_maps = key_maps or {}
 
     def sales(self, *columns: str) -> DataFrame:
         parts = self.lines(*columns), self.orders(*columns), self.tracks(*columns)
         return join_sales(*parts, columns)
 
+    def track_years(self, *columns: str) -> DataFrame:
+        years = self.orders("sale_date").selectExpr("invoice_id", "year(sale_date) as sale_year")
+        lines = lookup(self.lines("total_amount"), years, "invoice_id", "inner")
+        summed = _sum_per_year(lines.withColumn("total_amount", line_amount()), ["track_id"])
+        return summed.join(self.tracks(*columns), "track_id").select(*_YEAR_TOTALS, *columns)
+
     def dimension(self, dimension: Dimension, *columns: str) -> DataFrame:
-        members = dimension_members(self.source, dimension, columns)
+        members = dimension_members(self._source, dimension, columns)
         return self._with_key(members, dimension).select(dimension.key, *columns)
 
     def lines(self, *columns: str) -> DataFrame:
         """Every invoice line once, with its links and what it contributes to the named columns."""
         measures = ["quantity", "unit_price"] if "total_amount" in columns else columns
-        raw_lines = self.source[shop.INVOICE_LINE.name]
+        raw_lines = self._source[shop.INVOICE_LINE.name]
         return least_rows(raw_lines, shop.INVOICE_LINE, ["invoice_id", "track_id", *measures])
 
     def orders(self, *columns: str) -> DataFrame:
@@ -117,7 +140,7 @@ class SourceStar(Star):
         wanted = set(columns)
         dated = bool(wanted & _reachable(star.DATE))
         read = ["customer_id", "invoice_date"] if dated else ["customer_id"]
-        orders = least_rows(self.source[shop.INVOICE.name], shop.INVOICE, read)
+        orders = least_rows(self._source[shop.INVOICE.name], shop.INVOICE, read)
         if dated:
             orders = orders.withColumn("sale_date", F.to_date("invoice_date")).drop("invoice_date")
         if star.DATE.key in wanted:
@@ -145,7 +168,7 @@ class SourceStar(Star):
         names = {own: flat for flat, own in dimension.flat_names.items() if flat in wanted}
         links = _LINKS.get(dimension, {})
         followed = [link for link, parent in links.items() if wanted & _reachable(parent)]
-        members = dimension_members(self.source, dimension, [*names, *followed])
+        members = dimension_members(self._source, dimension, [*names, *followed])
         if dimension.key in wanted:
             members = self._with_key(members, dimension)
         members = members.withColumnsRenamed(names)
@@ -209,6 +232,11 @@ def first_keys(source: Tables, dimension: Dimension) -> DataFrame:
     return number_rows(members.orderBy(dimension.natural_key), dimension.key).rows
 
 
+def _sum_per_year(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    year, *measures = _YEAR_TOTALS
+    return sales.groupBy(year, *keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def _reachable(dimension: Dimension) -> set[str]:
     """The columns that a member of the dimension leads to in the source."""
     behind = (_reachable(parent) for parent in _LINKS.get(dimension, {}).values())

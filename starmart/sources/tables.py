@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from starmart.sources.scratch import new_folder
 Tables = Mapping[str, DataFrame]
 
 _SUFFIX = ".parquet"
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
 class TableFolder(Mapping[str, DataFrame]):
@@ -127,7 +129,9 @@ class TableFolder(Mapping[str, DataFrame]):
         writer = conform(frame, table.schema, name).write if table else frame.write
         if table and table.partition_by:
             writer = writer.partitionBy(*table.partition_by)
-        writer.mode(mode).option("partitionOverwriteMode", "static").parquet(self.path(name))
+        # Under a shared attempt id, a write also commits the finished tasks of a killed one.
+        writer = writer.option(_ATTEMPT_ID, secrets.randbits(31))
+        writer.option("partitionOverwriteMode", "static").mode(mode).parquet(self.path(name))
 
 
 def shop_tables(spark: SparkSession, folder: str | None = None) -> TableFolder:

@@ -56,7 +56,7 @@ def warehouse_full_refresh(
     """
     source = shop_tables(spark, source_dir).checked([*shop.SALES_TABLES, shop.LATER_CUSTOMER])
     warehouse = warehouse_tables(spark, target_dir)
-    if star.FACT.name not in warehouse:
+    if len(warehouse) == 0:
         load.load_warehouse(source, warehouse)
     later = {**source, shop.CUSTOMER.name: source[shop.LATER_CUSTOMER.name]}
     load.refresh_warehouse(later, warehouse, decision)

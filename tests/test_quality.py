@@ -9,7 +9,15 @@ from starmart.model import shop
 from starmart.quality import jobs
 from starmart.quality.verify import VerificationError, require_loadable
 from starmart.sources.tables import shop_tables
-from tests.support import nulls_last, parse_row, raw_rows, rows_of, run_sql, write_extract
+from tests.support import (
+    nulls_last,
+    parse_row,
+    raw_rows,
+    rows_of,
+    run_sql,
+    stored_rows,
+    write_extract,
+)
 
 
 def test_profile_lists_tables_by_prefix_and_writes_samples(spark, sample_dir, tmp_path):

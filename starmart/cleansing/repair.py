@@ -30,22 +30,24 @@ MERGED_TABLES = (shop.ARTIST, shop.GENRE, shop.MEDIA_TYPE, shop.PLAYLIST)
 def redundant_ids(source: Tables, tables: Sequence[Table]) -> DataFrame:
     """For all tables at once, each id that a merge would give up and the one it would keep.
 
-    Few rows have a twin. A first pass over hashes and ids finds those that may, so that only they
-    are shuffled and compared in full.
+    Few rows have a twin. A first pass over hashes finds the contents that may occur under several
+    ids, so that only those rows are grouped and compared in full.
     """
-    frames = {table: source[table.name] for table in tables}
+
+    def with_digest(frame: DataFrame, table: Table) -> DataFrame:
+        return frame.withColumn("digest", F.xxhash64(*table.value_columns))
+
     digests = union_all(
-        frame.select(*row_identity(table), F.xxhash64(*table.value_columns).alias("digest"))
-        for table, frame in frames.items()
+        with_digest(source[table.name], table).select("digest", *row_identity(table))
+        for table in tables
     )
     spans = digests.groupBy("digest").agg((F.min("row_id") != F.max("row_id")).alias("shared"))
-    suspects = lookup(digests, spans.where("shared"), "digest", "semi").drop("digest").distinct()
-    suspects = materialize(suspects, "suspects")
+    shared = materialize(spans.where("shared").select("digest"), "shared-digests")
 
     def contents(table: Table) -> DataFrame:
-        ids = suspects.where(F.col("table_name") == table.name).select("row_id")
-        rows = lookup(frames[table], ids.toDF(table.id_column), table.id_column, "semi")
-        return least_rows(rows, table).select(*row_identity(table), row_json(table.value_columns))
+        rows = with_digest(least_rows(source[table.name], table), table)
+        suspects = lookup(rows, shared, "digest", "semi")
+        return suspects.select(*row_identity(table), row_json(table.value_columns))
 
     surplus = surplus_ids(materialize(union_all(map(contents, tables)), "contents"), "row_id")
     return surplus.select("content.table_name", "old_id", "kept_id", "group_size")

@@ -65,7 +65,7 @@ LARGER_PURCHASES = Request(
         "media_type_key",
         _TOTAL_SALES,
         "max(unit_price) as top_price",
-        "count(distinct customer_key) as buyers",
+        "count(distinct customer_id) as buyers",
     ],
     group_by=["genre_key", "media_type_key"],
     filters=["quantity >= 2 or unit_price > 1.50", "album_key is not null"],

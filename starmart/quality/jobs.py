@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.rows import key_identity
-from starmart.model import shop
+from starmart.model import shop, star
 from starmart.model.spec import Table
 from starmart.operators.frames import union_all
 from starmart.quality import findings, profile, reconcile, verify
 from starmart.quality.audit import publish_audit
-from starmart.sources.tables import output_tables, shop_tables
+from starmart.sources.tables import TableFolder, output_tables, shop_tables
 
 
 def profile_source_tables(
@@ -19,14 +19,14 @@ def profile_source_tables(
 ) -> DataFrame:
     """Describe every column: its type, width, keys, and the rows in its table.
 
-    Covers the stored tables whose name starts with ``prefix``. Five sample rows of each are
-    written to the table ``sample_rows``.
+    Covers the stored tables, of an extract or a warehouse, whose name starts with ``prefix``.
+    Five sample rows of each are written to the table ``sample_rows``.
     """
-    source = shop_tables(spark, source_dir)
-    stored = profile.list_tables(source, prefix)
-    tables = [table for table in shop.TABLES.values() if table.name in stored]
+    declared = {**shop.TABLES, **star.TABLES}
+    source = TableFolder(spark, source_dir, declared.values())
+    tables = [declared[name] for name in profile.list_tables(source, prefix) if name in declared]
     if not tables:
-        raise ValueError(f"{source_dir} holds no source table whose name starts with {prefix!r}")
+        raise ValueError(f"{source_dir} holds no known table whose name starts with {prefix!r}")
     samples = union_all(profile.sample_rows(source[table.name], table) for table in tables)
     output_tables(spark, target_dir).replace("sample_rows", samples)
     return profile.describe_columns(source, tables)

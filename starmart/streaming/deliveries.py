@@ -1,7 +1,7 @@
 """What all streaming jobs share: reading deliveries, dropping repeats and handling batches."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,6 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Spark refuses to aggregate an aggregate, whose rows might be revised or come after the
-    # watermark. Those of first_deliveries are final, and there is no watermark.
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 _STARTING = threading.Lock()
 
@@ -61,7 +58,11 @@ def stored_first(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
 
 
 def start_batches(
-    stream: DataFrame, handle: BatchHandler, folder: str, every: str | None
+    stream: DataFrame,
+    handle: BatchHandler,
+    folder: str,
+    every: str | None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each batch and its number to ``handle``, keeping progress in ``<folder>/checkpoint``.
 
@@ -70,15 +71,15 @@ def start_batches(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_settings(stream.sparkSession):
+    with _stream_settings(stream.sparkSession, settings or {}):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, further: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, while a starting query copies them."""
     cores = spark.sparkContext.defaultParallelism
-    defaults = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    defaults = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **further}
     with _STARTING:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:

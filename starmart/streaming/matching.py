@@ -14,6 +14,10 @@ _STATUSES = (
     " line_count bigint, line_total decimal(20,2)"
 )
 
+# Spark refuses to aggregate an aggregate, whose rows might be revised or fall behind a watermark.
+# The rows of first_deliveries are final, and there is no watermark.
+_ALLOW_CHAINING = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
 
 class InvoiceMatchStream:
     """Tells for every invoice id whether its invoice, its lines or both have arrived.
@@ -58,7 +62,7 @@ class InvoiceMatchStream:
             "line_count",
             "line_total",
         )
-        return start_batches(statuses, self._statuses.write, self._folder, every)
+        return start_batches(statuses, self._statuses.write, self._folder, every, _ALLOW_CHAINING)
 
     def result(self) -> DataFrame:
         return self._statuses.current(["invoice_id"])

@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -40,6 +41,11 @@ def test_help_names_every_job():
     assert all(name in text for name in cli.JOBS)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_a_result_is_shown_or_written_to_a_new_folder(spark, sample_dir, tmp_path, capsys):
     cli.main(["olap_roll_up", sample_dir, "--year", "2022"])
     assert "sale_quarter" in capsys.readouterr().out

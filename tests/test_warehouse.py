@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -6,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starmart.model import shop, star
+from starmart.quality.jobs import profile_source_tables
 from starmart.sources.tables import TableFolder, output_tables, shop_tables, warehouse_tables
 from starmart.warehouse import load
 from starmart.warehouse.export import export_fact
@@ -43,12 +45,18 @@ def later(spark, tmp_path):
     return shop_tables(spark, write_extract(tmp_path / "later", LATER_EXTRACT))
 
 
+@pytest.fixture(scope="module")
+def first_load(spark, tmp_path_factory):
+    source_dir = write_extract(tmp_path_factory.mktemp("first"), FIRST_EXTRACT)
+    warehouse = warehouse_tables(spark, str(tmp_path_factory.mktemp("first-load")))
+    load.load_warehouse(shop_tables(spark, source_dir), warehouse)
+    return warehouse.root
+
+
 @pytest.fixture
-def loaded(spark, tmp_path):
-    warehouse = warehouse_tables(spark, str(tmp_path / "warehouse"))
-    first = shop_tables(spark, write_extract(tmp_path / "first", FIRST_EXTRACT))
-    load.load_warehouse(first, warehouse)
-    return warehouse
+def loaded(spark, first_load, tmp_path):
+    """A warehouse of the first extract that the test may change."""
+    return warehouse_tables(spark, str(shutil.copytree(first_load, tmp_path / "warehouse")))
 
 
 def test_a_later_load_adds_only_unknown_keys(loaded, later):
@@ -142,6 +150,16 @@ def test_an_amount_that_does_not_fit_fails_a_refresh_without_harm(spark, loaded,
     assert files_in(loaded) == files
 
 
+def test_dimensions_can_be_profiled_like_source_tables(spark, first_load):
+    profile = profile_source_tables(spark, first_load, prefix="dim_al")
+    assert rows_of(profile, "column_name", "is_primary_key", "parent_table", "row_count") == [
+        ("album_id", False, None, 1),
+        ("album_key", True, None, 1),
+        ("album_title", False, None, 1),
+        ("artist_key", False, "dim_artist", 1),
+    ]
+
+
 def test_verification_finds_damage_done_to_a_warehouse(spark, loaded):
     assert rows_of(verify_warehouse(spark, loaded.root), "passed") == [(True,)] * 29
     loaded.append("dim_customer", frame_of(spark, star.CUSTOMER.table, [(1, 5), (2, 20)]))

@@ -3,25 +3,14 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import money_total
-from starmart.model.spec import MONEY_TOTAL
-from starmart.olap.cube import CALENDAR, MEMBERS
-from starmart.operators.joins import lookup
-from starmart.operators.numbering import number_rows
-from starmart.sources.scratch import Scratch
-from starmart.sources.tables import TableFolder
+from starmart.olap.cube import CALENDAR
 
 OTHER_GENRES = "other_genres"
 
-# Value columns per sheet: with the four calendar columns, the width of a common spreadsheet.
-SHEET_WIDTH = 16_380
-
-# The lines of the wide export are complete CSV already, so the writer must pass them through.
-_VERBATIM = {"sep": "\x1f", "quote": "", "ignoreTrailingWhiteSpace": "false"}
-
 
 def genre_crosstab(cube: DataFrame, genres: Sequence[str]) -> DataFrame:
     """Revenue per day, with a column for each listed genre and one for all others."""
@@ -35,96 +24,3 @@ def genre_crosstab(cube: DataFrame, genres: Sequence[str]) -> DataFrame:
         for name, belongs in columns.items()
     ]
     return cube.groupBy(*CALENDAR).agg(*totals).orderBy(*CALENDAR)
-
-
-def export_wide(cube: DataFrame, target: TableFolder, sheet_width: int = SHEET_WIDTH) -> DataFrame:
-    """Export the stored cube as ``sales_cube.csv``, with a column per genre, media type and artist.
-
-    A large catalogue gives millions of columns, more than a pivot or any reader can hold. They
-    are therefore dealt, in name order, to sheets of ``sheet_width``. Every sheet has a row for
-    each day of the cube, in one file per year: ``sheet=<n>/year=<year>/*.csv``. A column is
-    headed by its three names as a JSON array, since names may contain any separator. Empty cells
-    are 0. Only filled cells are shuffled; the zeros arise as the lines are written.
-
-    Returns what the files hold for each day: its columns, its filled cells and their total.
-    """
-    folder = f"{target.root}/sales_cube.csv"
-    with Scratch(cube.sparkSession, "wide-columns") as scratch:
-        combinations = cube.select(F.array(*MEMBERS).alias("names")).distinct().orderBy("names")
-        columns, column_count = number_rows(combinations, "column_no", after=-1, scratch=scratch)
-        columns = columns.select(
-            "names",
-            F.expr(f"column_no div {sheet_width:d} + 1").alias("sheet"),
-            (F.col("column_no") % sheet_width).cast("int").alias("place"),
-        )
-        lines = _lines(cube, columns, column_count, sheet_width)
-        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("sheet", "year").options(**_VERBATIM).csv(folder)
-    return _summarise(target.spark, folder)
-
-
-def _summarise(spark: SparkSession, folder: str) -> DataFrame:
-    """Only filled cells have a decimal point, so the zeros need not be parsed."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    line = F.col("value")
-    leading = F.split(line, ",", len(CALENDAR) + 1)
-    commas = F.length(line) - F.length(F.replace(line, F.lit(",")))
-    amounts = F.regexp_extract_all(line, F.lit(r",(-?[0-9]++\.[0-9]++)"))
-    cells = lines.where(~line.startswith(CALENDAR[0])).select(
-        *(leading[position].cast("int").alias(name) for position, name in enumerate(CALENDAR)),
-        (commas + 1 - len(CALENDAR)).alias("width"),
-        amounts.alias("amounts"),
-    )
-    cells = cells.select(*CALENDAR, "width", F.posexplode_outer("amounts").alias("place", "amount"))
-    first_of_line = F.coalesce("place", F.lit(0)) == 0
-    return cells.groupBy(*CALENDAR).agg(
-        F.sum(F.when(first_of_line, F.col("width"))).alias("column_count"),
-        F.count("amount").alias("filled_cells"),
-        money_total(F.col("amount").cast(MONEY_TOTAL)).alias("total_amount"),
-    )
-
-
-def _lines(cube: DataFrame, columns: DataFrame, column_count: int, sheet_width: int) -> DataFrame:
-    """The text lines of all files, each file's in one partition and in order."""
-    last_sheet = max(1, -(-column_count // sheet_width))
-    every_sheet = F.explode(F.sequence(F.lit(1), F.lit(last_sheet))).alias("sheet")
-
-    placed = lookup(cube.withColumn("names", F.array(*MEMBERS)), columns, "names")
-    amount = F.col("total_amount").cast("string").alias("text")
-    filled = placed.select("sheet", *CALENDAR, F.struct("place", amount).alias("cell"))
-    days = cube.select(*CALENDAR).distinct().select(every_sheet, *CALENDAR)
-
-    label = F.concat(F.lit('"'), F.replace(F.to_json("names"), F.lit('"'), F.lit('""')), F.lit('"'))
-    labels = columns.select("sheet", F.struct("place", label.alias("text")).alias("cell"))
-    years = cube.agg(F.collect_set("sale_year")).first()[0]
-    headers = labels.withColumn("sale_year", F.explode(F.lit(years).cast("array<int>")))
-
-    entries = filled.unionByName(days, allowMissingColumns=True)
-    entries = entries.unionByName(headers, allowMissingColumns=True)
-    rows = (
-        entries.groupBy("sheet", *CALENDAR)
-        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-        .withColumn("year", F.col("sale_year"))
-        .repartition("sheet", "year")
-        .sortWithinPartitions("sheet", "year", *CALENDAR[1:])
-    )
-    is_header = F.isnull("sale_day")
-    start = F.when(is_header, ",".join(CALENDAR)).otherwise(F.concat_ws(",", *CALENDAR))
-    width = F.least(F.lit(sheet_width), column_count - (F.col("sheet") - 1) * sheet_width)
-    line = F.concat(start, _dense(F.col("cells"), width))
-    return rows.select("sheet", "year", line.alias("line"))
-
-
-def _dense(cells: Column, width: Column) -> Column:
-    """Sorted ``(place, text)`` cells as ``width`` fields, each after a comma, with 0 in gaps."""
-
-    def zeros_between(previous: Column, place: Column) -> Column:
-        gap = place - F.coalesce(previous["place"], F.lit(-1)) - 1
-        return F.repeat(F.lit(",0"), gap.cast("int"))
-
-    def field(cell: Column, index: Column) -> Column:
-        zeros = zeros_between(F.get(cells, index - 1), cell["place"])
-        return F.concat(zeros, F.lit(","), cell["text"])
-
-    filled = F.array_join(F.transform(cells, field), "")
-    return F.concat(filled, zeros_between(F.try_element_at(cells, F.lit(-1)), width))

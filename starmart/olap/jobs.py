@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.model import shop
 from starmart.model.shop import REPORT_YEAR
 from starmart.model.star import DIMENSIONS
-from starmart.olap import crosstab, cube, requests
+from starmart.olap import crosstab, cube, requests, wide_export
 from starmart.olap.requests import Request
 from starmart.olap.subtotals import subtotals
 from starmart.plans.star import Star, open_star
@@ -125,7 +125,7 @@ def export_cube_wide_csv(
     spark: SparkSession,
     source_dir: str,
     *,
-    sheet_width: int = crosstab.SHEET_WIDTH,
+    sheet_width: int = wide_export.SHEET_WIDTH,
     target_dir: str | None = None,
 ) -> DataFrame:
     """Export the whole cube as CSV, with a column per genre, media type and artist.
@@ -134,7 +134,7 @@ def export_cube_wide_csv(
     """
     target = output_tables(spark, target_dir)
     cells = build_sales_cube(spark, source_dir, target_dir=target.root)
-    return crosstab.export_wide(cells, target, sheet_width)
+    return wide_export.export_wide(cells, target, sheet_width)
 
 
 def _star_for(spark: SparkSession, source_dir: str, request: Request) -> Star:

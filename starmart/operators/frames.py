@@ -51,7 +51,7 @@ def expand(frame: DataFrame, count: str, index: str) -> DataFrame:
     huge array nor keeps one task busy.
     """
     last = F.col(count).cast("bigint") - 1
-    starts = F.explode(F.sequence(F.lit(0), last, F.lit(_STRETCH)))
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(_STRETCH)))
     stretches = spread(frame.where(last >= 0).withColumn(index, starts), *frame.columns, index)
     end = F.least(F.col(index) + _STRETCH - 1, last)
     return stretches.withColumn(index, F.explode(F.sequence(index, end)))

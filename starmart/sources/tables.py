@@ -61,9 +61,10 @@ class TableFolder(Mapping[str, DataFrame]):
         def open_table(table: Table) -> tuple[str, DataFrame]:
             if table.name not in self:
                 raise FileNotFoundError(f"table {table.name} is missing from {self.root}")
-            stored = self.spark.read.parquet(self.path(table.name))
-            expected = [name for name in table.columns if name not in table.partition_by]
-            require_columns(stored, expected, table.name)
+            path = self.path(table.name)
+            # A partitioned table without rows has no file from which to read its columns.
+            if not table.partition_by or folders.find(self.spark, path, "*=*"):
+                require_columns(self.spark.read.parquet(path), table.columns, table.name)
             return table.name, self[table.name]
 
         return dict(run_each(self.spark, open_table, tables))

@@ -1,5 +1,6 @@
 """What an insert-only load ignores: members that changed or vanished in a later extract."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from starmart.functions.rows import first_label
 from starmart.model.spec import DATE
 from starmart.model.star import Dimension
 from starmart.operators.dedupe import least_rows
+from starmart.operators.joins import lookup
 from starmart.operators.numbering import number_rows
 from starmart.sources.scratch import Scratch
 from starmart.sources.versions import VersionedTable
@@ -106,6 +108,26 @@ def record_history(
     return stored.latest()
 
 
+def as_of(
+    rows: DataFrame, day: str, history: DataFrame, dimension: Dimension, attributes: Sequence[str]
+) -> DataFrame:
+    """Add the attributes that each row's member had on its day; null if no version held then.
+
+    A member has at most one version per extract. They come to the join as one row, so that it
+    multiplies nothing and a member with very many rows can still be split.
+    """
+    version = F.struct("valid_from", "valid_to", *attributes)
+    members = history.groupBy(dimension.natural_key).agg(F.collect_list(version).alias("_versions"))
+
+    def holds(version: Column) -> Column:
+        lasts = version["valid_to"].isNull() | (F.col(day) < version["valid_to"])
+        return (version["valid_from"] <= F.col(day)) & lasts
+
+    then = F.get(F.filter("_versions", holds), 0)
+    dated = lookup(rows, members, dimension.natural_key)
+    return dated.select(*rows.columns, *(then[name].alias(name) for name in attributes))
+
+
 def _side_by_side(
     members: DataFrame, extract: DataFrame, dimension: Dimension, *carried: str
 ) -> DataFrame:

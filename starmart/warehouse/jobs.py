@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_each
-from starmart.functions.numbers import or_zero
+from starmart.functions.numbers import money_total, or_zero
 from starmart.model import shop, star
 from starmart.model.spec import MONEY_TOTAL
 from starmart.model.star import Dimension
 from starmart.operators.frames import records_frame, union_all
 from starmart.operators.joins import lookup
-from starmart.plans.star import dimension_members, first_keys
+from starmart.plans.star import dimension_members, first_keys, open_star
 from starmart.quality.verify import list_offenders, summarise
 from starmart.sources.scratch import new_folder
 from starmart.sources.tables import TableFolder, output_tables, shop_tables, warehouse_tables
@@ -216,6 +216,33 @@ def customer_dimension_history(
     return changes.record_history(stored, later, star.CUSTOMER, later_day)
 
 
+def sales_by_historic_region(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    first_day: date = date(2020, 1, 1),
+    later_day: date = date(2023, 1, 1),
+) -> DataFrame:
+    """Sales per year under the country that the customer lived in at the time.
+
+    The two customer extracts are taken to hold from the given days.
+    """
+    history = customer_dimension_history(
+        spark, source_dir, first_day=first_day, later_day=later_day
+    )
+    daily = (
+        open_star(spark, source_dir)
+        .sales("customer_id", "sale_date", "total_amount")
+        .groupBy("customer_id", "sale_date")
+        .agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
+    )
+    located = changes.as_of(daily, "sale_date", history, star.CUSTOMER, ["country"])
+    year, region = F.year("sale_date").alias("sale_year"), F.col("country").alias("region")
+    return located.groupBy(year, region).agg(
+        F.sum("lines").alias("line_count"), money_total("amount").alias("total_amount")
+    )
+
+
 def normalize_customer_dimension(
     spark: SparkSession, source_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:

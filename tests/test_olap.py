@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from starmart.olap import crosstab, cube, jobs, requests, summary
+from starmart.olap import cube, jobs, requests, summary, wide_export
 from starmart.olap.requests import Request, RequestError
 from starmart.plans.star import open_star
 from starmart.sources.tables import output_tables
@@ -149,10 +149,10 @@ def test_crosstab_takes_its_genres_and_replaces_an_earlier_export(spark, folder,
         jobs.export_cube_crosstab(spark, folder, genres=["Rock", "ROCK"])
 
 
-@pytest.mark.parametrize("sheet_width", [crosstab.SHEET_WIDTH, 4, 1])
+@pytest.mark.parametrize("sheet_width", [wide_export.SHEET_WIDTH, 4, 1])
 def test_the_wide_export_holds_the_whole_cube(spark, awkward_dir, tmp_path, sheet_width):
     cells = jobs.build_sales_cube(spark, awkward_dir)
-    crosstab.export_wide(cells, output_tables(spark, str(tmp_path)), sheet_width)
+    wide_export.export_wide(cells, output_tables(spark, str(tmp_path)), sheet_width)
 
     exported = []
     for path in tmp_path.glob("sales_cube.csv/sheet=*/year=*/*.csv"):

@@ -1,7 +1,9 @@
 import pytest
 
 from starmart.cli import JOBS
+from starmart.model import star
 from starmart.reports import jobs
+from starmart.sources.tables import warehouse_tables
 from starmart.warehouse.jobs import warehouse_initial_load
 from tests.support import assert_matches_sql, executed_plan, query_rows
 
@@ -47,6 +49,13 @@ def test_a_report_on_one_year_opens_one_folder_and_one_dimension(spark, warehous
     assert plan.count("FileScan") == 2
 
 
+def test_an_empty_warehouse_gives_an_empty_cube(spark):
+    warehouse = warehouse_tables(spark)
+    for name in star.TABLES:
+        warehouse.ensure(name)
+    assert JOBS["build_sales_cube"](spark, warehouse.root).count() == 0
+
+
 def test_regions_come_by_spending(spark, awkward_dir):
     regions = jobs.report_spending_by_region(spark, awkward_dir).collect()
     query = "SELECT country FROM sales GROUP BY ALL ORDER BY sum(amount) DESC NULLS LAST, country"

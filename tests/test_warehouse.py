@@ -33,7 +33,9 @@ LATER_EXTRACT = {
 
 
 def contents(warehouse):
-    return {name: rows_of(warehouse[name]) for name in star.TABLES}
+    """All rows. Sales are numbered in no particular order, so their keys are listed apart."""
+    tables = {name: rows_of(warehouse[name].drop("sales_key")) for name in star.TABLES}
+    return tables, rows_of(warehouse["fact_sales"], "sales_key")
 
 
 def files_in(warehouse):

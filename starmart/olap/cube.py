@@ -87,18 +87,18 @@ def dice(star: Star, year: int, genres: Sequence[str], quarters: Sequence[int])
     """Revenue per genre and quarter, for some genres and quarters of a year."""
     sales = _year_sales(star, year, "genre_name", "sale_quarter")
     chosen = sales.where(F.col("genre_name").isin(*genres) & F.col("sale_quarter").isin(*quarters))
-    return chosen.groupBy("genre_name", "sale_quarter").agg(_total())
+    return _totals_in_order(chosen, "genre_name", "sale_quarter")
 
 
 def drill_down(star: Star, year: int, genre: str) -> DataFrame:
     """One genre's revenue per month of a year."""
     sales = _year_sales(star, year, "genre_name", "sale_month")
-    return sales.where(F.col("genre_name") == genre).groupBy("sale_month").agg(_total())
+    return _totals_in_order(sales.where(F.col("genre_name") == genre), "sale_month")
 
 
 def roll_up(star: Star, year: int) -> DataFrame:
     """A year's revenue per quarter, over all genres."""
-    return _year_sales(star, year, "sale_quarter").groupBy("sale_quarter").agg(_total())
+    return _totals_in_order(_year_sales(star, year, "sale_quarter"), "sale_quarter")
 
 
 def _year_sales(star: Star, year: int, *columns: str) -> DataFrame:
@@ -106,6 +106,10 @@ def _year_sales(star: Star, year: int, *columns: str) -> DataFrame:
     return sales.where(F.col("sale_year") == year)
 
 
+def _totals_in_order(sales: DataFrame, *groups: str) -> DataFrame:
+    return sales.groupBy(*groups).agg(_total()).orderBy(*groups)
+
+
 def _total() -> Column:
     return money_total("total_amount").alias("total_amount")
 

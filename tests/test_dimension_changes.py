@@ -65,6 +65,16 @@ def test_a_second_extract_of_one_day_corrects_the_first(record):
     assert record(JANUARY, (1, "Right")) == [(1, JANUARY, None, True, "Right")]
 
 
+def test_rows_get_the_version_that_held_on_their_day(spark):
+    versions = [(1, JANUARY, FEBRUARY, "Early"), (1, MARCH, None, "Late")]
+    columns = "artist_id bigint, valid_from date, valid_to date, artist_name string"
+    days = [date(2024, 12, 31), JANUARY, FEBRUARY, MARCH, None]
+    rows = frame_of(spark, "artist_id bigint, day date", [(1, day) for day in days])
+    history = frame_of(spark, columns, versions)
+    named = changes.as_of(rows, "day", history, star.ARTIST, ["artist_name"])
+    assert [name for *_, name in rows_of(named)] == [None, "Early", None, "Late", None]
+
+
 def test_equal_extracts_show_no_drift(spark):
     artists = frame_of(spark, shop.ARTIST, [(1, None), (2, "")])
     assert changes.find_drift(artists, artists, star.ARTIST).count() == 0

@@ -77,10 +77,11 @@ def test_slices_of_the_stored_cube(spark, folder):
 
 def test_navigation_follows_its_parameters(star):
     diced = cube.dice(star, 2023, ["Rock", "Jazz"], [1, 2])
-    assert rows_of(diced) == [("Jazz", 1, 3), ("Rock", 1, 2), ("Rock", 2, 5)]
+    assert diced.collect() == [("Jazz", 1, 3), ("Rock", 1, 2), ("Rock", 2, 5)]
     assert rows_of(cube.dice(star, 2022, ["Rock"], [4])) == [("Rock", 4, 13)]
     assert rows_of(cube.drill_down(star, 2023, "Jazz")) == [(1, 3)]
-    assert rows_of(cube.roll_up(star, 2023)) == [(1, 5), (2, 12)]
+    assert cube.drill_down(star, 2023, "Rock").collect() == [(1, 2), (4, 5)]
+    assert cube.roll_up(star, 2023).collect() == [(1, 5), (2, 12)]
 
 
 def test_an_or_stays_inside_its_filter(star):

@@ -53,7 +53,7 @@ def archive_pages(
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture, from the rows of ``warc.read_records``, which are read repeatedly.
+    """One nested row per capture, from rows of ``warc.read_records`` that it reads repeatedly.
 
     A capture is named by the ``capture_id`` of its ``response``, which may also be a revisit or a
     resource. Its ``requests`` and ``metadata`` are the records that concurrent-to identifiers tie

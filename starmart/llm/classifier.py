@@ -27,8 +27,8 @@ class Training:
     """``max_examples`` bounds the labelled documents that a model is fitted on.
 
     Where there are more, those with the lowest hash of their id are taken. A model has
-    ``2 ** feature_bits`` weights. ``alpha`` and ``beta`` set each weight's learning rate, and ``l1``
-    and ``l2`` the penalties.
+    ``2 ** feature_bits`` weights. ``alpha`` and ``beta`` set each weight's learning rate, and
+    ``l1`` and ``l2`` the penalties.
     """
 
     max_examples: int = 50_000

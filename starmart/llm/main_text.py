@@ -39,8 +39,9 @@ _CONTAINERS = frozenset("article body center div form main section table td".spl
 
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-# What a container's points are multiplied by for its tag, a main heading, and a telling name.
-_SIGN_FACTORS = {"article": 3, "titled": 3, "named": 2}
+# What points are multiplied by for an article tag or a telling name, and beside a main heading.
+_SIGN_FACTORS = {"article": 3, "named": 2}
+_TITLED_FACTOR = 3
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
 _TWIN_SHARE = 0.5
@@ -159,8 +160,11 @@ class _ScoredPage:
             element = box.parent
 
     def _score(self, box: Element) -> float:
-        factor = math.prod(_SIGN_FACTORS[sign] for sign in self._signs[box])
-        return factor * self._points[box] * (1 - self._link_density(box))
+        signs, points = self._signs[box], self._points[box]
+        if "titled" in signs:
+            points += (_TITLED_FACTOR - 1) * self._own_points[box]
+        factor = math.prod(_SIGN_FACTORS.get(sign, 1) for sign in signs)
+        return factor * points * (1 - self._link_density(box))
 
     def _with_siblings(self, chosen: Element) -> list[Element]:
         """If all its siblings continue an element, their parent is chosen, and so on upwards."""
@@ -204,7 +208,7 @@ class _ScoredPage:
 
 
 def _paragraph_points(block: Block) -> float:
-    """One for being a paragraph, one per comma and up to three for length, less its links' share."""
+    """One for being a paragraph, one per comma and up to three for length, less its links."""
     chars = len(block.text)
     commas = sum(map(block.text.count, ",，、،"))
     points = min(chars / _FULL_PARAGRAPH_CHARS, 1) + commas + min(chars / 100, 3)

@@ -58,7 +58,9 @@ def pack_documents(
     return placed.mapInArrow(partial(_cut, sequence_length, narrow), _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """Per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths``, and all ``ids``, padded."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())

@@ -75,7 +75,7 @@ class TokenShards:
         self.index = reader.parquet(f"{self._folder}/{_INDEX}")
 
     def documents(self) -> DataFrame:
-        """Each ``doc_id`` with the position of its ``start``, its ``n_tokens`` and packed ``ids``."""
+        """Each ``doc_id`` with its ``start`` position, its ``n_tokens`` and packed ``ids``."""
 
         def read(shard: _Shard) -> Iterator[dict]:
             ids = Ragged(shard.matrix.values(), shard.offsets)

@@ -10,8 +10,8 @@ under two independent rotations, and the first of one vector is compared with th
 other. The product stays unbiased, and both sides can travel as bits.
 """
 
-import math
 from functools import lru_cache
+from math import acos, ceil, comb, pi, sqrt
 
 import numpy as np
 
@@ -32,7 +32,7 @@ def encode(vectors: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     rotated = np.stack([units @ rotation for rotation in _rotations(units.shape[1], seed)], axis=1)
     codes = np.packbits((rotated > 0).reshape(len(units), -1), axis=1).view(np.int64)
-    return codes, np.abs(rotated).sum(axis=2) / math.sqrt(rotated.shape[2])
+    return codes, np.abs(rotated).sum(axis=2) / sqrt(rotated.shape[2])
 
 
 def restore(
@@ -41,7 +41,7 @@ def restore(
     """Unbiased estimates of the unit vectors, from their first (0) or second (1) code."""
     rotation = _rotations(dimensions, seed)[side].astype(np.float32)
     bits = np.unpackbits(codes.view(np.uint8).reshape(len(codes), 2, -1)[:, side], axis=1)
-    scale = (factors[:, [side]] * math.sqrt(bits.shape[1])).astype(np.float32)
+    scale = (factors[:, [side]] * sqrt(bits.shape[1])).astype(np.float32)
     return (2 * bits.astype(np.float32) - 1) @ rotation.T / scale
 
 
@@ -62,26 +62,21 @@ def band_masks(width: int, cosine: float, recall: float, seed: int) -> np.ndarra
     There are enough of them for two vectors of that cosine to agree under at least one mask with
     a chance of ``recall``. Each bit differs with the chance that a random plane parts the two.
     """
-    parted = math.acos(cosine) / math.pi
-    distances = range(BUCKET_BITS + 1)
-    chances = np.array(
-        [
-            math.comb(BUCKET_BITS, bits) * parted**bits * (1 - parted) ** (BUCKET_BITS - bits)
-            for bits in distances
-        ]
-    )
-    agreeing = [math.comb(BUCKET_BITS - d, width) / math.comb(BUCKET_BITS, width) for d in distances]
+    parted, bits = acos(cosine) / pi, BUCKET_BITS
+    distances = range(bits + 1)
+    chances = np.array([comb(bits, d) * parted**d * (1 - parted) ** (bits - d) for d in distances])
+    agreeing = np.array([comb(bits - d, width) / comb(bits, width) for d in distances])
     random, masks = np.random.default_rng([seed, width]), []
     while chances.sum() > 1 - recall:
-        chances *= 1 - np.array(agreeing)
-        masks.append(np.packbits(random.permutation(BUCKET_BITS) < width).view(np.int64))
+        chances *= 1 - agreeing
+        masks.append(np.packbits(random.permutation(bits) < width).view(np.int64))
     return np.array(masks)
 
 
 @lru_cache(maxsize=4)
 def _rotations(dimensions: int, seed: int) -> np.ndarray:
     """Two random maps that keep lengths and angles, into as many coordinates as a code has bits."""
-    bits = max(BUCKET_BITS, 64 * math.ceil(dimensions / 64))
+    bits = max(BUCKET_BITS, 64 * ceil(dimensions / 64))
     draws = np.random.default_rng([seed, dimensions, bits]).standard_normal((2, bits, dimensions))
     bases, triangles = np.linalg.qr(draws)
     return (bases * np.sign(np.diagonal(triangles, axis1=1, axis2=2))[:, None]).transpose(0, 2, 1)

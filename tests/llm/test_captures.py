@@ -24,8 +24,9 @@ def digest_of(html: str | None) -> tuple[int, str]:
 
 
 def made_up_record(kind: str, name: str, *concurrent_to: str, block: bytes = b"") -> bytes:
-    fields = [f"WARC-Type: {kind}", f"warc-record-id:\r\n <{name}>", f"Content-Length: {len(block)}"]
+    fields = [f"WARC-Type: {kind}", f"warc-record-id:\r\n <{name}>"]
     fields += [f"WARC-Concurrent-To: <{other}>" for other in concurrent_to]
+    fields += [f"Content-Length: {len(block)}"]
     return "\r\n".join(["WARC/1.0", *fields, "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -90,7 +91,8 @@ def test_ties_are_followed_in_either_direction_and_across_files(spark, tmp_path)
     other += [("revisit", "b", "b1"), ("metadata", "b2", "b1"), ("metadata", "c2", "c1")]
     other += [("response", "a"), ("metadata", "a3", "a")]
     (tmp_path / "one.warc").write_bytes(b"".join(made_up_record(*r) for r in one))
-    (tmp_path / "two.warc.gz").write_bytes(b"".join(gzip.compress(made_up_record(*r)) for r in other))
+    members = (gzip.compress(made_up_record(*r)) for r in other)
+    (tmp_path / "two.warc.gz").write_bytes(b"".join(members))
     captures = assemble_captures(warc.read_records(spark, str(tmp_path)))
     parts = (f"{part}.record_id" for part in ("response", "requests", "metadata"))
     assert rows_of(captures, "capture_id", *parts) == [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.llm import tokens
 from starmart.llm.components import smallest_reachable
 from starmart.llm.corpus import BYTE_TOKENIZER, document_encoder
+from starmart.llm.ragged import Ragged
 from starmart.llm.rows import one_row_per_id, running_start, whole_text
 from starmart.llm.tasks import blocks
 from starmart.llm.tiles import TILE, deal_tiles
@@ -31,6 +32,12 @@ def test_words_hash_alike_exactly_if_they_are_equal_but_for_ascii_case(texts):
     assert len(pairs) == len(dict(pairs)) == len(set(hashes.values.tolist()))
 
 
+def test_rows_are_read_from_anywhere_in_an_array():
+    values = pa.array([str(n) for n in range(30)])
+    for start in range(30):
+        assert Ragged.from_bytes(values[start:]).to_bytes() == values[start:].cast(pa.binary())
+
+
 def test_blocks_cover_all_values_and_stay_small():
     values = pa.array(["x" * 1_000_000] * 10 + [""] * 20_000 + ["y" * 9_000_000])
     found = [values[block] for block in blocks(values)]

@@ -21,9 +21,10 @@ def test_every_built_in_wording_finds_its_own_license(spark):
 def test_layout_copyright_lines_and_spellings_make_no_difference(spark):
     # The copyright holders are made up for the test.
     mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
+    shouted = mit.upper().replace('"', "”")
     variants = [
         f"MIT License\n\nCopyright (c) 2019-2021 Jo Example <jo@example.org>\n\n{mit}",
-        f"© Example Ltd.\r\n{mit.upper().replace('"', '”')}",
+        f"© Example Ltd.\r\n{shouted}",
         "Copyright 2020 Example " + " ".join(mit.replace("sublicense", "sub-licence").split()),
         "/*\n" + textwrap.indent(textwrap.fill(mit.replace(" and ", " & "), 28), " * ") + "\n */",
         f"Copyright (C) 1999, Example.\nAll rights reserved.\n\n{bsd.replace('HOLDER', 'OWNER')}",
@@ -57,8 +58,9 @@ def test_null_empty_and_repeated_rows(spark):
     schema = f"{DOCUMENTS}, digest int, license_id int, licenses int"
     rows = [(1, None, 1, 1, 1), (2, ""), (3, "A b!"), (3, "A b!"), (None, "A b!")]
     empty, ab = (hashlib.sha256(wording).hexdigest() for wording in (b"", b"ab"))
+    digests = {1: empty, 2: empty, 3: ab, None: ab}
     assert rows_of(scan_licenses(frame_of(spark, schema, rows))) == [
-        (doc_id, [], False, digest) for doc_id, digest in {1: empty, 2: empty, 3: ab, None: ab}.items()
+        (doc_id, [], False, digest) for doc_id, digest in digests.items()
     ]
     assert scanned(spark, []) == []
 

@@ -63,7 +63,14 @@ def test_siblings_that_continue_the_article_stay_in_page_order():
 def test_an_article_split_over_nested_wrappers_is_kept_whole():
     parts = "".join(f"<div><h2>Part</h2><div><p>{text}</p></div></div>" for text in STORY)
     expected = [block for text in STORY for block in ("Part", text)]
-    assert article_of(f"<div><ul>{LINKS}</ul></div><div>{parts}</div><div>Buy now</div>") == expected
+    page = f"<div><ul>{LINKS}</ul></div><div>{parts}</div><div>Buy now</div>"
+    assert article_of(page) == expected
+
+
+def test_unnamed_comments_do_not_outweigh_or_join_a_titled_article():
+    comments = f'<div><a href="/reader">Reader</a><p>{OTHER}</p></div>' * 12
+    page = f"<div><h1>Title</h1>{PARAGRAPHS}</div><div>{comments}</div>"
+    assert article_of(page) == ["Title", *STORY]
 
 
 def test_an_article_element_keeps_its_header_lists_quotes_and_tables():

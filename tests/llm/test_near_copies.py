@@ -52,7 +52,7 @@ def test_bands_miss_pairs_at_the_threshold_no_more_often_than_asked():
     assert 0 < (one != other).all(axis=1).mean() <= 0.05
 
 
-def test_a_crowd_of_variants_is_resolved_exactly_in_small_tiles(spark, monkeypatch, many_partitions):
+def test_many_variants_are_resolved_exactly_in_small_tiles(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(near_copies, "_SLICE_DOCUMENTS", 16)
     draw = random.Random(6)
     family = [prose(1, 150).split()]
@@ -90,4 +90,5 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_sample_matches_the_exact_answer(spark, larger_dir):
-    assert_matches_sql(jobs.group_near_copies(spark, larger_dir), jobs.group_near_copies, larger_dir)
+    job = jobs.group_near_copies
+    assert_matches_sql(job(spark, larger_dir), job, larger_dir)

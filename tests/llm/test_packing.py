@@ -46,7 +46,8 @@ def test_the_sample_is_packed_whole_with_the_ids_of_the_library(spark, sample_di
 
 
 def test_odd_rows_come_back_from_the_sequences(spark, many_partitions):
-    rows = [*enumerate(ODD_TEXTS), (50, prose(1, 20_000)), (None, "a"), *[(60, "b c")] * 2, (60, "d")]
+    rows = [*enumerate(ODD_TEXTS), (50, prose(1, 20_000)), (None, "a")]
+    rows += [(60, "b c"), (60, "b c"), (60, "d")]
     frame = frame_of(spark, f"{DOCUMENTS}, ids int, row int, position int", rows)
     pieces = pack_documents(frame, document_encoder(), 100)
     documents = []

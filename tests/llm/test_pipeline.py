@@ -22,7 +22,8 @@ def write_corpus(spark, folder, documents: list[tuple], labels: list[tuple]) ->
 
 
 def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path, monkeypatch):
-    clean = [(n, prose(n, 80)) for n in range(60)] + [(70, prose(70, 30_000)), (None, prose(71, 80))]
+    clean = [(n, prose(n, 80)) for n in range(60)]
+    clean += [(70, prose(70, 30_000)), (None, prose(71, 80))]
     # The shouted texts are junk made up for the test.
     shouted = [(n, prose(n, 80).upper().replace(" ", "!! ")) for n in range(100, 130)]
     copies = [clean[0], (200, clean[1][1]), (201, f"{clean[2][1]} added")]

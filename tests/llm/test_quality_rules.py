@@ -75,7 +75,8 @@ def test_every_row_stays_with_its_other_columns(spark):
     text = prose(1, 10)
     rows = [(1, text, "s", 2, 3, 4, "x", "y")] * 2 + [(None, None, None)]
     found = apply_quality_rules(frame_of(spark, schema, rows))
-    assert rows_of(found, "doc_id", "document", "row", "`a.b`", "kept", "n_words", "clean_text") == [
+    columns = ("doc_id", "document", "row", "`a.b`", "kept", "n_words", "clean_text")
+    assert rows_of(found, *columns) == [
         *[(1, 2, 3, 4, True, 10, text)] * 2,
         (None, None, None, None, False, 0, ""),
     ]

@@ -115,8 +115,7 @@ def known_wordings() -> Iterator[tuple[str, str]]:
     for license_id, (names, version) in _NAMES.items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for title in (title for name in names for title in _titles(name, version)):
-            for opening in _NOTICE_OPENINGS:
-                yield from ((license_id, f"{opening} {a} {title}") for a in ("", "a", "the"))
+            yield from ((license_id, f"{opening} the {title}") for opening in _NOTICE_OPENINGS)
         if license_id in TEXTS:
             title = f"{names[0]} License"
             for heading in ("", title, f"The {title}", f"The {title} ({license_id})"):

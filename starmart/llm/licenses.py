@@ -37,6 +37,8 @@ _COPYRIGHT = (
     r".*?(?=all rights reserved|(?:licen[sc]ed|released|distributed) under|permission (?:is|to)|\z)"
 )
 _LIST_MARKER = r"^[^\p{L}\p{N}]*+(?:\d{1,2}|[a-h]|i{1,3})[.)]\s(?=.*\p{L})"
+# Without its space, "under a GPL" would read as "under AGPL".
+_ARTICLE = r"under(\W++)(?:an?|the)\b"
 _NOT_WORDING = r"[^a-z0-9\p{L}\p{N}]+"
 _RIGHTS_RESERVED = "allrightsreserved"
 
@@ -106,7 +108,8 @@ def _paragraphs(text: Column) -> Column:
         bare = F.regexp_replace(F.regexp_replace(line, _COPYRIGHT, ""), _LIST_MARKER, "")
         return F.regexp_replace(bare, _NOT_WORDING, "")
 
-    plain = F.replace(F.lower(text), F.lit("&"), F.lit("and"))
+    plain = F.regexp_replace(F.lower(text), _ARTICLE, "under$1")
+    plain = F.replace(plain, F.lit("&"), F.lit("and"))
     paragraphs = F.split(plain, r"\n[^\p{L}\p{N}\n]*+\n")
     lines = F.transform(paragraphs, lambda lines: F.transform(F.split(lines, "\n"), wording))
     return F.explode(F.array(lines)).alias("paragraphs")

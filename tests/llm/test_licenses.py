@@ -41,6 +41,8 @@ def test_notices_within_texts_are_found_and_changed_terms_are_not(spark):
         "Text.\n(c) 2024 Example. All Rights Reserved.": ["LicenseRef-All-Rights-Reserved"],
         "Text.\nAll rights reserved.\nLicensed under GPLv2": ["GPL-2.0"],
         TEXTS["MIT"].replace("without\nrestriction", "with restriction"): [],
+        "Text.\nLicensed under a GPL 3.0 license": ["GPL-3.0"],
+        "Text.\nLicensed under AGPL 3.0 license": ["AGPL-3.0"],
         "Not licensed under the MIT License.": [],
         "Licensed under the Apache License, Version 3.0.": [],
     }

@@ -5,10 +5,9 @@ moves, cuts and digests that form without touching each id, and a trainer reads
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import chain
-from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm.ragged import Ragged, offsets_of
+from starmart.llm.ragged import Ragged
 from starmart.llm.tasks import add_columns
 
 ID_TYPE = np.dtype("<u4")
 
 _MEMO_BYTES = 48 << 20
 _LIBRARY_BATCH = 4096
-_SPACING_PROBE = " It's  two\twords,\r\n12 34\x0b. .\x0cend "
+
+_WHITE_SPACE = b" \t\n\v\f\r"
+_PUNCTUATION = b".,;:!?#$%&*)\""
+# A text on which encoding word by word must agree with the library before it is used.
+_PROBE = " It's  two\tplain words,\r\n12 34\v. .\fe.g.: a; b! c? d# e$ f% g& h* i) j\" "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -76,54 +79,74 @@ class Memo:
 class DocumentEncoder:
     """Gives the ids of ``tokenizers`` without added special tokens, and then an end id.
 
-    If the tokenizer splits at white space and drops it, a text's ids are those of its words, so
-    each distinct word is encoded once and remembered. Other tokenizers get whole texts. Broadcast
-    the encoder: each worker then keeps its memory from one task to the next.
+    If the tokenizer drops white space and splits punctuation off words, a text's ids are those of
+    its words, so each distinct word is encoded once and remembered. Other tokenizers get whole
+    texts. Broadcast the encoder: each worker then keeps its memory from one task to the next.
     """
 
     def __init__(self, path: str, end_id: int):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self._end_id = end_id
-        tokenizer = self._load()
-        self.largest_id = max(end_id, *tokenizer.get_vocab().values())
-        whole, *words = _encode(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == list(chain.from_iterable(words))
+        self._tokenizer, self._end_id = Tokenizer.from_file(path), end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probes = pa.array([_PROBE, *(f"a{token.content}a" for token in added)])
+        by_word = _encode_by_word(probes, self._encode_words).to_bytes()
+        self._by_word = by_word == self._encode_whole(probes).to_bytes()
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            word_ids = Ragged.from_bytes(self._memo(words.flatten()), ID_TYPE)
-            ids = word_ids.merge_rows(offsets_of(words.value_lengths().to_numpy()))
-        else:
-            ids = Ragged.from_bytes(self._encode_each(texts), ID_TYPE)
+        ids = _encode_by_word(texts, self._memo) if self._by_word else self._encode_whole(texts)
         ended = np.insert(ids.values, ids.offsets[1:], self._end_id)
         return Ragged.from_lengths(ended, ids.lengths + 1)
 
-    def _load(self) -> Tokenizer:
-        # Spark already runs one task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return self._load()
-
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self._encode_each)
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        packed = []
+        return Memo(self._encode_words)
+
+    def _encode_whole(self, texts: pa.Array) -> Ragged:
+        return _gather(self._library_ids(texts.to_pylist()))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words of a to z need no normalising or splitting, and go straight to the model."""
+        words, tokenize = words.cast(pa.string()), self._tokenizer.model.tokenize
+        is_plain = np.array(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        words = words.to_numpy(zero_copy_only=False)
+        others = self._library_ids(words[~is_plain].tolist())
+        return _gather(
+            [token.id for token in tokenize(word)] if plain else next(others)
+            for word, plain in zip(words, is_plain.tolist())
+        ).to_bytes()
+
+    def _library_ids(self, texts: list[str]) -> Iterator[list[int]]:
+        # Spark already runs one task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for start in range(0, len(texts), _LIBRARY_BATCH):
-            batch = texts.slice(start, _LIBRARY_BATCH).cast(pa.string())
-            ids = _encode(self._tokenizer, batch.to_numpy(zero_copy_only=False).tolist())
-            values = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-            packed.append(Ragged.from_lengths(values, np.fromiter(map(len, ids), int)).to_bytes())
-        return pa.concat_arrays(packed)
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            batch = texts[start : start + _LIBRARY_BATCH]
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                yield encoding.ids
+
+
+def _encode_by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> Ragged:
+    """A word ends at white space, and between an ASCII letter and punctuation."""
+    data, bounds = Ragged.from_bytes(texts)
+    content = data.tobytes()
+
+    def among(characters: bytes) -> np.ndarray:
+        return np.frombuffer(content.translate(bytes(b in characters for b in range(256))), bool)
+
+    is_space = among(_WHITE_SPACE)
+    begins = np.ones(len(data) + 1, bool)
+    begins[1:-1] = is_space[:-1] | among(ascii_letters.encode())[:-1] & among(_PUNCTUATION)[1:]
+    begins[bounds] = True
+    kept = np.flatnonzero(~is_space)
+    cuts = np.append(np.flatnonzero(begins.take(kept)), len(kept))
+    word_ids = Ragged.from_bytes(encode_words(Ragged(data.take(kept), cuts).to_bytes()), ID_TYPE)
+    return word_ids.merge_rows(np.searchsorted(cuts, np.searchsorted(kept, bounds)))
+
+
+def _gather(rows: Iterator[list[int]]) -> Ragged:
+    values, offsets = [], [0]
+    for row in rows:
+        values += row
+        offsets.append(len(values))
+    return Ragged(np.array(values, ID_TYPE), np.array(offsets))

@@ -13,6 +13,9 @@ from starmart.llm.ragged import offsets_of
 from starmart.llm.tasks import ship_library
 from starmart.sources.scratch import Scratch, materialize
 
+# This many 64-bit ids make a hash table of about 100 MB.
+_BROADCAST_IDS = 2_000_000
+
 
 def whole_text(column: str) -> Column:
     """A text column with null read as empty, and broken UTF-8 as replacement characters."""
@@ -45,6 +48,16 @@ def one_row_per_id(frame: DataFrame, id_column: str) -> DataFrame:
     return frame.join(doubtful, affected, "left_anti").union(least.select("row.*"))
 
 
+def join_ids(frame: DataFrame, ids: DataFrame, how: str, scratch: Scratch) -> DataFrame:
+    """A semi or anti join to a column of ids, which spares the rows a shuffle if the ids are few.
+
+    The ids are stored and counted. Beyond the bound, it is an ordinary shuffled join.
+    """
+    ids, counts = scratch.store_measured(ids, ids=F.count("*"))
+    few = counts["ids"] <= _BROADCAST_IDS
+    return frame.join(F.broadcast(ids) if few else ids, ids.columns, how)
+
+
 def running_start(
     frame: DataFrame, order: Sequence[str], amount: str, column: str, scratch: Scratch
 ) -> DataFrame:

@@ -1,9 +1,11 @@
 import random
 import re
+import string
 from collections import Counter
 from itertools import accumulate, combinations, product
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,14 +14,14 @@ from starmart.llm import tokens
 from starmart.llm.components import smallest_reachable
 from starmart.llm.corpus import BYTE_TOKENIZER, document_encoder
 from starmart.llm.ragged import Ragged
-from starmart.llm.rows import one_row_per_id, running_start, whole_text
+from starmart.llm.rows import join_ids, one_row_per_id, running_start, whole_text
 from starmart.llm.tasks import blocks
 from starmart.llm.tiles import TILE, deal_tiles
 from starmart.llm.tokens import DocumentEncoder, Memo, tokenizer_file, unpack_ids
 from starmart.llm.words import hash_words, split_words
 from starmart.sources.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, document_ids, library_ids, packed, smallest_connected
-from tests.support import frame_of, in_order, rows_of
+from tests.support import executed_plan, frame_of, in_order, rows_of
 
 
 @settings(deadline=None, database=None)
@@ -63,7 +65,8 @@ def test_the_memo_computes_a_key_once_until_it_is_full(monkeypatch):
 def test_encoding_word_by_word_equals_the_library_on_whole_texts():
     draw = random.Random(1)
     pieces = [piece for text in ODD_TEXTS[1:-1] for piece in re.split("( )", text)]
-    texts = [*ODD_TEXTS[1:], *("".join(draw.choices(pieces, k=12)) for _ in range(500))]
+    pieces += string.punctuation
+    texts = [*ODD_TEXTS[1:], *("".join(draw.choices(pieces, k=12)) for _ in range(5000))]
     found = document_encoder().encode(pa.array(texts)).to_lists().to_pylist()
     assert found == [document_ids(text) for text in texts]
 
@@ -91,6 +94,14 @@ def test_repeated_ids_keep_their_least_row_and_null_ids_every_distinct_one(spark
     assert rows_of(one_row_per_id(frame, "id")) == kept
 
 
+@pytest.mark.parametrize("bound", [2, 3])
+def test_ids_are_broadcast_only_up_to_their_bound(spark, many_partitions, monkeypatch, bound):
+    monkeypatch.setattr("starmart.llm.rows._BROADCAST_IDS", bound)
+    others = join_ids(spark.range(5), spark.range(3), "left_anti", Scratch(spark, "test"))
+    assert rows_of(others) == [(3,), (4,)]
+    assert ("Broadcast" in executed_plan(others)) == (bound == 3)
+
+
 def test_running_starts_continue_across_ranges(spark, many_partitions):
     frame = spark.range(500).selectExpr("(id * 7) % 500 as place", "(id * 7) % 500 % 9 as amount")
     found = running_start(frame, ["place"], "amount", "start", Scratch(spark, "test"))

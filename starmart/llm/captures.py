@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import warc
-from starmart.llm.rows import one_row_per_id, whole_text
+from starmart.llm.rows import one_row_per_id, store_for_join, whole_text
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import Scratch
 
@@ -47,7 +47,8 @@ def archive_pages(
         .where("n > 1")
     )
     with Scratch(pages.sparkSession, "archive") as scratch:
-        paired = lookup(described, scratch.store(originals), "content")
+        originals = store_for_join(originals, scratch, 160 + F.octet_length("original.uri"))
+        paired = lookup(described, originals, "content")
         digested = paired.withColumn("sha1", F.unhex(F.sha1("payload")))
         return warc.write_records(digested.select(_capture_records(date)), folder)
 

@@ -1,6 +1,9 @@
 """Encoding a table's texts with byte-level BPE, and decoding them again."""
 
+from functools import partial
+
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from starmart.llm.rows import whole_text
 from starmart.llm.tasks import add_columns
 from starmart.llm.tokens import ID_TYPE
 
+_ENCODED = "n_tokens bigint, ids binary"
+_DECODED = "decoded string"
+
 
 class BytePairEncoding:
     """The tokenizer of a file, which is read once and broadcast; executors need not have it.
@@ -27,13 +33,7 @@ class BytePairEncoding:
 
         The spelling of a special token within a text becomes that token.
         """
-        codec = self._codec
-
-        def encode_block(texts: pa.Array) -> list:
-            ids = codec.value.encode(texts)
-            return [ids.lengths, ids.to_bytes()]
-
-        return add_columns(documents, whole_text(text), encode_block, "n_tokens bigint, ids binary")
+        return add_columns(documents, whole_text(text), partial(_encode, self._codec), _ENCODED)
 
     def decode(self, encoded: DataFrame, ids: str = "ids") -> DataFrame:
         """Add the text of packed ids as ``decoded``, special tokens included.
@@ -41,9 +41,24 @@ class BytePairEncoding:
         Null gives an empty text. Unknown ids are skipped, and ids that end within a character give
         a replacement character.
         """
-        codec = self._codec
+        packed = F.coalesce(ids, F.lit(b""))
+        return add_columns(encoded, packed, partial(_decode, self._codec), _DECODED)
+
+    def round_trip(self, documents: DataFrame, text: str = "text") -> DataFrame:
+        """``decode`` after ``encode``, with one Python process per task instead of two."""
+        both = partial(_encode_and_decode, self._codec)
+        return add_columns(documents, whole_text(text), both, f"{_ENCODED}, {_DECODED}")
+
+
+def _encode(codec: Broadcast, texts: pa.Array) -> list:
+    ids = codec.value.encode(texts)
+    return [ids.lengths, ids.to_bytes()]
+
+
+def _decode(codec: Broadcast, packed: pa.Array) -> list:
+    return [codec.value.decode(Ragged.from_bytes(packed, ID_TYPE))]
 
-        def decode_block(packed: pa.Array) -> list[pa.Array]:
-            return [codec.value.decode(Ragged.from_bytes(packed, ID_TYPE))]
 
-        return add_columns(encoded, F.coalesce(ids, F.lit(b"")), decode_block, "decoded string")
+def _encode_and_decode(codec: Broadcast, texts: pa.Array) -> list:
+    lengths, packed = _encode(codec, texts)
+    return [lengths, packed, *_decode(codec, packed)]

@@ -150,7 +150,7 @@ def encode_and_decode(
     """Encode every document with byte-level BPE and decode it again, with a digest of both."""
     documents = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
     encoding = BytePairEncoding(spark, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    return encoding.decode(encoding.encode(documents)).select(
+    return encoding.round_trip(documents).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

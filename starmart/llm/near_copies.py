@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import smallest_reachable
 from starmart.llm.ragged import Ragged, matrix_rows
-from starmart.llm.rows import join_ids, one_row_per_id, whole_text
+from starmart.llm.rows import one_row_per_id, store_for_join, whole_text
 from starmart.llm.sketches import band_keys, bands_needed, merge_similar, shingle_sets
 from starmart.llm.tasks import add_columns
 from starmart.llm.tiles import TILE, deal_tiles
@@ -60,8 +60,8 @@ def find_near_copies(
         comparable = signed.where("n_shingles > 0 and node is not null")
         copies = scratch.store(_exact_copies(comparable))
         colliding = scratch.store(_colliding(comparable.join(copies, "node", "left_anti")))
-        candidates = join_ids(texts, colliding.select("node"), "left_semi", scratch)
-        sets = scratch.store(_full_sets(candidates, shingle_words))
+        candidates = store_for_join(colliding.select("node"), scratch)
+        sets = scratch.store(_full_sets(texts.join(candidates, "node", "left_semi"), shingle_words))
 
         compare = partial(_compare, sets=sets, percent=percent, scratch=scratch)
         led = scratch.store(compare(_meetings(colliding, every_group=False), among_visitors=False))
@@ -82,9 +82,10 @@ def find_near_copies(
 def drop_near_copies(documents: DataFrame, **options: float) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, once each and with all their columns."""
     surplus = find_near_copies(documents, **options).where("not kept").select("doc_id")
+    surplus = store_for_join(surplus, Scratch(documents.sparkSession, "surplus-copies"))
     others = [f"`{name}`" for name in documents.columns if name not in ("doc_id", "text")]
     once = one_row_per_id(documents.select("doc_id", "text", *others), "doc_id")
-    kept = join_ids(once, surplus, "left_anti", Scratch(documents.sparkSession, "surplus-copies"))
+    kept = once.join(surplus, "doc_id", "left_anti")
     return kept.select(*(f"`{name}`" for name in documents.columns))
 
 

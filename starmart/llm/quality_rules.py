@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.rows import fingerprint, whole_text
+from starmart.llm.rows import fingerprint, store_for_join, whole_text
 from starmart.llm.text_measures import MEASURES, count_words, measure_text
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import Scratch, materialize
+from starmart.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,11 @@ def apply_quality_rules(
     with Scratch(documents.sparkSession, "line-counts") as scratch:
         lines = scratch.store(lines.dropDuplicates(["document"]))
         boilerplate = scratch.store(_frequent_lines(lines, limits))
-        removals = materialize(_removals(lines, boilerplate), "line-removals")
+        removals = store_for_join(
+            _removals(lines, boilerplate),
+            Scratch(documents.sparkSession, "line-removals"),
+            row_bytes=80 + 4 * F.size("places"),
+        )
 
     # A generator is evaluated once, where a filter on the verdict would repeat a plain column.
     measured = documents.select(

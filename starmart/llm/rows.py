@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import or_zero
 from starmart.llm.ragged import offsets_of
 from starmart.llm.tasks import ship_library
 from starmart.sources.scratch import Scratch, materialize
 
-# This many 64-bit ids make a hash table of about 100 MB.
-_BROADCAST_IDS = 2_000_000
+_BROADCAST_BYTES = 32 << 20
 
 
 def whole_text(column: str) -> Column:
@@ -48,14 +48,13 @@ def one_row_per_id(frame: DataFrame, id_column: str) -> DataFrame:
     return frame.join(doubtful, affected, "left_anti").union(least.select("row.*"))
 
 
-def join_ids(frame: DataFrame, ids: DataFrame, how: str, scratch: Scratch) -> DataFrame:
-    """A semi or anti join to a column of ids, which spares the rows a shuffle if the ids are few.
+def store_for_join(frame: DataFrame, scratch: Scratch, row_bytes: Column | int = 16) -> DataFrame:
+    """Store a table that is to be joined to texts, and spare those a shuffle if it proves small.
 
-    The ids are stored and counted. Beyond the bound, it is an ordinary shuffled join.
+    Its size is measured while it is written. Beyond the bound, the join is an ordinary one.
     """
-    ids, counts = scratch.store_measured(ids, ids=F.count("*"))
-    few = counts["ids"] <= _BROADCAST_IDS
-    return frame.join(F.broadcast(ids) if few else ids, ids.columns, how)
+    stored, measured = scratch.store_measured(frame, size=or_zero(F.sum(F.lit(row_bytes))))
+    return F.broadcast(stored) if measured["size"] <= _BROADCAST_BYTES else stored
 
 
 def running_start(

@@ -37,9 +37,10 @@ def add_columns(
     schema = StructType.fromDDL(columns)
 
     @F.arrow_udf(schema)
-    def in_blocks(values: pa.Array) -> pa.Array:
-        results = (compute(values[block]) for block in blocks(values))
-        return pa.concat_arrays([pa.StructArray.from_arrays(r, schema.names) for r in results])
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for block in blocks(values):
+                yield pa.StructArray.from_arrays(compute(values[block]), schema.names)
 
     # Spark copies a deterministic function into every filter on its result, and runs it twice.
     holder = uuid.uuid4().hex

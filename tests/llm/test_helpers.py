@@ -14,7 +14,7 @@ from starmart.llm import tokens
 from starmart.llm.components import smallest_reachable
 from starmart.llm.corpus import BYTE_TOKENIZER, document_encoder
 from starmart.llm.ragged import Ragged
-from starmart.llm.rows import join_ids, one_row_per_id, running_start, whole_text
+from starmart.llm.rows import one_row_per_id, running_start, store_for_join, whole_text
 from starmart.llm.tasks import blocks
 from starmart.llm.tiles import TILE, deal_tiles
 from starmart.llm.tokens import DocumentEncoder, Memo, tokenizer_file, unpack_ids
@@ -94,12 +94,13 @@ def test_repeated_ids_keep_their_least_row_and_null_ids_every_distinct_one(spark
     assert rows_of(one_row_per_id(frame, "id")) == kept
 
 
-@pytest.mark.parametrize("bound", [2, 3])
-def test_ids_are_broadcast_only_up_to_their_bound(spark, many_partitions, monkeypatch, bound):
-    monkeypatch.setattr("starmart.llm.rows._BROADCAST_IDS", bound)
-    others = join_ids(spark.range(5), spark.range(3), "left_anti", Scratch(spark, "test"))
+@pytest.mark.parametrize("bound", [29, 30])
+def test_a_table_is_broadcast_only_up_to_the_bound(spark, many_partitions, monkeypatch, bound):
+    monkeypatch.setattr("starmart.llm.rows._BROADCAST_BYTES", bound)
+    ids = store_for_join(spark.range(3), Scratch(spark, "test"), row_bytes=10)
+    others = spark.range(5).join(ids, "id", "left_anti")
     assert rows_of(others) == [(3,), (4,)]
-    assert ("Broadcast" in executed_plan(others)) == (bound == 3)
+    assert ("Broadcast" in executed_plan(others)) == (bound == 30)
 
 
 def test_running_starts_continue_across_ranges(spark, many_partitions):

@@ -2,8 +2,9 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from starmart.functions.rows import JSON_OPTIONS
 
@@ -30,19 +31,27 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files, failing on a wrong header or a record that does not fit the schema.
 
-    Values may hold line breaks, so one task reads one file: deliver large tables in many.
+    Text may hold line breaks, so of a table with text one task reads one file: deliver large ones
+    in many. Files without text are split among tasks.
     """
+    as_text = StructType(
+        [StructField(item.name, StringType()) if _is_decimal(item) else item for item in schema]
+    )
     # Spark reads a quoted empty field as null too, unless null has a spelling that never occurs.
     unused_spelling = uuid.uuid4().hex
-    return spark.read.options(**_CSV_OPTIONS).csv(
+    records = spark.read.options(**_CSV_OPTIONS).csv(
         folder,
-        schema,
+        as_text,
         lineSep=line_end,
-        multiLine=True,
+        multiLine=any(item.dataType == StringType() for item in schema),
         nullValue=unused_spelling,
         enforceSchema=False,
         mode="FAILFAST",
     )
+    table = folder.rstrip("/").rsplit("/", 1)[-1]
+    return records.withColumns(
+        {item.name: _exact_decimal(table, item) for item in schema if _is_decimal(item)}
+    )
 
 
 def write_json(frame: DataFrame, folder: str, mode: str = "error") -> None:
@@ -53,3 +62,16 @@ def write_json(frame: DataFrame, folder: str, mode: str = "error") -> None:
 def read_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read JSON records, failing on one that does not fit the schema."""
     return spark.read.json(folder, schema, mode="FAILFAST")
+
+
+def _is_decimal(item: StructField) -> bool:
+    return isinstance(item.dataType, DecimalType)
+
+
+def _exact_decimal(table: str, item: StructField) -> Column:
+    """Spark's own CSV parser would drop commas and round away surplus digits."""
+    text, kind = F.col(item.name), item.dataType
+    plain = rf"\A[+-]?[0-9]*+(\.[0-9]{{0,{kind.scale}}}0*+)?\z"
+    value = F.when(text.rlike(plain), text.try_cast(kind))
+    complaint = F.concat(F.lit(f"{table}.{item.name} does not fit {kind.simpleString()}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))

@@ -1,6 +1,7 @@
 """Looking at folders on any file system that Spark can read."""
 
 import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,3 +29,25 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
     file_system, location = locate(spark, f"{literal_folder}/{pattern}")
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of one Parquet file at or below a path, or ``None`` if there is no file.
+
+    This reads a single footer, where asking Spark for the schema would start a job.
+    """
+    file_system, location = locate(spark, path)
+    waiting = [file_system.getFileStatus(location)] if file_system.exists(location) else []
+    while waiting and waiting[-1].isDirectory():
+        entries = file_system.listStatusIterator(waiting.pop().getPath())
+        while entries.hasNext() and not (waiting and waiting[-1].isFile()):
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                waiting.append(entry)
+    if not waiting:
+        return None
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromStatus(waiting[-1], file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +16,8 @@ _SETTING = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    A session on one machine that names none is given a temporary folder. On a cluster such a
-    folder would be invisible to the executors, so there the setting is required.
+    A session on one machine that names none uses a folder beside its SQL tables. On a cluster
+    that one need not be visible to the executors, so there the setting is required.
     """
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
@@ -26,8 +25,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

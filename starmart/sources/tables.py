@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from starmart.concurrency import run_each
 from starmart.model import shop, star
 from starmart.model.spec import Table
-from starmart.operators.frames import conform, empty_frame, measure, require_columns
+from starmart.operators.frames import conform, empty_frame, measure
 from starmart.sources import files, folders
 from starmart.sources.scratch import new_folder
 
@@ -23,8 +23,9 @@ _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 class TableFolder(Mapping[str, DataFrame]):
     """The tables ``<root>/<name>.parquet``, as a mapping that reads each on demand.
 
-    Declared tables are read and written with their declared columns and types. All folders share
-    one layout, so the output of any job can be the source of the next.
+    Declared tables are read and written with their declared columns and types, and one that lacks
+    a column cannot be opened. All folders share one layout, so the output of any job can be the
+    source of the next.
     """
 
     def __init__(self, spark: SparkSession, root: str, declared: Iterable[Table] = ()):
@@ -36,6 +37,7 @@ class TableFolder(Mapping[str, DataFrame]):
         table = self.declared.get(name)
         if table is None:
             return self.spark.read.parquet(self.path(name))
+        require_stored_columns(self.spark, self.path(name), table)
         frame = self.spark.read.schema(table.schema).parquet(self.path(name))
         return frame.select(*table.columns) if table.partition_by else frame
 
@@ -53,18 +55,11 @@ class TableFolder(Mapping[str, DataFrame]):
         return f"{self.root}/{name}{_SUFFIX}"
 
     def checked(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
-        """Open tables now, failing if one is absent, is not Parquet or lacks a declared column.
-
-        A plain read would fill a missing column with nulls.
-        """
+        """Open tables now, failing if one is absent, is not Parquet or lacks a declared column."""
 
         def open_table(table: Table) -> tuple[str, DataFrame]:
             if table.name not in self:
                 raise FileNotFoundError(f"table {table.name} is missing from {self.root}")
-            path = self.path(table.name)
-            # A partitioned table without rows has no file from which to read its columns.
-            if not table.partition_by or folders.find(self.spark, path, "*=*"):
-                require_columns(self.spark.read.parquet(path), table.columns, table.name)
             return table.name, self[table.name]
 
         return dict(run_each(self.spark, open_table, tables))
@@ -135,6 +130,15 @@ class TableFolder(Mapping[str, DataFrame]):
         writer.option("partitionOverwriteMode", "static").mode(mode).parquet(self.path(name))
 
 
+def require_stored_columns(spark: SparkSession, path: str, table: Table) -> None:
+    """Fail if a table's files lack declared columns, which Spark would read as nulls."""
+    stored = folders.parquet_columns(spark, path)
+    if stored is not None:
+        present = {*map(str.lower, stored), *table.partition_by}
+        if missing := [name for name in table.columns if name not in present]:
+            raise ValueError(f"{table.name} lacks the columns: {', '.join(missing)}")
+
+
 def shop_tables(spark: SparkSession, folder: str | None = None) -> TableFolder:
     """The shop's tables in a folder; by default a new, empty one on shared storage."""
     declared = (*shop.TABLES.values(), shop.LATER_CUSTOMER)

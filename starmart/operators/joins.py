@@ -18,6 +18,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return _hide_partitioning(rows.join(_hide_partitioning(table, key), key, how), key)
 
 
+def narrow_to(table: DataFrame, rows: DataFrame, *key: str) -> DataFrame:
+    """The part of a table whose keys occur among some rows.
+
+    An outer or anti join cannot broadcast its left side, so even a few rows would have the whole
+    table shuffled. This join can: for few rows, the table is only scanned.
+    """
+    return table.join(rows.select(*key).distinct(), list(key), "left_semi")
+
+
 def flag_matches(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether the column's value is among ``ids``, a column that may repeat."""
     known = ids.toDF(column).distinct().withColumn(flag, F.lit(True))

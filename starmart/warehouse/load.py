@@ -9,7 +9,8 @@ one table after the other, parents first and the fact last. One load at a time m
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from starmart.functions.numbers import as_money, or_zero
 from starmart.model import shop, star
 from starmart.model.spec import Table
 from starmart.model.star import Dimension
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, narrow_to
 from starmart.operators.numbering import number_rows
 from starmart.plans.star import KeyMaps, SourceStar, dimension_members, join_sales
 from starmart.sources.scratch import Scratch
@@ -29,8 +30,8 @@ logger = logging.getLogger(__name__)
 
 COUNT_COLUMNS = "table_name string, rows_inserted bigint, rows_stored bigint, highest_key bigint"
 
-# Fewer new sales than this are regrouped by year, or every task would leave a tiny file in each.
-_SMALL_LOAD = 5_000_000
+# The ids of a delivery are described to the Parquet reader as at most this many ranges.
+_ID_RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -120,6 +121,7 @@ def add_sales(
     tracks: DataFrame,
 ) -> LoadCount:
     """Add the sales among some raw lines that the fact, which stands at ``before``, lacks."""
+    tracks = narrow_to(tracks, lines, "track_id")
     with Scratch(warehouse.spark, "load") as scratch:
         return _store(warehouse, _new_sales(warehouse, before, lines, orders, tracks, scratch))
 
@@ -190,17 +192,27 @@ def _new_sales(
 ) -> _Addition:
     unknown = lines.dropDuplicates(["invoice_line_id"])
     if before.rows_stored:
-        # The range lets Parquet statistics skip the files of loads that cannot overlap.
-        lowest, highest = lines.agg(F.min("invoice_line_id"), F.max("invoice_line_id")).first()
-        known = warehouse[star.FACT.name].select("invoice_line_id")
-        known = known.where(F.col("invoice_line_id").between(lowest, highest))
-        unknown = unknown.join(known, "invoice_line_id", "anti")
+        unknown = unknown.join(_stored_among(warehouse, lines), "invoice_line_id", "anti")
     sales = join_sales(unknown, orders, tracks, star.FACT.value_columns)
     sales = sales.withColumn("total_amount", as_money(F.col("total_amount")))
     rows, size = number_rows(sales, "sales_key", after=before.highest_key, scratch=scratch)
-    if size < _SMALL_LOAD:
-        rows = rows.hint("rebalance", *star.FACT.partition_by)
-    return _Addition(before, rows, size)
+    # In this order a task writes to few years, and each file holds a narrow range of ids.
+    return _Addition(before, rows.orderBy(*star.FACT.partition_by, "invoice_line_id"), size)
+
+
+def _stored_among(warehouse: TableFolder, lines: DataFrame) -> DataFrame:
+    """Those ids of some lines that the fact holds.
+
+    Parquet statistics skip what lies outside the lines' ranges of ids, so one very old line does
+    not open everything stored since.
+    """
+    line_id = F.col("invoice_line_id")
+    bounds = F.min(line_id), F.max(line_id)
+    lowest, highest = (F.lit(bound).cast("double") for bound in lines.agg(*bounds).first())
+    parts = lines.groupBy(F.width_bucket(line_id, lowest, highest + 1, _ID_RANGES)).agg(*bounds)
+    in_range = (line_id.between(low, high) for _, low, high in parts.collect())
+    stored = warehouse[star.FACT.name].select(line_id).where(reduce(or_, in_range, F.lit(False)))
+    return narrow_to(stored, lines, "invoice_line_id")
 
 
 def _store_dimensions(

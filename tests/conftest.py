@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starmart.session import build_session
+from starmart.sources.scratch import Scratch
 from tests.awkward import awkward_rows
-from tests.support import data_dir, settings, write_extract
+from tests.support import data_dir, executed_plan, settings, write_extract
 
 # Thousands of tiny jobs gain nothing from an optimising compiler, compression or a job history.
 LOW_OVERHEAD = {
@@ -54,6 +55,20 @@ def many_partitions(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The executed plans of the intermediate tables that are stored during a test."""
+    plans, store = [], Scratch.store
+
+    def store_and_explain(scratch, frame):
+        if frame.inputFiles():
+            plans.append(executed_plan(frame.select("*")))
+        return store(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "store", store_and_explain)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return data_dir("sf0.001")

@@ -4,37 +4,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import money_total
-from starmart.sources.versions import VersionedTable
+from starmart.sources.scratch import Scratch
+from starmart.sources.versions import PartitionedVersions
 
-CELL = ["sale_year", "sale_quarter", "genre_name", "artist_name"]
+_QUARTER = ["sale_year", "sale_quarter"]
+CELL = [*_QUARTER, "genre_name", "artist_name"]
 
 
-def open_summary(spark: SparkSession, folder: str) -> VersionedTable:
+def open_summary(spark: SparkSession, folder: str) -> PartitionedVersions:
     """The summary kept in a folder. ``latest()`` gives its cells."""
-    return VersionedTable(
-        spark,
-        folder,
-        "sale_year int, sale_quarter int, genre_name string, artist_name string,"
-        " line_count bigint, total_amount decimal(20,2), last_batch int",
-    )
+    columns = """sale_year int, sale_quarter int, genre_name string, artist_name string,
+        line_count bigint, total_amount decimal(20,2), last_batch int"""
+    return PartitionedVersions(spark, folder, columns, _QUARTER)
 
 
-def merge_batch(summary: VersionedTable, batch_no: int, sales: DataFrame) -> None:
+def merge_batch(summary: PartitionedVersions, batch_no: int, sales: DataFrame) -> None:
     """Add a numbered batch of cube sales, of any dates, to the stored summary.
 
-    A batch that is delivered again is recognised by its number and changes nothing, and a failed
-    merge leaves the earlier summary in force. New batches must come in ascending order.
+    Only the quarters that the batch touches are read and written. A batch that is delivered again
+    is recognised by its number and changes nothing, and a failed merge leaves the earlier summary
+    in force. New batches must come in ascending order.
     """
     entries = sales.select(
         *CELL, F.lit(1).alias("line_count"), "total_amount", F.lit(batch_no).alias("last_batch")
     )
+    quarter = F.concat_ws("-", *_QUARTER)
 
     def merged(cells: DataFrame) -> DataFrame:
-        rows = cells.unionByName(entries)
-        return rows.groupBy(*CELL).agg(
-            F.sum("line_count").alias("line_count"),
-            money_total("total_amount").alias("total_amount"),
-            F.max("last_batch").alias("last_batch"),
-        )
-
-    summary.apply_once(batch_no, merged)
+        new, seen = scratch.store_measured(_per_cell(entries), quarters=F.collect_set(quarter))
+        return _per_cell(cells.where(quarter.isin(*seen["quarters"])).unionByName(new))
+
+    with Scratch(summary.spark, "summary") as scratch:
+        summary.apply_once(batch_no, merged)
+
+
+def _per_cell(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*CELL).agg(
+        F.sum("line_count").alias("line_count"),
+        money_total("total_amount").alias("total_amount"),
+        F.max("last_batch").alias("last_batch"),
+    )

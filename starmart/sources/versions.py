@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.numbers import or_zero
 from starmart.operators.frames import conform, empty_frame
+from starmart.operators.joins import narrow_to
 from starmart.sources import folders
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -20,9 +21,19 @@ class VersionedTable:
     A version holds either the whole table (read it with ``latest``), new rows (``all_rows``) or
     the rows that changed (``current``). Before the first version the table is empty. Writing a
     number again replaces that version, which makes a repeated write harmless.
+
+    With ``keep``, applying a batch removes all but that many of the versions which this object
+    has applied. Versions from earlier runs are never removed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    partition_by: Sequence[str] = ()
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, keep: int | None = None
+    ):
+        if keep is not None and keep < 1:
+            raise ValueError("keep at least one version")
+        self._keep, self._applied_here = keep, []
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -36,7 +47,7 @@ class VersionedTable:
         if version is None:
             version = max(self.versions(), default=0) + 1
         writer = conform(frame, self.schema, self.root).write.option(_MARK_SUCCESS, "true")
-        writer.mode("overwrite").parquet(self._path(version))
+        writer.mode("overwrite").partitionBy(*self.partition_by).parquet(self._path(version))
 
     def apply_once(self, batch_no: int, update: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``update(latest)`` under a batch's number, unless that batch was applied before."""
@@ -45,7 +56,11 @@ class VersionedTable:
             return
         if applied and batch_no < applied[-1]:
             raise ValueError(f"batch {batch_no} cannot follow batch {applied[-1]}")
-        self.write(update(self._read(applied[-1:])), batch_no)
+        self.write(update(self.latest()), batch_no)
+        self._applied_here.append(batch_no)
+        if self._keep and len(self._applied_here) > self._keep:
+            file_system, oldest = folders.locate(self.spark, self._path(self._applied_here.pop(0)))
+            file_system.delete(oldest, True)
 
     def add_once(self, batch_no: int, entries: DataFrame, key: Sequence[str]) -> None:
         """Add a batch's entries to running totals: all columns but the key, with nulls as 0."""
@@ -60,13 +75,15 @@ class VersionedTable:
         """The rows of all versions."""
         return self._read(self.versions())
 
-    def current(self, key: Sequence[str]) -> DataFrame:
-        """The most recently written row of every key."""
+    def current(self, key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        """The most recently written row of every key, or of the keys among some rows."""
         versions = self.versions()
-        if len(versions) < 2:
+        if not versions:
             return self._read(versions)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         with_versions = reader.parquet(*map(self._path, versions))
+        if among is not None:
+            with_versions = narrow_to(with_versions, among, *key)
         newest = F.max_by(F.struct(*self.schema.names), "version").alias("newest")
         return with_versions.groupBy(*key).agg(newest).select("newest.*")
 
@@ -77,3 +94,25 @@ class VersionedTable:
 
     def _path(self, version: int) -> str:
         return f"{self.root}/version={version}"
+
+
+class PartitionedVersions(VersionedTable):
+    """A table of which each version holds only the partitions that it replaces."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str]):
+        super().__init__(spark, root, schema)
+        self.partition_by = partition_by
+
+    def latest(self) -> DataFrame:
+        """Every partition from the newest version that has it."""
+        complete, newest = set(self.versions()), {}
+        pattern = "/".join(f"{name}=*" for name in ("version", *self.partition_by))
+        for path in folders.find(self.spark, self.root, pattern):
+            folder, *partition = path.split("/")[-1 - len(self.partition_by) :]
+            if (version := int(folder.removeprefix("version="))) in complete:
+                found = version, path
+                newest[tuple(partition)] = max(found, newest.get(tuple(partition), found))
+        if not newest:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        return reader.parquet(*(path for _, path in newest.values())).select(*self.schema.names)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: reading deliveries, dropping repeats and handling batches."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model.spec import Table
 from starmart.sources.scratch import Scratch
+from starmart.sources.tables import require_stored_columns
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -20,7 +21,12 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # State keeps its partitions for life, so their number must not follow the cores at the start.
+    "spark.sql.shuffle.partitions": "64",
 }
+# By default Spark ignores files a week older than the newest, as moved or restored ones may be.
+_ANY_AGE = "1000000d"
+_TALLY = "deliveries_so_far"
 _STARTING = threading.Lock()
 
 
@@ -28,62 +34,65 @@ def read_deliveries(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a table's declared schema."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    require_stored_columns(spark, folder, table)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(table.schema).options(**options).parquet(folder)
 
 
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Every distinct row of a stream once, in the batch that first delivers it.
+def with_tallies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream's rows, and for each key in a batch a further row with its deliveries so far.
 
-    A streaming ``dropDuplicates`` combines nothing before its shuffle, and would send all copies
-    of a row to one task. An aggregation does. In a stream the current time is that of the batch,
-    and is kept when a batch comes again, so a row is new if it has been seen at one time only.
+    The state is one count per key. A streaming ``dropDuplicates`` would send all copies of a row
+    to one task, where this aggregation combines them first.
     """
-    sightings = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
-    is_new = F.min("_seen") == F.max("_seen")
-    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    tallies = rows.groupBy(*key).agg(F.count("*").alias(_TALLY))
+    return rows.unionByName(tallies, allowMissingColumns=True)
 
 
-def stored_first(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
-    """Store each batch before handling it, for handlers that join it or read it several times.
+def distinct_deliveries(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row of a batch of ``with_tallies`` once, with its ``copies`` there and ``is_new``.
 
-    The stream's state is then updated exactly once, and the joins get adaptive execution.
+    Rows with the same key must be equal. One is new if the batch holds all its deliveries so far.
     """
+    values = [F.max(name).alias(name) for name in batch.columns if name not in (*key, _TALLY)]
+    copies = F.count_if(F.isnull(_TALLY))
+    is_new = F.max(_TALLY) == copies
+    return batch.groupBy(*key).agg(*values, copies.alias("copies"), is_new.alias("is_new"))
 
-    def handle_stored(batch: DataFrame, batch_no: int) -> None:
-        with Scratch(spark, "batch") as scratch:
-            handle(scratch.store(batch), batch_no)
 
-    return handle_stored
+def first_deliveries(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that a batch of ``with_tallies`` is the first to deliver, once each."""
+    return distinct_deliveries(batch, key).where("is_new").drop("copies", "is_new")
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: BatchHandler,
-    folder: str,
-    every: str | None,
-    settings: Mapping[str, str] | None = None,
+    stream: DataFrame, handle: BatchHandler, folder: str, every: str | None
 ) -> StreamingQuery:
     """Hand each batch and its number to ``handle``, keeping progress in ``<folder>/checkpoint``.
 
-    A batch that was cut short comes again under the same number after a restart. With ``every``,
-    such as ``"1 minute"``, the query keeps running; without, it ends when it has caught up.
+    A batch is stored first, so that the stream's state is updated once however often the handler
+    reads it, and its joins get adaptive execution. One that was cut short comes again under the
+    same number after a restart. With ``every``, such as ``"1 minute"``, the query keeps running;
+    without, it ends when it has caught up.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_stored(batch: DataFrame, batch_no: int) -> None:
+        with Scratch(stream.sparkSession, "batch") as scratch:
+            handle(scratch.store(batch), batch_no)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_stored)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _stream_settings(stream.sparkSession, settings or {}):
+    with _stream_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, further: Mapping[str, str]) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, while a starting query copies them."""
-    cores = spark.sparkContext.defaultParallelism
-    defaults = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **further}
     with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        unset = [name for name in _STREAM_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, defaults[name])
+            spark.conf.set(name, _STREAM_SETTINGS[name])
         try:
             yield
         finally:

@@ -9,9 +9,11 @@ from starmart.functions.dates import date_parts
 from starmart.model import star
 from starmart.sources.tables import TableFolder, Tables, output_tables
 from starmart.sources.versions import VersionedTable
-from starmart.streaming.deliveries import first_deliveries, start_batches, stored_first
+from starmart.streaming.deliveries import first_deliveries, start_batches, with_tallies
 from starmart.warehouse import load
 
+_DAY_COUNTS = "sale_date date, invoice_count bigint"
+
 
 class FactStream:
     """Appends arriving invoice lines to the fact, each exactly once.
@@ -46,8 +48,7 @@ class FactStream:
             nonlocal count
             count = load.add_sales(self._warehouse, count, batch, orders, tracks)
 
-        handle = stored_first(self._warehouse.spark, append)
-        return start_batches(lines, handle, self._folder, every)
+        return start_batches(lines, append, self._folder, every)
 
     def result(self) -> DataFrame:
         return self._warehouse[star.FACT.name].select(*star.FACT_COLUMNS)
@@ -56,25 +57,25 @@ class FactStream:
 class DateStream:
     """Adds the days of arriving invoices to the date dimension, and counts invoices per day."""
 
-    def __init__(self, warehouse: TableFolder):
+    def __init__(self, warehouse: TableFolder, keep_versions: int | None = None):
         self._warehouse = warehouse
         self._folder = f"{warehouse.root}/date_stream"
         self._counts = VersionedTable(
-            warehouse.spark, f"{self._folder}/counts", "sale_date date, invoice_count bigint"
+            warehouse.spark, f"{self._folder}/counts", _DAY_COUNTS, keep_versions
         )
 
     def start(self, invoices: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. An invoice counts once on every day with which it is delivered."""
         dated = invoices.select("invoice_id", F.to_date("invoice_date").alias("sale_date")).dropna()
 
-        def store(new: DataFrame, batch_no: int) -> None:
+        def store(batch: DataFrame, batch_no: int) -> None:
+            new = first_deliveries(batch, dated.columns)
             days = new.groupBy("sale_date").agg(F.count("*").alias("invoice_count"))
             members = days.withColumns(date_parts(F.col("sale_date")))
             load.add_members(self._warehouse, star.DATE, members)
             self._counts.add_once(batch_no, days, ["sale_date"])
 
-        handle = stored_first(self._warehouse.spark, store)
-        return start_batches(first_deliveries(dated), handle, self._folder, every)
+        return start_batches(with_tallies(dated, dated.columns), store, self._folder, every)
 
     def result(self) -> DataFrame:
         """The days delivered so far, with their keys, their parts and their invoices."""

@@ -1,30 +1,26 @@
 """Matching invoices and their lines, which arrive separately and in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.numbers import line_amount, money_total
+from starmart.functions.numbers import line_amount, money_total, or_zero
 from starmart.functions.rows import first_label
+from starmart.model.shop import INVOICE_LINE
 from starmart.sources.versions import VersionedTable
-from starmart.streaming.deliveries import first_deliveries, start_batches
+from starmart.streaming.deliveries import first_deliveries, start_batches, with_tallies
 
 _STATUSES = (
     "invoice_id bigint, match_status string, customer_id bigint, invoice_date timestamp_ntz,"
     " line_count bigint, line_total decimal(20,2)"
 )
 
-# Spark refuses to aggregate an aggregate, whose rows might be revised or fall behind a watermark.
-# The rows of first_deliveries are final, and there is no watermark.
-_ALLOW_CHAINING = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
-
 
 class InvoiceMatchStream:
     """Tells for every invoice id whether its invoice, its lines or both have arrived.
 
-    Both streams feed one aggregation, whose state is a row of fixed size per invoice. A
-    stream-stream join would instead keep every row of both sides. Each batch stores only the
-    invoices that it changed.
+    What has arrived is summed into a stored row of fixed size per invoice. A stream-stream join
+    would instead keep every row of both sides. Each batch stores only the invoices that it touched.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,34 +31,44 @@ class InvoiceMatchStream:
         self, invoices: DataFrame, lines: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume. Of an invoice's versions the least counts, whenever it arrives."""
-        nulls_last = F.struct(
-            F.isnull("customer_id").alias("no_customer"),
-            "customer_id",
-            F.isnull("invoice_date").alias("no_date"),
-            "invoice_date",
+        headers = invoices.select("invoice_id", _header().alias("header"))
+        tallied = with_tallies(lines.where("invoice_id is not null"), INVOICE_LINE.key)
+        both = headers.unionByName(tallied, allowMissingColumns=True)
+        return start_batches(both, self._update, self._folder, every)
+
+    def result(self) -> DataFrame:
+        return self._statuses.current(["invoice_id"])
+
+    def _update(self, batch: DataFrame, batch_no: int) -> None:
+        if batch_no in self._statuses.versions():
+            return
+        headers = batch.where("header is not null").select("invoice_id", "header")
+        lines = first_deliveries(batch.where("header is null").drop("header"), INVOICE_LINE.key)
+        amounts = lines.select(
+            "invoice_id", F.lit(1).alias("line_count"), line_amount().alias("line_total")
         )
-        headers = invoices.select("invoice_id", nulls_last.alias("header"))
-        new_lines = first_deliveries(lines.where("invoice_id is not null"))
-        amounts = new_lines.select("invoice_id", "invoice_line_id", line_amount().alias("amount"))
-        seen = headers.unionByName(amounts, allowMissingColumns=True).groupBy("invoice_id")
+        earlier = self._statuses.current(["invoice_id"], among=batch).withColumn(
+            "header", F.when(F.col("match_status") != "no_invoice", _header())
+        )
+        arrived = headers.unionByName(amounts, allowMissingColumns=True)
+        seen = arrived.unionByName(earlier.select(*arrived.columns)).groupBy("invoice_id")
         seen = seen.agg(
             F.min("header").alias("header"),
-            F.count("invoice_line_id").alias("line_count"),
-            money_total("amount").alias("line_total"),
+            or_zero(F.sum("line_count")).alias("line_count"),
+            money_total("line_total").alias("line_total"),
         )
         status = first_label(
             [("no_invoice", F.isnull("header")), ("no_lines", F.col("line_count") == 0)],
             otherwise="matched",
         )
-        statuses = seen.select(
-            "invoice_id",
-            status.alias("match_status"),
-            "header.customer_id",
-            "header.invoice_date",
-            "line_count",
-            "line_total",
-        )
-        return start_batches(statuses, self._statuses.write, self._folder, every, _ALLOW_CHAINING)
+        self._statuses.write(seen.select("*", "header.*", status.alias("match_status")), batch_no)
 
-    def result(self) -> DataFrame:
-        return self._statuses.current(["invoice_id"])
+
+def _header() -> Column:
+    """An invoice's customer and date, in a form that sorts nulls last."""
+    return F.struct(
+        F.isnull("customer_id").alias("no_customer"),
+        "customer_id",
+        F.isnull("invoice_date").alias("no_date"),
+        "invoice_date",
+    )

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.concurrency import run_together
+from starmart.model.shop import INVOICE_LINE
+from starmart.operators.joins import narrow_to
 from starmart.plans.star import SourceStar, join_sales
 from starmart.sources.tables import Tables, output_tables
 from starmart.sources.versions import VersionedTable
-from starmart.streaming.deliveries import first_deliveries, start_batches, stored_first
+from starmart.streaming.deliveries import first_deliveries, start_batches, with_tallies
 
 _CELL = ["sale_date", "genre_name"]
 _TOTALS = "sale_date date, genre_name string, line_count bigint, total_amount decimal(20,2)"
@@ -17,10 +19,10 @@ _TOTALS = "sale_date date, genre_name string, line_count bigint, total_amount de
 class GenreRevenueStream:
     """Adds each line once to the total of its day and genre, however long ago that day is."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int | None = None):
         self._folder = folder
         self._lookups = output_tables(spark, folder)
-        self._totals = VersionedTable(spark, f"{folder}/totals", _TOTALS)
+        self._totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, keep_versions)
 
     def prepare(self, source: Tables) -> None:
         """Store the day of every invoice and the genre of every track for the batches."""
@@ -35,12 +37,13 @@ class GenreRevenueStream:
         """Start or resume, after ``prepare``."""
         orders, tracks = self._lookups["orders"], self._lookups["tracks"]
 
-        def add(new_lines: DataFrame, batch_no: int) -> None:
-            sales = join_sales(new_lines, orders, tracks, [*_CELL, "total_amount"])
+        def add(batch: DataFrame, batch_no: int) -> None:
+            new_lines = first_deliveries(batch, INVOICE_LINE.key)
+            sold = narrow_to(tracks, batch, "track_id")
+            sales = join_sales(new_lines, orders, sold, [*_CELL, "total_amount"])
             self._totals.add_once(batch_no, sales.withColumn("line_count", F.lit(1)), _CELL)
 
-        handle = stored_first(self._lookups.spark, add)
-        return start_batches(first_deliveries(lines), handle, self._folder, every)
+        return start_batches(with_tallies(lines, INVOICE_LINE.key), add, self._folder, every)
 
     def result(self) -> DataFrame:
         """The sales and their amount per day and genre so far."""

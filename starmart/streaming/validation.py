@@ -10,12 +10,12 @@ from starmart.functions.rows import any_of, breaks, first_label
 from starmart.model.shop import INVOICE_LINE
 from starmart.model.spec import ForeignKey
 from starmart.operators.frames import expand
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, narrow_to
 from starmart.quality.findings import parent_ids
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import Tables, output_tables
 from starmart.sources.versions import VersionedTable
-from starmart.streaming.deliveries import first_deliveries, start_batches, stored_first
+from starmart.streaming.deliveries import distinct_deliveries, start_batches, with_tallies
 
 _COUNTS = "verdict string, row_count bigint, total_amount decimal(20,2)"
 
@@ -27,14 +27,14 @@ class LineAuditStream:
     writes under its own number, so one that comes again replaces its earlier output.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int | None = None):
         self._spark = spark
         self._folder = folder
         self._parents = output_tables(spark, folder)
         self._accepted = VersionedTable(spark, f"{folder}/accepted", INVOICE_LINE.schema)
         with_verdict = INVOICE_LINE.schema.add("verdict", "string")
         self._quarantined = VersionedTable(spark, f"{folder}/quarantined", with_verdict)
-        self._counts = VersionedTable(spark, f"{folder}/counts", _COUNTS)
+        self._counts = VersionedTable(spark, f"{folder}/counts", _COUNTS, keep_versions)
 
     def prepare(self, source: Tables) -> None:
         """Store the ids of the invoices and tracks against which lines are checked."""
@@ -60,10 +60,7 @@ class LineAuditStream:
                     lambda: self._counts.add_once(batch_no, _entries(judged), ["verdict"]),
                 )
 
-        # A batch holds every delivery, and once more those that are the first of their id.
-        firsts = first_deliveries(lines).withColumn("is_first", F.lit(True))
-        marked = firsts.unionByName(lines.withColumn("is_first", F.lit(False)))
-        return start_batches(marked, stored_first(self._spark, store), self._folder, every)
+        return start_batches(with_tallies(lines, INVOICE_LINE.key), store, self._folder, every)
 
     def accepted(self) -> DataFrame:
         return self._accepted.all_rows()
@@ -78,9 +75,10 @@ class LineAuditStream:
 
 def _judged(batch: DataFrame, parents: dict[ForeignKey, DataFrame]) -> DataFrame:
     columns = INVOICE_LINE.columns
-    firsts = batch.where("is_first")
+    lines = distinct_deliveries(batch, INVOICE_LINE.key)
+    firsts = lines.where("is_new")
     for link, ids in parents.items():
-        firsts = lookup(firsts, ids, link.column)
+        firsts = lookup(firsts, narrow_to(ids, batch, link.column), link.column)
     verdict = first_label(
         [
             ("missing_value", any_of(map(F.isnull, columns))),
@@ -89,8 +87,8 @@ def _judged(batch: DataFrame, parents: dict[ForeignKey, DataFrame]) -> DataFrame
         ],
         otherwise="accepted",
     )
-    surplus = F.sum(F.when(F.col("is_first"), -1).otherwise(1)).alias("surplus")
-    repeats = expand(batch.groupBy(*columns).agg(surplus), "surplus", "copy_no")
+    surplus = lines.selectExpr(*columns, "copies - int(is_new) as surplus")
+    repeats = expand(surplus, "surplus", "copy_no")
     return firsts.select(*columns, verdict.alias("verdict")).union(
         repeats.select(*columns, F.lit("repeat"))
     )

@@ -10,7 +10,7 @@ from starmart.operators.dedupe import least_rows
 from starmart.operators.joins import lookup
 from starmart.plans.star import SourceStar
 from starmart.sources.tables import shop_tables
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, settings, write_extract, write_rows
 
 # Spark's thresholds for a skewed partition, scaled down to the size of the test data.
 TINY_SKEW = {
@@ -75,6 +75,52 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, sample_
     }
 
 
+@pytest.mark.parametrize(
+    ("name", "large_tables"),
+    [("catch_up_fact", {"invoice_line_id", "invoice_id"}), ("catch_up_line_audit", {"invoice_id"})],
+)
+def test_a_small_delivery_does_not_shuffle_the_history(
+    spark, tmp_path, request, name, large_tables
+):
+    history = range(1, 30_000)
+    rows = {
+        "track": [(1,)],
+        "store_customer": [(1,)],
+        "invoice": [(number, 1) for number in history],
+        "invoice_line": [(number, number, 1) for number in history],
+    }
+    folders = {"source_dir": write_extract(tmp_path / "in", rows), "target_dir": f"{tmp_path}/out"}
+    if name == "catch_up_fact":
+        JOBS["warehouse_initial_load"](spark, **folders)
+    write_rows(tmp_path / "lines" / "0.parquet", shop.INVOICE_LINE, [(1, 1, 1), (40_000, 9, 1)])
+
+    plans = request.getfixturevalue("stored_plans")
+    limits = [f"spark.sql.{kind}autoBroadcastJoinThreshold" for kind in ("", "adaptive.")]
+    with settings(spark, dict.fromkeys(limits, "10k")):
+        JOBS[name](spark, str(tmp_path / "lines"), **folders)
+    for key in large_tables:
+        stored_side = rf"FileScan parquet \[[^]]*{key}#\d+L,(sale_year|has_|\w+_key)"
+        scans = list(re.finditer(stored_side, plans[-1]))
+        assert scans
+        for scan in scans:
+            assert nearest_consumer(plans[-1][: scan.start()]) == "BroadcastHashJoin"
+    if name == "catch_up_fact":
+        assert "PushedFilters: [Or(And(GreaterThanOrEqual(invoice_line_id" in plans[-1]
+
+
+def nearest_consumer(plan_above: str) -> str | None:
+    """The closest join or exchange among the ancestors of the node where a plan's text ends."""
+    *lines, indent = plan_above.split("\n")
+    depth = len(indent)
+    for line in reversed(lines):
+        margin, node = re.match(r"([ :+-]*)(?:\*\(\d+\) )?(\w*)", line).groups()
+        if len(margin) < depth:
+            depth = len(margin)
+            if node.endswith(("Join", "Exchange")):
+                return node
+    return None
+
+
 def test_staging_needs_no_shuffle(spark, sample_dir):
     assert "Exchange" not in executed_plan(JOBS["stage_customers"](spark, sample_dir))
 

@@ -1,5 +1,7 @@
 """Every stream gives the batch answer after a crash, a restart and deliveries in any order."""
 
+import os
+import time
 from functools import partial
 
 import pytest
@@ -30,7 +32,10 @@ def crash_after_each_batch(patch):
 
 @pytest.fixture
 def run_through_crash(spark, awkward_dir, tmp_path, monkeypatch):
-    """Deliver the awkward tables in two waves. The batch of the second is handled twice."""
+    """Deliver the awkward tables in two waves, the second in files dated a year ago.
+
+    The batch of the second wave is handled twice.
+    """
 
     def run(job, table, **options):
         options["target_dir"] = str(tmp_path / "out")
@@ -39,7 +44,9 @@ def run_through_crash(spark, awkward_dir, tmp_path, monkeypatch):
         def deliver(wave):
             for delivered in (INVOICE, INVOICE_LINE):
                 rows = raw_rows(awkward_dir, delivered.name)[wave::2]
-                write_rows(tmp_path / delivered.name / f"{wave}.parquet", delivered, rows)
+                path = tmp_path / delivered.name / f"{wave}.parquet"
+                write_rows(path, delivered, rows)
+                os.utime(path, (time.time() - wave * 365 * 24 * 3600,) * 2)
 
         deliver(0)
         halfway = catch_up().collect()

@@ -13,14 +13,26 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_parts
 from starmart.functions.numbers import as_money, money_total, or_zero
 from starmart.functions.rows import any_of
+from starmart.model.spec import INT, MONEY_TOTAL, TEXT, Field, Table
 from starmart.operators.frames import measure
 from starmart.plans.star import Star
+from starmart.sources.scratch import Scratch
 from starmart.sources.tables import TableFolder
 
 logger = logging.getLogger(__name__)
 
 CALENDAR = ["sale_year", "sale_quarter", "sale_month", "sale_day"]
 MEMBERS = ["genre_name", "media_type_name", "artist_name"]
+CUBE = Table(
+    "sales_cube",
+    fields=(
+        *(Field(name, INT) for name in CALENDAR),
+        *(Field(name, TEXT) for name in MEMBERS),
+        Field("total_amount", MONEY_TOTAL),
+    ),
+    key=(*CALENDAR, *MEMBERS),
+    partition_by=("sale_year",),
+)
 
 WIDE_COLUMNS = [
     *("invoice_line_id", "quantity", "unit_price", "total_amount"),
@@ -47,9 +59,9 @@ def cube_sales(star: Star, *columns: str) -> DataFrame:
 
 def store_wide_frame(star: Star, target: TableFolder) -> DataFrame:
     """Write ``wide_sales``: each sale with an album, and attributes of all eight dimensions."""
-    sales = star.sales("album_key", *WIDE_COLUMNS)
-    sales = sales.withColumn("total_amount", as_money(F.col("total_amount")))
     lacks_album = F.isnull("album_key")
+    amount = as_money(F.when(~lacks_album, F.col("total_amount")))
+    sales = star.sales("album_key", *WIDE_COLUMNS).withColumn("total_amount", amount)
     return _store(target, "wide_sales", sales, WIDE_COLUMNS, ~lacks_album, F.count_if(lacks_album))
 
 
@@ -60,27 +72,25 @@ def store_cube(star: Star, target: TableFolder) -> DataFrame:
         .groupBy("sale_date", *MEMBERS)
         .agg(_total(), F.count_if(F.isnull("album_key")).alias("without_album"))
         .withColumns(date_parts(F.col("sale_date")))
+        .hint("rebalance", *CUBE.partition_by)
     )
     complete = ~any_of(map(F.isnull, ["sale_date", *MEMBERS]))
-    columns = [*CALENDAR, *MEMBERS, "total_amount"]
-    return _store(target, "sales_cube", cells, columns, complete, or_zero(F.sum("without_album")))
+    folder = TableFolder(target.spark, target.root, [CUBE])
+    return _store(folder, CUBE.name, cells, CUBE.columns, complete, or_zero(F.sum("without_album")))
 
 
 def slice_cube(cube: DataFrame, year: int, genre: str) -> DataFrame:
     """One genre's revenue on every day of a year on which the cube holds anything.
 
-    A genre that the cube does not know in any year gives no rows rather than zeros. ``cube`` is
-    the stored cube or its sales.
+    A genre that the cube does not know in any year gives no rows rather than zeros. Other years
+    are looked at only if this one lacks the genre. ``cube`` is the stored cube or its sales.
     """
-    in_genre = F.col("genre_name") == genre
-    days = cube.groupBy(*CALENDAR).agg(
-        money_total(F.when(in_genre, F.col("total_amount"))).alias("total_amount"),
-        F.bool_or(in_genre).alias("sold"),
-    )
-    # Gathering the year's days, at most 366, answers both questions from one pass over the cube.
-    day_in_year = F.when(F.col("sale_year") == year, F.struct(*CALENDAR[1:], "total_amount"))
-    whole = days.agg(F.collect_list(day_in_year).alias("days"), F.bool_or("sold").alias("sold"))
-    return whole.where("sold").select(F.inline(F.sort_array("days")))
+    in_year, in_genre = F.col("sale_year") == year, F.col("genre_name") == genre
+    amount = money_total(F.when(in_genre, F.col("total_amount"))).alias("total_amount")
+    days = cube.where(in_year).groupBy(*CALENDAR[1:]).agg(amount, F.bool_or(in_genre).alias("sold"))
+    days, seen = Scratch(cube.sparkSession, "slice").store_measured(days, sold=F.bool_or("sold"))
+    is_known = seen["sold"] or not cube.where(~in_year & in_genre).isEmpty()
+    return days.where(F.lit(is_known)).drop("sold").orderBy(*CALENDAR[1:])
 
 
 def dice(star: Star, year: int, genres: Sequence[str], quarters: Sequence[int]) -> DataFrame:

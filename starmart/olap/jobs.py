@@ -1,4 +1,7 @@
-"""OLAP jobs. Their ``source_dir`` may hold an extract or a loaded warehouse."""
+"""OLAP jobs. Their ``source_dir`` may hold an extract or a loaded warehouse.
+
+The slice and the two exports also take a folder that holds only a stored cube.
+"""
 
 from collections.abc import Sequence
 
@@ -6,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import shop
 from starmart.model.shop import REPORT_YEAR
-from starmart.model.star import DIMENSIONS
+from starmart.model.star import DIMENSIONS, FACT
 from starmart.olap import crosstab, cube, requests, wide_export
 from starmart.olap.requests import Request
 from starmart.olap.subtotals import subtotals
 from starmart.plans.star import Star, open_star
-from starmart.sources.tables import output_tables
+from starmart.sources.tables import TableFolder, output_tables
 
 _MULTIPLE_PURCHASES_BY_REP = Request(
     select=["employee_key", "customer_id"],
@@ -125,15 +128,18 @@ def export_cube_wide_csv(
     spark: SparkSession,
     source_dir: str,
     *,
-    sheet_width: int = wide_export.SHEET_WIDTH,
+    sheet_width: int | None = None,
     target_dir: str | None = None,
 ) -> DataFrame:
     """Export the whole cube as CSV, with a column per genre, media type and artist.
 
+    With ``sheet_width``, the columns are dealt to sheets of that many; 16380 fit a spreadsheet.
     Returns what the files hold for each day: columns, filled cells and their total.
     """
     target = output_tables(spark, target_dir)
-    cells = build_sales_cube(spark, source_dir, target_dir=target.root)
+    cells = _stored_cube(spark, source_dir)
+    if cells is None:
+        cells = build_sales_cube(spark, source_dir, target_dir=target.root)
     return wide_export.export_wide(cells, target, sheet_width)
 
 
@@ -147,7 +153,16 @@ def _answer(spark: SparkSession, source_dir: str, request: Request) -> DataFrame
     return requests.answer(_star_for(spark, source_dir, request), request)
 
 
+def _stored_cube(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """The cube in a folder, unless the folder also holds sales, which may be newer."""
+    folder = TableFolder(spark, source_dir, [cube.CUBE])
+    has_sales = FACT.name in folder or shop.INVOICE_LINE.name in folder
+    return folder[cube.CUBE.name] if not has_sales and cube.CUBE.name in folder else None
+
+
 def _genre_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cube's sales by day and genre. Summing them into cells first would only add a shuffle."""
+    if (cells := _stored_cube(spark, source_dir)) is not None:
+        return cells
     star = open_star(spark, source_dir)
     return cube.cube_sales(star, *cube.CALENDAR, "genre_name", "total_amount")

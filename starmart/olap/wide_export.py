@@ -1,9 +1,9 @@
 """The whole cube as CSV, with a row per day and a column per genre, media type and artist.
 
-A large catalogue gives millions of columns, more than a pivot or any reader can hold. They are
-therefore dealt, in name order, to sheets of a fixed width. Every sheet has a row for each day of
-the cube, in one file per year: ``sheet=<n>/year=<year>/*.csv``. A column is headed by its three
-names as a JSON array, since names may contain any separator. Empty cells are 0.
+All columns form one sheet, unless the caller has them dealt, in name order, to sheets of a given
+width: a large catalogue gives more columns than any reader can hold. Every sheet has a row for each
+day of the cube, in one file per year: ``sheet=<n>/year=<year>/*.csv``. A column is headed by its
+three names as a JSON array, since names may contain any separator. Empty cells are 0.
 
 Only filled cells are shuffled. The zeros arise as the lines are written.
 """
@@ -22,14 +22,11 @@ from starmart.operators.numbering import number_rows
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import TableFolder
 
-# Value columns per sheet: with the four calendar columns, the width of a common spreadsheet.
-SHEET_WIDTH = 16_380
-
 # The lines are complete CSV already, so the writer must pass them through.
 _VERBATIM = {"sep": "\x1f", "quote": "", "ignoreTrailingWhiteSpace": "false"}
 
 
-def export_wide(cube: DataFrame, target: TableFolder, sheet_width: int = SHEET_WIDTH) -> DataFrame:
+def export_wide(cube: DataFrame, target: TableFolder, sheet_width: int | None = None) -> DataFrame:
     """Create or replace the export ``sales_cube.csv`` from the stored cube.
 
     Returns what the files hold for each day: its columns, its filled cells and their total.
@@ -39,6 +36,7 @@ def export_wide(cube: DataFrame, target: TableFolder, sheet_width: int = SHEET_W
     with Scratch(target.spark, "wide-columns") as scratch:
         in_name_order = cube.select("names").distinct().orderBy("names")
         columns, column_count = number_rows(in_name_order, "column_no", after=-1, scratch=scratch)
+        sheet_width = sheet_width or max(column_count, 1)
         columns = columns.selectExpr(
             "names",
             f"column_no div {sheet_width:d} as sheet",

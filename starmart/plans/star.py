@@ -105,7 +105,7 @@ class SourceStar(Star):
 
     A dimension's keys come from its entry in ``key_maps``. Without one the natural keys stand
     in, which serves every query that only joins and groups by them. Besides the star's columns,
-    sales have their ``invoice_id``.
+    sales have their ``invoice_id``. They are numbered only if ``sales_key`` is asked for.
 
     Dimensions are attached to invoices and tracks before these meet the lines, so the largest
     table takes part in two joins however many attributes are asked for.
@@ -116,6 +116,11 @@ class SourceStar(Star):
         self._key_maps = key_maps or {}
 
     def sales(self, *columns: str) -> DataFrame:
+        key = star.FACT.id_column
+        if key in columns:
+            others = dict.fromkeys(name for name in ("invoice_line_id", *columns) if name != key)
+            in_order = self.sales(*others).orderBy("invoice_line_id")
+            return number_rows(in_order, key).rows.select(*columns)
         parts = self.lines(*columns), self.orders(*columns), self.tracks(*columns)
         return join_sales(*parts, columns)
 

@@ -1,6 +1,7 @@
 import csv
 import json
 import logging
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ from starmart.olap import cube, jobs, requests, summary, wide_export
 from starmart.olap.requests import Request, RequestError
 from starmart.plans.star import open_star
 from starmart.sources.tables import output_tables
+from starmart.warehouse.jobs import warehouse_initial_load
 from tests.support import frame_of, rows_of, write_extract
 
 # Day, track and amount. Track 1 is rock, 2 is jazz, 3 has no genre and 4 has no album.
@@ -75,6 +77,31 @@ def test_slices_of_the_stored_cube(spark, folder):
     assert rows_of(cube.slice_cube(cells, 1999, "Rock")) == []
 
 
+@pytest.mark.parametrize("store", [jobs.build_sales_cube, warehouse_initial_load])
+def test_a_slice_opens_only_the_folder_of_its_year(spark, folder, tmp_path, request, store):
+    store(spark, folder, target_dir=str(tmp_path))
+    plans = request.getfixturevalue("stored_plans")
+    assert rows_of(jobs.olap_slice(spark, str(tmp_path), year=2022)) == [(4, 12, 31, 13)]
+    assert re.search(r"PartitionFilters: \[[^]]*sale_year#\d+ = 2022", plans[0])
+
+
+@pytest.mark.parametrize("job", [jobs.export_cube_crosstab, jobs.export_cube_wide_csv])
+def test_exports_take_a_stored_cube(spark, folder, tmp_path, job):
+    jobs.build_sales_cube(spark, folder, target_dir=str(tmp_path))
+    assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, folder))
+
+
+def test_an_oversized_sale_without_an_album_is_simply_left_out(spark, tmp_path):
+    lines = [(1, 1, 4, Decimal("99999999.99"), 1000), (2, 1, 1, Decimal(2), 1)]
+    oversized = write_extract(tmp_path, {**SMALL_SHOP, "invoice_line": lines})
+    assert rows_of(jobs.olap_wide_frame(spark, oversized), "invoice_line_id") == [(2,)]
+
+
+def test_a_request_on_an_extract_may_name_the_sales_key(star):
+    request = Request(["count(distinct sales_key)", "max(sales_key)"], [])
+    assert rows_of(requests.answer(star, request)) == [(6, 6, 6)]
+
+
 def test_navigation_follows_its_parameters(star):
     diced = cube.dice(star, 2023, ["Rock", "Jazz"], [1, 2])
     assert diced.collect() == [("Jazz", 1, 3), ("Rock", 1, 2), ("Rock", 2, 5)]
@@ -150,7 +177,7 @@ def test_crosstab_takes_its_genres_and_replaces_an_earlier_export(spark, folder,
         jobs.export_cube_crosstab(spark, folder, genres=["Rock", "ROCK"])
 
 
-@pytest.mark.parametrize("sheet_width", [wide_export.SHEET_WIDTH, 4, 1])
+@pytest.mark.parametrize("sheet_width", [None, 4, 1])
 def test_the_wide_export_holds_the_whole_cube(spark, awkward_dir, tmp_path, sheet_width):
     cells = jobs.build_sales_cube(spark, awkward_dir)
     wide_export.export_wide(cells, output_tables(spark, str(tmp_path)), sheet_width)
@@ -159,7 +186,8 @@ def test_the_wide_export_holds_the_whole_cube(spark, awkward_dir, tmp_path, shee
     for path in tmp_path.glob("sales_cube.csv/sheet=*/year=*/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             header, *rows = csv.reader(file)
-        assert header[:4] == cube.CALENDAR and len(header) <= 4 + sheet_width
+        assert header[:4] == cube.CALENDAR
+        assert len(header) <= 4 + sheet_width if sheet_width else "sheet=0" in path.parts
         days = [tuple(map(int, row[:4])) for row in rows]
         assert days == sorted(days)
         for day, row in zip(days, rows):
@@ -183,6 +211,8 @@ def test_summary_merges_each_batch_once(spark, tmp_path):
     assert merge(1, (1, 5), (2, None)) == [(1, 1, 5, 1), (2, 1, 0, 1)]
     expected = [(1, 2, 3, 3), (2, 1, 0, 1), (4, 1, 9, 3)]
     assert merge(3, (1, -2), (4, 9)) == expected
+    rewritten = sorted(path.name for path in tmp_path.glob("version=3/sale_year=*/*"))
+    assert rewritten == ["sale_quarter=1", "sale_quarter=4"]
     assert merge(3, (1, -2), (4, 9)) == merge(1, (1, 5), (2, None)) == expected
     with pytest.raises(ValueError, match="batch 2 cannot follow batch 3"):
         merge(2, (1, 1))

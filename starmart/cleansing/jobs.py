@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.cleansing import cleanse, repair, widths
 from starmart.concurrency import run_each, run_together
+from starmart.functions.dates import local_now
 from starmart.functions.numbers import or_zero, whole_number
 from starmart.model import shop
 from starmart.model.spec import Table
@@ -62,7 +63,7 @@ def repair_source_database(
     spark: SparkSession,
     source_dir: str,
     *,
-    now: datetime = shop.EXTRACT_TIME,
+    now: datetime | None = None,
     target_dir: str | None = None,
 ) -> DataFrame:
     """Merge artists, genres, media types and playlists entered twice, and fix future invoices.
@@ -70,7 +71,7 @@ def repair_source_database(
     Returns the rows read, written and changed for each of the eight tables written.
     """
     source, target = shop_tables(spark, source_dir), shop_tables(spark, target_dir)
-    _, summary = repair.repair_database(source, target, now)
+    _, summary = repair.repair_database(source, target, now or local_now(spark))
     return summary
 
 
@@ -98,10 +99,10 @@ def merge_duplicate_playlists(
 
 
 def clamp_future_invoice_dates(
-    spark: SparkSession, source_dir: str, *, now: datetime = shop.EXTRACT_TIME
+    spark: SparkSession, source_dir: str, *, now: datetime | None = None
 ) -> DataFrame:
     """Set invoice dates that lie in the future to now, and log how many there are."""
-    invoices = shop_tables(spark, source_dir)["invoice"]
+    invoices, now = shop_tables(spark, source_dir)["invoice"], now or local_now(spark)
     clamped = repair.clamp_future_dates(invoices, "invoice_date", now)
     logger.info("%d invoice dates are set to %s", clamped.where("was_clamped").count(), now)
     return clamped

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model.spec import TIMESTAMP
@@ -15,6 +15,11 @@ def instant(now: datetime | None) -> Column:
     return F.lit(now.isoformat()).cast(TIMESTAMP)
 
 
+def local_now(spark: SparkSession) -> datetime:
+    """The time in the session's zone, read once so that all steps of a job agree on it."""
+    return spark.sql("values (1)").select(instant(None)).first()[0]
+
+
 def clamp(moment: Column, latest: Column) -> Column:
     """Pull a time back to ``latest``. Unlike ``least``, this leaves null as it is."""
     return F.when(moment > latest, latest).otherwise(moment)

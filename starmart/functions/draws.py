@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -33,9 +32,6 @@ class Draw:
     def money(self, lowest: float, highest: float) -> Column:
         return (self.integer(round(100 * lowest), round(100 * highest)) / 100).cast(MONEY)
 
-    def choice(self, options: Sequence[str]) -> Column:
-        return F.get(F.lit(list(options)), self.integer(0, len(options) - 1).cast("int"))
-
     def day(self, now: Column, least_years_ago: int, most_years_ago: int) -> Column:
         """Midnight of a day strictly between two anniversaries of ``now``."""
         first = F.unix_date(F.add_months(now, -12 * most_years_ago)) + 1

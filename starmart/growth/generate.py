@@ -30,9 +30,6 @@ BATCH_ROWS = {
     "playlist_track": 50,
 }
 
-# The job titles of new employees.
-_JOB_TITLES = ("Sales Manager", "Sales Support Agent", "IT Manager", "IT Staff")
-
 _ROWS_PER_TASK = 500_000
 
 
@@ -125,7 +122,7 @@ def _recipes(row: Draw, now: Column) -> dict[str, Callable[[Draw], Column]]:
         "invoice_date": lambda draw: draw.day(now, 0, 5),
         "birth_date": lambda draw: draw.day(now, 25, 60),
         "hire_date": lambda draw: draw.day(now, 0, 20),
-        "job_title": lambda draw: draw.choice(_JOB_TITLES),
+        "job_title": lambda draw: draw.name(2),
         "reports_to": lambda _: F.lit(None),
         "first_name": Draw.name,
         "last_name": Draw.name,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_each
+from starmart.functions.dates import local_now
 from starmart.functions.rows import row_json, table_name
 from starmart.growth.generate import grow
 from starmart.model import shop
@@ -21,7 +22,7 @@ def grow_source_database(
     source_dir: str,
     *,
     seed: int = 0,
-    now: datetime = shop.EXTRACT_TIME,
+    now: datetime | None = None,
     target_dir: str | None = None,
 ) -> DataFrame:
     """Append related new rows to a copy of all eleven tables: a batch per thousand invoices.
@@ -40,4 +41,5 @@ def grow_source_database(
         added = target[name].where(new_id >= ids.start)
         return added.select(table_name(table), new_id.alias("new_id"), row_json(table.columns))
 
-    return union_all(new_rows(name, ids) for name, ids in grow(target, batches, seed, now).items())
+    new_ids = grow(target, batches, seed, now or local_now(spark))
+    return union_all(new_rows(name, ids) for name, ids in new_ids.items())

@@ -1,10 +1,14 @@
 """Jobs that tell what state an extract is in."""
 
+import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_each
+from starmart.functions.dates import local_now
 from starmart.functions.rows import key_identity
 from starmart.model import shop, star
 from starmart.model.spec import Table
@@ -13,20 +17,33 @@ from starmart.quality import findings, profile, reconcile, verify
 from starmart.quality.audit import publish_audit
 from starmart.sources.tables import TableFolder, output_tables, shop_tables
 
+logger = logging.getLogger(__name__)
+
 
 def profile_source_tables(
-    spark: SparkSession, source_dir: str, *, prefix: str = "", target_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    prefix: str = "",
+    every_table: bool = False,
+    target_dir: str | None = None,
 ) -> DataFrame:
-    """Describe every column: its type, width, keys, and the rows in its table.
+    """Describe every stored column: its type, width, keys, and the rows in its table.
 
-    Covers the stored tables, of an extract or a warehouse, whose name starts with ``prefix``.
-    Five sample rows of each are written to the table ``sample_rows``.
+    Covers the tables of an extract or a warehouse whose name starts with ``prefix``. With
+    ``every_table``, or if there is no such table, it covers any others too. Five sample rows of
+    each are written to the table ``sample_rows``.
     """
-    declared = {**shop.TABLES, **star.TABLES}
-    source = TableFolder(spark, source_dir, declared.values())
-    tables = [declared[name] for name in profile.list_tables(source, prefix) if name in declared]
-    if not tables:
-        raise ValueError(f"{source_dir} holds no known table whose name starts with {prefix!r}")
+    folder = TableFolder(spark, source_dir, [*shop.TABLES.values(), *star.TABLES.values()])
+    names = profile.list_tables(folder, prefix)
+    if not names:
+        raise ValueError(f"{source_dir} holds no table whose name starts with {prefix!r}")
+    others = [name for name in names if name not in folder.declared]
+    if not every_table and 0 < len(others) < len(names):
+        logger.info("not profiled, as they are not declared: %s", ", ".join(others))
+        names = [name for name in names if name not in others]
+    tables = run_each(spark, partial(profile.as_stored, folder), names)
+    source = TableFolder(spark, source_dir, tables)
     samples = union_all(profile.sample_rows(source[table.name], table) for table in tables)
     output_tables(spark, target_dir).replace("sample_rows", samples)
     return profile.describe_columns(source, tables)
@@ -52,11 +69,11 @@ def audit_source_database(
     spark: SparkSession,
     source_dir: str,
     *,
-    now: datetime = shop.EXTRACT_TIME,
+    now: datetime | None = None,
     target_dir: str | None = None,
 ) -> DataFrame:
     """Count nulls, repeated keys, orphans, redundant rows, negative values and future dates."""
-    source = shop_tables(spark, source_dir)
+    source, now = shop_tables(spark, source_dir), now or local_now(spark)
     return publish_audit(source, shop.TABLES.values(), output_tables(spark, target_dir), now)
 
 
@@ -99,10 +116,10 @@ def find_orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def find_invalid_rows(
-    spark: SparkSession, source_dir: str, *, now: datetime = shop.EXTRACT_TIME
+    spark: SparkSession, source_dir: str, *, now: datetime | None = None
 ) -> DataFrame:
     """List ids and columns with missing, out-of-range, padded, non-standard or future values."""
-    source = shop_tables(spark, source_dir)
+    source, now = shop_tables(spark, source_dir), now or local_now(spark)
 
     def invalid(table: Table) -> DataFrame:
         rules = [

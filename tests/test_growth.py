@@ -23,7 +23,8 @@ def grown(spark, larger_dir, tmp_path_factory):
     """The grown folder and its new rows by table. Some 7,000 invoices make eight batches."""
     folder = str(tmp_path_factory.mktemp("grown"))
     new_rows = {name: [] for name in ROWS_PER_BATCH}
-    for name, new_id, text in rows_of(grow_source_database(spark, larger_dir, target_dir=folder)):
+    added = grow_source_database(spark, larger_dir, now=shop.EXTRACT_TIME, target_dir=folder)
+    for name, new_id, text in rows_of(added):
         row = parse_row(text, shop.TABLES[name])
         assert row[shop.TABLES[name].id_column] == new_id
         new_rows[name].append(row)
@@ -86,7 +87,8 @@ def test_a_pair_that_orphans_already_hold_is_not_added(spark, tmp_path):
 
 def test_rows_depend_on_the_seed_alone(spark, empty_dir):
     first, again, other = (
-        rows_of(grow_source_database(spark, empty_dir, seed=seed)) for seed in (1, 1, 2)
+        rows_of(grow_source_database(spark, empty_dir, seed=seed, now=shop.EXTRACT_TIME))
+        for seed in (1, 1, 2)
     )
     assert first == again != other
 

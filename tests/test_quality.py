@@ -24,7 +24,7 @@ def test_profile_lists_tables_by_prefix_and_writes_samples(spark, sample_dir, tm
     profile = jobs.profile_source_tables(spark, sample_dir, prefix="play", target_dir=str(tmp_path))
     assert set(rows_of(profile, "table_name")) == {("playlist",), ("playlist_track",)}
     assert len(raw_rows(tmp_path, "sample_rows")) == 10
-    with pytest.raises(ValueError, match="no known table"):
+    with pytest.raises(ValueError, match="holds no table"):
         jobs.profile_source_tables(spark, sample_dir, prefix="zzz")
 
 

@@ -19,8 +19,12 @@ _WAVES_PER_YEAR = (1, 2, 3)
 _SHRINKAGE = 0.01
 
 
-def forecast_year(star: Star, year: int) -> DataFrame:
-    """Every day of a year with its real revenue and a forecast learned from the days before."""
+def forecast_year(star: Star, year: int, history_start: date | None = None) -> DataFrame:
+    """Every day of a year with its real revenue and a forecast learned from the days before.
+
+    The history runs from ``history_start``, by default the day of the first sale, and every day in
+    it without sales counts as 0. Name the start if a mistyped date could add decades of zeros.
+    """
     first_day = date(year, 1, 1)
     daily = (
         star.sales("sale_date", "total_amount")
@@ -29,9 +33,11 @@ def forecast_year(star: Star, year: int) -> DataFrame:
         .agg(money_total("total_amount").alias("revenue"))
     )
     scratch = Scratch(daily.sparkSession, "forecast")
+    daily, sales = scratch.store_measured(daily, first_day=F.min("sale_date"))
+    start = min(history_start or sales["first_day"] or first_day, first_day)
     is_past = F.col("sale_date") < first_day
     days, history = scratch.store_measured(
-        _every_day(scratch.store(daily), year).orderBy("sale_date"),
+        _every_day(daily, start, date(year, 12, 31)).orderBy("sale_date"),
         spread=F.stddev_pop(F.when(is_past, F.col("actual_revenue"))),
     )
     if history["spread"] is None:
@@ -46,16 +52,9 @@ def forecast_year(star: Star, year: int) -> DataFrame:
     return days.where(~is_past).withColumn("predicted_revenue", forecast)
 
 
-def _every_day(daily: DataFrame, year: int) -> DataFrame:
-    """Revenue on all days of the year and of the months with trade.
-
-    A quiet day counts as 0. A month without any sale is taken as one before the shop opened, so
-    that a single mistyped year cannot add decades of zeros to the history.
-    """
-    month_numbers = daily.sparkSession.range(1, 13, numPartitions=1)
-    coming = month_numbers.select(F.make_date(F.lit(year), "id", F.lit(1)).alias("month"))
-    months = coming.union(daily.select(F.trunc("sale_date", "month"))).distinct()
-    days = months.select(F.explode(F.sequence("month", F.last_day("month"))).alias("sale_date"))
+def _every_day(daily: DataFrame, first: date, last: date) -> DataFrame:
+    numbers = daily.sparkSession.range(0, (last - first).days + 1, numPartitions=1)
+    days = numbers.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("sale_date"))
     return days.join(daily, "sale_date", "left").select(
         "sale_date", or_zero("revenue").cast(MONEY_TOTAL).alias("actual_revenue")
     )

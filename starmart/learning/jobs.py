@@ -14,10 +14,14 @@ _HELD_OUT_YEAR = EXTRACT_TIME.year - 1
 
 
 def forecast_daily_revenue(
-    spark: SparkSession, source_dir: str, *, year: int = _HELD_OUT_YEAR
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    year: int = _HELD_OUT_YEAR,
+    history_start: date | None = None,
 ) -> DataFrame:
     """Forecast a year's daily revenue from growth and seasons, beside what really happened."""
-    return forecast.forecast_year(open_star(spark, source_dir), year)
+    return forecast.forecast_year(open_star(spark, source_dir), year, history_start)
 
 
 def predict_repeat_buyers(

@@ -51,6 +51,18 @@ def test_forecast_covers_the_year_whatever_the_history(spark, odd_dir):
     checked_forecast(spark, odd_dir)
 
 
+def test_forecast_learns_from_months_without_any_sale(spark, tmp_path):
+    days = [datetime(2020, 1, 1) + timedelta(offset) for offset in range(4 * 365)]
+    open_days = [day for day in days if day.month not in (6, 7, 8)]
+    trade = {
+        "invoice": [(number, 1, day) for number, day in enumerate(open_days)],
+        "invoice_line": [(number, number, 1, Decimal(100), 1) for number in range(len(open_days))],
+    }
+    forecast = jobs.forecast_daily_revenue(spark, write_extract(tmp_path, ONE_SALE | trade))
+    predicted = dict(rows_of(forecast, "sale_date", "predicted_revenue"))
+    assert predicted[date(2024, 7, 15)] < 20 and predicted[date(2024, 1, 15)] > 80
+
+
 def checked_repeat_buyers(spark, folder):
     query = """
         SELECT customer_id, count(DISTINCT invoice_id) FILTER (sale_year < 2024) AS orders,

@@ -4,6 +4,7 @@ Each writes to ``target_dir``, or without one to a new folder on shared storage.
 verify, reshape or export take a warehouse as their ``source_dir``, or an extract to load first.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -17,7 +18,7 @@ from starmart.model.spec import MONEY_TOTAL
 from starmart.model.star import Dimension
 from starmart.operators.frames import records_frame, union_all
 from starmart.operators.joins import lookup
-from starmart.plans.star import dimension_members, first_keys, open_star
+from starmart.plans.star import SourceStar, dimension_members, first_keys
 from starmart.quality.verify import list_offenders, summarise
 from starmart.sources.scratch import new_folder
 from starmart.sources.tables import TableFolder, output_tables, shop_tables, warehouse_tables
@@ -49,16 +50,18 @@ def warehouse_load_counts(
 def warehouse_full_refresh(
     spark: SparkSession, source_dir: str, *, decision: str = "yes", target_dir: str | None = None
 ) -> DataFrame:
-    """On ``yes``, empty the warehouse and reload it with the later customer extract.
+    """On ``yes``, empty the warehouse and reload it, with the later customer extract if any.
 
-    Only a refresh makes changed and deleted customers take effect. A warehouse that does not
-    exist yet is first loaded from the source. Returns every stored customer with their sales.
+    Only a refresh makes changed and deleted rows take effect. A warehouse that does not exist yet
+    is first loaded from the source. Returns every stored customer with their sales.
     """
-    source = shop_tables(spark, source_dir).checked([*shop.SALES_TABLES, shop.LATER_CUSTOMER])
+    extract = shop_tables(spark, source_dir)
+    newest = shop.LATER_CUSTOMER if shop.LATER_CUSTOMER.name in extract else shop.CUSTOMER
+    source = extract.checked([*shop.SALES_TABLES, newest])
     warehouse = warehouse_tables(spark, target_dir)
     if len(warehouse) == 0:
         load.load_warehouse(source, warehouse)
-    later = {**source, shop.CUSTOMER.name: source[shop.LATER_CUSTOMER.name]}
+    later = {**source, shop.CUSTOMER.name: source[newest.name]}
     load.refresh_warehouse(later, warehouse, decision)
     sales = (
         warehouse[star.FACT.name]
@@ -225,13 +228,15 @@ def sales_by_historic_region(
 ) -> DataFrame:
     """Sales per year under the country that the customer lived in at the time.
 
-    The two customer extracts are taken to hold from the given days.
+    The two customer extracts are taken to hold from the given days. A customer exists if either
+    has them; the region is null for a sale on a day when neither did.
     """
     history = customer_dimension_history(
         spark, source_dir, first_day=first_day, later_day=later_day
     )
+    source = shop_tables(spark, source_dir).checked([shop.INVOICE_LINE, shop.INVOICE, shop.TRACK])
     daily = (
-        open_star(spark, source_dir)
+        SourceStar({**source, shop.CUSTOMER.name: history})
         .sales("customer_id", "sale_date", "total_amount")
         .groupBy("customer_id", "sale_date")
         .agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
@@ -243,6 +248,39 @@ def sales_by_historic_region(
     )
 
 
+def split_dimension(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    dimension: str,
+    columns: Sequence[str],
+    new_table: str,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Move some columns of a dimension into a new table of their distinct combinations.
+
+    Returns the two stored tables joined again.
+    """
+    warehouse = _existing_or_loaded(spark, source_dir, *_with_parents([dimension]))
+    target = output_tables(spark, target_dir)
+    reshape.normalize_dimension(warehouse, dimension, columns, new_table, target)
+    return reshape.combine(target, [dimension, new_table])
+
+
+def combine_dimensions(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    dimensions: Sequence[str],
+    new_table: str,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Join a chain of dimensions by their keys, and store the result as one table."""
+    warehouse = _existing_or_loaded(spark, source_dir, *_with_parents(dimensions))
+    target = output_tables(spark, target_dir)
+    return reshape.denormalize_dimensions(warehouse, dimensions, new_table, target)
+
+
 def normalize_customer_dimension(
     spark: SparkSession, source_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:
@@ -252,10 +290,14 @@ def normalize_customer_dimension(
     """
     moved = ["city", "state_name", "country"]
     staying = [name for name in star.CUSTOMER.attributes if name not in moved]
-    warehouse = _existing_or_loaded(spark, source_dir, star.CUSTOMER)
-    target = output_tables(spark, target_dir)
-    reshape.normalize_dimension(warehouse, "dim_customer", moved, "geography", target)
-    rejoined = reshape.combine(target, ["dim_customer", "geography"])
+    rejoined = split_dimension(
+        spark,
+        source_dir,
+        dimension="dim_customer",
+        columns=moved,
+        new_table="geography",
+        target_dir=target_dir,
+    )
     return rejoined.select("customer_id", "customer_key", *staying, "geography_id", *moved)
 
 
@@ -263,11 +305,9 @@ def denormalize_track_dimension(
     spark: SparkSession, source_dir: str, *, target_dir: str | None = None
 ) -> DataFrame:
     """Combine the track, album and artist dimensions into one table, ``dim_catalogue``."""
-    combined = reshape.denormalize_dimensions(
-        _existing_or_loaded(spark, source_dir, *_CATALOGUE),
-        ["dim_track", "dim_album", "dim_artist"],
-        "dim_catalogue",
-        output_tables(spark, target_dir),
+    chain = ["dim_track", "dim_album", "dim_artist"]
+    combined = combine_dimensions(
+        spark, source_dir, dimensions=chain, new_table="dim_catalogue", target_dir=target_dir
     )
     return combined.select(
         *("track_id", "track_key", *star.TRACK.attributes, "genre_key", "media_type_key"),
@@ -291,6 +331,15 @@ def _loaded(
     return warehouse
 
 
+def _with_parents(table_names: Sequence[str]) -> list[Dimension]:
+    """The dimensions stored under some names, and all that they point to, in loading order."""
+    needed = set(table_names)
+    for dimension in reversed(star.DIMENSIONS):
+        if dimension.table.name in needed:
+            needed.update(parent.table.name for parent in dimension.parents)
+    return [dimension for dimension in star.DIMENSIONS if dimension.table.name in needed]
+
+
 def _existing_or_loaded(spark: SparkSession, folder: str, *dimensions: Dimension) -> TableFolder:
     """The warehouse in a folder. For an extract, a new one with all tables or some dimensions."""
     existing = warehouse_tables(spark, folder)

@@ -5,6 +5,7 @@ import pytest
 
 from starmart import cli
 from starmart.olap.requests import Request
+from tests.support import in_order, query_rows, raw_rows
 
 
 def parse(*arguments):
@@ -55,3 +56,12 @@ def test_a_result_is_shown_or_written_to_a_new_folder(spark, sample_dir, tmp_pat
     assert spark.read.csv(str(tmp_path / "out"), header=True).count() == 4
     with pytest.raises(SystemExit):
         cli.main(arguments)
+
+
+def test_any_dimension_can_be_split(spark, sample_dir, tmp_path):
+    options = ["--dimension", "dim_employee", "--columns", "job_title", "--new-table", "role"]
+    cli.main(["split_dimension", sample_dir, *options, "--target-dir", str(tmp_path)])
+    titles = {row["role_id"]: row["job_title"] for row in raw_rows(tmp_path, "role")}
+    split = [(e["employee_id"], titles[e["role_id"]]) for e in raw_rows(tmp_path, "dim_employee")]
+    expected = query_rows(sample_dir, "SELECT employee_id, job_title FROM employees")
+    assert in_order(split) == in_order(expected)

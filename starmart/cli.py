@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,21 @@ from starmart.staging import jobs as staging
 from starmart.streaming import jobs as streaming
 from starmart.warehouse import jobs as warehouse
 
-_MODULES = (
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that some modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(
     sources,
     growth,
     quality,
@@ -43,14 +57,6 @@ _MODULES = (
     streaming,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__
-    if not name.startswith("_")
-}
-
 _WRITERS = {
     "parquet": lambda frame, folder: frame.write.parquet(folder),
     "csv": write_csv,
@@ -64,8 +70,8 @@ _CONVERTERS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(argv))
     name, source = options.pop("job"), options.pop("source")
     output, file_format, rows = options.pop("output"), options.pop("format"), options.pop("show")
@@ -75,17 +81,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"starmart {name}")
     if output and exists(spark, output):
         parser.error(f"{output} exists already")
-    result = JOBS[name](spark, source, **options)
+    result = jobs[name](spark, source, **options)
     if output:
         _WRITERS[file_format](result, output)
     else:
         result.show(rows, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmart", description="Run a warehouse job.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starmart", description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)

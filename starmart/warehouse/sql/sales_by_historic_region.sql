@@ -1,7 +1,7 @@
 -- The first extract holds from 2020 on, and the later one from 2023 on.
 SELECT year(i.invoice_date)::INT AS sale_year,
-    CASE WHEN sale_year >= 2023 THEN later.country WHEN sale_year >= 2020 THEN early.country END
-        AS region,
+    CASE WHEN year(i.invoice_date) >= 2023 THEN later.country
+        WHEN year(i.invoice_date) >= 2020 THEN early.country END AS region,
     count(*) AS line_count,
     coalesce(sum(l.quantity * l.unit_price), 0)::DECIMAL(20, 2) AS total_amount
 FROM lines l

@@ -210,7 +210,8 @@ def _cliques(points: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
     cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     half_angle = math.sqrt((1 + search.threshold) / 2) + _ROUNDING
     paired = lookup(offers.join(measured, "node"), centre, "clique", "inner")
-    return paired.where(cosine >= half_angle).select("node", "clique", "copies")
+    clique = F.when(cosine >= half_angle, F.col("clique")).otherwise(F.col("node"))
+    return paired.select("node", clique.alias("clique"), "copies")
 
 
 def _clique_links(cliques: DataFrame) -> DataFrame:

@@ -3,37 +3,39 @@
 1. Equal vectors become one *point*, which is stored with its binary codes and correction factors.
 2. A few bits of the code choose a bucket, in each of several bands. More points take more bits,
    which keeps buckets small, and more bands, which keeps the recall.
-3. Only codes travel to the buckets. There, a pair is dismissed if the upper confidence bound of
-   its estimated cosine is below the threshold.
-4. Full vectors are fetched for the points with a pair left, and decide in double precision. A
+3. Only codes travel, and only once for a *bundle* of bands. These share some of their bits, which
+   choose a *cell*; the task that gets the cell splits it into the buckets of each band.
+4. A pair is dismissed if the upper confidence bound of its estimated cosine is below the threshold.
+5. Full vectors are fetched for the points with a pair left, and decide in double precision. A
    pair counts in the first band that it shares, and leaves its task only as part of a sum.
 
-Crowded buckets are compared in tiles and never capped. Points within half the threshold's angle
+Crowded cells are compared in tiles and never capped. Points within half the threshold's angle
 of a crowd's centre form a *clique*: they are all linked by the triangle inequality, and so are
 counted without being compared.
 """
 
 import math
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import vector_codes
 from starmart.llm.components import smallest_reachable
-from starmart.llm.ragged import matrix_rows
-from starmart.llm.rows import fingerprint, one_row_per_id
+from starmart.llm.ragged import as_matrix, matrix_rows
+from starmart.llm.rows import fingerprint, one_row_per_id, store_for_join
 from starmart.llm.tasks import add_columns
 from starmart.llm.tiles import TILE, deal_tiles
+from starmart.llm.vector_tiles import ROUNDING, TileSearch
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import Scratch, materialize
 
-# Leaves room for rounding where a bound decides in place of the exact cosine.
-_ROUNDING = 1e-6
+# Even a table that would fit one cell is spread over the cells of this many bits.
+_MIN_CELL_BITS = 3
+# A slice is full with this many buckets' worth of crowded visitors, whose pairs may all be open.
+_CROWDED_BUCKETS = 16
 
 
 def find_similar_vectors(
@@ -43,6 +45,7 @@ def find_similar_vectors(
     recall: float = 0.999,
     deviations: float = 4.0,
     bucket_size: int = 512,
+    cell_values: int = 1 << 22,
     seed: int = 0,
 ) -> DataFrame:
     """Per ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -51,6 +54,8 @@ def find_similar_vectors(
     at the threshold shares a bucket with a chance of ``recall``, and closer pairs with a higher
     one. The confidence bound lies ``deviations`` standard deviations above an estimate. The
     ``component_id`` is the smallest id that links reach, and the vector with that id is ``kept``.
+    A bucket holds about ``bucket_size`` vectors and a cell about ``cell_values`` of their
+    components. A task holds at most about four cells' worth.
 
     A vector that is null, empty or zero, or has a null or non-finite component, has no links.
     Nor do vectors of different lengths link. Rows that repeat an id are one vector, their least.
@@ -68,14 +73,19 @@ def find_similar_vectors(
     rows = rows.withColumn("digest", F.when(usable, fingerprint("embedding")))
 
     with Scratch(vectors.sparkSession, "similar-vectors") as scratch:
-        points, counts = scratch.store_measured(_points(rows, seed), points=F.count("*"))
-        width = math.ceil(math.log2(max(1, counts["points"] / bucket_size)))
-        masks = vector_codes.band_masks(width, threshold, recall, seed)
-        search = _Search(threshold, deviations, masks, seed, slice_size=2 * bucket_size)
-
-        cliques = scratch.store(_cliques(points, search, scratch))
-        found = scratch.store(_compare(points, cliques, search, scratch))
-        found = found.unionByName(_clique_links(cliques))
+        totals = {"points": F.count("*"), "values": F.sum(_values())}
+        points, counts = scratch.store_measured(_points(rows, seed), **totals)
+        width = _halvings(counts["points"], bucket_size)
+        shared = min(width, max(_MIN_CELL_BITS, _halvings(counts["values"] or 0, cell_values)))
+        cells, masks = vector_codes.band_masks(width, shared, threshold, recall, seed)
+        search = TileSearch(threshold, deviations, masks, seed, block_size=2 * bucket_size)
+
+        crowded = scratch.store(_crowded(points, search, scratch))
+        members = _cell_members(points, crowded, cells, scratch)
+        crowding = (F.col("crowded") & ~F.col("host")).cast("int") / _CROWDED_BUCKETS / bucket_size
+        members = members.withColumn("load", _values() / (2 * cell_values) + crowding)
+        found = scratch.store(_compare(points, members, search, scratch))
+        found = found.unionByName(_clique_links(crowded))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         components = smallest_reachable(found.select("node", "root"), scratch)
         per_point = points.join(links, "node", "left").join(components, "node", "left")
@@ -91,75 +101,22 @@ def find_similar_vectors(
         return materialize(result, "similar-vectors")
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The settings of one search, and what its tasks do with a tile."""
-
-    threshold: float
-    deviations: float
-    masks: np.ndarray
-    seed: int
-    slice_size: int
-
-    def entries(self, points: DataFrame) -> DataFrame:
-        """A row for each band of each point, with its bucket as ``group``."""
-        masks = F.from_json(F.lit(str(self.masks.tolist())), "array<array<bigint>>")
-        banded = points.select("*", F.posexplode(masks).alias("band", "mask"))
-        words = [F.expr(f"code[{word}] & mask[{word}]") for word in range(self.masks.shape[1])]
-        group = F.struct("band", "dimensions", F.xxhash64(*words).alias("key"))
-        return banded.withColumn("group", group).drop("band", "mask", "dimensions")
-
-    def screen(self, tile: pa.Table) -> pa.Table:
-        """The members that are in a pair which their codes cannot dismiss."""
-        involved = np.unique(np.concatenate(self._open_pairs(tile)))
-        return tile.select(["node", "clique", "slice", *TILE]).take(involved)
-
-    def confirm(self, tile: pa.Table) -> pa.Table:
-        """Per linked member, the vectors that it is linked to, and the smallest id it reaches."""
-        tile = tile.sort_by("node")
-        first, second = self._open_pairs(tile)
-        vectors = vector_codes.rescale(_matrix(tile["embedding"]))
-        linked = _cosines(vectors, first, second) >= self.threshold
-        ends = np.concatenate([first[linked], second[linked]])
-        partners = np.concatenate([second[linked], first[linked]])
-
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = np.zeros(len(nodes), np.int64)
-        np.add.at(links, ends, copies[partners])
-        roots = np.arange(len(nodes))
-        while (roots[ends] != roots[partners]).any():
-            np.minimum.at(roots, ends, roots[partners])
-            roots = roots[roots]
-        return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
-
-    def _open_pairs(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The row numbers of the pairs that this tile has to compute exactly."""
-        group = tile["group"][0].as_py()
-        codes, factors = _matrix(tile["code"]), _matrix(tile["factors"])
-        nodes, cliques, slices = (tile[name].to_numpy() for name in ("node", "clique", "slice"))
-        sides = [np.flatnonzero(slices == tile[end][0].as_py()) for end in TILE[1:]]
-        left, right = (
-            vector_codes.restore(codes, factors, side, group["dimensions"], self.seed)[rows]
-            for side, rows in enumerate(sides)
-        )
-        estimates = left @ right.T
-
-        def lowest_plausible(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-            spread = vector_codes.deviation(one, other, self.threshold, 32 * codes.shape[1])
-            return self.threshold - self.deviations * spread - _ROUNDING
-
-        # The widest bound of the tile dismisses most pairs before each gets its own.
-        row, column = np.nonzero(estimates >= lowest_plausible(*factors.min(axis=0)))
-        first, second = sides[0][row], sides[1][column]
-        wanted = estimates[row, column] >= lowest_plausible(factors[first, 0], factors[second, 1])
-        wanted &= cliques[first] != cliques[second]
-        wanted &= (slices[first] != slices[second]) | (nodes[first] < nodes[second])
-        first, second = first[wanted], second[wanted]
-        for mask in self.masks[: group["band"]]:
-            keys = codes[:, : len(mask)] & mask
-            apart = (keys[first] != keys[second]).any(axis=1)
-            first, second = first[apart], second[apart]
-        return first, second
+def _halvings(total: int, part: int) -> int:
+    return math.ceil(math.log2(max(1, total / part)))
+
+
+def _values() -> Column:
+    """The room that a point takes in a task. A very short vector still has codes of full length."""
+    return F.greatest("dimensions", F.lit(vector_codes.BUCKET_BITS // 4))
+
+
+def _entries(points: DataFrame, masks: np.ndarray) -> DataFrame:
+    """A row for each mask of each point, with the bits that it selects as ``group``."""
+    listed = F.from_json(F.lit(str(masks.tolist())), "array<array<bigint>>")
+    masked = points.select("*", F.posexplode(listed).alias("bundle", "mask"))
+    words = [F.expr(f"code[{word}] & mask[{word}]") for word in range(masks.shape[1])]
+    group = F.struct("bundle", "dimensions", F.xxhash64(*words).alias("key"))
+    return masked.withColumn("group", group).drop("bundle", "mask")
 
 
 def _points(rows: DataFrame, seed: int) -> DataFrame:
@@ -176,7 +133,7 @@ def _points(rows: DataFrame, seed: int) -> DataFrame:
 def _encode(seed: int, embeddings: pa.Array) -> list[pa.Array]:
     lengths = embeddings.value_lengths().to_numpy()
     groups = [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
-    encoded = [vector_codes.encode(_matrix(embeddings.take(rows)), seed) for rows in groups]
+    encoded = [vector_codes.encode(as_matrix(embeddings.take(rows)), seed) for rows in groups]
     order = np.argsort(np.concatenate(groups))
     return [
         pa.concat_arrays([matrix_rows(part).to_lists() for part in parts]).take(order)
@@ -184,13 +141,14 @@ def _encode(seed: int, embeddings: pa.Array) -> list[pa.Array]:
     ]
 
 
-def _cliques(points: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
-    """Each ``node`` that lies close to the centre of a crowd, with that centre as its ``clique``.
+def _crowded(points: DataFrame, search: TileSearch, scratch: Scratch) -> DataFrame:
+    """Each ``node`` in a crowd, with the crowd's centre as its ``clique`` if it lies close to that.
 
-    The centre is the point whose crowded buckets are largest in total.
+    Crowds show in the first band of each bundle. The centre is the point whose crowded buckets are
+    largest in total. A point far from its centre is in its own clique, which others may share.
     """
-    entries = search.entries(points).select("node", "group")
-    crowds = scratch.store(entries.groupBy("group").count().where(f"count > {search.slice_size}"))
+    entries = _entries(points, search.masks[:, 0]).select("node", "group")
+    crowds = scratch.store(entries.groupBy("group").count().where(f"count > {search.block_size}"))
     members = (
         lookup(entries, crowds, "group", "inner")
         .groupBy("node")
@@ -202,15 +160,18 @@ def _cliques(points: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
     offers = (
         lookup(ranked, centres, "group").groupBy("node").agg(F.max("centre").node.alias("clique"))
     )
+    offers = store_for_join(offers, scratch, 24)
+    chosen = store_for_join(offers.select("clique").distinct(), scratch)
 
     length = F.aggregate("embedding", F.lit(0.0), F.hypot).alias("length")
-    measured = points.select("node", "embedding", length, "copies")
-    centre = measured.drop("copies").toDF("clique", "centre", "centre_length")
+    near = points.join(offers, "node").select("node", "clique", "embedding", length, "copies")
+    centre = points.withColumnRenamed("node", "clique").join(chosen, "clique", "left_semi")
+    centre = centre.select("clique", "embedding", length).toDF("clique", "centre", "centre_length")
     products = F.expr("zip_with(embedding, centre, (x, y) -> x / length * (y / centre_length))")
     cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    half_angle = math.sqrt((1 + search.threshold) / 2) + _ROUNDING
-    paired = lookup(offers.join(measured, "node"), centre, "clique", "inner")
+    half_angle = math.sqrt((1 + search.threshold) / 2) + ROUNDING
     clique = F.when(cosine >= half_angle, F.col("clique")).otherwise(F.col("node"))
+    paired = lookup(near, centre, "clique", "inner")
     return paired.select("node", clique.alias("clique"), "copies")
 
 
@@ -221,34 +182,34 @@ def _clique_links(cliques: DataFrame) -> DataFrame:
     )
 
 
-def _compare(points: DataFrame, cliques: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
-    """The links outside cliques, summed per tile. A bucket's commonest clique is its host."""
+def _cell_members(
+    points: DataFrame, crowded: DataFrame, cells: np.ndarray, scratch: Scratch
+) -> DataFrame:
+    """The codes of every point, once for each of its cells. A cell's commonest clique hosts it."""
     coded = points.select("node", "dimensions", "code", "factors")
-    entries = search.entries(coded.join(cliques.drop("copies"), "node", "left"))
+    coded = coded.join(crowded.selectExpr("node", "clique", "true as crowded"), "node", "left")
+    entries = _entries(coded, cells)
     hosts = entries.where("clique is not null").groupBy("group")
     hosts = scratch.store(hosts.agg(F.mode("clique", deterministic=True).alias("host")))
-    members = lookup(entries, hosts, "group").withColumns(
+    return lookup(entries, hosts, "group").withColumns(
         {
             "host": F.coalesce(F.expr("clique = host"), F.lit(False)),
             "clique": F.coalesce("clique", "node"),
-            "load": F.lit(1 / search.slice_size),
+            "crowded": F.isnotnull("crowded"),
         }
     )
-    tiles = deal_tiles(members, scratch)
+
+
+def _compare(
+    points: DataFrame, members: DataFrame, search: TileSearch, scratch: Scratch
+) -> DataFrame:
+    """The links outside cliques, summed per tile."""
+    tiles = deal_tiles(members, scratch).drop("dimensions", "crowded")
     schema = tiles.select("node", "clique", "slice", *TILE).schema
     screened = tiles.groupBy(*TILE).applyInArrow(lambda tile: search.screen(tile), schema)
     return (
-        screened.join(points.drop("digest", "dimensions"), "node")
+        points.drop("digest", "dimensions")
+        .join(store_for_join(screened, scratch, 96), "node")
         .groupBy(*TILE)
         .applyInArrow(lambda tile: search.confirm(tile), "node bigint, links bigint, root bigint")
     )
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Lists of equal length as the rows of a matrix."""
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def _cosines(vectors: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-    return (vectors @ vectors.T)[first, second] / np.sqrt(squares[first] * squares[second])

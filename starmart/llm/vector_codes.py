@@ -56,21 +56,34 @@ def deviation(first: np.ndarray, second: np.ndarray, cosine: float, bits: int) -
     return np.sqrt(variance / (bits - 1))
 
 
-def band_masks(width: int, cosine: float, recall: float, seed: int) -> np.ndarray:
-    """Rows of 64-bit words that each select ``width`` random bits of a code.
+def band_masks(
+    width: int, shared: int, cosine: float, recall: float, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bundles of masks that each select ``width`` random bits of a code, as 64-bit words.
 
-    There are enough of them for two vectors of that cosine to agree under at least one mask with
+    Returns for each bundle the ``shared`` bits that all its masks have in common, and the masks.
+    There are enough bundles for two vectors of that cosine to agree under at least one mask with
     a chance of ``recall``. Each bit differs with the chance that a random plane parts the two.
     """
-    parted, bits = acos(cosine) / pi, BUCKET_BITS
+    parted, bits, own = acos(cosine) / pi, BUCKET_BITS, width - shared
     distances = range(bits + 1)
     chances = np.array([comb(bits, d) * parted**d * (1 - parted) ** (bits - d) for d in distances])
-    agreeing = np.array([comb(bits - d, width) / comb(bits, width) for d in distances])
-    random, masks = np.random.default_rng([seed, width]), []
+
+    def agreeing(drawn: int, among: int) -> np.ndarray:
+        return np.array([comb(max(among - d, 0), drawn) / comb(among, drawn) for d in distances])
+
+    # A pair that agrees in the shared bits is expected to agree under two of the bundle's masks.
+    bands = ceil(2 / (1 - parted) ** own) if own else 1
+    found = agreeing(shared, bits) * (1 - (1 - agreeing(own, bits - shared)) ** bands)
+    random, commons, masks = np.random.default_rng([seed, width]), [], []
     while chances.sum() > 1 - recall:
-        chances *= 1 - agreeing
-        masks.append(np.packbits(random.permutation(bits) < width).view(np.int64))
-    return np.array(masks)
+        chances *= 1 - found
+        common = random.permutation(bits) < shared
+        selected = np.tile(common, (bands, 1))
+        selected[:, ~common] = [random.permutation(bits - shared) < own for _ in range(bands)]
+        commons.append(np.packbits(common).view(np.int64))
+        masks.append(np.packbits(selected, axis=1).view(np.int64))
+    return np.array(commons), np.array(masks)
 
 
 @lru_cache(maxsize=4)

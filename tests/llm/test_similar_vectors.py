@@ -56,7 +56,23 @@ def test_recall_right_above_the_threshold_and_no_link_right_below(spark):
     assert found.sum() >= 0.99 * expected.sum() > 0
 
 
-def test_crowds_copies_and_chains_are_counted_exactly_in_small_tiles(spark, many_partitions):
+@pytest.mark.parametrize(("width", "shared"), [(6, 6), (7, 3), (18, 11)])
+def test_bundled_bands_reach_their_recall(width, shared):
+    cells, masks = vector_codes.band_masks(width, shared, 0.9, 0.99, seed=0)
+    assert (np.bitwise_count(masks.view(np.uint64)).sum(axis=2) == width).all()
+    assert (masks & cells[:, None] == cells[:, None]).all()
+    one, other = (vector_codes.encode(side, 0)[0][:, :4] for side in pairs_at(0.9, 4000, 64))
+    apart = ((one ^ other)[:, None, None] & masks).any(axis=3).all(axis=(1, 2))
+    assert apart.mean() < 0.02
+
+
+def test_bundles_send_a_code_far_less_often_than_single_bands():
+    bundled, single = (len(vector_codes.band_masks(18, n, 0.9, 0.999, 0)[0]) for n in (11, 18))
+    assert 3 * bundled < single
+
+
+@pytest.mark.parametrize("cell_values", [32 * 64, 80 * 64, 1 << 22])
+def test_crowds_copies_and_chains_are_counted_exactly(spark, many_partitions, cell_values):
     random = np.random.default_rng(8)
     centres = random.standard_normal((2, 32))
     noise = random.standard_normal((400, 32)) * random.choice([0.02, 0.1, 0.25, 0.4], (400, 1))
@@ -65,7 +81,8 @@ def test_crowds_copies_and_chains_are_counted_exactly_in_small_tiles(spark, many
     chain[:, 0], chain[:, 1] = np.cos(0.4 * np.arange(12)), np.sin(0.4 * np.arange(12))
     parts = [crowds, crowds[:30], 3 * crowds[:5], chain, random.standard_normal((100, 32))]
     vectors = random.permutation(np.concatenate(parts))
-    found = search(spark, vectors, bucket_size=32, recall=1 - 1e-8, deviations=6)
+    sizes = {"bucket_size": 32, "cell_values": cell_values}
+    found = search(spark, vectors, recall=1 - 1e-8, deviations=6, **sizes)
     assert found == brute_force(vectors)
 
 

@@ -36,6 +36,8 @@ from starmart.sources.scratch import Scratch, materialize
 _MIN_CELL_BITS = 3
 # A slice is full with this many buckets' worth of crowded visitors, whose pairs may all be open.
 _CROWDED_BUCKETS = 16
+# Visitors travel once more to meet hosts, which pays only for a clique of this share of a cell.
+_HOST_SHARE = 1 / 8
 
 
 def find_similar_vectors(
@@ -81,7 +83,7 @@ def find_similar_vectors(
         search = TileSearch(threshold, deviations, masks, seed, block_size=2 * bucket_size)
 
         crowded = scratch.store(_crowded(points, search, scratch))
-        members = _cell_members(points, crowded, cells, scratch)
+        members = _cell_members(points, crowded, cells, _HOST_SHARE * cell_values, scratch)
         crowding = (F.col("crowded") & ~F.col("host")).cast("int") / _CROWDED_BUCKETS / bucket_size
         members = members.withColumn("load", _values() / (2 * cell_values) + crowding)
         found = scratch.store(_compare(points, members, search, scratch))
@@ -183,14 +185,19 @@ def _clique_links(cliques: DataFrame) -> DataFrame:
 
 
 def _cell_members(
-    points: DataFrame, crowded: DataFrame, cells: np.ndarray, scratch: Scratch
+    points: DataFrame, crowded: DataFrame, cells: np.ndarray, host_values: float, scratch: Scratch
 ) -> DataFrame:
-    """The codes of every point, once for each of its cells. A cell's commonest clique hosts it."""
+    """The codes of every point, once for each of its cells.
+
+    A cell's largest clique is its host, if it has more than ``host_values`` components there.
+    """
     coded = points.select("node", "dimensions", "code", "factors")
     coded = coded.join(crowded.selectExpr("node", "clique", "true as crowded"), "node", "left")
     entries = _entries(coded, cells)
-    hosts = entries.where("clique is not null").groupBy("group")
-    hosts = scratch.store(hosts.agg(F.mode("clique", deterministic=True).alias("host")))
+    cliques = entries.where("clique is not null").groupBy("group", "clique")
+    large = cliques.agg(F.sum(_values()).alias("size")).where(F.col("size") > host_values)
+    largest = F.max(F.struct("size", "clique"))["clique"]
+    hosts = scratch.store(large.groupBy("group").agg(largest.alias("host")))
     return lookup(entries, hosts, "group").withColumns(
         {
             "host": F.coalesce(F.expr("clique = host"), F.lit(False)),

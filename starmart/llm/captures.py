@@ -68,7 +68,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     members = lookup(records, _capture_ids(records), "record_id")
     member = F.struct(*(name for name in warc.RECORD_COLUMNS if name != "concurrent_to"))
     captures = members.groupBy(F.coalesce("capture", "record_id").alias("capture_id")).agg(
-        F.array_distinct(F.sort_array(F.collect_list(member))).alias("records")
+        F.sort_array(F.collect_set(member)).alias("records")
     )
 
     def of_type(*types: str) -> Column:

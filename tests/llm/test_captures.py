@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import jobs, warc
 from starmart.llm.captures import archive_pages, assemble_captures, field_value
-from tests.support import frame_of, in_order, raw_rows, rows_of
+from tests.support import executed_plan, frame_of, in_order, raw_rows, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 NOON = datetime(2024, 5, 1, 12)
@@ -104,6 +104,15 @@ def test_ties_are_followed_in_either_direction_and_across_files(spark, tmp_path)
     ]
 
 
+def test_repeats_of_a_record_are_combined_in_each_task(spark, many_partitions, tmp_path):
+    capture = made_up_record("response", "a", block=b"body") + made_up_record("request", "a1", "a")
+    for number in range(4):
+        (tmp_path / f"{number}.warc").write_bytes(500 * capture)
+    captures = assemble_captures(warc.read_records(spark, str(tmp_path)))
+    assert "partial_collect_set" in executed_plan(captures)
+    assert rows_of(captures, "response.payload", "requests.record_id") == [(b"body", ["<a1>"])]
+
+
 def test_files_end_at_their_size(spark, tmp_path):
     record = warc.record({"WARC-Type": F.lit("resource")}, F.lit(b"x"))
     groups = spark.range(0, 5, numPartitions=1).select(F.array(record, record))

@@ -1,13 +1,12 @@
 """The article on a web page, found by scoring its tree.
 
-Menus, adverts, comments and the like are set aside where tags, roles or class names give them
+Menus, adverts, comments and the like are set aside where their names or their shape give them
 away. Every other paragraph passes points for its length and its commas to its ancestors, fewer
 with each level. A container's points are discounted by the share of its text that is links. The
 best container is kept, together with the siblings that read like more of the same.
 """
 
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -15,23 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.page_tree import HEADINGS, Block, Element, parse_page
+from starmart.llm.page_furniture import name_words, without_furniture
+from starmart.llm.page_tree import HEADINGS, Block, Element, parse_page, subtree_totals
 from starmart.llm.rows import whole_text
 from starmart.llm.tasks import add_columns
 
-# Tags, roles, and words in class names and ids, that mark what stands around an article.
-_FURNITURE = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner
-    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disqus footer form gdpr header masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply respond search
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# The same for the article itself.
+# Tags, roles, and words in class names and ids, that mark an article.
 _CONTENT = frozenset("article body content entry main post story text".split())
-# Class names that describe a layout or a topic, such as "has-sidebar" or "tag-social".
-_MODIFIER = re.compile(r"(?:\b|_)(?:has|no|with|without|category|tag)[-_]\S+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Elements that make up running text, and those that can hold an article.
 _RUNNING_TEXT = HEADINGS | frozenset("blockquote dl figure li ol p pre ul".split())
@@ -67,58 +56,20 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     elements, blocks = parse_page(html)
-    page = _ScoredPage(elements, _without_furniture(elements, blocks))
+    page = _ScoredPage(elements, without_furniture(elements, blocks))
     return "\n\n".join(block.text for block in page.article())
 
 
-def _name_words(element: Element) -> set[str]:
-    """The tag, and the words of the role, classes and id. A heading's id only repeats its text."""
-    if not element.attributes or element.tag in HEADINGS:
-        return {element.tag}
-    names = " ".join(filter(None, map(element.attributes.get, ("role", "class", "id"))))
-    return {element.tag, *map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", names)))}
-
-
-def _totals(elements: list[Element], amounts: Iterator[tuple[Element, int]]) -> list[int]:
-    """For every element, the sum of the amounts given for it and its descendants."""
-    totals = [0] * len(elements)
-    for element, amount in amounts:
-        totals[element.number] += amount
-    for element in elements[:0:-1]:
-        totals[element.parent.number] += totals[element.number]
-    return totals
-
-
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks outside marked elements.
-
-    An article's own header is not furniture. Nor is a form or a misnamed layout element that wraps
-    the page, which shows in its holding the main heading or region and most of the prose. Within
-    code, class names only colour the syntax.
-    """
-    prose = _totals(elements, ((b.element, len(b.text) - b.link_chars) for b in blocks))
-    landmarks = _totals(elements, ((e, 1) for e in elements if e.tag in ("h1", "main")))
-    marked, in_article = [False] * len(elements), [False] * len(elements)
-    for element in elements[1:]:
-        own, outer = element.number, element.parent.number
-        marks = _name_words(element) & _FURNITURE
-        in_article[own] = in_article[outer] or element.tag in ("article", "main")
-        if marks and marks <= {"header", "banner", "masthead"}:
-            spared = in_article[outer] and (landmarks[own] or marks == {"header"})
-        else:
-            wraps_page = landmarks[own] and 2 * prose[own] > prose[0]
-            spared = wraps_page or element.parent.tag in ("code", "pre")
-        marked[own] = marked[outer] or bool(marks and not spared)
-    return [block for block in blocks if not marked[block.element.number]]
-
-
 class _ScoredPage:
     """Points go to *boxes*. A box is a container, with those inside it that hold the same text."""
 
     def __init__(self, elements: list[Element], blocks: list[Block]):
         self._elements, self._blocks = elements, blocks
-        self._chars = _totals(elements, ((b.element, len(b.text)) for b in blocks))
-        self._link_chars = _totals(elements, ((b.element, b.link_chars) for b in blocks))
+        self._chars = subtree_totals(elements, ((b.element, len(b.text)) for b in blocks))
+        self._link_chars = subtree_totals(elements, ((b.element, b.link_chars) for b in blocks))
+        headings = ((b.element, len(b.text)) for b in blocks if b.element.tag in HEADINGS)
+        self._heading_chars = subtree_totals(elements, headings)
+        self._paragraphs = {b.element for b in blocks if len(b.text) == self._size(b.element)}
         self._boxes, self._signs = list(elements), defaultdict(set)
         for element in elements[1:]:
             if self._chars[element.number]:
@@ -140,14 +91,14 @@ class _ScoredPage:
         for element in self._elements:
             if element.parent in kept and not self._is_menu(element):
                 kept.add(element)
-        return [block for block in self._blocks if block.element in kept]
+        return [block for block in self._blocks if block.element in kept and not _is_pager(block)]
 
     def _place(self, element: Element) -> None:
         box = outer = self._boxes[element.parent.number]
         if element.tag in _CONTAINERS:
             if self._chars[element.number] < self._chars[outer.number]:
                 box = element
-            if _name_words(element) & _CONTENT:
+            if name_words(element) & _CONTENT:
                 self._signs[box].add("article" if element.tag == "article" else "named")
         elif element.tag == "h1":
             self._signs[box].add("titled")
@@ -189,24 +140,46 @@ class _ScoredPage:
             return False
         if "article" in signs - own_signs or ("titled" in signs and sibling.number < chosen.number):
             return False
-        if sibling.tag in _RUNNING_TEXT:
+        if sibling.tag in _RUNNING_TEXT or self._is_title(sibling, chosen):
             return True
         style = chosen.attributes.get("class")
         if (sibling.tag, sibling.attributes.get("class")) == (chosen.tag, style):
             comparable = self._points[sibling] >= _TWIN_SHARE * self._points[chosen] > 0
             if style or chosen.tag == "section" or (comparable and signs == own_signs):
                 return True
+            # Some articles have a div for each paragraph.
+            is_inner_div = chosen.tag == "div" and chosen.parent.parent
+            if is_inner_div and {chosen, sibling} <= self._paragraphs:
+                return True
         enough = max(_SIBLING_POINTS, _SIBLING_SHARE * self._points[chosen])
         return "named" not in signs - own_signs and self._own_points[sibling] >= enough
 
+    def _is_title(self, sibling: Element, chosen: Element) -> bool:
+        """Whether an element of headings alone leads in to a body that has no main heading."""
+        if "titled" in self._signs[chosen] or sibling.number > chosen.number:
+            return False
+        adjoins = sibling.last + 1 == chosen.number and chosen.parent.parent is not None
+        belongs = adjoins or bool(name_words(chosen.parent) & (_CONTENT - {"body"}))
+        return belongs and self._heading_chars[sibling.number] == self._size(sibling)
+
     def _is_menu(self, element: Element) -> bool:
         is_group = element.tag in ("div", "ol", "section", "table", "ul")
         return is_group and self._link_density(element) > _MENU_LINK_DENSITY
 
+    def _size(self, element: Element) -> int:
+        return self._chars[element.number]
+
     def _link_density(self, element: Element) -> float:
         return self._link_chars[element.number] / max(1, self._chars[element.number])
 
 
+def _is_pager(block: Block) -> bool:
+    """Whether a paragraph is several links with only separators between them."""
+    links = {run.element for run in block.runs if run.in_link and run.element.tag == "a"}
+    unlinked = (character for run in block.runs if not run.in_link for character in run.text)
+    return len(links) > 1 and not any(map(str.isalnum, unlinked))
+
+
 def _paragraph_points(block: Block) -> float:
     """One for being a paragraph, one per comma and up to three for length, less its links."""
     chars = len(block.text)

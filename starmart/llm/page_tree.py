@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -46,12 +47,27 @@ class Element:
     last: int = 0
 
 
+class Run(NamedTuple):
+    """The text between two tags, and the innermost element around it."""
+
+    text: str
+    element: Element
+    in_link: bool
+
+
 class Block(NamedTuple):
-    """A run of text, the innermost block element around it, and how much of it is links."""
+    """A paragraph's text, the innermost block element around it, and how much of it is links."""
 
     text: str
     element: Element
     link_chars: int
+    runs: list[Run]
+
+    @classmethod
+    def of(cls, element: Element, runs: list[Run]) -> Block:
+        text = " ".join("".join(run.text for run in runs).split())
+        link_chars = sum(len(" ".join(run.text.split())) for run in runs if run.in_link)
+        return cls(text, element, link_chars, runs)
 
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
@@ -62,6 +78,16 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return parser.elements, parser.blocks
 
 
+def subtree_totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> list[int]:
+    """For every element, the sum of the amounts given for it and its descendants."""
+    totals = [0] * len(elements)
+    for element, amount in amounts:
+        totals[element.number] += amount
+    for element in elements[:0:-1]:
+        totals[element.parent.number] += totals[element.number]
+    return totals
+
+
 class _Open(NamedTuple):
     element: Element
     block: Element
@@ -76,7 +102,7 @@ class _PageParser(HTMLParser):
         self.elements, self.blocks = [page], []
         self._stack = [_Open(page, page, False, False)]
         self._depths = defaultdict(list)
-        self._parts, self._link_chars, self._after_break = [], 0, False
+        self._runs, self._after_break = [], False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _IMPLIED_ENDS:
@@ -106,10 +132,8 @@ class _PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         inner = self._stack[-1]
         if not inner.unread:
-            self._parts.append(data)
+            self._runs.append(Run(data, inner.element, inner.in_link))
             self._after_break = self._after_break and data.isspace()
-            if inner.in_link:
-                self._link_chars += len(" ".join(data.split()))
 
     def close(self) -> None:
         super().close()
@@ -121,7 +145,7 @@ class _PageParser(HTMLParser):
         """One line break is white space; two in a row part paragraphs."""
         if self._after_break:
             self._end_block()
-        self._parts.append(" ")
+        self.handle_data(" ")
         self._after_break = True
 
     def _end_innermost(self, tags: tuple[str, ...], barriers: tuple[str, ...]) -> None:
@@ -143,10 +167,10 @@ class _PageParser(HTMLParser):
 
     def _end_block(self) -> None:
         inner = self._stack[-1]
-        if self._parts and not inner.unread:
-            if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(text, inner.block, self._link_chars))
-            self._parts, self._link_chars = [], 0
+        if self._runs and not inner.unread:
+            if (block := Block.of(inner.block, self._runs)).text:
+                self.blocks.append(block)
+            self._runs = []
 
 
 def _is_invisible(attributes: dict[str, str | None]) -> bool:

@@ -34,6 +34,8 @@ def article_of(page: str) -> list[str]:
         f'<script>var end = "</p>{OTHER}";</script><style>p {{}}</style><!-- <p>{OTHER}</p> -->',
         f"<noscript><p>{OTHER}</p></noscript>",
         f"<div><ul>{LINKS}</ul></div>",
+        f'<ins class="adsbygoogle">{OTHER}</ins><a class="share" href="/s">Share</a>',
+        '<p><a href="/1">Previous</a> | <a href="/3">Next</a></p>',
     ],
 )
 def test_furniture_goes_wherever_it_stands(furniture):
@@ -88,6 +90,52 @@ def test_a_wrapper_around_the_whole_page_is_not_furniture(wrapper):
     assert article_of(page) == ["Title", *STORY]
 
 
+def test_an_advert_within_a_paragraph_goes_and_its_links_stay():
+    page = '<p>See <span class="ad">Buy now</span> <a href="/a">this</a> or <a href="/b">that</a>.'
+    assert article_of(f"<article>{page}{PARAGRAPHS}</article>") == ["See this or that.", *STORY]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="post"><div class="a"><h1>Title</h1></div><div class="b">{}</div></div>',
+        '<div><div class="post-header"><h1>Title</h1></div><div class="post-body">{}</div></div>',
+        '<div class="story"><header><h2>Title</h2></header>{}</div>',
+        '<div role="main"><header><h1>Title</h1></header>{}</div>',
+        '<div class="content-sidebar-wrap"><div><h2>Title</h2>{}</div><aside>About</aside></div>',
+        "<form><nav>Home</nav><div><h2>Title</h2>{}</div></form>",
+    ],
+)
+def test_the_title_of_the_article_stays_and_that_of_the_site_goes(layout):
+    page = f"<header><h1>Site</h1></header>{layout.format(PARAGRAPHS)}<div>Imprint</div>"
+    assert article_of(page) == ["Title", *STORY]
+
+
+def test_a_site_name_above_an_untitled_article_goes():
+    assert article_of(f'<div class="a"><h1>Site</h1></div><div>{PARAGRAPHS}</div>') == STORY
+
+
+def test_divs_of_any_length_serve_as_paragraphs():
+    texts = [" ".join(STORY), STORY[0], "The end."]
+    page = f"<div>{''.join(f'<div>{text}</div>' for text in texts)}</div><div>Imprint</div>"
+    assert article_of(page) == texts
+
+
+def test_long_comments_without_names_are_known_by_their_shape():
+    story, remark = f"<h1>Title</h1><p>{STORY[0]}</p>", f"<p>{OTHER * 4}</p>"
+    signed = f"<div><time>1 May</time>{remark}</div>" * 9
+    nested = f"<article>{remark}</article>" * 2
+    assert article_of(f"<div>{story}</div><div>{signed}</div>") == ["Title", STORY[0]]
+    assert article_of(f"<article>{story}<div>{nested}</div></article>") == ["Title", STORY[0]]
+
+
+def test_a_long_sidebar_or_thread_does_not_displace_a_short_article():
+    story = "<article><h1>Title</h1><p>Short.</p></article>"
+    beside = f'{story}<div class="sidebar"><header>About</header>{PARAGRAPHS}</div>'
+    within = f'<div class="sidebar-right">{story}</div><div class="comments">{PARAGRAPHS}</div>'
+    assert article_of(beside) == article_of(within) == ["Title", "Short."]
+
+
 def test_references_white_space_and_broken_markup():
     page = "<article><p> Fish\n &amp;\t<b>ch</b>ips &#8364;5 &lt;b&gt;<p><i>a<br>b<br> <br>c</span>"
     assert main_text(page) == "Fish & chips €5 <b>\n\na b\n\nc"

@@ -56,7 +56,8 @@ def olap_sales_in_quarter(
     spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR, quarter: int = 1
 ) -> DataFrame:
     """Total sales and their number per date key within one quarter."""
-    return _answer(spark, source_dir, requests.sales_in_quarter(year, quarter))
+    request = requests.sales_in_quarter(year, quarter)
+    return requests.answer(_star_for(spark, source_dir, request, selective=True), request)
 
 
 def olap_wide_frame(
@@ -80,7 +81,7 @@ def olap_slice(
     spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR, genre: str = "Rock"
 ) -> DataFrame:
     """Slice the cube at one year and genre: daily revenue over all media types and artists."""
-    return cube.slice_cube(_genre_days(spark, source_dir), year, genre)
+    return cube.slice_cube(_genre_days(spark, source_dir, selective=True), year, genre)
 
 
 def olap_dice(
@@ -92,19 +93,19 @@ def olap_dice(
     quarters: Sequence[int] = (1, 2),
 ) -> DataFrame:
     """Dice sales by a year, some genres and some quarters: revenue per genre and quarter."""
-    return cube.dice(open_star(spark, source_dir), year, genres, quarters)
+    return cube.dice(open_star(spark, source_dir, selective=True), year, genres, quarters)
 
 
 def olap_drill_down(
     spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR, genre: str = "Rock"
 ) -> DataFrame:
     """Drill down into one genre and year: revenue per month."""
-    return cube.drill_down(open_star(spark, source_dir), year, genre)
+    return cube.drill_down(open_star(spark, source_dir, selective=True), year, genre)
 
 
 def olap_roll_up(spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """Roll one year's sales up to revenue per quarter, over all genres."""
-    return cube.roll_up(open_star(spark, source_dir), year)
+    return cube.roll_up(open_star(spark, source_dir, selective=True), year)
 
 
 def cube_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,10 +144,12 @@ def export_cube_wide_csv(
     return wide_export.export_wide(cells, target, sheet_width)
 
 
-def _star_for(spark: SparkSession, source_dir: str, request: Request) -> Star:
+def _star_for(
+    spark: SparkSession, source_dir: str, request: Request, selective: bool = False
+) -> Star:
     """The star with real surrogate keys for the dimensions whose keys the request names."""
     numbered = [dimension for dimension in DIMENSIONS if dimension.key in request.columns]
-    return open_star(spark, source_dir, numbered)
+    return open_star(spark, source_dir, numbered, selective=selective)
 
 
 def _answer(spark: SparkSession, source_dir: str, request: Request) -> DataFrame:
@@ -160,9 +163,9 @@ def _stored_cube(spark: SparkSession, source_dir: str) -> DataFrame | None:
     return folder[cube.CUBE.name] if not has_sales and cube.CUBE.name in folder else None
 
 
-def _genre_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def _genre_days(spark: SparkSession, source_dir: str, selective: bool = False) -> DataFrame:
     """The cube's sales by day and genre. Summing them into cells first would only add a shuffle."""
     if (cells := _stored_cube(spark, source_dir)) is not None:
         return cells
-    star = open_star(spark, source_dir)
+    star = open_star(spark, source_dir, selective=selective)
     return cube.cube_sales(star, *cube.CALENDAR, "genre_name", "total_amount")

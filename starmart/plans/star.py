@@ -109,11 +109,15 @@ class SourceStar(Star):
 
     Dimensions are attached to invoices and tracks before these meet the lines, so the largest
     table takes part in two joins however many attributes are asked for.
+
+    ``selective`` suits queries that keep only some invoices, such as those of one year. Copies of
+    a line are then dropped after the join with its invoice, so that only this join sees all lines.
     """
 
-    def __init__(self, source: Tables, key_maps: KeyMaps | None = None):
+    def __init__(self, source: Tables, key_maps: KeyMaps | None = None, selective: bool = False):
         self._source = source
         self._key_maps = key_maps or {}
+        self._selective = selective
 
     def sales(self, *columns: str) -> DataFrame:
         key = star.FACT.id_column
@@ -121,12 +125,12 @@ class SourceStar(Star):
             others = dict.fromkeys(name for name in ("invoice_line_id", *columns) if name != key)
             in_order = self.sales(*others).orderBy("invoice_line_id")
             return number_rows(in_order, key).rows.select(*columns)
-        parts = self.lines(*columns), self.orders(*columns), self.tracks(*columns)
-        return join_sales(*parts, columns)
+        lines = self._lines_of(self.orders(*columns), columns)
+        return _with_tracks(lines, self.tracks(*columns), columns)
 
     def track_years(self, *columns: str) -> DataFrame:
         years = self.orders("sale_date").selectExpr("invoice_id", "year(sale_date) as sale_year")
-        lines = lookup(self.lines("total_amount"), years, "invoice_id", "inner")
+        lines = self._lines_of(years, ["total_amount"])
         summed = _sum_per_year(lines.withColumn("total_amount", line_amount()), ["track_id"])
         return summed.join(self.tracks(*columns), "track_id").select(*_YEAR_TOTALS, *columns)
 
@@ -156,6 +160,14 @@ class SourceStar(Star):
         """Every track's id, with what the catalogue contributes to the named columns."""
         return self._described(star.TRACK, {"track_id", *columns}).drop("_member")
 
+    def _lines_of(self, orders: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Each line of the orders once. Copies of a line are identical, and so share their fate."""
+        lines = self.lines(*columns)
+        if not self._selective:
+            return lookup(lines, orders, "invoice_id", "inner")
+        with_copies = self._source[shop.INVOICE_LINE.name].select(*lines.columns)
+        return lookup(with_copies, orders, "invoice_id", "inner").distinct()
+
     def _follow(
         self, rows: DataFrame, link: str, dimension: Dimension, wanted: set[str], how: str
     ) -> DataFrame:
@@ -193,11 +205,13 @@ def open_star(
     folder: str,
     numbered: Sequence[Dimension] = (),
     checked: Sequence[Table] = (),
+    selective: bool = False,
 ) -> Star:
     """The star in a folder, which holds either a loaded warehouse or an extract.
 
     On an extract, only the ``numbered`` dimensions get their surrogate keys. If source tables are
     listed as ``checked``, these or the warehouse's tables must exist with all their columns.
+    ``selective`` tells that one period will be asked for. It changes the plan, never the rows.
     """
     warehouse = warehouse_tables(spark, folder)
     if star.FACT.name in warehouse:
@@ -205,19 +219,14 @@ def open_star(
     extract = shop_tables(spark, folder)
     source = extract.checked(checked) if checked else extract
     key_maps = run_each(spark, partial(first_keys, source), numbered)
-    return SourceStar(source, dict(zip(numbered, key_maps)))
+    return SourceStar(source, dict(zip(numbered, key_maps)), selective)
 
 
 def join_sales(
     lines: DataFrame, orders: DataFrame, tracks: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
     """Join distinct invoice lines to ``SourceStar.orders`` and ``SourceStar.tracks``."""
-    sales = lookup(lookup(lines, orders, "invoice_id", "inner"), tracks, "track_id", "inner")
-    derived = date_parts(F.col("sale_date")) if "sale_date" in orders.columns else {}
-    derived["total_amount"] = line_amount()
-    sales = sales.withColumns({name: derived[name] for name in columns if name in derived})
-    require_columns(sales, columns, "the star")
-    return sales.select(*columns)
+    return _with_tracks(lookup(lines, orders, "invoice_id", "inner"), tracks, columns)
 
 
 def dimension_members(source: Tables, dimension: Dimension, columns: Iterable[str]) -> DataFrame:
@@ -237,6 +246,16 @@ def first_keys(source: Tables, dimension: Dimension) -> DataFrame:
     return number_rows(members.orderBy(dimension.natural_key), dimension.key).rows
 
 
+def _with_tracks(lines: DataFrame, tracks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns of sales, from lines that carry those of their orders."""
+    sales = lookup(lines, tracks, "track_id", "inner")
+    derived = date_parts(F.col("sale_date")) if "sale_date" in lines.columns else {}
+    derived["total_amount"] = line_amount()
+    sales = sales.withColumns({name: derived[name] for name in columns if name in derived})
+    require_columns(sales, columns, "the star")
+    return sales.select(*columns)
+
+
 def _sum_per_year(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     year, *measures = _YEAR_TOTALS
     return sales.groupBy(year, *keys).agg(*(F.sum(name).alias(name) for name in measures))

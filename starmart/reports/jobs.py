@@ -28,14 +28,16 @@ def report_track_sales(
     spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR, sort_by: str = "revenue"
 ) -> DataFrame:
     """Units and revenue of every track name in one year, by ``revenue`` or ``units``."""
-    return sales.year_ranking(open_star(spark, source_dir), "track_name", year, sort_by)
+    star = open_star(spark, source_dir, selective=True)
+    return sales.year_ranking(star, "track_name", year, sort_by)
 
 
 def report_album_revenue(
     spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR, sort_by: str = "revenue"
 ) -> DataFrame:
     """Units and revenue of every album title in one year, by ``revenue`` or ``units``."""
-    return sales.year_ranking(open_star(spark, source_dir), "album_title", year, sort_by)
+    star = open_star(spark, source_dir, selective=True)
+    return sales.year_ranking(star, "album_title", year, sort_by)
 
 
 def report_top_tracks(
@@ -47,7 +49,7 @@ def report_top_tracks(
     sort_by: str = "revenue",
 ) -> DataFrame:
     """The twenty track names with the highest revenue in one year."""
-    star = open_star(spark, source_dir)
+    star = open_star(spark, source_dir, selective=True)
     return sales.yearly_top(star, "track_name", size, sort_by, year).drop("sale_year")
 
 

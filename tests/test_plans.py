@@ -38,9 +38,11 @@ def hot_source(spark):
     }
 
 
-def test_both_joins_of_the_lines_split_hot_keys(spark, many_partitions, hot_source):
+@pytest.mark.parametrize("selective", [False, True])
+def test_both_joins_of_the_lines_split_hot_keys(spark, many_partitions, hot_source, selective):
+    star = SourceStar(hot_source, selective=selective)
     with settings(spark, TINY_SKEW):
-        sales = SourceStar(hot_source).sales("track_id", "track_name", "total_amount")
+        sales = star.sales("track_id", "track_name", "total_amount")
         plan = executed_plan(sales.groupBy("track_id", "track_name").sum("total_amount"))
     split_keys = re.findall(r"Join\(skew=true\) \[([a-z_]+)", plan)
     assert sorted(split_keys) == ["invoice_id", "track_id"]
@@ -59,6 +61,19 @@ def test_copies_of_a_line_are_combined_before_any_shuffle(spark, sample_dir):
     assert "HashAggregate" in above_scan.rsplit("Exchange", 1)[1]
 
 
+@pytest.mark.parametrize(
+    "name", ["olap_dice", "olap_roll_up", "olap_sales_in_quarter", "report_track_sales"]
+)
+def test_a_period_is_chosen_before_copies_of_lines_are_dropped(
+    spark, many_partitions, sample_dir, name
+):
+    plan = executed_plan(JOBS[name](spark, sample_dir))
+    (below,) = re.findall(r"(?s)Exchange hashpartitioning\([^)]*invoice_line_id(.*)", plan)
+    down_to_lines = below[: below.index("FileScan parquet [invoice_line_id")]
+    assert re.findall(r"Exchange hashpartitioning\(([a-z_]+)", down_to_lines) == ["invoice_id"]
+    assert re.search(r"Filter .*year\(", below)
+
+
 def test_versions_of_a_key_are_reduced_before_the_shuffle(spark, sample_dir):
     plan = executed_plan(least_rows(shop_tables(spark, sample_dir)["invoice"], shop.INVOICE))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

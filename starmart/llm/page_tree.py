@@ -34,6 +34,9 @@ _IMPLIED_ENDS = {
     **dict.fromkeys((*HEADINGS, "p"), (tuple(HEADINGS), ())),
 }
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?]|\Z")
+# Eight digits are beyond Unicode already, and Python refuses to read numbers of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -73,7 +76,7 @@ class Block(NamedTuple):
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """All elements, the first standing for the page itself, and the visible blocks in order."""
     parser = _PageParser()
-    parser.feed(html)
+    parser.feed(_mended(html))
     parser.close()
     return parser.elements, parser.blocks
 
@@ -88,6 +91,17 @@ def subtree_totals(elements: list[Element], amounts: Iterable[tuple[Element, int
     return totals
 
 
+def _mended(html: str) -> str:
+    """Rewrite what the parser fails on, or takes quadratic time for, to what a browser reads.
+
+    A marked section is a comment up to the next ``>``. A tag that the page's end cuts off is
+    dropped, and a comment that is never closed runs to that end.
+    """
+    complete = html[: _CUT_OFF_TAG.search(html, html.rfind(">") + 1).start()]
+    commented = complete.replace("<![", "<! [").replace("<!-->", "<!---->") + "<!-- -->"
+    return _LONG_REFERENCE.sub(r"&#\1", commented)
+
+
 class _Open(NamedTuple):
     element: Element
     block: Element

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -141,6 +142,32 @@ def test_references_white_space_and_broken_markup():
     assert main_text(page) == "Fish & chips €5 <b>\n\na b\n\nc"
 
 
+# Deliberately corrupted for the test.
+DAMAGED = {
+    "marked sections": ("a<![>b<![x]>c<![if IE]>d<![endif]>", "abcd"),
+    "empty comment": ("a<!-->b", "ab"),
+    "long references": (f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
+    "cut-off tag": ('1 < 2 <a href="/cut', "1 < 2"),
+    "many cut-off tags": ("a" + "<a " * 100_000, "a"),
+    "many open comments": ("a" + "<!-- >" * 100_000, "a"),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGED)
+def test_damaged_markup_is_read_as_a_browser_reads_it(damage):
+    markup, text = DAMAGED[damage]
+    assert main_text(f"<p>{markup}") == text
+
+
+def test_any_jumble_of_markup_gives_tidy_blocks():
+    pieces = "< > </ <! <![ ]]> <!-- --> <? & &# ; ' = <p> </p> <h1> <br> <form> <article>".split()
+    pieces += ["<div class=ad>", "</div>", "<a href=x>", "<script>", "</script>", " ", STORY[0]]
+    draw = random.Random(0)
+    for _ in range(3000):
+        blocks = article_of("".join(draw.choices(pieces, k=20)))
+        assert blocks == [" ".join(block.split()) for block in blocks]
+
+
 def test_a_page_of_furniture_has_no_text():
     assert main_text(f"<title>T</title><nav>{LINKS}</nav><article></article><footer>F") == ""
     assert main_text(f"<ul>{LINKS}</ul>") == ""

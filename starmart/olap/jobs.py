@@ -1,9 +1,9 @@
 """OLAP jobs. Their ``source_dir`` may hold an extract or a loaded warehouse.
 
-The slice and the two exports also take a folder that holds only a stored cube.
+The slice, the cube query and the two exports also take a folder that holds only a stored cube.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,8 @@ from starmart.model import shop
 from starmart.model.shop import REPORT_YEAR
 from starmart.model.star import DIMENSIONS, FACT
 from starmart.olap import crosstab, cube, requests, wide_export
-from starmart.olap.requests import Request
+from starmart.olap.navigation import CubeRequest, navigate_all
+from starmart.olap.requests import Request, RequestError
 from starmart.olap.subtotals import subtotals
 from starmart.plans.star import Star, open_star
 from starmart.sources.tables import TableFolder, output_tables
@@ -22,6 +23,22 @@ _MULTIPLE_PURCHASES_BY_REP = Request(
     filters=["quantity > 1"],
 )
 
+_CUBE_TOUR = {
+    "roll_up": {"group_by": ["sale_year", "media_type_name"]},
+    "dice": {
+        "group_by": ["sale_quarter", "genre_name", "media_type_name"],
+        "members": {
+            "sale_year": [REPORT_YEAR],
+            "sale_quarter": [1, 2],
+            "genre_name": ["Rock", "Jazz"],
+        },
+    },
+    "drill_down": {
+        "group_by": ["sale_month", "artist_name"],
+        "members": {"sale_year": [REPORT_YEAR], "genre_name": ["Rock"]},
+    },
+}
+
 
 def olap_adhoc_query(
     spark: SparkSession,
@@ -77,6 +94,27 @@ def build_sales_cube(
     return cube.store_cube(star, output_tables(spark, target_dir))
 
 
+def query_stored_cube(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    questions: Mapping[str, Mapping] = _CUBE_TOUR,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Filter and group the cells of the stored cube by any of its seven coordinates.
+
+    Each named question may have a list ``group_by``, and ``members`` that lists per coordinate
+    the values to keep. If the folder holds no cube, one is first built from its sales.
+    """
+    if not questions:
+        raise RequestError("ask at least one question")
+    asked = {name: CubeRequest(**question) for name, question in questions.items()}
+    folder = TableFolder(spark, source_dir, [cube.CUBE])
+    if cube.CUBE.name in folder:
+        return navigate_all(folder[cube.CUBE.name], asked)
+    return navigate_all(build_sales_cube(spark, source_dir, target_dir=target_dir), asked)
+
+
 def olap_slice(
     spark: SparkSession, source_dir: str, *, year: int = REPORT_YEAR, genre: str = "Rock"
 ) -> DataFrame:

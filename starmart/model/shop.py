@@ -199,5 +199,9 @@ TABLES = {
 # The nine tables that are staged and loaded. Playlists take no part in sales.
 SALES_TABLES = (ARTIST, ALBUM, GENRE, MEDIA_TYPE, TRACK, EMPLOYEE, CUSTOMER, INVOICE, INVOICE_LINE)
 
-# A later full extract of the customer accounts, delivered beside the eleven tables.
-LATER_CUSTOMER = replace(CUSTOMER, name="store_customer_next")
+# Later full extracts of some tables, delivered beside the eleven.
+LATER_TABLES = {
+    table: replace(table, name=f"{table.name}_next")
+    for table in (CUSTOMER, ALBUM, GENRE, MEDIA_TYPE, EMPLOYEE)
+}
+LATER_CUSTOMER = LATER_TABLES[CUSTOMER]

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -26,6 +27,7 @@ INT = IntegerType()
 TEXT = StringType()
 MONEY = DecimalType(10, 2)
 MONEY_TOTAL = DecimalType(20, 2)
+FRACTION = DoubleType()
 DATE = DateType()
 TIMESTAMP = TimestampNTZType()
 

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from starmart.model import shop
 from starmart.model.spec import DATE as DAY
-from starmart.model.spec import ID, INT, MONEY, Field, ForeignKey, Table
+from starmart.model.spec import FRACTION, ID, INT, MONEY, Field, ForeignKey, Table
 
 # Attributes that several dimensions have. Beside a sale they carry their dimension's name.
 _SHARED_ATTRIBUTES = ("first_name", "last_name")
@@ -136,3 +136,13 @@ FACT_COLUMNS = [column for column in FACT.columns if column not in FACT.partitio
 SALE_COLUMNS = [*FACT_COLUMNS, *(name for item in DIMENSIONS for name in item.flat_names)]
 
 TABLES = {table.name: table for table in (*(item.table for item in DIMENSIONS), FACT)}
+
+# A warehouse may also hold the playlists, which reach sales only through their tracks.
+PLAYLIST = _copy_of("playlist", shop.PLAYLIST, ["playlist_name"])
+BRIDGE = Table(
+    "bridge_playlist_track",
+    fields=(Field(PLAYLIST.key, ID), Field(TRACK.key, ID), Field("weight", FRACTION)),
+    key=(PLAYLIST.key, TRACK.key),
+    foreign_keys=(PLAYLIST.foreign_key, TRACK.foreign_key),
+)
+PLAYLIST_TABLES = (PLAYLIST.table, BRIDGE)

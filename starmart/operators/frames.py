@@ -71,6 +71,21 @@ def measure(
     return frame.observe(observation, *named), lambda: observation.get
 
 
+def same_rows(first: DataFrame, second: DataFrame) -> bool:
+    """Whether two frames hold the same rows equally often, in any order.
+
+    Their counts and the sums of their rows' 64-bit hashes are compared, so no row is shuffled.
+    """
+    # The hash skips nulls, so without the flags a value could move to a null neighbour unseen.
+    cells = [part for name in first.columns for part in (F.isnull(name), F.col(name))]
+    row_hash = F.xxhash64(*cells).cast("decimal(20,0)").alias("hash")
+    signed = union_all(
+        frame.select(F.lit(sign).alias("sign"), row_hash)
+        for sign, frame in ((1, first), (-1, second))
+    )
+    return not any(signed.agg(F.sum("sign"), F.sum(F.col("sign") * F.col("hash"))).first())
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(item.dataType).alias(item.name) for item in schema]
     return spark.range(0, 0, numPartitions=1).select(*nulls)

@@ -31,6 +31,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is free. Nothing happens if it has been moved already."""
+    (file_system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    if not file_system.exists(destination):
+        file_system.mkdirs(destination.getParent())
+        file_system.rename(origin, destination)
+    if file_system.exists(origin) or not file_system.exists(destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
     """The columns of one Parquet file at or below a path, or ``None`` if there is no file.
 

@@ -11,7 +11,7 @@ from starmart.concurrency import run_each
 from starmart.model import shop, star
 from starmart.model.spec import Table
 from starmart.operators.frames import conform, empty_frame, measure
-from starmart.sources import files, folders
+from starmart.sources import files, folders, partitions
 from starmart.sources.scratch import new_folder
 
 Tables = Mapping[str, DataFrame]
@@ -25,7 +25,8 @@ class TableFolder(Mapping[str, DataFrame]):
 
     Declared tables are read and written with their declared columns and types, and one that lacks
     a column cannot be opened. All folders share one layout, so the output of any job can be the
-    source of the next.
+    source of the next. An exchange of partitions that was stopped halfway is completed before its
+    table is read or written.
     """
 
     def __init__(self, spark: SparkSession, root: str, declared: Iterable[Table] = ()):
@@ -34,6 +35,7 @@ class TableFolder(Mapping[str, DataFrame]):
         self.declared = {table.name: table for table in declared}
 
     def __getitem__(self, name: str) -> DataFrame:
+        partitions.finish_exchanges(self.spark, self.path(name))
         table = self.declared.get(name)
         if table is None:
             return self.spark.read.parquet(self.path(name))
@@ -121,6 +123,7 @@ class TableFolder(Mapping[str, DataFrame]):
         self._write(name, empty_frame(self.spark, self.declared[name].schema), "overwrite")
 
     def _write(self, name: str, frame: DataFrame, mode: str) -> None:
+        partitions.finish_exchanges(self.spark, self.path(name))
         table = self.declared.get(name)
         writer = conform(frame, table.schema, name).write if table else frame.write
         if table and table.partition_by:
@@ -141,13 +144,14 @@ def require_stored_columns(spark: SparkSession, path: str, table: Table) -> None
 
 def shop_tables(spark: SparkSession, folder: str | None = None) -> TableFolder:
     """The shop's tables in a folder; by default a new, empty one on shared storage."""
-    declared = (*shop.TABLES.values(), shop.LATER_CUSTOMER)
+    declared = (*shop.TABLES.values(), *shop.LATER_TABLES.values())
     return TableFolder(spark, folder or new_folder(spark, "shop"), declared)
 
 
 def warehouse_tables(spark: SparkSession, folder: str | None = None) -> TableFolder:
     """The star schema in a folder; by default a new, empty one on shared storage."""
-    return TableFolder(spark, folder or new_folder(spark, "warehouse"), star.TABLES.values())
+    declared = (*star.TABLES.values(), *star.PLAYLIST_TABLES)
+    return TableFolder(spark, folder or new_folder(spark, "warehouse"), declared)
 
 
 def output_tables(spark: SparkSession, folder: str | None = None) -> TableFolder:

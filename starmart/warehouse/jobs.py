@@ -22,7 +22,7 @@ from starmart.plans.star import SourceStar, dimension_members, first_keys
 from starmart.quality.verify import list_offenders, summarise
 from starmart.sources.scratch import new_folder
 from starmart.sources.tables import TableFolder, output_tables, shop_tables, warehouse_tables
-from starmart.warehouse import changes, load, reshape
+from starmart.warehouse import backfill, changes, compaction, load, playlists, reshape
 from starmart.warehouse.export import export_fact
 from starmart.warehouse.integrity import integrity_checks
 
@@ -102,6 +102,48 @@ def warehouse_load_restart(
     return records_frame(spark, records, f"load_run int, {load.COUNT_COLUMNS}")
 
 
+def backfill_fact_keys(
+    spark: SparkSession, source_dir: str, *, target_dir: str | None = None
+) -> DataFrame:
+    """Fill the null keys of stored sales whose album, genre, media type or employee came late.
+
+    The late members come from the ``_next`` extracts, or without those from the ordinary tables.
+    A warehouse without a fact is first loaded from the ordinary tables. Returns every stored sale
+    with the number of keys that this run filled, and logs the nulls filled and left per key.
+    """
+    extract, warehouse = shop_tables(spark, source_dir), warehouse_tables(spark, target_dir)
+    source = extract.checked([shop.TRACK, shop.CUSTOMER])
+    for table in (dimension.source for dimension in backfill.LATE_DIMENSIONS):
+        later = shop.LATER_TABLES[table].name
+        source[table.name] = extract[later if later in extract else table.name]
+    if not load.stored_count(warehouse, star.FACT).rows_stored:
+        load.load_warehouse(extract, warehouse)
+    return backfill.backfill_keys(source, warehouse).sales.select(
+        "invoice_line_id", "sales_key", *backfill.LATE_KEYS, "keys_filled", "total_amount"
+    )
+
+
+def compact_warehouse(
+    spark: SparkSession, warehouse_dir: str, *, target_bytes: int = compaction.TARGET_BYTES
+) -> DataFrame:
+    """Merge the small files of a warehouse's fact into few per year, without changing a row."""
+    return compaction.compact_fact(warehouse_tables(spark, warehouse_dir), target_bytes)
+
+
+def load_playlist_bridge(
+    spark: SparkSession, source_dir: str, *, target_dir: str | None = None
+) -> DataFrame:
+    """Add playlists to the star, and share each track's revenue equally among its playlists.
+
+    Tracks that the warehouse lacks are loaded first. The revenue is that of the extract's sales.
+    """
+    source = shop_tables(spark, source_dir)
+    warehouse = _loaded(spark, source_dir, target_dir, *_CATALOGUE)
+    playlists.load_playlists(source, warehouse)
+    sales = SourceStar(source, {star.TRACK: load.stored_keys(warehouse, star.TRACK)})
+    return playlists.playlist_revenue(warehouse, sales)
+
+
 def verify_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that a warehouse's keys are unique and that each one used finds its dimension row."""
     warehouse = _existing_or_loaded(spark, source_dir)

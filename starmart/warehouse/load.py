@@ -92,7 +92,7 @@ def refresh_warehouse(source: Tables, warehouse: TableFolder, decision: str) ->
 
 def empty_warehouse(warehouse: TableFolder) -> None:
     """Recreate the stored tables, children first, so that a stop leaves no key dangling."""
-    for name in reversed(star.TABLES):
+    for name in reversed(warehouse.declared):
         if name in warehouse:
             warehouse.recreate(name)
 
@@ -230,7 +230,7 @@ def _store_dimensions(
 
 def _store(warehouse: TableFolder, addition: _Addition) -> LoadCount:
     """Append rows, counting them as they are written."""
-    before, table = addition.before, star.TABLES[addition.before.table_name]
+    before, table = addition.before, warehouse.declared[addition.before.table_name]
     written = {"rows": 0, "highest": None}
     if addition.size or table.name not in warehouse:
         metrics = {"rows": F.count("*"), "highest": F.max(table.id_column)}

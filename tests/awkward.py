@@ -88,4 +88,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
 
     later = [edited(shop.CUSTOMER, earlier) for earlier in extract["store_customer"][10:]]
     extract["store_customer_next"] = [*later, row(shop.CUSTOMER, 4), row(shop.CUSTOMER, 1000)]
+    for table in (shop.ALBUM, shop.GENRE, shop.MEDIA_TYPE, shop.EMPLOYEE):
+        later = [edited(table, earlier) for earlier in extract[table.name][3:]]
+        arrived = [row(table, row_id) for row_id in (1000, 4, 4, -5)]
+        extract[shop.LATER_TABLES[table].name] = later + arrived
     return extract

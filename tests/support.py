@@ -22,7 +22,7 @@ from starmart.crosscheck import crosscheck_sql, with_shared_views
 from starmart.model import shop
 from starmart.model.spec import TIMESTAMP, Table
 
-ALL_TABLES = {**shop.TABLES, shop.LATER_CUSTOMER.name: shop.LATER_CUSTOMER}
+ALL_TABLES = {table.name: table for table in (*shop.TABLES.values(), *shop.LATER_TABLES.values())}
 
 # Spark's names for the DuckDB types that it spells differently.
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}

@@ -1,6 +1,7 @@
 """Jobs that tell what state an extract is in."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,13 +13,17 @@ from starmart.functions.dates import local_now
 from starmart.functions.rows import key_identity
 from starmart.model import shop, star
 from starmart.model.spec import Table
+from starmart.olap.cube import CUBE
 from starmart.operators.frames import union_all
-from starmart.quality import findings, profile, reconcile, verify
+from starmart.quality import contents, findings, profile, reconcile, verify
 from starmart.quality.audit import publish_audit
 from starmart.sources.tables import TableFolder, output_tables, shop_tables
 
 logger = logging.getLogger(__name__)
 
+# Trade and event tables that are delivered beside an extract, without any declaration.
+_SIDE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events")
+
 
 def profile_source_tables(
     spark: SparkSession,
@@ -49,6 +54,37 @@ def profile_source_tables(
     return profile.describe_columns(source, tables)
 
 
+def profile_folder(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    names: Sequence[str] = (),
+    prefix: str = "",
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Describe any tables by what they hold: types, rows, nulls, text lengths and candidate keys.
+
+    Covers all tables in the folder, or those chosen by ``names`` or ``prefix``. Five sample rows of
+    each are written to the table ``sample_rows``.
+    """
+    folder = TableFolder(spark, source_dir, [star.FACT, CUBE])
+    tables, target = contents.open_stored(folder, names, prefix), output_tables(spark, target_dir)
+    target.require_apart_from(folder)
+    target.replace("sample_rows", contents.sample_contents(tables))
+    return contents.describe_contents(spark, tables)
+
+
+def profile_stored_tables(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    names: Sequence[str] = _SIDE_TABLES,
+    target_dir: str | None = None,
+) -> DataFrame:
+    """Describe the undeclared trade and event tables beside an extract by what they hold."""
+    return profile_folder(spark, source_dir, names=names, target_dir=target_dir)
+
+
 def profile_sample_rows(spark: SparkSession, source_dir: str, *, size: int = 5) -> DataFrame:
     """Show a few rows of every table, the same ones on each run."""
     source = shop_tables(spark, source_dir)

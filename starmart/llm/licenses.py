@@ -2,16 +2,19 @@
 
 The canonical form follows the idea of the SPDX matching guidelines: what does not change a
 licence's meaning is taken out, and the rest must agree exactly. One changed word is no match.
+
+One scan looks up every text, paragraph and line. It also notes the lines that open like a full
+licence. Only those texts are parsed again, to look up the passage of that licence's length.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.known_licenses import known_wordings
-from starmart.llm.rows import fingerprint, whole_text
+from starmart.llm.rows import fingerprint, store_for_join, whole_text
 from starmart.operators.frames import records_frame
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import materialize
+from starmart.sources.scratch import Scratch
 
 # Equivalent spellings, written without spaces or punctuation, and the ones that stand for them.
 _SPELLINGS = {
@@ -42,15 +45,20 @@ _ARTICLE = r"under(\W++)(?:an?|the)\b"
 _NOT_WORDING = r"[^a-z0-9\p{L}\p{N}]+"
 _RIGHTS_RESERVED = "allrightsreserved"
 
+# A wording of this many letters and digits is a full licence, known by its first few.
+_FULL_LICENSE_CHARS = 128
+_OPENING_CHARS = 32
+
 
 def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per document: ``doc_id``, the ``licenses`` that it states, and ``is_license_text``.
 
-    The entire text is looked up, and so is each of its paragraphs and lines, for the notices that
-    stand within other writing. ``licenses`` holds the sorted identifiers of all matches, and
-    ``is_license_text`` tells whether the entire text is one. ``canonical_digest`` is that text's
-    SHA-256. Case, spacing, punctuation, list markers, copyright statements and equivalent spellings
-    make no difference. "All rights reserved" counts only where nothing else is granted.
+    The entire text is looked up. Within other writing, a notice is found if it is a paragraph or a
+    line, and a full licence if it begins a line. ``licenses`` holds the sorted identifiers of all
+    matches, and ``is_license_text`` tells whether the entire text is one. ``canonical_digest`` is
+    that text's SHA-256. Case, spacing, punctuation, list markers, copyright statements and
+    equivalent spellings make no difference. "All rights reserved" counts only where nothing else
+    is granted.
 
     The ``catalogue`` has the columns ``license_id`` and ``text``, and by default holds the built-in
     wordings. Its rows without an identifier or without wording are passed over; of identifiers with
@@ -62,43 +70,106 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     """
     if catalogue is None:
         catalogue = built_in_catalogue(documents.sparkSession)
-    known = materialize(license_digests(catalogue), "license-digests")
-
+    scratch = Scratch(documents.sparkSession, "licenses")
+    known = scratch.store(license_digests(catalogue))
     text = whole_text("text")
-    parsed = documents.select("doc_id", fingerprint(text).alias("version"), _paragraphs(text))
+    texts = documents.select("doc_id", fingerprint(text).alias("version"), text.alias("text"))
+    found, seen = scratch.store_measured(
+        _look_up_passages(texts, known), opened=F.count_if(F.size("openings") > 0)
+    )
+    granted = F.col("granted")
+    if seen["opened"]:
+        opened = found.where("size(openings) > 0").select("version", "openings").distinct()
+        opened = store_for_join(opened, scratch, 64 + 4 * _OPENING_CHARS * F.size("openings"))
+        enclosed = _enclosed_licenses(lookup(texts, opened, "version", "inner"), known)
+        found = lookup(found, enclosed, "version")
+        granted = F.coalesce(F.array_union(granted, "enclosed"), granted)
+    licenses = F.sort_array(F.when(F.size(granted) > 0, granted).otherwise(F.col("stated")))
+    return found.select("doc_id", licenses.alias("licenses"), "is_license_text", "canonical_digest")
+
+
+def built_in_catalogue(spark: SparkSession) -> DataFrame:
+    records = ({"license_id": name, "text": text} for name, text in known_wordings())
+    return records_frame(spark, records, "license_id string, text string")
+
+
+def license_digests(catalogue: DataFrame) -> DataFrame:
+    """Each canonical ``digest`` of a catalogue once, with its ``license_id``.
+
+    A full licence also has its ``opening``, and as ``outline`` a pattern for passages that begin
+    and end like it and are as long.
+    """
+    parsed = catalogue.select("license_id", _paragraphs(whole_text("text")))
+    worded = parsed.select("license_id", _standard(_join(F.flatten("paragraphs"))).alias("wording"))
+    usable = worded.where("license_id is not null and wording != ''")
+    wording, ends = F.col("wording"), F.lit(_OPENING_CHARS)
+    opening = F.when(F.length(wording) >= _FULL_LICENSE_CHARS, F.left(wording, ends))
+    middle = F.format_string(".{%d}", F.length(wording) - 2 * ends)
+    outline = F.concat(opening, middle, F.right(wording, ends))
+    return (
+        usable.groupBy(wording)
+        .agg(F.min("license_id").alias("license_id"))
+        .select(_digest(wording), "license_id", opening.alias("opening"), outline.alias("outline"))
+    )
+
+
+def _look_up_passages(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Per id and text: the licences ``stated``, those of them ``granted``, and known ``openings``.
+
+    An opening is shorter than a digest, so one join serves for both.
+    """
     lines = F.flatten("paragraphs")
     passages = F.concat(F.array(_join(lines)), F.transform("paragraphs", _join), lines)
-    candidates = parsed.select(
-        "doc_id", "version", F.posexplode(F.array_distinct(passages)).alias("place", "wording")
-    ).select("doc_id", "version", F.expr("place = 0").alias("entire"), _digest("wording"))
+    digests = F.transform(F.array_distinct(passages), lambda passage: _digest(_standard(passage)))
+    candidates = texts.select("doc_id", "version", _paragraphs(F.col("text"))).select(
+        "doc_id", "version", F.posexplode(F.concat(digests, _openings(lines))).alias("place", "key")
+    )
+    openings = known.where("opening is not null").selectExpr("opening as key", "opening").distinct()
+    keys = known.selectExpr("digest as key", "license_id")
+    keys = keys.unionByName(openings, allowMissingColumns=True)
 
-    found = F.sort_array(F.collect_set("license_id"))
-    reserved = F.col("digest") == F.sha2(F.lit(_RIGHTS_RESERVED), 256)
-    granted = F.sort_array(F.collect_set(F.when(~reserved, F.col("license_id"))))
+    entire, license_id = F.col("place") == 0, F.col("license_id")
+    grants = F.col("key") != _digest(F.lit(_RIGHTS_RESERVED))
     return (
-        lookup(candidates, known, "digest")
-        .where("entire or license_id is not null")
+        lookup(candidates, keys, "key")
+        .where(entire | F.isnotnull(license_id) | F.isnotnull("opening"))
         .groupBy("doc_id", "version")
         .agg(
-            F.when(F.size(granted) > 0, granted).otherwise(found).alias("licenses"),
-            F.bool_or(F.expr("entire and license_id is not null")).alias("is_license_text"),
-            F.max(F.when(F.col("entire"), F.col("digest"))).alias("canonical_digest"),
+            F.collect_set(license_id).alias("stated"),
+            F.collect_set(F.when(grants, license_id)).alias("granted"),
+            F.sort_array(F.collect_set("opening")).alias("openings"),
+            F.bool_or(entire & F.isnotnull(license_id)).alias("is_license_text"),
+            F.max(F.when(entire, F.col("key"))).alias("canonical_digest"),
         )
-        .drop("version")
     )
 
 
-def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    records = ({"license_id": name, "text": text} for name, text in known_wordings())
-    return records_frame(spark, records, "license_id string, text string")
+def _enclosed_licenses(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Per text, the full licences that go on from its ``openings``, over any number of lines."""
+    outlines = known.groupBy("opening").agg(F.collect_set("outline").alias("outlines"))
+    wording = _standard(_join(F.flatten("paragraphs"))).alias("wording")
+    opened = (
+        texts.select("version", "openings", _paragraphs(F.col("text")))
+        .select("version", "openings", wording)
+        .select("version", "wording", F.explode("openings").alias("opening"))
+    )
+    cut = F.transform("outlines", lambda outline: F.regexp_extract_all("wording", outline, 0))
+    passages = (
+        lookup(opened, outlines, "opening", "inner")
+        .select("version", F.explode(F.flatten(cut)).alias("passage"))
+        .select("version", _digest(F.col("passage")))
+    )
+    matches = lookup(passages, known.select("digest", "license_id"), "digest", "inner")
+    return matches.groupBy("version").agg(F.collect_set("license_id").alias("enclosed"))
 
 
-def license_digests(catalogue: DataFrame) -> DataFrame:
-    """Each canonical ``digest`` of a catalogue once, with its ``license_id``."""
-    parsed = catalogue.select("license_id", _paragraphs(whole_text("text")))
-    worded = parsed.select("license_id", _join(F.flatten("paragraphs")).alias("wording"))
-    usable = worded.where("license_id is not null and wording != ''")
-    return usable.groupBy(_digest("wording")).agg(F.min("license_id").alias("license_id"))
+def _openings(lines: Column) -> Column:
+    """How the text goes on from each line. More is read than kept, as spellings may shorten it."""
+    marked = F.concat(F.lit("\n"), F.array_join(F.array_remove(lines, ""), "\n"))
+    ahead = F.regexp_extract_all(marked, F.lit(rf"\n(?=((?:.\n?+){{{2 * _OPENING_CHARS}}}))"), 1)
+    return F.transform(
+        ahead, lambda start: _standard(F.replace(start, F.lit("\n"))).substr(1, _OPENING_CHARS)
+    )
 
 
 def _paragraphs(text: Column) -> Column:
@@ -121,8 +192,11 @@ def _join(lines: Column) -> Column:
     return F.when(others != "", others).otherwise(F.array_max(lines))
 
 
-def _digest(column: str) -> Column:
-    wording = F.col(column)
+def _standard(wording: Column) -> Column:
     for variant, standard in _SPELLINGS.items():
         wording = F.replace(wording, F.lit(variant), F.lit(standard))
+    return wording
+
+
+def _digest(wording: Column) -> Column:
     return F.sha2(wording, 256).alias("digest")

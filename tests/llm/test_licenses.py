@@ -49,6 +49,27 @@ def test_notices_within_texts_are_found_and_changed_terms_are_not(spark):
     assert scanned(spark, cases) == [(licenses, False) for licenses in cases.values()]
 
 
+def test_full_licenses_are_found_inside_longer_texts(spark, many_partitions):
+    # The source files and their copyright holder are made up for the test.
+    def source_file(terms: str, width: int) -> str:
+        wrapped = "\n\n".join(textwrap.fill(part, width) for part in terms.split("\n\n"))
+        header = f"Copyright 2020 Example.\nAll rights reserved.\n\n{wrapped}"
+        return f"#!/bin/sh\n{textwrap.indent(header, '# ')}\nexit 0"
+
+    mit, bsd = TEXTS["MIT"], TEXTS["BSD-2-Clause"]
+    changed = mit.replace("publish", "perform")
+    cases = {source_file(TEXTS[name], width): [name] for name in TEXTS for width in (18, 80)}
+    cases |= {
+        source_file(TEXTS["Apache-2.0"].replace("License", "Licence"), 40): ["Apache-2.0"],
+        f"{prose(1, 100_000)}\n{mit}\n\n{prose(2, 50)}\n{bsd}\n{mit}": ["BSD-2-Clause", "MIT"],
+        f"{changed}\n\n{mit}": ["MIT"],
+        f"Terms\n{changed}\nEnd": [],
+        f"Terms\n{mit[:-20]}": [],
+        f"{mit[:60]}\n" * 20_000: [],
+    }
+    assert scanned(spark, [*cases, *cases]) == 2 * [(found, False) for found in cases.values()]
+
+
 def test_a_catalogue_of_ones_own_replaces_the_built_in_one(spark):
     entries = [("B", "Use freely."), ("A", "use, freely"), ("Blank", "..."), (None, "x"), ("N",)]
     catalogue = frame_of(spark, "license_id string, text string", entries)

@@ -4,7 +4,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import chain
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm.files import create_file, create_folder, open_file
+from starmart.llm.http_bodies import decode_message
 from starmart.llm.tasks import ship_library
 
 _RECORDS = pa.schema(
@@ -80,18 +81,35 @@ def write_records(
     return files.agg(F.sum("records")).first()[0] or 0
 
 
-def read_records(spark: SparkSession, folder: str, *, payloads: bool = True) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    folder: str,
+    *,
+    payloads: bool = True,
+    decode: bool = False,
+    max_decoded_bytes: int = 64 << 20,
+) -> DataFrame:
     """A row per record of the ``.warc`` and ``.warc.gz`` files in a folder, each read as a stream.
 
     ``head`` is the text of an HTTP head or of a block of WARC fields, and the ``payload`` is the
     rest of the block as it was sent. Its size and SHA-1 are always computed; without ``payloads``
     it is null itself. A record without an identifier is given one from its file and place. A file
     that is cut short or malformed fails the job, by name.
+
+    With ``decode``, chunked and compressed payloads come back plain, and the head's fields on that
+    begin with ``X-Original-``. Size and SHA-1 remain those of what was sent. A payload that cannot
+    be decoded, or would exceed ``max_decoded_bytes``, stays as it was sent.
     """
     ship_library(spark)
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     paths = reader.load(folder).select("path")
-    return paths.mapInArrow(partial(_read_files, payloads), from_arrow_schema(_RECORDS))
+
+    def present(head: str, payload: bytes) -> tuple[str, bytes | None]:
+        if not payloads:
+            return head, None
+        return decode_message(head, payload, max_decoded_bytes) if decode else (head, payload)
+
+    return paths.mapInArrow(partial(_read_files, present), from_arrow_schema(_RECORDS))
 
 
 def _write_files(
@@ -109,13 +127,13 @@ def _write_files(
         yield pa.record_batch({"records": [written]})
 
 
-def _read_files(payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(present: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for address in (path for batch in batches for path in batch["path"].to_pylist()):
         rows, size = [], 0
         with open_file(address) as file:
             for place, (fields, block) in enumerate(_split_records(file, address)):
-                rows.append(_describe(fields, block, f"<{address}#{place}>", payloads))
-                size += len(block) + _HEADER_BYTES
+                rows.append(_describe(fields, block, f"<{address}#{place}>", present))
+                size += max(len(block), len(rows[-1]["payload"] or b"")) + _HEADER_BYTES
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                     rows, size = [], 0
@@ -144,7 +162,7 @@ def _split_records(file: io.BufferedReader, address: str) -> Iterator[tuple[dict
         yield fields, block
 
 
-def _describe(fields: dict, block: bytes, fallback_id: str, payloads: bool) -> dict:
+def _describe(fields: dict, block: bytes, fallback_id: str, present: Callable) -> dict:
     content_type = fields.get("content-type", "").lower()
     if content_type.startswith("application/http"):
         gap = _END_OF_HEAD.search(block)
@@ -153,6 +171,7 @@ def _describe(fields: dict, block: bytes, fallback_id: str, payloads: bool) -> d
         head, payload = block.rstrip(), b""
     else:
         head, payload = b"", block
+    shown_head, shown_payload = present(head.decode(errors="replace"), payload)
     return {
         "record_id": fields.get("warc-record-id") or fallback_id,
         "record_type": fields.get("warc-type", "").lower(),
@@ -161,8 +180,8 @@ def _describe(fields: dict, block: bytes, fallback_id: str, payloads: bool) -> d
         "target_uri": fields.get("warc-target-uri"),
         "date": fields.get("warc-date"),
         "declared_digest": fields.get("warc-payload-digest"),
-        "head": head.decode(errors="replace"),
+        "head": shown_head,
         "payload_bytes": len(payload),
         "payload_sha1": hashlib.sha1(payload).digest(),
-        "payload": payload if payloads else None,
+        "payload": shown_payload,
     }

@@ -9,11 +9,17 @@ from starmart.sources.tables import Tables
 
 
 def integrity_checks(warehouse: Tables) -> Iterator[Check]:
-    """Surrogate and natural keys occur once each, and every key finds its dimension row."""
-    natural_keys = {dimension.table: dimension.natural_key for dimension in star.DIMENSIONS}
-    for table, natural_key in {**natural_keys, star.FACT: "invoice_line_id"}.items():
+    """Surrogate and natural keys occur once each, and every key finds its dimension row.
+
+    The playlist tables are checked if the warehouse has them.
+    """
+    natural_keys = {item.table: item.natural_key for item in (*star.DIMENSIONS, star.PLAYLIST)}
+    natural_keys[star.FACT] = "invoice_line_id"
+    optional = (table for table in star.PLAYLIST_TABLES if table.name in warehouse)
+    for table in (*star.TABLES.values(), *optional):
         rows = warehouse[table.name]
         yield Check(table.name, "unique_key", repeated(rows, table.key))
-        yield Check(table.name, "unique_natural_key", repeated(rows, [natural_key]))
+        if table in natural_keys:
+            yield Check(table.name, "unique_natural_key", repeated(rows, [natural_keys[table]]))
         for link in table.foreign_keys:
             yield Check(table.name, f"known_{link.column}", missing_parents(warehouse, table, link))

@@ -147,7 +147,7 @@ def load_playlist_bridge(
 def verify_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check that a warehouse's keys are unique and that each one used finds its dimension row."""
     warehouse = _existing_or_loaded(spark, source_dir)
-    checks = list(integrity_checks({name: warehouse[name] for name in star.TABLES}))
+    checks = list(integrity_checks(warehouse))
     return summarise(checks, list_offenders(checks))
 
 

@@ -223,3 +223,13 @@ def test_the_bridge_follows_later_extracts_and_is_emptied_by_a_refresh(spark, wa
     assert stored_rows(warehouse.root, star.BRIDGE.name) == [(1, 1, 1.0), (1, 5, 1.0)]
     load.refresh_warehouse(shop_tables(spark, extract), warehouse, "yes")
     assert stored_rows(warehouse.root, star.BRIDGE.name) == []
+
+
+def test_verification_covers_the_bridge(spark, warehouse):
+    warehouse.append(star.PLAYLIST.table.name, frame_of(spark, star.PLAYLIST.table, [(1, 4)]))
+    warehouse.append(star.BRIDGE.name, frame_of(spark, star.BRIDGE, [(1, 1), (1, 1), (1, 77)]))
+    checks = jobs.verify_warehouse(spark, warehouse.root)
+    assert [row[:2] for row in rows_of(checks.where("not passed"))] == [
+        (star.BRIDGE.name, "known_track_key"),
+        (star.BRIDGE.name, "unique_key"),
+    ]

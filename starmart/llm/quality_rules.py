@@ -18,8 +18,11 @@ from starmart.sources.scratch import Scratch
 @dataclass(frozen=True)
 class Limits:
     """A line is boilerplate if it is in more than ``line_documents`` of a host's documents, and
-    also in more than ``line_percent`` of them. The share keeps the rule alike at every size, and
-    leaves the lines of a few near copies to deduplication.
+    also in more than ``line_percent`` of them. The share spares the short lines that recur by
+    chance as a host grows, and leaves the lines of a few near copies to deduplication.
+
+    Whatever its share, a line is boilerplate once more than ``long_line_documents`` of a host's
+    documents have it with at least ``long_line_words`` words, so a large host hides no footer.
     """
 
     line_documents: int = 3
@@ -27,6 +30,8 @@ class Limits:
     min_words: int = 10
     max_repeat_percent: int = 20
     min_remaining_percent: int = 20
+    long_line_documents: int = 20
+    long_line_words: int = 3
 
 
 def apply_quality_rules(
@@ -100,15 +105,24 @@ def _lines(text: Column) -> Column:
 def _frequent_lines(lines: DataFrame, limits: Limits) -> DataFrame:
     """The boilerplate, as a ``key`` of host and line."""
     hosts = lines.groupBy("host").agg(F.count("*").alias("host_documents"))
+    long = F.filter("lines", lambda item: item["words"] >= limits.long_line_words)["line"]
+    # Each line once per document, with those that the document has at length in front.
+    ordered = lines.select(
+        "host",
+        F.size(F.array_distinct(long)).alias("n_long"),
+        F.concat(F.array_distinct(long), F.array_except("lines.line", long)).alias("hashes"),
+    )
+    widespread = F.col("long_count") > limits.long_line_documents
+    repeated = F.col("count") > limits.line_documents
     counts = (
-        lines.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+        ordered.select("host", "n_long", F.posexplode_outer("hashes").alias("rank", "line"))
         .groupBy("host", "line")
-        .count()
-        .where(F.col("count") > limits.line_documents)
+        .agg(F.count("line").alias("count"), F.expr("count_if(rank < n_long) as long_count"))
+        .where(widespread | repeated)
     )
     frequent = 100 * F.col("count") > limits.line_percent * F.col("host_documents")
     key = F.struct("host", "line").alias("key")
-    return lookup(counts, hosts, "host", "inner").where(frequent).select(key)
+    return lookup(counts, hosts, "host", "inner").where(widespread | frequent).select(key)
 
 
 def _removals(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:

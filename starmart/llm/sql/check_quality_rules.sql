@@ -12,7 +12,8 @@ WITH texts AS (
                           '[0-9]+', '0', 'g') AS wording
     FROM (SELECT n, source, source_texts, unnest(string_split(body, chr(10))) AS line FROM numbered)
 ), judged_lines AS (
-    SELECT *, wording <> '' AND count(DISTINCT n) OVER alike > greatest(3, source_texts / 100)
+    SELECT *, wording <> '' AND (count(DISTINCT n) OVER alike > greatest(3, source_texts / 100)
+                                 OR count(DISTINCT n) FILTER (line_words >= 3) OVER alike > 20)
               AS boilerplate
     FROM lines WINDOW alike AS (PARTITION BY source, wording)
 ), line_counts AS (

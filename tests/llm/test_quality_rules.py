@@ -61,6 +61,24 @@ def test_a_line_must_also_pass_the_share_of_its_host(spark, many_partitions):
     assert found == [(extra == "on eleven",) for extra in extras]
 
 
+def test_a_long_line_goes_from_a_large_host_whatever_its_share(spark, many_partitions):
+    footer, passage, quote = "All rights reserved.", prose(10_001, 60), prose(10_002, 8)
+    # Each line is in under 1% of the host's documents. Odd spacing in one decides nothing.
+    removed = [footer] * 21 + ["Allrightsreserved"]
+    spared = [f"{quote}\n{quote}"] * 20 + ["Thank you."] * 28 + ["Thank you !"]
+    extras = removed + spared + [""] * 2950
+    bodies = [prose(n, 80) for n in range(len(extras))]
+    texts = [f"{body}\n{extra}" for body, extra in zip(bodies, extras)]
+    thin = [prose(5000 + n, 4) for n in range(21)]
+    pages = [(text, "large") for text in [*texts, *(f"{own}\n{passage}" for own in thin)]]
+    untouched = [(texts[len(removed)], "large")] * 30 + [(texts[0], "other")]
+    assert judged(spark, pages + untouched, "clean_text", "kept") == [
+        *((text, True) for text in bodies[: len(removed)] + texts[len(removed) :]),
+        *((own, False) for own in thin),
+        *((text, True) for text, _ in untouched),
+    ]
+
+
 def test_documents_left_with_too_little_are_depleted(spark):
     short, long = prose(100, 12), prose(101, 100)
     shapes = [(short, 0), (short, 9), (short, 10), (short, 50)]

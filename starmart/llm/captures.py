@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import warc
+from starmart.llm.components import smallest_reachable
 from starmart.llm.rows import one_row_per_id, store_for_join, whole_text
-from starmart.operators.joins import lookup
+from starmart.operators.frames import union_all
+from starmart.operators.joins import lookup, narrow_to
 from starmart.sources.scratch import Scratch
 
 _CONTENT_TYPES = ("response", "revisit", "resource")
@@ -58,9 +60,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A capture is named by the ``capture_id`` of its ``response``, which may also be a revisit or a
     resource. Its ``requests`` and ``metadata`` are the records that concurrent-to identifiers tie
-    to that one, in either direction and directly or through one other record, whatever files they
-    lie in. A record tied to several goes to the nearest, then to the least identifier. One tied to
-    none is a capture with a null response. Each record gains the ``status`` and ``fields`` of its
+    to that one, in either direction and through any number of others, whatever files they lie in.
+    A record tied to several goes to the nearest, then to the least identifier. Records tied only to
+    each other, or to the same absent record, are one capture with a null response, named by their
+    least identifier; so is a record alone. Each record gains the ``status`` and ``fields`` of its
     head. Records of other types are left out, repeated ones count once, and no rows give none.
     """
     wanted = F.col("record_type").isin(*_CONTENT_TYPES, "request", "metadata")
@@ -89,17 +92,41 @@ def field_value(record: Column, name: str) -> Column:
 
 
 def _capture_ids(records: DataFrame) -> DataFrame:
-    """Each ``record_id`` within two ties of a response, with that response as its ``capture``."""
+    """The ``capture`` of each ``record_id`` that has ties and is not itself a response.
+
+    Captures spread from the responses by one tie a pass. Only the ties of records that still lack
+    a capture go on to the next pass.
+    """
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    ties = named.union(named.select("other", "record_id"))
     responses = records.where(F.col("record_type").isin(*_CONTENT_TYPES))
-    found = responses.selectExpr("record_id", "0 as hops", "record_id as capture").distinct()
-    for _ in range(2):
-        beyond = found.selectExpr("record_id as other", "hops + 1 as hops", "capture")
-        offers = found.unionByName(lookup(ties, beyond, "other", "inner").drop("other"))
-        nearest = F.min(F.struct("hops", "capture")).alias("nearest")
-        found = offers.groupBy("record_id").agg(nearest).select("record_id", "nearest.*")
-    return found.drop("hops")
+    reached = responses.select("record_id").distinct().withColumn("capture", F.col("record_id"))
+    ties = _still_open(named.union(named.select("other", "record_id")), reached)
+    found, results = [], Scratch(records.sparkSession, "capture-ids")
+    with Scratch(records.sparkSession, "open-ties") as scratch:
+        while True:
+            offers = lookup(ties, reached.toDF("other", "capture"), "other", "inner")
+            least = offers.groupBy("record_id").agg(F.min("capture").alias("capture"))
+            reached, gained = results.store_measured(least, records=F.count("*"))
+            if not gained["records"]:
+                return union_all([*found, results.store(_least_tied(records, ties, scratch))])
+            found.append(reached)
+            ties, left = scratch.store_measured(_still_open(ties, reached), ties=F.count("*"))
+            if not left["ties"]:
+                return union_all(found)
+
+
+def _still_open(ties: DataFrame, reached: DataFrame) -> DataFrame:
+    return lookup(ties, reached, "record_id").where("capture is null").drop("capture")
+
+
+def _least_tied(records: DataFrame, ties: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each tied ``record_id`` with the least that it reaches. Absent ones link, but never name."""
+    groups = smallest_reachable(ties, scratch).toDF("record_id", "group")
+    tied = narrow_to(records.select("record_id").distinct(), ties, "record_id")
+    members = lookup(tied, groups, "record_id")
+    members = scratch.store(members.withColumn("group", F.coalesce("group", "record_id")))
+    names = members.groupBy("group").agg(F.min("record_id").alias("capture"))
+    return lookup(members, names, "group").select("record_id", "capture")
 
 
 def _with_parsed_head(record: Column) -> Column:

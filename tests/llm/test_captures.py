@@ -104,6 +104,36 @@ def test_ties_are_followed_in_either_direction_and_across_files(spark, tmp_path)
     ]
 
 
+def assembled_ids(spark, folder, records: list[tuple]) -> list[tuple]:
+    (folder / "all.warc").write_bytes(b"".join(made_up_record(*r) for r in records))
+    captures = assemble_captures(warc.read_records(spark, str(folder)))
+    parts = (f"{part}.record_id" for part in ("response", "requests", "metadata"))
+    return rows_of(captures, "capture_id", *parts)
+
+
+def test_ties_are_followed_to_the_nearest_response_however_far(spark, tmp_path):
+    chain = ["a", *(f"m{n}" for n in range(1, 8))]
+    records = [("metadata", name, before) for before, name in zip(chain, chain[1:])]
+    records += [("response", "a"), ("response", "b", "m7"), ("request", "r", "m5")]
+    assert assembled_ids(spark, tmp_path, records) == [
+        ("<a>", "<a>", [], ["<m1>", "<m2>", "<m3>", "<m4>"]),
+        ("<b>", "<b>", ["<r>"], ["<m5>", "<m6>", "<m7>"]),
+    ]
+
+
+def test_records_without_a_response_gather_under_their_least_identifier(spark, tmp_path):
+    records = [("request", "p2"), ("metadata", "p1", "p2"), ("request", "self", "self")]
+    records += [("request", "q1", "absent"), ("metadata", "q2", "absent"), ("request", "alone")]
+    records += [("request", "r1", "r3"), ("metadata", "r2", "r1"), ("metadata", "r3", "r2")]
+    assert assembled_ids(spark, tmp_path, records) == [
+        ("<alone>", None, ["<alone>"], []),
+        ("<p1>", None, ["<p2>"], ["<p1>"]),
+        ("<q1>", None, ["<q1>"], ["<q2>"]),
+        ("<r1>", None, ["<r1>"], ["<r2>", "<r3>"]),
+        ("<self>", None, ["<self>"], []),
+    ]
+
+
 def test_repeats_of_a_record_are_combined_in_each_task(spark, many_partitions, tmp_path):
     capture = made_up_record("response", "a", block=b"body") + made_up_record("request", "a1", "a")
     for number in range(4):

@@ -2,15 +2,17 @@
 
 All columns form one sheet, unless the caller has them dealt, in name order, to sheets of a given
 width: a large catalogue gives more columns than any reader can hold. Every sheet has a row for each
-day of the cube, in one file per year: ``sheet=<n>/year=<year>/*.csv``. A column is headed by its
-three names as a JSON array, since names may contain any separator. Empty cells are 0.
+day of the cube, in ``sheet=<n>/year=<year>/*.csv``. A file holds a header and a range of at most 31
+days in order; the names of the files tell no order. A column is headed by its three names as a JSON
+array, since names may contain any separator. Empty cells are 0.
 
-Only filled cells are shuffled. The zeros arise as the lines are written.
+Cells and labels are first joined within blocks of columns, and lines are built from those blocks.
+The zeros outside a block's filled cells are not shuffled; they arise as the lines are written.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import money_total, or_zero
@@ -24,6 +26,9 @@ from starmart.sources.tables import TableFolder
 
 # The lines are complete CSV already, so the writer must pass them through.
 _VERBATIM = {"sep": "\x1f", "quote": "", "ignoreTrailingWhiteSpace": "false"}
+# A header is about as long as a month of rows, so shorter ranges would hardly shorten a task.
+_FILE_DAYS = 31
+_BLOCK_COLUMNS = 1024
 
 
 def export_wide(cube: DataFrame, target: TableFolder, sheet_width: int | None = None) -> DataFrame:
@@ -42,54 +47,70 @@ def export_wide(cube: DataFrame, target: TableFolder, sheet_width: int | None =
             f"column_no div {sheet_width:d} as sheet",
             f"int(column_no % {sheet_width:d}) as place",
         )
-        rows = _sparse_rows(cube, columns, math.ceil(column_count / sheet_width))
+        rows = _rows(cube, columns, math.ceil(column_count / sheet_width))
         width = F.least(F.lit(sheet_width), column_count - F.col("sheet") * sheet_width)
-        lines = rows.select("sheet", "year", _line(width).alias("line"))
+        line = F.concat("text", F.repeat(F.lit(",0"), (width - 1 - F.col("last")).cast("int")))
+        lines = rows.select("sheet", "year", line.alias("line"))
         writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        # Only a year's last range is short, so a task with several starts a file at each header.
+        writer = writer.option("maxRecordsPerFile", _FILE_DAYS + 1)
         writer.partitionBy("sheet", "year").options(**_VERBATIM).csv(folder)
     return _summarise(target.spark, folder)
 
 
-def _sparse_rows(cube: DataFrame, columns: DataFrame, sheets: int) -> DataFrame:
-    """The rows of all files in order, each with its filled ``cells``. A header has no day."""
-    amount = F.struct("place", F.col("total_amount").cast("string").alias("text"))
-    filled = lookup(cube, columns, "names").select("sheet", *CALENDAR, amount.alias("cell"))
+def _rows(cube: DataFrame, columns: DataFrame, sheets: int) -> DataFrame:
+    """The rows of all files in order, as ``text`` up to the ``last`` filled place.
 
-    days = cube.select(*CALENDAR).distinct().withColumn("sheets", F.lit(sheets))
-    every_row = expand(days, "sheets", "sheet").drop("sheets")
+    A header has no day, and so comes first in its ``range`` of days.
+    """
+    day_no = F.row_number().over(Window.partitionBy("sale_year").orderBy(*CALENDAR[1:])) - 1
+    days = cube.select(*CALENDAR).distinct().withColumn("range", F.floor(day_no / _FILE_DAYS))
+    every_row = expand(days.withColumn("sheets", F.lit(sheets)), "sheets", "sheet")
+    row_key = ["sheet", "range", *CALENDAR]
+    dates = every_row.select(*row_key, *_piece(F.lit(-1), F.concat_ws(",", *CALENDAR)))
+
+    amount = F.col("total_amount").cast("string")
+    filled = _blocks(lookup(cube, columns, "names"), amount, *CALENDAR).join(days, CALENDAR)
 
     quoted = F.format_string('"%s"', F.replace(F.to_json("names"), F.lit('"'), F.lit('""')))
-    labels = columns.select("sheet", F.struct("place", quoted.alias("text")).alias("cell"))
-    years = cube.agg(F.collect_set("sale_year")).first()[0]
-    headers = labels.withColumn("sale_year", F.explode(F.lit(years).cast("array<int>")))
-
-    rows = (
-        filled.unionByName(every_row, allowMissingColumns=True)
-        .unionByName(headers, allowMissingColumns=True)
-        .groupBy("sheet", *CALENDAR)
-        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-        .withColumn("year", F.col("sale_year"))
-    )
-    return spread(rows, "sheet", "year").sortWithinPartitions("sheet", "year", *CALENDAR[1:])
+    label = F.concat_ws(",", F.when(F.col("place") == 0, ",".join(CALENDAR)), quoted)
+    ranges = days.agg(F.to_json(F.collect_set(F.struct("sale_year", "range")))).first()[0]
+    each_range = F.from_json(F.lit(ranges), "array<struct<sale_year int, range bigint>>")
+    headers = _blocks(columns, label).select("*", F.inline(each_range))
+
+    pieces = dates.unionByName(filled).unionByName(headers, allowMissingColumns=True)
+    rows = _merge(spread(pieces, "sheet", "sale_year", "range"), *row_key)
+    rows = rows.withColumn("year", F.col("sale_year"))
+    return rows.sortWithinPartitions("sheet", "year", "range", *CALENDAR[1:])
+
+
+def _piece(place: Column, text: Column) -> tuple[Column, ...]:
+    """One field as a piece of a line: the ``text`` of its ``first`` to its ``last`` place."""
+    return place.alias("first"), place.alias("last"), text.alias("text")
+
 
+def _blocks(fields: DataFrame, text: Column, *row_key: str) -> DataFrame:
+    """One piece for each block of columns in which a row has any fields."""
+    key = ["sheet", *row_key, "block"]
+    placed = fields.withColumn("block", F.floor(F.col("place") / _BLOCK_COLUMNS))
+    pieces = placed.select(*key, *_piece(F.col("place"), text))
+    return _merge(spread(pieces, *key), *key).drop("block")
 
-def _line(width: Column) -> Column:
-    """A sparse row as text: its calendar columns, then ``width`` fields with 0 in the gaps."""
-    cells = F.col("cells")
 
-    def zeros_between(previous: Column, place: Column) -> Column:
-        gap = place - F.coalesce(previous["place"], F.lit(-1)) - 1
-        return F.repeat(F.lit(",0"), gap.cast("int"))
+def _merge(pieces: DataFrame, *key: str) -> DataFrame:
+    """Join the pieces that share a key into one, with 0 in the places between them."""
 
-    def up_to(cell: Column, index: Column) -> Column:
-        zeros = zeros_between(F.get(cells, index - 1), cell["place"])
-        return F.concat(zeros, F.lit(","), cell["text"])
+    def after_gap(piece: Column, index: Column) -> Column:
+        gap = or_zero(piece["first"] - F.get("pieces", index - 1)["last"] - 1)
+        return F.concat(F.repeat(F.lit("0,"), gap.cast("int")), piece["text"])
 
-    return F.concat(
-        F.when(F.isnull("sale_day"), ",".join(CALENDAR)).otherwise(F.concat_ws(",", *CALENDAR)),
-        F.array_join(F.transform(cells, up_to), ""),
-        zeros_between(F.try_element_at(cells, F.lit(-1)), width),
+    merged = pieces.groupBy(*key).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sort_array(F.collect_list(F.struct("first", "last", "text"))).alias("pieces"),
     )
+    text = F.array_join(F.transform("pieces", after_gap), ",")
+    return merged.select(*key, "first", "last", text.alias("text"))
 
 
 def _summarise(spark: SparkSession, folder: str) -> DataFrame:

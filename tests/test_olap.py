@@ -2,7 +2,7 @@ import csv
 import json
 import logging
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -200,6 +200,29 @@ def test_the_wide_export_holds_the_whole_cube(spark, awkward_dir, tmp_path, shee
     assert sorted(exported) == sorted(expected)
 
 
+def test_the_wide_export_deals_a_year_to_several_tasks(spark, tmp_path):
+    dates = [date(2023, 1, 1) + timedelta(n) for n in range(365)]
+    days = [(day.year, (day.month + 2) // 3, day.month, day.day) for day in dates]
+    names = [("Rock", "MP3", f"{n:04}") for n in range(2500)]
+    filled = {(days[n % 364], name): Decimal(n + 1) for n, name in enumerate(names)}
+    filled |= {(days[-1], names[n]): Decimal(-1) for n in (1023, 2048)}
+    types = [f"{name} int" for name in cube.CALENDAR] + [f"{name} string" for name in cube.MEMBERS]
+    schema = ", ".join([*types, "total_amount decimal(20,2)"])
+    cells = frame_of(spark, schema, [(*day, *name, n) for (day, name), n in filled.items()])
+    wide_export.export_wide(cells, output_tables(spark, str(tmp_path)))
+
+    paths, ranges = list(tmp_path.glob("sales_cube.csv/sheet=0/year=2023/*.csv")), []
+    assert len({path.name.split("-")[1] for path in paths}) > 1
+    for path in paths:
+        header, *rows = csv.reader(path.read_text().splitlines())
+        assert header[:4] == cube.CALENDAR
+        assert [tuple(json.loads(label)) for label in header[4:]] == names
+        ranges.append([tuple(map(int, row[:4])) for row in rows])
+        for day, row in zip(ranges[-1], rows):
+            assert list(map(Decimal, row[4:])) == [filled.get((day, name), 0) for name in names]
+    assert sorted(ranges) == [days[start : start + 31] for start in range(0, 365, 31)]
+
+
 def test_summary_merges_each_batch_once(spark, tmp_path):
     def merge(batch_no, *sales):
         columns = "sale_year int, sale_quarter int, genre_name string, artist_name string"

@@ -168,18 +168,20 @@ def export_cube_wide_csv(
     source_dir: str,
     *,
     sheet_width: int | None = None,
+    compression: str | None = None,
     target_dir: str | None = None,
 ) -> DataFrame:
     """Export the whole cube as CSV, with a column per genre, media type and artist.
 
     With ``sheet_width``, the columns are dealt to sheets of that many; 16380 fit a spreadsheet.
+    A cube with more than that is gzipped, unless ``compression`` names another codec or ``none``.
     Returns what the files hold for each day: columns, filled cells and their total.
     """
     target = output_tables(spark, target_dir)
     cells = _stored_cube(spark, source_dir)
     if cells is None:
         cells = build_sales_cube(spark, source_dir, target_dir=target.root)
-    return wide_export.export_wide(cells, target, sheet_width)
+    return wide_export.export_wide(cells, target, sheet_width, compression)
 
 
 def _star_for(

@@ -6,6 +6,9 @@ day of the cube, in ``sheet=<n>/year=<year>/*.csv``. A file holds a header and a
 days in order; the names of the files tell no order. A column is headed by its three names as a JSON
 array, since names may contain any separator. Empty cells are 0.
 
+Zeros and repeated headers make up nearly all of a wide export, so one with more columns than a
+spreadsheet holds is written as ``*.csv.gz``, unless the caller names another compression.
+
 Cells and labels are first joined within blocks of columns, and lines are built from those blocks.
 The zeros outside a block's filled cells are not shuffled; they arise as the lines are written.
 """
@@ -29,9 +32,15 @@ _VERBATIM = {"sep": "\x1f", "quote": "", "ignoreTrailingWhiteSpace": "false"}
 # A header is about as long as a month of rows, so shorter ranges would hardly shorten a task.
 _FILE_DAYS = 31
 _BLOCK_COLUMNS = 1024
+_SPREADSHEET_COLUMNS = 16_384
 
 
-def export_wide(cube: DataFrame, target: TableFolder, sheet_width: int | None = None) -> DataFrame:
+def export_wide(
+    cube: DataFrame,
+    target: TableFolder,
+    sheet_width: int | None = None,
+    compression: str | None = None,
+) -> DataFrame:
     """Create or replace the export ``sales_cube.csv`` from the stored cube.
 
     Returns what the files hold for each day: its columns, its filled cells and their total.
@@ -54,6 +63,8 @@ def export_wide(cube: DataFrame, target: TableFolder, sheet_width: int | None =
         writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
         # Only a year's last range is short, so a task with several starts a file at each header.
         writer = writer.option("maxRecordsPerFile", _FILE_DAYS + 1)
+        is_wide = len(CALENDAR) + column_count > _SPREADSHEET_COLUMNS
+        writer = writer.option("compression", compression or ("gzip" if is_wide else "none"))
         writer.partitionBy("sheet", "year").options(**_VERBATIM).csv(folder)
     return _summarise(target.spark, folder)
 

@@ -1,4 +1,5 @@
 import csv
+import gzip
 import json
 import logging
 import re
@@ -223,6 +224,27 @@ def test_the_wide_export_deals_a_year_to_several_tasks(spark, tmp_path):
     assert sorted(ranges) == [days[start : start + 31] for start in range(0, 365, 31)]
 
 
+@pytest.mark.parametrize(("compression", "suffix"), [(None, "csv.gz"), ("none", "csv")])
+def test_an_export_wider_than_a_spreadsheet_is_compressed(spark, tmp_path, compression, suffix):
+    width = 17_000
+    cells = spark.range(width).selectExpr(
+        *("2023 as sale_year", "1 as sale_quarter", "1 as sale_month"),
+        "int(id % 2 + 1) as sale_day",
+        *("'Rock' as genre_name", "'MP3' as media_type_name"),
+        "format_string('%05d', id) as artist_name",
+        "cast(id + 1 as decimal(20,2)) as total_amount",
+    )
+    days = wide_export.export_wide(cells, output_tables(spark, str(tmp_path)), None, compression)
+    assert rows_of(days, "column_count", "filled_cells") == [(width, width // 2)] * 2
+
+    (path,) = tmp_path.glob(f"sales_cube.csv/sheet=0/year=2023/*.{suffix}")
+    with (open if compression else gzip.open)(path, "rt", newline="") as file:
+        header, *rows = csv.reader(file)
+    assert [json.loads(label)[2] for label in header[4:]] == [f"{n:05}" for n in range(width)]
+    expected = [[n + 1 if n % 2 == day else 0 for n in range(width)] for day in (0, 1)]
+    assert [list(map(Decimal, row[4:])) for row in rows] == expected
+
+
 def test_summary_merges_each_batch_once(spark, tmp_path):
     def merge(batch_no, *sales):
         columns = "sale_year int, sale_quarter int, genre_name string, artist_name string"

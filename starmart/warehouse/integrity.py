@@ -3,7 +3,8 @@
 from collections.abc import Iterator
 
 from starmart.model import star
-from starmart.quality.findings import missing_parents, repeated
+from starmart.operators.repeats import repeated
+from starmart.quality.findings import missing_parents
 from starmart.quality.verify import Check
 from starmart.sources.tables import Tables
 

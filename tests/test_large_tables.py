@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from starmart.model import shop
 from starmart.operators import frames, repeats
-from tests.support import executed_plan, rows_of
+from starmart.quality import findings
+from tests.support import executed_plan, frame_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -23,3 +25,18 @@ def test_repeats_are_counted_in_tasks_sized_by_rows(spark, monkeypatch):
     assert int(tasks) >= 100
     kept = repeats.without_singles(rows, ["key"]).selectExpr("spark_partition_id() as task")
     assert max(size for _, size in kept.groupBy("task").count().collect()) < 200_000
+
+
+@pytest.mark.parametrize(("most_ids", "shuffled"), [(3, False), (2, True)])
+def test_orphans_are_found_without_shuffling_the_rows_if_few_ids_are_missing(
+    spark, many_partitions, monkeypatch, most_ids, shuffled
+):
+    monkeypatch.setattr(findings, "BROADCAST_IDS", most_ids)
+    albums = [*((n, "Debut", n) for n in range(30)), (29, "Again", 29), (30, "Nobody's", None)]
+    source = {
+        "album": frame_of(spark, shop.ALBUM, albums),
+        "artist": frame_of(spark, shop.ARTIST, [(n % 27,) for n in range(40)]),
+    }
+    orphans = findings.orphan_rows(source, shop.ALBUM, shop.ALBUM.foreign_keys)
+    assert rows_of(orphans, "album_id", "missing_ids") == [(n, str(n)) for n in (27, 28, 29, 29)]
+    assert ("BroadcastHashJoin" not in executed_plan(orphans)) is shuffled

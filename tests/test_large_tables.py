@@ -1,13 +1,19 @@
 """The plans for tables that fill several tasks, tried with tasks of a few rows."""
 
 import re
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
-from starmart.model import shop
+from starmart.model import shop, star
 from starmart.operators import frames, repeats
+from starmart.plans.star import first_keys
 from starmart.quality import findings
-from tests.support import executed_plan, frame_of, rows_of
+from starmart.sources.scratch import Scratch
+from starmart.sources.tables import shop_tables, warehouse_tables
+from starmart.warehouse import load
+from tests.support import executed_plan, frame_of, query_rows, rows_of, write_extract
 
 
 @pytest.fixture(autouse=True)
@@ -40,3 +46,46 @@ def test_orphans_are_found_without_shuffling_the_rows_if_few_ids_are_missing(
     orphans = findings.orphan_rows(source, shop.ALBUM, shop.ALBUM.foreign_keys)
     assert rows_of(orphans, "album_id", "missing_ids") == [(n, str(n)) for n in (27, 28, 29, 29)]
     assert ("BroadcastHashJoin" not in executed_plan(orphans)) is shuffled
+
+
+@pytest.fixture(scope="module")
+def shop_dir(tmp_path_factory):
+    """Tracks, customers and invoices in two versions, copies of lines, and orphans."""
+    ids = list(enumerate([*range(24), 3, 4]))
+    lines = [(n, n % 25, n % 26, Decimal("1.50"), n % 3) for n in range(170)]
+    rows = {
+        "artist": [(1, "Duo")],
+        "album": [(1, "Debut", 1)],
+        "genre": [(0, "Rock"), (1, "Jazz")],
+        "media_type": [(1, "Tape")],
+        "track": [(n, f"Take {99 - row}", 1, 1, row % 3) for row, n in ids],
+        "store_customer": [{"customer_id": n, "country": str(row % 4)} for row, n in ids],
+        "store_customer_next": [{"customer_id": n + 1, "country": str(n % 3)} for _, n in ids],
+        "invoice": [(n, 24 - row, datetime(2021 + n % 4, 1 + n % 7, 5)) for row, n in ids],
+        "invoice_line": lines + lines[:9],
+    }
+    return write_extract(tmp_path_factory.mktemp("shop"), rows)
+
+
+def test_a_large_later_load_compares_its_lines_with_the_fact_once(spark, shop_dir, request):
+    source, warehouse = shop_tables(spark, shop_dir), warehouse_tables(spark)
+    lines = source["invoice_line"]
+    orders, tracks = load.fact_lookups(source, {star.DATE: first_keys(source, star.DATE)})
+    empty = load.stored_count(warehouse, star.FACT)
+    first = load.add_sales(warehouse, empty, lines.where("quantity = 1"), orders, tracks)
+
+    plans = request.getfixturevalue("stored_plans")
+    load.add_sales(warehouse, first, lines, orders, tracks)
+    expected = sorted(query_rows(shop_dir, "SELECT invoice_line_id FROM unnumbered_fact"))
+    assert rows_of(warehouse["fact_sales"], "invoice_line_id") == expected
+    assert len(re.findall(r"Join \[invoice_line_id", plans[-1])) == 1
+
+
+@pytest.mark.parametrize("most_ids", [1, 2])
+def test_each_id_is_kept_once_however_many_repeat(spark, monkeypatch, most_ids):
+    monkeypatch.setattr(repeats, "BROADCAST_IDS", most_ids)
+    rows = frame_of(spark, "id bigint", zip([*range(30), 7, 7, None, None]))
+    with Scratch(spark, "repeats") as scratch:
+        flagged = repeats.flag_repeats(rows, "id", scratch)
+        once = repeats.reduce_repeats(flagged, lambda copies: copies.distinct())
+        assert rows_of(once) == list(zip([*range(30), None]))

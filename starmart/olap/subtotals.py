@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import money_total
 from starmart.functions.rows import any_of, first_label
 from starmart.olap.cube import cube_sales
+from starmart.operators.frames import spread
 from starmart.plans.star import Star
 
 _PERIODS = ["sale_year", "sale_quarter", "sale_month"]
@@ -27,11 +28,16 @@ def subtotals(star: Star) -> DataFrame:
         money_total("total_amount").alias("total_amount"),
         F.sum("line_count").alias("line_count"),
     ]
-    cells = (
-        cube_sales(star, *_CELL, "customer_key", "total_amount")
+    sales = cube_sales(star, *_CELL, "customer_key", "total_amount")
+    # Sales arrive by track, so summing before the shuffle would keep nearly every one in memory.
+    purchases = (
+        spread(sales, *_CELL, "customer_key")
         .withColumn("line_count", F.lit(1))
         .groupBy(*_CELL, "customer_key")
         .agg(*sums)
+    )
+    cells = (
+        spread(purchases, "customer_key")
         .withColumns({name: _opens(level) for name, level in firsts.items()})
         .groupBy(*_CELL)
         .agg(*sums, *(F.count_if(name).alias(name) for name in firsts))

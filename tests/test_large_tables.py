@@ -7,13 +7,21 @@ from decimal import Decimal
 import pytest
 
 from starmart.model import shop, star
+from starmart.olap.jobs import cube_subtotals
 from starmart.operators import frames, repeats
 from starmart.plans.star import first_keys
 from starmart.quality import findings
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import shop_tables, warehouse_tables
 from starmart.warehouse import load
-from tests.support import executed_plan, frame_of, query_rows, rows_of, write_extract
+from tests.support import (
+    assert_matches_sql,
+    executed_plan,
+    frame_of,
+    query_rows,
+    rows_of,
+    write_extract,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -89,3 +97,10 @@ def test_each_id_is_kept_once_however_many_repeat(spark, monkeypatch, most_ids):
         flagged = repeats.flag_repeats(rows, "id", scratch)
         once = repeats.reduce_repeats(flagged, lambda copies: copies.distinct())
         assert rows_of(once) == list(zip([*range(30), None]))
+
+
+def test_subtotals_neither_sort_nor_sum_the_lines_of_a_track(spark, many_partitions, shop_dir):
+    totals = cube_subtotals(spark, shop_dir)
+    assert_matches_sql(totals, cube_subtotals, shop_dir)
+    above_join, _ = executed_plan(totals).split("ShuffledHashJoin [track_id")
+    assert "Aggregate" not in above_join.rsplit("Exchange", 1)[1]

@@ -104,3 +104,21 @@ def test_subtotals_neither_sort_nor_sum_the_lines_of_a_track(spark, many_partiti
     assert_matches_sql(totals, cube_subtotals, shop_dir)
     above_join, _ = executed_plan(totals).split("ShuffledHashJoin [track_id")
     assert "Aggregate" not in above_join.rsplit("Exchange", 1)[1]
+
+
+def test_texts_with_the_same_hash_are_still_told_apart(spark):
+    # The hash skips nulls, so the last two rows share theirs.
+    rows = [*((str(n % 28), None) for n in range(30)), ("moved", None), (None, "moved")]
+    found = repeats.repeated_texts(frame_of(spark, "a string, b string", rows), ["a", "b"])
+    assert rows_of(found) == [("0", None, 2), ("1", None, 2)]
+
+
+def test_dense_scratch_tables_hold_the_same_keys_in_far_less_space(spark):
+    keys, sizes = spark.range(0, 50_000, numPartitions=1), []
+    for dense in (False, True):
+        with Scratch(spark, "keys", dense) as scratch:
+            stored = scratch.store(keys)
+            assert frames.same_rows(stored, keys)
+            files = spark.read.format("binaryFile").load(stored.inputFiles())
+            sizes.append(files.first()["length"])
+    assert sizes[1] * 10 < sizes[0]

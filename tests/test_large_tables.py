@@ -9,11 +9,12 @@ import pytest
 from starmart.model import shop, star
 from starmart.olap.jobs import cube_subtotals
 from starmart.operators import frames, repeats
+from starmart.operators.dedupe import least_rows
 from starmart.plans.star import first_keys
 from starmart.quality import findings
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import shop_tables, warehouse_tables
-from starmart.warehouse import load
+from starmart.warehouse import jobs, load
 from tests.support import (
     assert_matches_sql,
     executed_plan,
@@ -122,3 +123,16 @@ def test_dense_scratch_tables_hold_the_same_keys_in_far_less_space(spark):
             files = spark.read.format("binaryFile").load(stored.inputFiles())
             sizes.append(files.first()["length"])
     assert sizes[1] * 10 < sizes[0]
+
+
+def test_only_the_versions_of_repeated_ids_are_shuffled(spark, shop_dir):
+    source = shop_tables(spark, shop_dir)
+    with Scratch(spark, "repeats") as scratch:
+        tracks = least_rows(load.with_repeats_flagged(source, scratch)["track"], shop.TRACK)
+        assert rows_of(tracks) == rows_of(least_rows(source["track"], shop.TRACK))
+        assert "Exchange" not in executed_plan(tracks).split("FileScan")[0]
+
+
+def test_a_large_refresh_matches_its_sql(spark, shop_dir):
+    job = jobs.warehouse_full_refresh
+    assert_matches_sql(job(spark, shop_dir), job, shop_dir)

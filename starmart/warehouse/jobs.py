@@ -277,16 +277,12 @@ def sales_by_historic_region(
         spark, source_dir, first_day=first_day, later_day=later_day
     )
     source = shop_tables(spark, source_dir).checked([shop.INVOICE_LINE, shop.INVOICE, shop.TRACK])
-    daily = (
-        SourceStar({**source, shop.CUSTOMER.name: history})
-        .sales("customer_id", "sale_date", "total_amount")
-        .groupBy("customer_id", "sale_date")
-        .agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
-    )
-    located = changes.as_of(daily, "sale_date", history, star.CUSTOMER, ["country"])
-    year, region = F.year("sale_date").alias("sale_year"), F.col("country").alias("region")
-    return located.groupBy(year, region).agg(
-        F.sum("lines").alias("line_count"), money_total("amount").alias("total_amount")
+    extract = SourceStar({**source, shop.CUSTOMER.name: history})
+    orders = extract.orders("customer_id", "sale_date")
+    located = changes.as_of(orders, "sale_date", history, star.CUSTOMER, ["country"])
+    sales = extract.sales_of(located, "sale_year", "country", "total_amount")
+    return sales.groupBy("sale_year", F.col("country").alias("region")).agg(
+        F.count("*").alias("line_count"), money_total("total_amount").alias("total_amount")
     )
 
 

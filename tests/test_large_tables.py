@@ -136,3 +136,9 @@ def test_only_the_versions_of_repeated_ids_are_shuffled(spark, shop_dir):
 def test_a_large_refresh_matches_its_sql(spark, shop_dir):
     job = jobs.warehouse_full_refresh
     assert_matches_sql(job(spark, shop_dir), job, shop_dir)
+
+
+def test_historic_regions_keep_no_sum_per_customer_and_day(spark, shop_dir):
+    totals = jobs.sales_by_historic_region(spark, shop_dir)
+    assert_matches_sql(totals, jobs.sales_by_historic_region, shop_dir)
+    assert not re.search(r"Aggregate\(keys=\[customer_id\S+ sale_date", executed_plan(totals))

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from starmart.cleansing.jobs import cleanse_source_database
 from starmart.model import shop, star
 from starmart.olap.jobs import cube_subtotals
 from starmart.operators import frames, repeats
@@ -151,3 +152,9 @@ def test_a_backfill_joins_only_the_sales_that_lack_a_key(spark, many_partitions)
     mended = backfill.fill_keys(sales, fills)
     assert rows_of(mended) == [(0, 0, 0, 0, 0), (1, 9, 9, 9, 9), (2, 2, 2, 2, 2)]
     assert "Exchange" not in executed_plan(mended).split("Range")[0]
+
+
+def test_cleansing_finds_repeats_by_their_ids_alone(spark, shop_dir, stored_plans):
+    assert_matches_sql(cleanse_source_database(spark, shop_dir), cleanse_source_database, shop_dir)
+    scanned = set(re.findall(r"FileScan parquet \[(\w+)#\d+L]", "".join(stored_plans)))
+    assert scanned == {"track_id", "customer_id", "invoice_id", "invoice_line_id"}

@@ -158,3 +158,11 @@ def test_cleansing_finds_repeats_by_their_ids_alone(spark, shop_dir, stored_plan
     assert_matches_sql(cleanse_source_database(spark, shop_dir), cleanse_source_database, shop_dir)
     scanned = set(re.findall(r"FileScan parquet \[(\w+)#\d+L]", "".join(stored_plans)))
     assert scanned == {"track_id", "customer_id", "invoice_id", "invoice_line_id"}
+
+
+def test_versions_are_counted_only_for_repeated_keys(spark):
+    rows = [*((n % 28, "Duo") for n in range(30)), (1, None), (None, "Duo"), (None, "duo")]
+    keys = findings.repeated_keys(frame_of(spark, shop.ARTIST, rows), shop.ARTIST)
+    expected = [(0, 2, 1), (1, 3, 2), (None, 2, 2)]
+    assert rows_of(keys, "row_id", "row_count", "version_count") == expected
+    assert re.search(r"(?s)HashAggregate.*Window.*REPARTITION_BY_NUM", executed_plan(keys))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.concurrency import run_together
 from starmart.functions.dates import date_parts
 from starmart.model import star
+from starmart.sources.scratch import Scratch
 from starmart.sources.tables import TableFolder, Tables, output_tables
 from starmart.sources.versions import VersionedTable
 from starmart.streaming.deliveries import first_deliveries, start_batches, with_tallies
@@ -29,15 +30,18 @@ class FactStream:
 
     def prepare(self, source: Tables) -> None:
         """Load the dimensions, and store the keys of every invoice and track for the batches."""
-        load.load_dimensions(source, self._warehouse, star.DIMENSIONS)
-        self._warehouse.ensure(star.FACT.name)
-        key_maps = {item: load.stored_keys(self._warehouse, item) for item in star.FACT_DIMENSIONS}
-        orders, tracks = load.fact_lookups(source, key_maps)
-        run_together(
-            self._warehouse.spark,
-            lambda: self._lookups.replace("orders", orders),
-            lambda: self._lookups.replace("tracks", tracks),
-        )
+        warehouse = self._warehouse
+        with Scratch(warehouse.spark, "load") as scratch:
+            source = load.with_repeats_flagged(source, scratch)
+            load.load_dimensions(source, warehouse, star.DIMENSIONS)
+            warehouse.ensure(star.FACT.name)
+            key_maps = {item: load.stored_keys(warehouse, item) for item in star.FACT_DIMENSIONS}
+            orders, tracks = load.fact_lookups(source, key_maps)
+            run_together(
+                warehouse.spark,
+                lambda: self._lookups.replace("orders", orders),
+                lambda: self._lookups.replace("tracks", tracks),
+            )
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume loading, after ``prepare``."""

@@ -15,6 +15,8 @@ from starmart.plans.star import first_keys
 from starmart.quality import findings
 from starmart.sources.scratch import Scratch
 from starmart.sources.tables import shop_tables, warehouse_tables
+from starmart.streaming.deliveries import read_deliveries
+from starmart.streaming.loads import FactStream
 from starmart.warehouse import backfill, jobs, load
 from tests.support import (
     assert_matches_sql,
@@ -166,3 +168,15 @@ def test_versions_are_counted_only_for_repeated_keys(spark):
     expected = [(0, 2, 1), (1, 3, 2), (None, 2, 2)]
     assert rows_of(keys, "row_id", "row_count", "version_count") == expected
     assert re.search(r"(?s)HashAggregate.*Window.*REPARTITION_BY_NUM", executed_plan(keys))
+
+
+def test_a_large_batch_meets_the_tracks_once(spark, shop_dir, tmp_path, request):
+    source, stream = shop_tables(spark, shop_dir), FactStream(warehouse_tables(spark))
+    stream.prepare(source)
+    source["invoice_line"].write.parquet(landing := f"{tmp_path}/lines")
+
+    plans = request.getfixturevalue("stored_plans")
+    stream.start(read_deliveries(spark, shop.INVOICE_LINE, landing)).awaitTermination()
+    expected = query_rows(shop_dir, "FROM unnumbered_fact ORDER BY invoice_line_id")
+    assert rows_of(stream.result().drop("sales_key")) == expected
+    assert len(re.findall(r"Join \[track_id", plans[-1])) == 1

@@ -90,7 +90,8 @@ def test_a_large_later_load_compares_its_lines_with_the_fact_once(spark, shop_di
     load.add_sales(warehouse, first, lines, orders, tracks)
     expected = sorted(query_rows(shop_dir, "SELECT invoice_line_id FROM unnumbered_fact"))
     assert rows_of(warehouse["fact_sales"], "invoice_line_id") == expected
-    assert len(re.findall(r"Join \[invoice_line_id", plans[-1])) == 1
+    assert len(re.findall(r"FileScan parquet \[invoice_line_id#\d+L,sale_year", plans[-1])) == 1
+    assert not re.search(r"Join \[invoice_line_id.*LeftSemi", plans[-1])
 
 
 @pytest.mark.parametrize("most_ids", [1, 2])

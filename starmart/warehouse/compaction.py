@@ -1,14 +1,16 @@
 """Merging the small files that many loads leave in the fact."""
 
 import math
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_each
-from starmart.functions.numbers import money_total
+from starmart.functions.numbers import money_total, or_zero
 from starmart.model.star import FACT
-from starmart.operators.frames import records_frame
+from starmart.operators.frames import empty_frame, records_frame, union_all
 from starmart.sources.partitions import footprints, partition_name
 from starmart.sources.tables import TableFolder
 from starmart.warehouse.rewrite import YEAR, in_years, rewrite_years
@@ -16,6 +18,15 @@ from starmart.warehouse.rewrite import YEAR, in_years, rewrite_years
 TARGET_BYTES = 128 * 1024 * 1024
 
 _FILE_FIGURES = ("files_before", "files_after", "bytes_before")
+_LINE_ID = "invoice_line_id"
+_LOWEST_ID = -(2**63)
+
+# Parquet keeps the least and the greatest value of every page, by default of this many rows.
+_PAGE_ROWS = 20_000
+# The scan of a range opens all files of the year, and reads every page that may hold its ids. With
+# more scans than this, or more reads of the average row, one shuffle serves better.
+_MOST_SCANS = 32
+_MOST_READS = 2
 
 
 def compact_fact(warehouse: TableFolder, target_bytes: int = TARGET_BYTES) -> DataFrame:
@@ -52,6 +63,51 @@ def compact_fact(warehouse: TableFolder, target_bytes: int = TARGET_BYTES) -> Da
 
 
 def _write_year(sales: DataFrame, year: int | None, files: int, folder: str) -> None:
-    ranges = in_years(sales, [year]).drop(YEAR).repartitionByRange(files, "invoice_line_id")
-    writer = ranges.sortWithinPartitions("invoice_line_id").write.option("maxRecordsPerFile", 0)
+    ranges = _in_ranges(in_years(sales, [year]).drop(YEAR), files)
+    writer = ranges.sortWithinPartitions(_LINE_ID).write.option("maxRecordsPerFile", 0)
     writer.parquet(f"{folder}/{partition_name(YEAR, year)}")
+
+
+def _in_ranges(sales: DataFrame, count: int) -> DataFrame:
+    """Stored sales in at most ``count`` partitions of like size, by ascending ranges of line ids.
+
+    Loads write their files in order of line id, so a task can usually read its range straight from
+    them and skip the other pages. Where the stored ids do not allow that, the sales are shuffled.
+    """
+    if count == 1:
+        return sales.coalesce(1)
+    cuts = _even_cuts(sales, count) if count <= _MOST_SCANS else []
+    if cuts and _reads_per_row(sales, cuts) <= _MOST_READS:
+        return _scan_ranges(sales, cuts)
+    return sales.repartitionByRange(count, _LINE_ID)
+
+
+def _even_cuts(sales: DataFrame, count: int) -> list[int]:
+    """The ids that part the sales into ranges of like size. A null id counts as the lowest."""
+    line_id = F.coalesce(_LINE_ID, F.lit(_LOWEST_ID))
+    shares = [part / count for part in range(1, count)]
+    (quantiles,) = sales.agg(F.percentile_approx(line_id, shares)).first()
+    return sorted(set(quantiles or ()))
+
+
+def _reads_per_row(sales: DataFrame, cuts: Sequence[int]) -> float:
+    """How many ranges the page of the average row reaches into. Only the ids are read."""
+    place = or_zero(sum((F.col(_LINE_ID) > cut).cast("int") for cut in cuts))
+    page = F.floor(F.col("_metadata.row_index") / _PAGE_ROWS)
+    pages = sales.groupBy("_metadata.file_path", page).agg(
+        F.count("*").alias("rows"), (F.max(place) - F.min(place) + 1).alias("ranges")
+    )
+    return pages.agg(F.sum(F.col("rows") * F.col("ranges")) / F.sum("rows")).first()[0]
+
+
+def _scan_ranges(sales: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """A partition for the ids up to each cut, and one for the rest. Null ids join the first."""
+    line_id = F.col(_LINE_ID)
+    ranges = [
+        F.isnull(line_id) | (line_id <= cuts[0]),
+        *((line_id > low) & (line_id <= high) for low, high in pairwise(cuts)),
+        line_id > cuts[-1],
+    ]
+    scans = [sales.where(in_range).coalesce(1) for in_range in ranges]
+    # Without the empty frame, Spark would merge a union of single partitions into one.
+    return union_all([*scans, empty_frame(sales.sparkSession, sales.schema)])

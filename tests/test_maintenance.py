@@ -14,10 +14,10 @@ from starmart.olap.jobs import olap_roll_up
 from starmart.operators.frames import same_rows
 from starmart.sources import folders
 from starmart.sources.tables import shop_tables, warehouse_tables
-from starmart.warehouse import jobs, load
+from starmart.warehouse import compaction, jobs, load
 from starmart.warehouse.backfill import LATE_DIMENSIONS, LATE_KEYS, backfill_keys
 from starmart.warehouse.rewrite import rewrite_years
-from tests.support import frame_of, rows_of, stored_rows, write_extract
+from tests.support import executed_plan, frame_of, rows_of, stored_rows, write_extract
 
 PRICE = Decimal("1.50")
 
@@ -159,6 +159,49 @@ def test_a_year_above_the_target_size_is_split_by_line_id(spark, warehouse):
     assert first + second == [2, 3, 6]
 
 
+@pytest.mark.parametrize(
+    ("loads", "parts", "expected", "shuffled"),
+    [
+        ([[3, 1], [4, 2]], 1, [[1, 2, 3, 4]], False),
+        ([[None, 2], [2, 4], [5, 9], [6, 7, 8]], 3, [[None, 2, 2], [4, 5, 6], [7, 8, 9]], False),
+        ([[7], [7], [7], [7]], 3, [[7, 7, 7, 7]], False),
+        ([[None], [None], [None]], 2, [[None, None, None]], False),
+        ([[1, 9], [2, 8], [3, 7], [None, 5, 10]], 3, [[None, 1, 2], [3, 5, 7], [8, 9, 10]], True),
+    ],
+)
+def test_compaction_shuffles_only_sales_that_it_cannot_read_by_range(
+    spark, tmp_path, monkeypatch, loads, parts, expected, shuffled
+):
+    warehouse = warehouse_tables(spark, str(tmp_path))
+    for ids in loads:
+        sales = frame_of(spark, star.FACT, [{"invoice_line_id": n, "sale_year": 2023} for n in ids])
+        warehouse.append("fact_sales", sales.coalesce(1))
+    size = sum(file.stat().st_size for file in year_files(warehouse, 2023))
+    plans, write = [], type(sales).write.fget
+
+    def explain_and_write(frame):
+        plans.append(executed_plan(frame.select("*")))
+        return write(frame)
+
+    monkeypatch.setattr(type(sales), "write", property(explain_and_write))
+    compaction.compact_fact(warehouse, target_bytes=size // parts + 1)
+    files = map(pq.read_table, year_files(warehouse, 2023))
+    assert [file["invoice_line_id"].to_pylist() for file in files] == expected
+    assert ["Exchange" in plan for plan in plans] == [shuffled]
+
+
+def test_a_load_writes_its_sales_in_the_given_layout(spark, source_dir, warehouse, tmp_path):
+    def by_parity(sales):
+        return sales.repartitionById(2, (F.col("invoice_line_id") % 2).cast("int"))
+
+    laid_out = warehouse_tables(spark, str(tmp_path / "laid out"))
+    load.load_warehouse(shop_tables(spark, source_dir), laid_out, layout=by_parity)
+    files = map(pq.read_table, year_files(laid_out, 2023))
+    assert [sorted(file["invoice_line_id"].to_pylist()) for file in files] == [[2, 6], [3]]
+    facts = (one["fact_sales"].drop("sales_key") for one in (laid_out, warehouse))
+    assert same_rows(*facts)
+
+
 @pytest.mark.parametrize("moves", [0, 1, 2, 3])
 def test_a_stopped_compaction_keeps_every_sale_once(spark, warehouse, monkeypatch, moves):
     sales = rows_of(warehouse["fact_sales"])
